@@ -29,9 +29,10 @@ def market_close(day: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
 
 def yyyymmdd_to_date(number: Column) -> Column:
     """The day an eight-digit integer names, or null if there is no such day."""
-    digits = F.when(number.between(10_000_000, 99_999_999), number).cast("string")
-    dashed = F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
-    return dashed.try_cast("date")
+    digits = F.when(number.between(10_000_000, 99_999_999), number)
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
 
 
 def parse_iso_date(text: Column | str) -> Column:

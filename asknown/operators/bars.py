@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.operators.asof import known_as_of
+from asknown.operators.calendar import Calendar
 from asknown.operators.ordered import greatest_rows
 from asknown.operators.splits import adjust_close
 
@@ -36,6 +37,17 @@ def newest_downloads(bars: DataFrame) -> DataFrame:
     return days.agg(newest).select("ticker", "date", "newest.*")
 
 
+def closing_downloads(bars: DataFrame, calendar: Calendar) -> DataFrame:
+    """Of ``newest_downloads``, each ticker's last up to each day of the calendar and last of all.
+
+    They decide every lookup on those days, and finding them directly spares the shuffle of all
+    the bars in between.
+    """
+    last = F.expr(f"max(struct(date, {', '.join(DOWNLOAD_ORDER)})) AS last")
+    periods = calendar.with_due_date(drop_invalid_bars(bars), "date").groupBy("ticker", "due")
+    return periods.agg(last).select("ticker", "last.*")
+
+
 def flag_zero_volume(bars: DataFrame) -> DataFrame:
     """Add ``volume_zero``. Such bars are kept, and an unknown volume is not zero."""
     return bars.withColumn("volume_zero", F.expr("volume <=> 0"))

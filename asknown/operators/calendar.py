@@ -28,6 +28,11 @@ class Calendar:
         """The distinct non-null days in a date column."""
         return cls(rows.sparkSession, rows.agg(F.collect_set(column)).first()[0])
 
+    @property
+    def is_sparse(self) -> bool:
+        """Whether most daily rows are superseded before the next of these days comes."""
+        return len(self.days) < 2 or (self.days[-1] - self.days[0]).days >= 4 * len(self.days)
+
     @cached_property
     def table(self) -> DataFrame:
         """``as_of_date``, its ``day_no`` from 0, and its ``previous_date`` and ``next_date``."""
@@ -40,10 +45,24 @@ class Calendar:
         """``as_of_date`` and ``next_date`` of every day but the last."""
         return self.table.where("next_date IS NOT NULL").select("as_of_date", "next_date")
 
+    def through(self, last: date) -> Calendar:
+        """The days up to and including ``last``."""
+        return Calendar(self.spark, (day for day in self.days if day <= last))
+
     def annotate(self, rows: DataFrame, *columns: str, on: str = "as_of_date") -> DataFrame:
         """Add columns of ``table`` to the rows dated on one of these days, and drop the others."""
         return rows.join(per_day(self.table.selectExpr(f"as_of_date AS {on}", *columns)), on)
 
+    def with_due_date(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``due``: the first of these days on or after a date, or null if there is none."""
+        if len(self.days) < 2:
+            only = f"DATE '{self.days[0]}'" if self.days else "date(NULL)"
+            return rows.selectExpr("*", f"if({column} <= {only}, {only}, NULL) AS due")
+        waiting = "sequence(nvl(date_add(previous_date, 1), as_of_date), as_of_date)"
+        dues = self.table.selectExpr(f"explode({waiting}) AS _day", "as_of_date AS due")
+        dated = rows.selectExpr("*", f"greatest({column}, DATE '{self.days[0]}') AS _day")
+        return dated.join(per_day(dues), "_day", "left").drop("_day")
+
     def expand(self, spans: DataFrame, start: str | None, end: str | None) -> DataFrame:
         """Repeat each row for every ``as_of_date`` with ``start <= as_of_date < end``.
 

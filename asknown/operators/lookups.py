@@ -63,18 +63,22 @@ def spell_history(timeline: DataFrame) -> History:
     return History("spell", lasting, "entry_date", ("entry_date", "exit_date"))
 
 
-def with_lapse_date(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``lapses_on``: the first session of the whole market that leaves ``bar`` stale.
+def lapse_dates(prices: DataFrame) -> DataFrame:
+    """For each ``session`` of the market, ``lapses_on``: the first one that leaves its bars stale.
 
     Judging by the market's sessions and not by the calendar keeps a closed exchange, or the end
     of the data, from delisting everybody.
     """
     sessions = prices.agg(F.expr("sort_array(collect_set(date)) AS days"))
-    lapses = sessions.selectExpr(
+    return sessions.selectExpr(
         f"""inline(transform(days, (day, n) -> struct(day AS session, array_min(filter(
             slice(days, n + 2, {STALE_AFTER_DAYS + 1}),
             later -> datediff(later, day) > {STALE_AFTER_DAYS})) AS lapses_on)))"""
     )
+
+
+def with_lapse_date(rows: DataFrame, lapses: DataFrame) -> DataFrame:
+    """Add the ``lapses_on`` of each row's ``bar``."""
     dated = rows.withColumn("session", F.col("bar.date"))
     return dated.join(per_day(lapses), "session", "left").drop("session")
 
@@ -95,7 +99,8 @@ def delisting_status(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Whether a ticker had stopped trading: in hindsight, and (``strict_``) as it seemed then."""
     found = asof_join(requests, "ticker", History("bar", prices, "date", ["date"]))
     strict = {f"strict_{name}": sql for name, sql in DELISTING_AT_THE_TIME.items()}
-    return answer(requests, with_lapse_date(found, prices), DELISTING_IN_HINDSIGHT | strict)
+    found = with_lapse_date(found, lapse_dates(prices))
+    return answer(requests, found, DELISTING_IN_HINDSIGHT | strict)
 
 
 def membership_spell(requests: DataFrame, timeline: DataFrame) -> DataFrame:

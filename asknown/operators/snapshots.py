@@ -8,6 +8,7 @@ which removing everything dated after a day changes nothing in that day's snapsh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -58,14 +59,19 @@ SNAPSHOT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Lookup:
-    """Answers whole tables of requests, each in one plan with one pass over the prices."""
+    """Answers whole tables of requests, each in one plan with one shuffle of the prices.
+
+    ``closing_prices`` may supply a cheaper way to the prices that matter on a calendar's days.
+    """
 
     prices: DataFrame
+    lapses: DataFrame
     history: DataFrame
     membership: DataFrame
     companies: DataFrame
     splits: DataFrame | None
     strict: bool
+    closing_prices: Callable[[Calendar], DataFrame] | None = None
 
     @classmethod
     def of(
@@ -95,12 +101,14 @@ class Lookup:
         if strict and splits is None:
             raise ValueError("strict snapshots adjust prices themselves and need the splits")
         companies = ticker_companies(cik_map).select("ticker", "cik")
-        return cls(prices, company_history(figures, strict), membership, companies, splits, strict)
+        lapses, history = lookups.lapse_dates(prices), company_history(figures, strict)
+        return cls(prices, lapses, history, membership, companies, splits, strict)
 
     def prepared(self) -> Lookup:
         """Work out everything but the prices now, for a lookup that will be asked many times."""
         return replace(
             self,
+            lapses=materialize(self.lapses) if self.strict else self.lapses,
             history=materialize(self.history),
             membership=materialize(self.membership),
             companies=materialize(self.companies),
@@ -121,8 +129,8 @@ class Lookup:
         """The single snapshot of one ticker, reading only that ticker's prices."""
         schema = "ticker string, as_of_date date"
         request = constant_frame(self.prices.sparkSession, [(ticker, day)], schema)
-        narrowed = replace(self, prices=self.prices.where(F.col("ticker") == ticker))
-        return narrowed._for_day(day).snapshots(request)
+        own_prices = self.prices.where(F.col("ticker") == ticker)
+        return replace(self, prices=own_prices).snapshots(request)
 
     def universe(self, dates: DataFrame | Calendar | date, name: str = "sp500") -> DataFrame:
         """Snapshots of a whole universe on one day, or on every ``as_of_date`` of a table.
@@ -135,7 +143,7 @@ class Lookup:
         if isinstance(dates, date):
             dates = Calendar(self.prices.sparkSession, [dates])
         calendar = dates if isinstance(dates, Calendar) else Calendar.of(dates)
-        lookup = self._for_day(*calendar.days) if len(calendar.days) == 1 else self
+        lookup = self._narrowed(calendar) if calendar.days and calendar.is_sparse else self
 
         if name == "sp500":
             members = constituents_on(self.membership, calendar).selectExpr(
@@ -147,18 +155,21 @@ class Lookup:
         spells = lookups.spell_history(self.membership)
         return lookup._assemble(*lookup._find(asked.select("ticker", "as_of_date"), spells))
 
-    def _for_day(self, day: date) -> Lookup:
-        """Keep only what decides one day's snapshots, so that little is left to shuffle.
+    def _narrowed(self, calendar: Calendar) -> Lookup:
+        """Keep only what decides the snapshots of these days, so that little is left to sort.
 
-        That is each company's state on the day, each ticker's last bar up to the day and, for
-        hindsight, its last bar after it.
+        Of the prices, that is each ticker's last bar up to each day and its last bar of all.
         """
-        prices = known_as_of(self.prices, "date", day) if self.strict else self.prices
-        last_bars = prices.groupBy("ticker", F.col("date") > day).agg(
-            *(F.expr(f"max_by({field}, date) AS {field}") for field in lookups.BAR_FIELDS)
-        )
-        in_force = f"filed_date <= DATE '{day}' AND (next_filed_date <= DATE '{day}') IS NOT TRUE"
-        return replace(self, prices=last_bars, history=self.history.where(in_force))
+        if self.closing_prices:
+            prices = self.closing_prices(calendar)
+        else:
+            bars = known_as_of(self.prices, "date", calendar.days[-1] if self.strict else date.max)
+            last = (F.expr(f"max_by({field}, date) AS {field}") for field in lookups.BAR_FIELDS)
+            prices = calendar.with_due_date(bars, "date").groupBy("ticker", "due").agg(*last)
+        superseded = f"next_filed_date <= DATE '{calendar.days[0]}'"
+        history = known_as_of(self.history, "filed_date", calendar.days[-1])
+        history = history.where(f"({superseded}) IS NOT TRUE")
+        return replace(self, prices=prices, lapses=lookups.lapse_dates(prices), history=history)
 
     def _find(self, asked: DataFrame, *histories: History) -> tuple[DataFrame, DataFrame]:
         """Answer distinct tickers and days, and then the distinct companies and days among them."""
@@ -167,7 +178,7 @@ class Lookup:
         if self.strict:
             since_bar = ("bar.date", "as_of_date")
             by_ticker = with_split_factors(by_ticker, self.splits, factor=since_bar)
-            by_ticker = lookups.with_lapse_date(by_ticker, self.prices)
+            by_ticker = lookups.with_lapse_date(by_ticker, self.lapses)
         states = History("company", self.history, "filed_date", _FUNDAMENTALS)
         company_days = asked.select("cik", "as_of_date").dropna().distinct()
         return by_ticker, carry_forward(company_days, "cik", states)

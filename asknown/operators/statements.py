@@ -129,11 +129,11 @@ def ttm(figures: DataFrame, strict: bool = False) -> DataFrame:
     then they beat an annual figure that ends before them.
     """
     tags = ", ".join(f"'{tag}'" for tag in FLOW_TAGS.values())
-    flows = _with_trailing(_filing_days(figures), strict).selectExpr(
-        "cik", "filed_date", "posexplode(trailing) AS (flow_no, flow)"
+    flows = _filing_days(figures, strict).selectExpr(
+        "cik", "filed_date", "posexplode_outer(trailing) AS (flow, figure)"
     )
-    return flows.where("flow IS NOT NULL").selectExpr(
-        "cik", "filed_date", f"array({tags})[flow_no] AS tag", "flow.basis", "flow.ttm"
+    return flows.where("figure IS NOT NULL").selectExpr(
+        "cik", "filed_date", f"elt(flow + 1, {tags}) AS tag", "figure.basis", "figure.ttm"
     )
 
 
@@ -143,17 +143,13 @@ def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     The balance sheet is the latest filing's alone, with nothing carried forward. The share count
     comes from the latest filing that has one. ``next_filed_date`` is null on the current row.
     """
-    flows = {name: f"trailing[{flow_no}]" for flow_no, name in enumerate(FLOW_TAGS)}
+    flows = {name: f"trailing[{flow}]" for flow, name in enumerate(FLOW_TAGS)}
     # The newer revenue tag stands in only if the usual one is not reported at all.
     flows["revenue"] = f"nvl({flows['revenue']}, {flows.pop('customer_revenue')})"
-    states = _with_trailing(_filing_days(figures), strict).selectExpr(
-        "cik",
-        "filed_date",
-        "next_filed_date",
+    states = _filing_days(figures, strict).selectExpr(
+        *("cik", "filed_date", "next_filed_date"),
         *(f"{column} AS {name}" for name, column in LATEST_FILING.items()),
-        *BALANCE_COLUMNS,
-        "share_count.adsh AS shares_adsh",
-        "share_count.value AS shares_outstanding",
+        *(*BALANCE_COLUMNS, "shares_outstanding"),
         *(f"{flow}.ttm AS {name}_ttm" for name, flow in flows.items()),
     )
     cash_flow, capex = F.col("operating_cash_flow_ttm"), F.col("capex_ttm")
@@ -165,49 +161,55 @@ def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def _filing_days(figures: DataFrame) -> DataFrame:
-    """The newest filing of each company and day, with the ``reports`` and shares known by then."""
+def _filing_days(figures: DataFrame, strict: bool) -> DataFrame:
+    """The newest filing of each company and day, with the shares and flows known by then."""
     # Filings with a share count are ranked apart, so that a day's newest one always survives.
     contenders = greatest_rows(
         figures, ["cik", "filed_date", "shares IS NULL"], FILING_ORDER[1:], RECENT_FILINGS
     )
     in_order = f"PARTITION BY cik ORDER BY {', '.join(FILING_ORDER)}"
-    return contenders.selectExpr(
-        "* EXCEPT (annual, quarterly, shares)",
+    # Newest period first and, within a period, newest filing first: the version that counts.
+    reports = f"""sort_array(
+        collect_list(struct(period_date, filed_date, adsh, annual, quarterly))
+            OVER ({in_order} ROWS {RECENT_FILINGS - 1} PRECEDING), false)"""
+    days = contenders.selectExpr(
+        "*",
+        f"last(shares, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING).value shares_outstanding",
         f"lead(filed_date) OVER ({in_order}) AS next_filed_date",
-        f"""collect_list(struct(period_date, filed_date, adsh, annual, quarterly))
-            OVER ({in_order} ROWS {RECENT_FILINGS - 1} PRECEDING) AS reports""",
-        f"""last(nvl2(shares, struct(adsh, shares.value), NULL), true)
-            OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS share_count""",
+        f"{reports} AS reports",
     ).where("next_filed_date IS DISTINCT FROM filed_date")
-
-
-def _with_trailing(days: DataFrame, strict: bool) -> DataFrame:
-    """Add ``trailing``: per flow tag a ``struct<basis, ttm>``, or null if it is not reported."""
-
-    def series(span: str) -> str:
-        return f"""transform(filter(reports, r -> r.{span}[flow_no] IS NOT NULL),
-                             r -> struct(r.period_date, r.{span}[flow_no].value AS value))"""
-
-    # Newest period first and, within a period, newest filing first: the version that counts.
-    ordered = days.withColumn("reports", F.sort_array("reports", asc=False))
-    candidates = f"""transform(sequence(0, {len(FLOW_TAGS) - 1}), flow_no ->
-        struct(get({series("annual")}, 0) AS year, {series("quarterly")} AS versions))"""
-    periods = f"""transform({candidates}, c -> struct(c.year, slice(
-        filter(c.versions, (v, n) -> n = 0 OR NOT v.period_date <=> c.versions[n - 1].period_date),
-        1, 4) AS quarters))"""
-
-    if strict:
-        use_quarters = f"""forall(p.quarters, q -> q.value IS NOT NULL)
-            AND datediff(get(p.quarters, 0).period_date, get(p.quarters, 3).period_date)
-                <= {MAX_QUARTERS_SPAN_DAYS}
-            AND (get(p.quarters, 0).period_date <= p.year.period_date) IS NOT TRUE"""
-    else:
-        use_quarters = "p.year IS NULL AND size(p.quarters) = 4"
-    total = f"""aggregate(p.quarters, 0D, (total, q) -> total + nvl(q.value, 0),
-                          total -> if(abs(total) <= {ZERO_TOLERANCE}, 0D, total))"""
-    trailing = f"""transform({periods}, p -> CASE
-        WHEN {use_quarters} THEN struct('quarters' AS basis, {total} AS ttm)
-        WHEN p.year IS NOT NULL THEN struct('annual' AS basis, p.year.value AS ttm)
-        WHEN size(p.quarters) > 0 THEN struct('none' AS basis, double(NULL) AS ttm) END)"""
-    return ordered.withColumn("trailing", F.expr(trailing))
+    flows = f"sequence(0, {len(FLOW_TAGS) - 1})"
+    return days.selectExpr("*", f"transform({flows}, flow -> {_trailing(strict)}) AS trailing")
+
+
+def _trailing(strict: bool) -> str:
+    """SQL for the ``struct<basis, ttm>`` of one ``flow`` in ``reports``; null if none has it."""
+    annual_reports = "filter(reports, r -> r.annual[flow] IS NOT NULL)"
+    from_year = f"""get(transform({annual_reports},
+        r -> struct('annual' AS basis, r.annual[flow].value AS ttm)), 0)"""
+    from_quarters = f"struct('quarters' basis, if(abs(q.total) > {ZERO_TOLERANCE}, q.total, 0) ttm)"
+    too_few = "if(q.n > 0, struct('none' AS basis, double(NULL) AS ttm), NULL)"
+
+    def given_newest_quarters(result: str) -> str:
+        return f"""aggregate(
+            reports,
+            struct(0 AS n, true AS complete, 0D AS total, date(NULL) newest, date(NULL) oldest),
+            (q, r) -> if(
+                q.n = 4 OR r.quarterly[flow] IS NULL OR (r.period_date <=> q.oldest AND q.n > 0),
+                q,
+                struct(q.n + 1 AS n,
+                       q.complete AND r.quarterly[flow].value IS NOT NULL AS complete,
+                       q.total + nvl(r.quarterly[flow].value, 0D) AS total,
+                       nvl(q.newest, r.period_date) AS newest,
+                       r.period_date AS oldest)),
+            q -> {result})"""
+
+    if not strict:
+        summed = given_newest_quarters(f"if(q.n = 4, {from_quarters}, {too_few})")
+        return f"coalesce({from_year}, {summed})"
+    quarters_win = f"""q.n = 4 AND q.complete
+        AND datediff(q.newest, q.oldest) <= {MAX_QUARTERS_SPAN_DAYS}
+        AND (q.newest <= get({annual_reports}, 0).period_date) IS NOT TRUE"""
+    return given_newest_quarters(
+        f"if({quarters_win}, {from_quarters}, coalesce({from_year}, {too_few}))"
+    )

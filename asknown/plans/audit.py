@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from asknown.operators.calendar import Calendar
 from asknown.plans.inputs import RawInputs
 from asknown.quality.lookahead import changed_answers
 from asknown.storage.scratch import materialize
@@ -18,7 +17,7 @@ def no_lookahead_audit(inputs: RawInputs, cut: date, run_date: date) -> DataFram
     There is one row per mode and rebalance date up to the cut. In ``strict`` mode every count of
     differences must be 0, and in ``default`` mode ``n_other`` must be.
     """
-    days = Calendar(inputs.spark, (day for day in inputs.rebalance_dates.days if day <= cut))
+    days = inputs.rebalance_dates.through(cut)
     runs = (inputs.known_on(cut), inputs)
 
     def audit(mode: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from asknown.frames import empty_frame
 from asknown.functions.dates import exchange_date, parse_event_date, yyyymmdd_to_date
-from asknown.operators.bars import clean_bars, process_prices
+from asknown.operators.bars import clean_bars, closing_downloads, process_prices
 from asknown.operators.calendar import Calendar
 from asknown.operators.facts import (
     DEFAULT_FORMS,
@@ -27,6 +27,7 @@ from asknown.operators.filings import distinct_filings
 from asknown.operators.joins import skew_join
 from asknown.operators.membership import index_events, membership_timeline, normalize_changes
 from asknown.operators.snapshots import Lookup
+from asknown.operators.splits import adjust_close
 from asknown.operators.statements import filing_figures
 from asknown.sources.market_data import dated_bars, dated_dividends, dated_splits
 from asknown.sources.tables import SCHEMAS, read_table
@@ -131,8 +132,14 @@ class RawInputs:
 
     def lookup(self, run_date: date, strict: bool = False) -> Lookup:
         """Snapshots straight from the raw tables, as a store built on ``run_date`` gives them."""
+
+        def closing_prices(calendar: Calendar) -> DataFrame:
+            adjusted = adjust_close(closing_downloads(self.bars, calendar), self.splits, run_date)
+            return adjusted.withColumnRenamed("close", "close_unadj")
+
         tables = self.prices(run_date), self.figures, self.timeline, self["ticker_map"]
-        return Lookup.of_figures(*tables, splits=self.splits, strict=strict)
+        lookup = Lookup.of_figures(*tables, splits=self.splits, strict=strict)
+        return replace(lookup, closing_prices=closing_prices)
 
     def strict_lookup(self) -> Lookup:
         """Snapshots without lookahead, on which no run date has any bearing."""

@@ -40,7 +40,7 @@ def index_universe_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_universe_on_day(
     spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30), run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Snapshots of the index members on one day, for which the bars need no sorting."""
+    """Snapshots of the index members on one day: a single rebalance."""
     return RawInputs(spark, data_dir).lookup(run_date).universe(day)
 
 

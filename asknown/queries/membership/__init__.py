@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.operators import membership
+from asknown.operators.bars import closing_downloads
 from asknown.plans.documents import load_page_timelines
 from asknown.plans.inputs import RawInputs
 from asknown.quality import membership as audits
@@ -84,5 +85,6 @@ def membership_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index's size, turnover and data coverage on each rebalance date."""
     inputs = RawInputs(spark, data_dir)
-    tables = inputs.timeline, inputs.clean_bars, inputs["ticker_map"], inputs.filings
+    bars = closing_downloads(inputs.bars, inputs.rebalance_dates)
+    tables = inputs.timeline, bars, inputs["ticker_map"], inputs.filings
     return audits.universe_coverage(*tables, inputs.rebalance_dates)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.operators import returns
+from asknown.operators.bars import closing_downloads
 from asknown.operators.calendar import Calendar
 from asknown.operators.membership import constituents_on
 from asknown.plans.inputs import RawInputs
@@ -91,7 +92,7 @@ def index_exit_risk(
 ) -> DataFrame:
     """Each member's chance of leaving the index within a year, on held-out later dates."""
     inputs = RawInputs(spark, data_dir)
-    days = Calendar(spark, (day for day in inputs.rebalance_dates.days if day <= test_through))
+    days = inputs.rebalance_dates.through(test_through)
     tables = constituents_on(inputs.timeline, days), _index(inputs, days), _signals(inputs, days)
     return models.forecast_exits(*tables, train_through, test_through).predictions
 
@@ -107,7 +108,8 @@ def _index(inputs: RawInputs, days: Calendar | None = None) -> DataFrame:
 
 
 def _returns(inputs: RawInputs, days: Calendar | None = None) -> DataFrame:
-    return returns.forward_returns(inputs.clean_bars, inputs.splits, days or inputs.rebalance_dates)
+    days = days or inputs.rebalance_dates
+    return returns.forward_returns(closing_downloads(inputs.bars, days), inputs.splits, days)
 
 
 def _signals(inputs: RawInputs, days: Calendar | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asknown.operators.asof import carry_forward
 from asknown.operators.bars import STALE_AFTER_DAYS
 from asknown.operators.calendar import Calendar, compounded, per_day
-from asknown.operators.membership import constituents_on
+from asknown.operators.lookups import MEMBERSHIP, spell_history
 from asknown.operators.ordered import OrderedGroups
 from asknown.storage.scratch import materialize
 
@@ -25,14 +26,14 @@ def survivorship_bias(returns: DataFrame, timeline: DataFrame, calendar: Calenda
 
     A ``bias`` above 1 is how much a backtest on today's members overstates the period.
     """
-    members = constituents_on(timeline, calendar).selectExpr(*_HOLDING, "true AS was_member")
     survivors = timeline.where("exit_date IS NULL").selectExpr("ticker", "true AS survives")
     means = (
-        returns.join(survivors, "ticker", "left")
-        .join(members, _HOLDING, "left")
+        carry_forward(returns, "ticker", spell_history(timeline))
+        .withColumn("was_member", F.expr(MEMBERSHIP["in_sp500"]))
+        .join(survivors, "ticker", "left")
         .groupBy("as_of_date")
         .agg(
-            F.expr("count(was_member) AS n_true"),
+            F.expr("count_if(was_member) AS n_true"),
             F.expr("count(survives) AS n_survivors"),
             F.expr("avg(growth) FILTER (WHERE was_member) AS true_growth"),
             F.expr("avg(growth) FILTER (WHERE survives) AS survivor_growth"),

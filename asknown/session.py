@@ -5,7 +5,8 @@ The library works with any session. None of these settings changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One snapshot plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without stage numbers in their names, generated classes are reused from query to query.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +33,16 @@ def build_session(
     """Return the active session, or start one. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("asknown").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Use a tuning value within the block, unless the session has chosen its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from asknown.session import unless_configured
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -86,10 +88,5 @@ def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str
     one task per path takes longer than reading a table of daily partitions.
     """
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        return reader.load(literal)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
+    with unless_configured(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         return reader.load(literal)
-    finally:
-        spark.conf.unset(_LISTING_TASKS)

@@ -23,10 +23,12 @@ from pyspark.sql.types import StructType
 
 from asknown.frames import empty_frame
 from asknown.operators.joins import skew_join
+from asknown.session import unless_configured
 from asknown.storage.files import Folder, load_paths
 from asknown.storage.scratch import materialize
 
 _RELEASES = "_releases"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -206,11 +208,13 @@ class Draft(Release):
         arranged = rows.hint("rebalance", *by)
         if by or layout.sort_by:
             arranged = arranged.sortWithinPartitions(*by, *layout.sort_by)
-        arranged.write.parquet(
-            self.store.root / target, partitionBy=by, compression=layout.compression
-        )
+        writer = arranged.write.partitionBy(*by).option("compression", layout.compression)
         if not by:
+            writer.parquet(self.store.root / target)
             return {"": [load]}
+        # Many small partitions cost files and not bytes, so even a small write needs all cores.
+        with unless_configured(self.spark, _SMALLEST_TASK, "16k"):
+            writer.parquet(self.store.root / target)
         prefix = f"{layout.partition_by}="
         return {
             unquote(name.removeprefix(prefix)): [f"{load}/{name}"]

@@ -26,7 +26,7 @@ class Calendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "as_of_date") -> Calendar:
         """The distinct non-null days in a date column."""
-        return cls(rows.sparkSession, rows.agg(F.collect_set(column)).first()[0])
+        return cls(rows.sparkSession, rows.agg(F.expr(f"collect_set(date({column}))")).first()[0])
 
     @property
     def is_sparse(self) -> bool:
@@ -88,6 +88,18 @@ class Calendar:
         )
 
 
+Days = Calendar | DataFrame | date | Iterable[date]
+
+
+def as_calendar(spark: SparkSession, days: Days) -> Calendar:
+    """A calendar from one day, several days, or the ``as_of_date`` column of a table."""
+    if isinstance(days, Calendar):
+        return days
+    if isinstance(days, DataFrame):
+        return Calendar.of(days)
+    return Calendar(spark, [days] if isinstance(days, date) else days)
+
+
 def per_day(rows: DataFrame) -> DataFrame:
     """Mark for broadcast a frame that has at most one row of fixed width per calendar day."""
     return F.broadcast(rows)

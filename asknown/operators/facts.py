@@ -94,14 +94,13 @@ def build_facts(
     forms: Collection[str] = DEFAULT_FORMS,
     tags: Collection[str] = DEFAULT_TAGS,
     on: Sequence[str] = DOWNLOAD_KEY,
-    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Join the kept numbers to their kept filings. Repeats, units and segments all stay.
 
-    ``extra`` names input columns to keep in front of the fact columns.
+    Join keys in ``on`` that are not fact columns are kept in front of those.
     """
     joined = skew_join(filter_tags(numbers, tags), filter_forms(submissions, forms), on, "inner")
-    return joined.select(*extra, *FACT_COLUMNS)
+    return joined.select(*(key for key in on if key not in FACT_COLUMNS), *FACT_COLUMNS)
 
 
 def dated_facts(facts: DataFrame) -> DataFrame:

@@ -26,11 +26,6 @@ def ticker_companies(cik_map: DataFrame) -> DataFrame:
     )
 
 
-def with_cik(rows: DataFrame, cik_map: DataFrame) -> DataFrame:
-    """Add the ``cik`` of each row's ticker, null if the map lacks it."""
-    return skew_join(rows, ticker_companies(cik_map).select("ticker", "cik"), ["ticker"])
-
-
 def resolve_cik(rows: DataFrame, cik_map: DataFrame) -> DataFrame:
     """Add ``cik``, ``title`` and ``n_companies``, which is above 1 for a reused symbol."""
     return skew_join(rows, ticker_companies(cik_map), ["ticker"]).fillna({"n_companies": 0})

@@ -18,7 +18,8 @@ from asknown.operators.asof import History, asof_join
 from asknown.operators.bars import STALE_AFTER_DAYS
 from asknown.operators.calendar import per_day
 from asknown.operators.filings import FILING_ORDER
-from asknown.operators.identity import with_cik
+from asknown.operators.identity import ticker_companies
+from asknown.operators.joins import skew_join
 from asknown.operators.ordered import greatest_rows
 from asknown.operators.statements import LATEST_FILING
 
@@ -118,7 +119,7 @@ def asof_filing(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) ->
     newest = greatest_rows(filings, ["cik", "filed_date"], FILING_ORDER[1:])
     history = History("filing", newest, "filed_date", list(LATEST_FILING.values()))
     columns = {name: f"filing.{field}" for name, field in LATEST_FILING.items()}
-    found = asof_join(with_cik(requests, cik_map), "cik", history)
+    found = _asof_company(requests, cik_map, history)
     return answer(
         requests, found, {"cik": "cik", **columns, "has_fundamentals": "filing IS NOT NULL"}
     )
@@ -131,7 +132,7 @@ def asof_shares(requests: DataFrame, cik_map: DataFrame, figures: DataFrame) ->
     newest = greatest_rows(counts, ["cik", "filed_date"], FILING_ORDER[1:])
     history = History("shares", newest, "filed_date", ("adsh", "count"))
     columns = {"shares_adsh": "shares.adsh", "shares_outstanding": "shares.count"}
-    return answer(requests, asof_join(with_cik(requests, cik_map), "cik", history), columns)
+    return answer(requests, _asof_company(requests, cik_map, history), columns)
 
 
 def asof_filing_at_close(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) -> DataFrame:
@@ -156,10 +157,21 @@ def asof_filing_at_close(requests: DataFrame, cik_map: DataFrame, filings: DataF
         .selectExpr("cik", "day", f"max(filed) {so_far} filed", f"max(usable) {so_far} usable")
     )
     fields = ("usable.adsh", "usable.usable_from", "NOT filed.adsh <=> usable.adsh AS differs")
-    found = asof_join(with_cik(requests, cik_map), "cik", History("filing", newest, "day", fields))
+    found = _asof_company(requests, cik_map, History("filing", newest, "day", fields))
     columns = {
         "adsh": "filing.adsh",
         "usable_from": "filing.usable_from",
         "differs": "filing.differs IS TRUE",
     }
     return answer(requests, found, columns)
+
+
+def _asof_company(requests: DataFrame, cik_map: DataFrame, history: History) -> DataFrame:
+    """``asof_join`` on the ticker's ``cik``, which even a request without a date receives."""
+    keyed = requests.selectExpr("*", "struct(ticker, as_of_date) AS _request")
+    asked = keyed.select("ticker", "as_of_date").where("ticker IS NOT NULL").distinct()
+    resolved = asked.join(ticker_companies(cik_map).select("ticker", "cik"), "ticker")
+    found = asof_join(resolved, "cik", history).selectExpr(
+        "struct(ticker, as_of_date) AS _request", "cik", history.name
+    )
+    return skew_join(keyed, found, ["_request"])

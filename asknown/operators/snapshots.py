@@ -20,7 +20,7 @@ from asknown.functions.valuation import market_cap, pb_ratio, pe_ratio
 from asknown.operators import lookups
 from asknown.operators.asof import History, carry_forward, known_as_of
 from asknown.operators.bars import price_date_range
-from asknown.operators.calendar import Calendar
+from asknown.operators.calendar import Calendar, Days, as_calendar
 from asknown.operators.facts import dated_facts
 from asknown.operators.identity import ticker_companies
 from asknown.operators.joins import skew_join
@@ -132,17 +132,15 @@ class Lookup:
         own_prices = self.prices.where(F.col("ticker") == ticker)
         return replace(self, prices=own_prices).snapshots(request)
 
-    def universe(self, dates: DataFrame | Calendar | date, name: str = "sp500") -> DataFrame:
-        """Snapshots of a whole universe on one day, or on every ``as_of_date`` of a table.
+    def universe(self, dates: Days, name: str = "sp500") -> DataFrame:
+        """Snapshots of a whole universe on a day, a list of days or a table of ``as_of_date``.
 
         ``sp500`` is the index as it was on each day, later dropouts and unpriced members
         included. ``all`` is every ticker with a price; in strict mode, with a price by that day.
         """
         if name not in UNIVERSES:
             raise ValueError(f"unknown universe {name!r}; choose from {', '.join(UNIVERSES)}")
-        if isinstance(dates, date):
-            dates = Calendar(self.prices.sparkSession, [dates])
-        calendar = dates if isinstance(dates, Calendar) else Calendar.of(dates)
+        calendar = as_calendar(self.prices.sparkSession, dates)
         lookup = self._narrowed(calendar) if calendar.days and calendar.is_sparse else self
 
         if name == "sp500":

@@ -56,7 +56,7 @@ def build_store(
     failed = {}
     if not skip_filings:
         in_range = [q for q in inputs.quarters if (first_quarter or q) <= q <= (last_quarter or q)]
-        failed = _load_quarters(store, inputs.facts(), in_range, quarters_per_release)
+        failed = _load_quarters(store, inputs.facts, in_range, quarters_per_release)
 
     unpriced = None
     with store.update() as draft:

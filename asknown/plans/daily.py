@@ -32,7 +32,7 @@ def daily_update(
     with store.update() as draft:
         upsert_prices(draft, bars, inputs.splits, run_date)
         if quarters := _due_quarters(draft, inputs.quarters, run_date):
-            replace_quarters(draft, inputs.facts(), quarters)
+            replace_quarters(draft, inputs.facts, quarters)
         draft.replace(MEMBERSHIP, inputs.timeline)
         draft.marks[RUN_DATE] = str(run_date)
 

@@ -32,13 +32,15 @@ from asknown.operators.statements import filing_figures
 from asknown.sources.market_data import dated_bars, dated_dividends, dated_splits
 from asknown.sources.tables import SCHEMAS, read_table
 
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class RawInputs:
     """The tables under ``folder``; ``overrides`` stand in for some of them, by table name."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None
     forms: Collection[str] = DEFAULT_FORMS
     tags: Collection[str] = DEFAULT_TAGS
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -46,6 +48,8 @@ class RawInputs:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
+        if self.folder is None:
+            raise KeyError(f"these inputs have no table {table!r}")
         return read_table(self.spark, self.folder, table)
 
     def replacing(self, **tables: DataFrame) -> RawInputs:
@@ -87,24 +91,25 @@ class RawInputs:
     def prices(self, run_date: date) -> DataFrame:
         return process_prices(self.bars, self.splits, run_date)
 
-    def facts(self, *extra: str) -> DataFrame:
-        tables = self["filing_subs"], self["filing_nums"]
-        return build_facts(*tables, self.forms, self.tags, extra=extra)
+    @cached_property
+    def facts(self) -> DataFrame:
+        return build_facts(self["filing_subs"], self["filing_nums"], self.forms, self.tags)
 
     @cached_property
     def quarters(self) -> list[str]:
         """The labels of the quarterly downloads, in order."""
         return sorted(self["filing_subs"].agg(F.collect_set("quarter")).first()[0])
 
-    def per_filing(self, reduction: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
-        """What a reduction by filing gives for the dated facts, computed ahead of the join.
+    def per_filing(self, reduction: Reduction, dated_only: bool = True) -> DataFrame:
+        """What a reduction by filing gives for the facts, computed ahead of the join.
 
         The numbers shrink on the map side, so even a filing with most of them is no hot spot.
         The result has all the columns of the submissions.
         """
         reduced = reduction(filter_tags(self["filing_nums"], self.tags), DOWNLOAD_KEY)
-        filings = dated_facts(filter_forms(self["filing_subs"], self.forms))
-        return skew_join(reduced, filings, DOWNLOAD_KEY, "inner")
+        filings = filter_forms(self["filing_subs"], self.forms)
+        joined = skew_join(reduced, filings, DOWNLOAD_KEY, "inner")
+        return dated_facts(joined) if dated_only else joined
 
     @cached_property
     def filings(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 from asknown.functions.dates import month_label
 from asknown.operators.bars import distinct_tickers, newest_downloads, process_prices
 from asknown.operators.joins import broadcast_if_small
-from asknown.storage.prices import PRICES, read_prices, replace_prices, write_prices
+from asknown.storage.prices import (
+    DOWNLOAD,
+    PRICE_TYPES,
+    PRICES,
+    read_prices,
+    replace_prices,
+    write_prices,
+)
 from asknown.storage.scratch import materialize
 from asknown.storage.store import Draft, Release, Store
 from asknown.storage.tables import SPLITS, read_splits
 
 log = logging.getLogger(__name__)
 
+_LOOK_BACK = timedelta(days=14)
+_BEFORE_ALL_BARS = date.min + _LOOK_BACK
+
 
 def rebuild_prices(
     draft: Draft,
@@ -47,17 +57,16 @@ def upsert_prices(
 
     ``splits`` is the whole split log. A ticker is recomputed from its earliest new bar on, or
     wholly if the splits that apply to it have changed. Only rows that come out different are
-    written, so repeating a merge writes nothing.
+    written, so an ordinary day appends one partition and a repeated merge writes nothing.
     """
     if not admit_new_tickers and not draft.partitions(PRICES):
         log.warning("the store has no tickers to update; build it first")
         return
-    stored = read_prices(draft, downloads=True)
     incoming = materialize(newest_downloads(bars))
     resplit = _update_split_log(draft, _split_log(splits, run_date))
     scope = materialize(
         incoming.select("ticker", "date")
-        .unionByName(resplit.selectExpr("ticker", f"DATE '{date.min}' AS date"))
+        .unionByName(resplit.selectExpr("ticker", f"DATE '{_BEFORE_ALL_BARS}' AS date"))
         .groupBy("ticker")
         .agg(F.expr("min(date) AS since"))
     )
@@ -66,23 +75,17 @@ def upsert_prices(
         log.warning("no valid bars to merge: a market holiday, or the data is not posted yet")
         return
 
-    history = stored.join(broadcast_if_small(scope), "ticker")
+    starts = broadcast_if_small(scope)
+    recent = read_prices(draft, start=earliest - _LOOK_BACK, downloads=True).join(starts, "ticker")
+    tail = materialize(recent.where("date >= since").select(*PRICE_TYPES, DOWNLOAD))
+    anchors = _anchors(draft, scope, recent, earliest - _LOOK_BACK)
+    stored = _as_downloads(tail).unionByName(anchors, allowMissingColumns=True)
     if not admit_new_tickers:
-        incoming = incoming.join(distinct_tickers(history), "ticker", "left_semi")
-    tail = history.where(f"date >= DATE '{earliest}' AND date >= since").select(*stored.columns)
-    # The bar before the recomputed stretch is needed only to judge the first gap in it.
-    predecessors = (
-        history.where("date < since")
-        .groupBy("ticker")
-        .agg(F.expr("max(date) AS date"), F.expr("max_by(close_unadj, date) AS close"))
-    )
-    candidates = incoming.unionByName(_as_downloads(tail)).unionByName(
-        predecessors, allowMissingColumns=True
-    )
-    fresh = process_prices(candidates, splits, run_date).join(scope, "ticker")
-    changed = _as_records(fresh.where("date >= since").select(*stored.columns)).join(
-        _as_records(tail), "record", "left_anti"
-    )
+        incoming = incoming.join(distinct_tickers(stored), "ticker", "left_semi")
+
+    fresh = process_prices(incoming.unionByName(stored), splits, run_date)
+    fresh = fresh.join(starts, "ticker").where("date >= since").select(*tail.columns)
+    changed = _as_records(fresh).join(_as_records(tail), "record", "left_anti")
     write_prices(draft, changed.select("record.*"), partition_by)
 
 
@@ -119,6 +122,27 @@ def _update_split_log(draft: Draft, current: DataFrame) -> DataFrame:
     return changes.where("applied")
 
 
+def _anchors(release: Release, scope: DataFrame, recent: DataFrame, recent_from: date) -> DataFrame:
+    """Each ticker's last stored close before its ``since``, against which a gap is judged.
+
+    It is nearly always among the ``recent`` rows. Older partitions are searched only if it is not,
+    and only for those tickers.
+    """
+
+    def last_closes(rows: DataFrame) -> DataFrame:
+        last = F.expr("max(date) AS date"), F.expr("max_by(close_unadj, date) AS close")
+        return materialize(rows.where("date < since").groupBy("ticker").agg(*last))
+
+    near = last_closes(recent)
+    if not any(value < str(recent_from) for value in release.partitions(PRICES)):
+        return near
+    unanchored = materialize(scope.join(near, "ticker", "left_anti"))
+    if unanchored.isEmpty():
+        return near
+    older = read_prices(release, end=recent_from).join(broadcast_if_small(unanchored), "ticker")
+    return near.unionByName(last_closes(older))
+
+
 def _as_downloads(stored: DataFrame) -> DataFrame:
     """Stored rows in the shape of dated bars.
 

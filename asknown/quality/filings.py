@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,38 @@ from asknown.sources.filing_files import (
 SKETCH_BITS = 14
 
 
-def fact_conflicts(facts: DataFrame) -> DataFrame:
-    """Figures for which a lookup would not use the company's own total for the period.
+def value_candidates(numbers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per filing, tag, span and date: the greatest value, and the greatest of the plain totals.
 
-    ``facts`` needs the ``segments`` column. An own total is dated at the period's end, has no
-    segment, and is in dollars or shares. The ``problem`` is that there is ``no_own_total``, or
-    that it is ``overridden`` by a comparative, segment or foreign-currency number.
+    A plain total has no ``segments`` and is in dollars or shares.
     """
-    own = "fact_date = period_date AND nvl(segments, '') = '' AND uom IN ('USD', 'shares')"
+    plain = "nvl(segments, '') = '' AND uom IN ('USD', 'shares')"
+    return (
+        numbers.where("qtrs IS NOT NULL")
+        .groupBy(*by, "tag", "qtrs", "fact_date")
+        .agg(
+            F.expr("max(value) AS value"),
+            F.expr(f"any({plain}) AS has_total"),
+            F.expr(f"max(value) FILTER (WHERE {plain}) AS total"),
+        )
+    )
+
+
+def fact_conflicts(candidates: DataFrame) -> DataFrame:
+    """The figures in ``value_candidates`` for which a lookup would not use the company's own total.
+
+    An own total is a plain total dated at the period's end. The ``problem`` is that there is
+    ``no_own_total``, or that it is ``overridden`` by a comparative, a segment or another currency.
+    """
+    own = "has_total AND fact_date = period_date"
     problem = """CASE WHEN n_own = 0 THEN 'no_own_total'
                       WHEN NOT picked_value <=> own_value THEN 'overridden' END AS problem"""
     return (
-        facts.where("period_date IS NOT NULL AND qtrs IS NOT NULL")
+        candidates.where("period_date IS NOT NULL")
         .groupBy("adsh", "tag", "qtrs", "cik")
         .agg(
             F.expr("max(struct(fact_date, value)).value AS picked_value"),
-            F.expr(f"max(value) FILTER (WHERE {own}) AS own_value"),
+            F.expr(f"max(total) FILTER (WHERE {own}) AS own_value"),
             F.expr(f"count_if({own}) AS n_own"),
         )
         .selectExpr("* EXCEPT (n_own)", problem)
@@ -80,13 +96,18 @@ def filing_schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_tag_coverage(facts: DataFrame) -> DataFrame:
-    """Estimate how many filings and companies report each tag, by quarter and over ``all``.
+def tag_counts(facts: DataFrame, by: Sequence[str] = ("adsh", "cik", "quarter")) -> DataFrame:
+    """The number of facts, ``n_facts``, of each filing and tag."""
+    return facts.groupBy(*by, "tag").agg(F.expr("count(*) AS n_facts"))
+
+
+def approx_tag_coverage(counts: DataFrame) -> DataFrame:
+    """From ``tag_counts``, about how many filings and companies report each tag in each quarter.
 
-    The overall rows merge the quarters' sketches, so the facts are counted once.
+    The rows for the quarter ``all`` merge the quarters' sketches, so the facts are read once.
     """
-    quarterly = facts.groupBy("tag", "quarter").agg(
-        F.expr("count(*) AS n_facts"),
+    quarterly = counts.groupBy("tag", "quarter").agg(
+        F.expr("sum(n_facts) AS n_facts"),
         F.expr(f"hll_sketch_agg(adsh, {SKETCH_BITS}) AS filings"),
         F.expr(f"hll_sketch_agg(cik, {SKETCH_BITS}) AS companies"),
     )

@@ -8,31 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.dates import month_label
+from asknown.operators.filings import distinct_filings
+from asknown.storage.store import Release
+from asknown.storage.tables import read_tables
 
 
-def store_summary(
-    prices: DataFrame, fundamentals: DataFrame, membership: DataFrame, cik_map: DataFrame
+def store_summary(release: Release) -> DataFrame:
+    """``summarize_tables`` for the four tables of a store."""
+    prices, facts, membership, cik_map = read_tables(release)
+    filings = distinct_filings(facts, by=["quarter", "adsh", "filed_date"])
+    return summarize_tables(prices, filings, membership, cik_map)
+
+
+def summarize_tables(
+    prices: DataFrame, filings: DataFrame, membership: DataFrame, cik_map: DataFrame
 ) -> DataFrame:
     """One row per table and slice: a month of prices, a quarter of facts, or ``all`` of a table.
 
-    Keys are filings for the facts and tickers otherwise. Dates are those of the bars, the filing
-    days and the entry days.
+    The facts are given as ``filings`` with their ``n_facts``. Keys are filings for the facts and
+    tickers otherwise. Dates are those of the bars, the filing days and the entry days.
     """
-    tables = [
-        prices.withColumn("slice", month_label(F.col("date"))).selectExpr(
-            "'prices' stored_table", "slice", "ticker key", "date", "price_gap_flag", "close_adj"
-        ),
-        fundamentals.selectExpr(
-            "'fundamentals' stored_table", "quarter slice", "adsh key", "filed_date date"
+    tables = {
+        "prices": prices.withColumn("slice", month_label(F.col("date"))).selectExpr(
+            "slice", "ticker key", "date", "price_gap_flag", "close_adj"
         ),
-        membership.selectExpr(
-            "'membership' stored_table", "'all' slice", "ticker key", "entry_date date"
+        "fundamentals": filings.selectExpr(
+            "quarter slice", "adsh key", "filed_date date", "n_facts"
         ),
-        cik_map.selectExpr("'cik_map' stored_table", "'all' slice", "ticker key"),
-    ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+        "membership": membership.selectExpr("'all' slice", "ticker key", "entry_date date"),
+        "cik_map": cik_map.selectExpr("'all' slice", "ticker key"),
+    }
+    named = (table.withColumn("stored_table", F.lit(name)) for name, table in tables.items())
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
     return rows.groupBy("stored_table", "slice").agg(
-        F.expr("count(*) AS n_rows"),
+        F.expr("sum(nvl(n_facts, 1)) AS n_rows"),
         F.expr("count(DISTINCT key) AS n_keys"),
         F.expr("count(DISTINCT date) AS n_dates"),
         F.expr("min(date) AS first_date"),

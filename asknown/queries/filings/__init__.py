@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asknown.operators import filings, statements
-from asknown.operators.facts import dated_facts
 from asknown.plans.inputs import RawInputs
 from asknown.plans.quarters import load_new_folders
 from asknown.quality import filings as audits
@@ -48,7 +47,7 @@ def build_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, written by quarter and read back."""
     store = scratch_store(spark)
     with store.update() as draft:
-        write_facts(draft, RawInputs(spark, data_dir).facts())
+        write_facts(draft, RawInputs(spark, data_dir).facts)
     return read_facts(store.open())
 
 
@@ -117,7 +116,7 @@ def ttm_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for which a lookup would not use the company's own total."""
-    return audits.fact_conflicts(dated_facts(RawInputs(spark, data_dir).facts("segments")))
+    return audits.fact_conflicts(RawInputs(spark, data_dir).per_filing(audits.value_candidates))
 
 
 def period_gate_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,8 @@ def period_gate_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many filings and companies report each loaded tag."""
-    return audits.approx_tag_coverage(RawInputs(spark, data_dir).facts())
+    counts = RawInputs(spark, data_dir).per_filing(audits.tag_counts, dated_only=False)
+    return audits.approx_tag_coverage(counts)
 
 
 def approx_filing_lag(spark: SparkSession, data_dir: str) -> DataFrame:

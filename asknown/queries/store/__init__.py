@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from asknown.operators.filings import distinct_filings
 from asknown.plans import bootstrap
 from asknown.plans.inputs import RawInputs
 from asknown.quality import summary
 from asknown.queries import RUN_DATE, scratch_store
 from asknown.storage.prices import replace_prices
-from asknown.storage.tables import CIK_MAP, MEMBERSHIP, read_tables, write_facts
+from asknown.storage.tables import CIK_MAP, MEMBERSHIP, write_facts
 from asknown.storage.views import StoreViews
 
 # Facts are counted per company and day first, since many members may share one company.
@@ -45,14 +46,14 @@ def build_store(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
     """Build a store from nothing and summarize its four tables as read back."""
     store = scratch_store(spark)
     bootstrap.build_store(store, RawInputs(spark, data_dir), run_date)
-    return summary.store_summary(*read_tables(store.open()))
+    return summary.store_summary(store.open())
 
 
 def store_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The counts that a store of all tickers should have, to check a load against."""
     inputs = RawInputs(spark, data_dir)
-    tables = inputs.prices(run_date), inputs.facts(), inputs.timeline, inputs["ticker_map"]
-    return summary.store_summary(*tables)
+    prices, filings = inputs.prices(run_date), inputs.per_filing(distinct_filings, dated_only=False)
+    return summary.summarize_tables(prices, filings, inputs.timeline, inputs["ticker_map"])
 
 
 def store_sql(
@@ -62,7 +63,7 @@ def store_sql(
     inputs, store = RawInputs(spark, data_dir), scratch_store(spark)
     with store.update() as draft:
         replace_prices(draft, inputs.prices(run_date), partition_by="month")
-        write_facts(draft, inputs.facts())
+        write_facts(draft, inputs.facts)
         draft.replace(MEMBERSHIP, inputs.timeline)
         draft.replace(CIK_MAP, inputs["ticker_map"])
     return StoreViews(store).sql(ACTIVITY_SINCE_ENTRY, day=day)

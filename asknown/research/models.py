@@ -61,9 +61,8 @@ def forecast_returns(
     """
     labelled = returns.withColumn("actual", clamp(F.col("growth"), *GROWTH_RANGE))
     examples = _with_features(labelled, universe, signals)
-    train, test = examples.where(F.col("next_date") <= split), examples.where(
-        F.col("as_of_date") >= split
-    )
+    train = examples.where(F.col("next_date") <= split)
+    test = examples.where(F.col("as_of_date") >= split)
     scaling = _Scaling(train, [*FEATURES, "actual"])
     if scaling.varies("actual") and (features := scaling.vector(FEATURES)) is not None:
         ridge = LinearRegression(labelCol="actual", regParam=0.001, solver="normal")

@@ -139,6 +139,12 @@ def scan_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
     return files.rows()
 
 
+def with_folder_and_quarter(rows: DataFrame) -> DataFrame:
+    """Replace ``path`` by its ``folder`` and that folder's last name, which is the ``quarter``."""
+    folder, quarter = "regexp_replace(path, '/[^/]*$', '')", "split_part(path, '/', -2)"
+    return rows.selectExpr("* EXCEPT (path)", f"{folder} AS folder", f"{quarter} AS quarter")
+
+
 def whole_file(path: str) -> str:
     """The path of the file that a piece belongs to."""
     return re.sub(PIECE_SUFFIX, "", path)

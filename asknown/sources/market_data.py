@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asknown.functions.dates import exchange_date
+from asknown.functions.dates import EXCHANGE_ZONE, exchange_date
 from asknown.functions.numbers import finite
 
 _AMOUNTS = ("open", "high", "low", "close", "dividends", "stock_splits")
 
 
+def read_ticker_files(
+    spark: SparkSession, folder: str, ticks_per_second: int | None = None
+) -> dict[str, DataFrame]:
+    """``raw_bars``, ``raw_splits`` and ``raw_dividends`` from a folder of per-ticker pandas files.
+
+    The files are named ``<ticker>_ohlcv.parquet``, ``_splits`` and ``_divs``, and their ``date``
+    is the exchange's wall clock. pandas writes it in milli-, micro- or nanoseconds, depending on
+    its version. The unit is told from the magnitude, so data from the four months on either side
+    of 1970-01-01 needs ``ticks_per_second``.
+    """
+    ticks = ticks_per_second or (
+        "CASE WHEN abs(date) < 1e13 THEN 1000 WHEN abs(date) < 1e16 THEN 1000000 ELSE 1000000000 END"
+    )
+    ts = f"to_utc_timestamp(timestamp_seconds(date DIV {ticks}), '{EXCHANGE_ZONE}') AS ts"
+
+    def read(suffix: str, columns: str) -> DataFrame:
+        reader = spark.read.schema(f"ticker string, date bigint, {columns}")
+        return reader.option("pathGlobFilter", f"*_{suffix}.parquet").parquet(folder)
+
+    bars = read(
+        "ohlcv",
+        "Open double, High double, Low double, Close double, Volume bigint, Dividends double,"
+        " `Stock Splits` double",
+    )
+    renamed = (f"`{name}` AS {name.lower().replace(' ', '_')}" for name in bars.columns[2:])
+    fetched_at = "_metadata.file_modification_time AS fetched_at"
+    splits, dividends = read("splits", "split_ratio double"), read("divs", "dividend_amount double")
+    return {
+        "raw_bars": bars.selectExpr("ticker", ts, *renamed, fetched_at),
+        "raw_splits": splits.selectExpr("ticker", ts, "split_ratio"),
+        "raw_dividends": dividends.selectExpr("ticker", ts, "dividend_amount"),
+    }
+
+
 def dated_bars(raw_bars: DataFrame) -> DataFrame:
     """Every downloaded bar with its exchange ``date``; NaN and infinite numbers become null."""
     amounts = {name: finite(F.col(name)) for name in _AMOUNTS}

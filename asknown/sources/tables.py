@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown.frames import empty_frame
+from asknown.functions.dates import exchange_date
 from asknown.storage.files import Folder
 
 log = logging.getLogger(__name__)
@@ -49,3 +51,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         log.warning("%s does not exist and is read as empty", source / file)
         return empty_frame(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(source / file)
+
+
+def read_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Downloaded files as ``fetched_docs`` rows of one ``kind``, dated by when they were saved."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("doc_id"),
+        F.lit(kind).alias("kind"),
+        exchange_date("_metadata.file_modification_time").alias("fetched_on"),
+        F.col("value").alias("body"),
+    )

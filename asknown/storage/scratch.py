@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from asknown.session import is_local
 from asknown.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="asknown-")
     if context.getCheckpointDir() is None:

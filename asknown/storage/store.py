@@ -71,6 +71,25 @@ class Store:
         """Make a draft visible. Raises ``FileExistsError`` if another writer came first."""
         self.root.create_text(_release_file(draft.number), draft.to_json())
 
+    def obsolete_folders(self, keep_releases: int) -> list[str]:
+        """The data folders that none of the newest releases uses, for a retention job to remove.
+
+        An update that is still being written is not listed.
+        """
+        newest = self.open().number
+        kept = [self.open(number) for number in range(newest, 0, -1)[: max(keep_releases, 1)]]
+        obsolete = []
+        for table in self.root.names():
+            used = {folder for release in kept for folder in release.folders(table)}
+            used_loads = {folder.partition("/")[0] for folder in used}
+            for load in self.root.names(table):
+                if not load.startswith("load=") or load >= _load_prefix(newest + 1) or load in used:
+                    continue
+                parts = (f"{load}/{n}" for n in self.root.names(f"{table}/{load}") if "=" in n)
+                unused = sorted(set(parts) - used) if load in used_loads else [load]
+                obsolete += [self.root / f"{table}/{folder}" for folder in unused]
+        return obsolete
+
 
 class Release:
     """The tables of a store at one moment, and the ``marks`` by which jobs note their progress."""
@@ -106,7 +125,7 @@ class Release:
             if or_empty is None:
                 raise KeyError(f"no table {table!r} in {self.store.root.path}")
             return empty_frame(self.spark, or_empty)
-        return self._scan(table, self._folders(table, partitions)).drop("load")
+        return self._scan(table, self.folders(table, partitions)).drop("load")
 
     def read_days(
         self,
@@ -128,7 +147,8 @@ class Release:
         in_range = f"{column} BETWEEN DATE '{start}' AND DATE '{end}'"
         return self.read(table, overlapping, or_empty).where(in_range)
 
-    def _folders(self, table: str, partitions: Iterable[str] | None) -> list[str]:
+    def folders(self, table: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The data folders of a table or of some partitions, relative to the table's folder."""
         stored = self.partitions(table)
         wanted = stored if partitions is None else sorted(set(partitions))
         return [folder for value in wanted for folder in stored.get(value, ())]
@@ -178,7 +198,7 @@ class Draft(Release):
         # Inside a struct, null keys match each other.
         key = F.struct(*keys).alias("_key")
         new_keys = rows.select(key).distinct()
-        stored = self._scan(layout.name, self._folders(layout.name, touched)).select("*", key)
+        stored = self._scan(layout.name, self.folders(layout.name, touched)).select("*", key)
         clashes = skew_join(stored, new_keys, ["_key"], "left_semi")
         stale = [
             (partition, folder)
@@ -201,7 +221,7 @@ class Draft(Release):
         return stored["partitions"]
 
     def _write(self, layout: Layout, rows: DataFrame) -> dict[str, list[str]]:
-        load = f"load={self.number:06d}-{uuid4().hex[:12]}"
+        load = f"{_load_prefix(self.number)}-{uuid4().hex[:12]}"
         target = f"{layout.name}/{load}"
         by = [layout.partition_by] if layout.partition_by else []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -230,3 +250,7 @@ def _table_entry(layout: Layout, rows: DataFrame, partitions: dict[str, list[str
 
 def _release_file(number: int) -> str:
     return f"{_RELEASES}/{number:08d}.json"
+
+
+def _load_prefix(number: int) -> str:
+    return f"load={number:08d}"

@@ -45,7 +45,7 @@ def extract_change_tables(documents: DataFrame) -> DataFrame:
     rules = " ".join(f"WHEN {rule} THEN '{column}'" for column, rule in COLUMN_RULES.items())
     named = grids.selectExpr("doc_id", f"transform(names, name -> CASE {rules} END) roles", "rows")
     judged = named.withColumn("failed", F.expr("array_contains(roles, 'date_text') IS NOT TRUE"))
-    rows = judged.selectExpr(
+    rows = judged.where("failed OR size(rows) > 0").selectExpr(
         "doc_id", "failed", "roles", "posexplode_outer(if(failed, NULL, rows)) AS (place, cells)"
     )
     cells = (

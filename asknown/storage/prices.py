@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -28,7 +29,7 @@ PARTITIONINGS = ("date", "month")
 
 # Stored beside the price columns for the sake of later merges, and hidden from readers.
 DOWNLOAD = "download"
-_DOWNLOAD_TYPE = "struct<fetched_at: timestamp, ts: timestamp, stock_splits: double>"
+_DOWNLOAD_TYPE = "struct<fetched_at:timestamp,ts:timestamp,stock_splits:double>"
 _STORED_TYPES = {**PRICE_TYPES, DOWNLOAD: _DOWNLOAD_TYPE}
 
 
@@ -41,17 +42,17 @@ class PriceSchemaError(ValueError):
         self.n_bad_cells = n_bad_cells
 
 
-def conform_prices(frame: DataFrame) -> DataFrame:
+def conform_prices(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The frame in the price table's types and column order, or else ``PriceSchemaError``.
 
-    It must have exactly the price columns, and every non-null cell must convert. The data is
-    read for this only if a column has another type.
+    Apart from those in ``keep`` it must have exactly the price columns, and every non-null cell
+    must convert. The data is read for this only if a column has another type.
     """
     for name in PRICE_TYPES:
         if name not in frame.columns:
             raise PriceSchemaError("is missing", name)
     for name in frame.columns:
-        if name not in PRICE_TYPES or frame.columns.count(name) > 1:
+        if name not in (*PRICE_TYPES, *keep) or frame.columns.count(name) > 1:
             raise PriceSchemaError("is unexpected", name)
 
     retyped = [name for name, data_type in frame.dtypes if data_type != PRICE_TYPES[name]]
@@ -61,7 +62,7 @@ def conform_prices(frame: DataFrame) -> DataFrame:
             if n_bad:
                 problem = f"has {n_bad} cell(s) that do not convert to {PRICE_TYPES[name]}"
                 raise PriceSchemaError(problem, name, n_bad)
-    return frame.selectExpr(*(f"{_converted(frame, name)} AS {name}" for name in PRICE_TYPES))
+    return frame.selectExpr(*(f"{_converted(frame, name)} {name}" for name in PRICE_TYPES), *keep)
 
 
 def write_prices(draft: Draft, frame: DataFrame, partition_by: str = "date") -> None:
@@ -91,12 +92,10 @@ def read_prices(
 def _storable(frame: DataFrame, partition_by: str) -> tuple[Layout, DataFrame]:
     if partition_by not in PARTITIONINGS:
         raise ValueError(f"prices are partitioned by one of {PARTITIONINGS}, not {partition_by!r}")
-    conform_prices(frame.drop(DOWNLOAD))
-    download = DOWNLOAD if DOWNLOAD in frame.columns else "NULL"
-    rows = frame.selectExpr(
-        *(f"{_converted(frame, name)} AS {name}" for name in PRICE_TYPES),
-        f"CAST({download} AS {_DOWNLOAD_TYPE}) AS {DOWNLOAD}",
-    )
+    if (DOWNLOAD, _DOWNLOAD_TYPE) in frame.dtypes:
+        rows = conform_prices(frame, keep=[DOWNLOAD])
+    else:
+        rows = conform_prices(frame).withColumn(DOWNLOAD, F.lit(None).cast(_DOWNLOAD_TYPE))
     if partition_by == "month":
         rows = rows.withColumn("month", month_label(F.col("date")))
     return Layout(PRICES, partition_by, ("ticker", "date"), "snappy"), rows

@@ -55,7 +55,7 @@ def conform_prices(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if name not in (*PRICE_TYPES, *keep) or frame.columns.count(name) > 1:
             raise PriceSchemaError("is unexpected", name)
 
-    retyped = [name for name, data_type in frame.dtypes if data_type != PRICE_TYPES[name]]
+    retyped = [name for name, wanted in PRICE_TYPES.items() if (name, wanted) not in frame.dtypes]
     if retyped:
         counts = frame.selectExpr(*(_count_unconvertible(frame, name) for name in retyped)).first()
         for name, n_bad in zip(retyped, counts):

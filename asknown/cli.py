@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -40,9 +40,9 @@ def build(store: Store, raw: str, run_date: date, **options) -> None:
         raise SystemExit(f"built without the quarters {', '.join(report.failed_quarters)}")
 
 
-def update(store: Store, raw: str, run_date: date, fetched_since: datetime | None) -> None:
+def update(store: Store, raw: str, run_date: date, all_bars: bool) -> None:
     """Bring a store up to date after the close."""
-    daily_update(_existing(store), RawInputs(store.spark, raw), run_date, fetched_since)
+    daily_update(_existing(store), RawInputs(store.spark, raw), run_date, all_bars)
 
 
 def load_quarters(store: Store, landed: str) -> DataFrame:
@@ -111,9 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--skip-filings", action="store_true")
     building.add_argument("--skip-prices", action="store_true")
     building.add_argument("--partition-prices-by", choices=("date", "month"), default="date")
-    updating.add_argument(
-        "--fetched-since", type=datetime.fromisoformat, help="such as 2024-11-01T00:00Z"
-    )
+    updating.add_argument("--all-bars", action="store_true", help="not just the recently fetched")
 
     add(load_quarters).add_argument("landed", help="the folder that holds the quarter folders")
     add(compact)

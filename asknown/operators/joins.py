@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 64
 
 
 def skew_join(
@@ -26,7 +27,12 @@ def skew_join(
     return routed.join(lookup.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a frame fits in a broadcast. This computes it, so it should be cheap to compute."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a materialized frame and mark it for broadcast if it fits; else it is shuffled."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    """Mark a frame for broadcast if it is measured to fit; otherwise its joins are shuffled."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows

@@ -19,11 +19,11 @@ from asknown.frames import constant_frame
 from asknown.functions.valuation import market_cap, pb_ratio, pe_ratio
 from asknown.operators import lookups
 from asknown.operators.asof import History, carry_forward, known_as_of
-from asknown.operators.bars import price_date_range
+from asknown.operators.bars import distinct_tickers, price_date_range
 from asknown.operators.calendar import Calendar, Days, as_calendar
 from asknown.operators.facts import dated_facts
 from asknown.operators.identity import ticker_companies
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import is_small, skew_join
 from asknown.operators.membership import constituents_on
 from asknown.operators.splits import with_split_factors
 from asknown.operators.statements import (
@@ -114,14 +114,19 @@ class Lookup:
             companies=materialize(self.companies),
         )
 
-    def snapshots(self, requests: DataFrame) -> DataFrame:
-        """One snapshot per row of ``requests``, after any other columns that the row has."""
+    def snapshots(self, requests: DataFrame, selective: bool = False) -> DataFrame:
+        """One snapshot per row of ``requests``, after any other columns that the row has.
+
+        With ``selective`` the requests are looked at first. If they name few enough tickers,
+        all other tickers and companies are dropped before anything is shuffled.
+        """
         carried = [name for name in requests.columns if name not in ("ticker", "as_of_date")]
         if clashes := set(carried) & set(SNAPSHOT_COLUMNS):
             raise ValueError(f"requests already have snapshot columns: {sorted(clashes)}")
         packed = requests.selectExpr("ticker", "date(as_of_date) as_of_date", "struct(*) request")
         asked = packed.select("ticker", "as_of_date").dropna().distinct()
-        by_ticker, by_company = self._find(asked, lookups.spell_history(self.membership))
+        lookup = self._restricted(asked) if selective else self
+        by_ticker, by_company = lookup._find(asked, lookups.spell_history(self.membership))
         found = skew_join(packed, by_ticker, ["ticker", "as_of_date"])
         return self._assemble(found, by_company, [f"request.`{name}`" for name in carried])
 
@@ -130,7 +135,7 @@ class Lookup:
         schema = "ticker string, as_of_date date"
         request = constant_frame(self.prices.sparkSession, [(ticker, day)], schema)
         own_prices = self.prices.where(F.col("ticker") == ticker)
-        return replace(self, prices=own_prices).snapshots(request)
+        return replace(self, prices=own_prices).snapshots(request, selective=True)
 
     def universe(self, dates: Days, name: str = "sp500") -> DataFrame:
         """Snapshots of a whole universe on a day, a list of days or a table of ``as_of_date``.
@@ -153,6 +158,17 @@ class Lookup:
         spells = lookups.spell_history(self.membership)
         return lookup._assemble(*lookup._find(asked.select("ticker", "as_of_date"), spells))
 
+    def _restricted(self, asked: DataFrame) -> Lookup:
+        wanted = materialize(distinct_tickers(asked).join(self.companies, "ticker", "left"))
+        if not is_small(wanted):
+            return self
+        return replace(
+            self,
+            prices=self.prices.join(F.broadcast(wanted), "ticker", "left_semi"),
+            history=self.history.join(F.broadcast(wanted), "cik", "left_semi"),
+            companies=F.broadcast(wanted),
+        )
+
     def _narrowed(self, calendar: Calendar) -> Lookup:
         """Keep only what decides the snapshots of these days, so that little is left to sort.
 

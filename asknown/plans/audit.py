@@ -18,11 +18,10 @@ def no_lookahead_audit(inputs: RawInputs, cut: date, run_date: date) -> DataFram
     differences must be 0, and in ``default`` mode ``n_other`` must be.
     """
     days = inputs.rebalance_dates.through(cut)
-    runs = (inputs.known_on(cut), inputs)
 
-    def audit(mode: str) -> DataFrame:
-        lookups = (run.lookup(run_date, strict=mode == "strict") for run in runs)
-        then, now = (materialize(lookup.universe(days)) for lookup in lookups)
-        return changed_answers(then, now).selectExpr(f"'{mode}' AS mode", "*")
+    def universes(run: RawInputs) -> DataFrame:
+        default = run.lookup(run_date).universe(days).selectExpr("'default' AS mode", "*")
+        strict = run.strict_lookup().universe(days).selectExpr("'strict' AS mode", "*")
+        return materialize(default.unionByName(strict))
 
-    return audit("default").unionByName(audit("strict"))
+    return changed_answers(universes(inputs.known_on(cut)), universes(inputs), by=["mode"])

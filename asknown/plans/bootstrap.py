@@ -15,6 +15,7 @@ from asknown.plans.prices import rebuild_prices
 from asknown.plans.quarters import isolate_failures, replace_quarters
 from asknown.quality.membership import members_without_prices
 from asknown.reporting import report
+from asknown.storage.figures import refresh_figures
 from asknown.storage.scratch import materialize
 from asknown.storage.store import Store
 from asknown.storage.tables import CIK_MAP, MEMBERSHIP, read_membership, stored_quarters
@@ -22,7 +23,7 @@ from asknown.storage.tables import CIK_MAP, MEMBERSHIP, read_membership, stored_
 log = logging.getLogger(__name__)
 
 # The mark under which a store remembers the day of its last build or update.
-RUN_DATE = "run_date"
+LAST_RUN = "last_run"
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,7 @@ def build_store(
 
     unpriced = None
     with store.update() as draft:
+        refresh_figures(draft)
         draft.replace(MEMBERSHIP, inputs.timeline)
         if not skip_prices:
             timeline = read_membership(draft)
@@ -73,7 +75,7 @@ def build_store(
             report(log, "past or present member(s) have no prices", unpriced.select("ticker"))
         if not draft.has(CIK_MAP.name):
             draft.replace(CIK_MAP, inputs["ticker_map"])
-        draft.marks.setdefault(RUN_DATE, str(run_date))
+        draft.marks.setdefault(LAST_RUN, str(run_date))
     return BuildReport(failed, unpriced)
 
 

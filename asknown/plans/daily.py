@@ -3,45 +3,45 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import date, timedelta
 
-from pyspark.sql import functions as F
-
-from asknown.plans.bootstrap import RUN_DATE
+from asknown.plans.bootstrap import LAST_RUN
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import upsert_prices
 from asknown.plans.quarters import quarter_of, replace_quarters
-from asknown.storage.store import Release, Store
+from asknown.storage.figures import refresh_figures
+from asknown.storage.store import Store
 from asknown.storage.tables import MEMBERSHIP, stored_quarters
 
 log = logging.getLogger(__name__)
 
+# How long a downloaded bar may take to show up in the raw table.
+LANDING_DELAY = timedelta(days=3)
+
 
-def daily_update(
-    store: Store, inputs: RawInputs, run_date: date, fetched_since: datetime | None = None
-) -> None:
+def daily_update(store: Store, inputs: RawInputs, run_date: date, all_bars: bool = False) -> None:
     """Merge the stored tickers' bars, reload the open filing quarter and rebuild the membership.
 
     All three are published in one release, so readers see the old store until the new one is
-    complete. By default every raw bar is compared with the store, which also repairs missed
-    days. With ``fetched_since`` only the bars downloaded from that instant on are read.
+    complete. The work starts from the store's last run, so skipped days and quarter ends are
+    caught up: it takes the bars fetched since then, whatever their own dates. ``all_bars``
+    compares the whole raw table with the store instead, for downloads that landed very late.
     """
-    bars = inputs.bars
-    if fetched_since is not None:
-        bars = bars.where(F.col("fetched_at") >= fetched_since)
     with store.update() as draft:
+        last_run = date.fromisoformat(draft.marks.get(LAST_RUN, str(run_date)))
+        since = min(last_run, run_date) - LANDING_DELAY
+
+        bars = inputs.bars
+        if LAST_RUN in draft.marks and not all_bars:
+            bars = bars.where(f"fetched_at >= TIMESTAMP '{since} 00:00:00Z'")
         upsert_prices(draft, bars, inputs.splits, run_date)
-        if quarters := _due_quarters(draft, inputs.quarters, run_date):
-            replace_quarters(draft, inputs.facts, quarters)
-        draft.replace(MEMBERSHIP, inputs.timeline)
-        draft.marks[RUN_DATE] = str(run_date)
 
+        first, current, stored = quarter_of(since), quarter_of(run_date), stored_quarters(draft)
+        if current not in inputs.quarters:
+            log.warning("there is no download of quarter %s yet", current)
+        if due := [q for q in inputs.quarters if first <= q <= current or q not in stored]:
+            replace_quarters(draft, inputs.facts, due)
+        refresh_figures(draft)
 
-def _due_quarters(release: Release, downloaded: list[str], run_date: date) -> list[str]:
-    """The quarters not stored yet, and those that have grown since the store's last run."""
-    last_run = date.fromisoformat(release.marks.get(RUN_DATE, str(run_date)))
-    first, current = quarter_of(min(last_run, run_date)), quarter_of(run_date)
-    if current not in downloaded:
-        log.warning("there is no download of quarter %s yet", current)
-    stored = stored_quarters(release)
-    return [q for q in downloaded if first <= q <= current or q not in stored]
+        draft.replace(MEMBERSHIP, inputs.timeline)
+        draft.marks[LAST_RUN] = str(run_date)

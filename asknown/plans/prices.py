@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from asknown.functions.dates import month_label
 from asknown.operators.bars import distinct_tickers, newest_downloads, process_prices
 from asknown.operators.joins import broadcast_if_small
+from asknown.session import unless_configured
 from asknown.storage.prices import (
     DOWNLOAD,
     PRICE_TYPES,
@@ -25,6 +26,7 @@ from asknown.storage.tables import SPLITS, read_splits
 
 log = logging.getLogger(__name__)
 
+_FILE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _LOOK_BACK = timedelta(days=14)
 _BEFORE_ALL_BARS = date.min + _LOOK_BACK
 
@@ -84,9 +86,13 @@ def upsert_prices(
         incoming = incoming.join(distinct_tickers(stored), "ticker", "left_semi")
 
     fresh = process_prices(incoming.unionByName(stored), splits, run_date)
-    fresh = fresh.join(starts, "ticker").where("date >= since").select(*tail.columns)
-    changed = _as_records(fresh).join(_as_records(tail), "record", "left_anti")
-    write_prices(draft, changed.select("record.*"), partition_by)
+    changed = (
+        fresh.join(starts, "ticker")
+        .where("date >= since")
+        .join(tail.selectExpr("ticker", "date", "struct(*) AS old"), ["ticker", "date"], "left")
+        .where(f"NOT struct({', '.join(tail.columns)}) <=> old")
+    )
+    write_prices(draft, changed.select(*tail.columns), partition_by)
 
 
 def compact_prices(store: Store) -> DataFrame:
@@ -96,11 +102,10 @@ def compact_prices(store: Store) -> DataFrame:
     number and a checksum.
     """
     with store.update() as draft:
-        before = _monthly_totals(draft)
-        replace_prices(draft, read_prices(draft, downloads=True), "month")
-        months = materialize(
-            _monthly_totals(draft).join(before.selectExpr("month", "struct(*) old"), "month", "full")
-        )
+        before = _monthly_totals(draft).selectExpr("month", "struct(*) AS old")
+        with unless_configured(store.spark, _FILE_SIZE, "256m"):
+            replace_prices(draft, read_prices(draft, downloads=True), "month")
+        months = materialize(_monthly_totals(draft).join(before, "month", "full"))
         differing = months.where("NOT (n_rows <=> old.n_rows AND checksum <=> old.checksum)")
         if not differing.isEmpty():
             raise RuntimeError("the compacted prices differ from the stored ones; nothing changed")
@@ -156,11 +161,6 @@ def _as_downloads(stored: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(rows: DataFrame) -> DataFrame:
-    """Whole rows as structs, in which nulls compare as equal."""
-    return rows.selectExpr("struct(*) AS record")
-
-
 def _monthly_totals(release: Release) -> DataFrame:
     prices = read_prices(release, downloads=True)
     cells = ", ".join(f"{name}, isnull({name})" for name in prices.columns)

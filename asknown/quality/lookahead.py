@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ HINDSIGHT_COLUMNS = {
 RELATIVE_TOLERANCE = 1e-9
 
 
-def changed_answers(then: DataFrame, now: DataFrame) -> DataFrame:
-    """Count by day the snapshots that differ between two runs of one universe.
+def changed_answers(then: DataFrame, now: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, per day and value of ``by``, the snapshots that differ between two runs.
 
     The columns that may use hindsight have their own counts. ``n_other`` covers the rest and
     any snapshot that only one run has.
@@ -36,11 +38,11 @@ def changed_answers(then: DataFrame, now: DataFrame) -> DataFrame:
     conditions = {count: differs(name) for count, name in HINDSIGHT_COLUMNS.items()}
     others = (name for name in types if name not in HINDSIGHT_COLUMNS.values())
     conditions["n_other"] = " OR ".join(map(differs, others))
-    key = ["as_of_date", "ticker"]
+    key = [*by, "as_of_date", "ticker"]
     return (
         then.selectExpr(*key, "struct(*) AS earlier")
         .join(now.selectExpr(*key, "struct(*) AS later"), key, "full")
-        .groupBy("as_of_date")
+        .groupBy(*by, "as_of_date")
         .agg(
             F.expr("count(*) AS n_rows"),
             *(F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items()),

@@ -15,30 +15,30 @@ from asknown.storage.prices import replace_prices
 from asknown.storage.tables import CIK_MAP, MEMBERSHIP, write_facts
 from asknown.storage.views import StoreViews
 
-# Facts are counted per company and day first, since many members may share one company.
+# Many members may share a company, so its facts are counted by day and summed backwards from the
+# day asked about, and each member picks up the running total at its own entry date.
 ACTIVITY_SINCE_ENTRY = """
 WITH members AS (
-  SELECT ticker, entry_date FROM membership
+  SELECT ticker, entry_date, cik
+  FROM membership
+  LEFT JOIN (SELECT ticker, min_by(cik, seq) AS cik FROM cik_map GROUP BY ticker) USING (ticker)
   WHERE entry_date <= :day AND (exit_date IS NULL OR exit_date > :day)
 ), trading AS (
   SELECT ticker, count(*) AS n_bars, avg(volume) AS avg_volume
   FROM members JOIN prices USING (ticker)
   WHERE date >= entry_date AND date <= :day
   GROUP BY ticker
-), companies AS (
-  SELECT ticker, min_by(cik, seq) AS cik FROM cik_map GROUP BY ticker
-), filing_days AS (
-  SELECT cik, filed_date, count(*) AS n FROM fundamentals
-  WHERE filed_date <= :day
-  GROUP BY cik, filed_date
+), company_days AS (
+  SELECT cik, entry_date, 0 AS n FROM members
+  UNION ALL
+  SELECT cik, filed_date, 1 FROM fundamentals WHERE filed_date <= :day
 ), reporting AS (
-  SELECT ticker, sum(n) AS n_facts
-  FROM members JOIN companies USING (ticker) JOIN filing_days USING (cik)
-  WHERE filed_date >= entry_date
-  GROUP BY ticker
+  SELECT cik, entry_date, sum(sum(n)) OVER (PARTITION BY cik ORDER BY entry_date DESC) AS n_facts
+  FROM company_days
+  GROUP BY cik, entry_date
 )
 SELECT ticker, entry_date, nvl(n_bars, 0) AS n_bars, avg_volume, nvl(n_facts, 0) AS n_facts
-FROM members LEFT JOIN trading USING (ticker) LEFT JOIN reporting USING (ticker)
+FROM members LEFT JOIN trading USING (ticker) LEFT JOIN reporting USING (cik, entry_date)
 """
 
 

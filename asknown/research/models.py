@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.numbers import clamp, finite
+from asknown.functions.numbers import clamp
 from asknown.research.metrics import area_under_roc, mean_rank_correlation
 from asknown.storage.scratch import materialize
 
@@ -163,7 +163,7 @@ class _Scaling:
 
 def _feature(name: str) -> Column:
     sql, low, high = FEATURES[name]
-    return clamp(finite(F.expr(sql)), low, high).alias(name)
+    return clamp(F.expr(sql), low, high).alias(name)
 
 
 def _with_features(examples: DataFrame, universe: DataFrame, signals: DataFrame) -> DataFrame:

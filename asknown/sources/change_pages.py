@@ -6,19 +6,11 @@ used only to turn markup into a grid of cells; the columns are named and cleaned
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from itertools import takewhile, zip_longest
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.text import collapse_spaces
-
-TABLE_CLASS = "wikitable"
-HEADER_CELLS_SEARCHED = 12
+from asknown.sources.html_grid import GRID_SCHEMA, change_grids
 
 # The output column for a header, by the words that it contains; the first rule that fits wins.
 COLUMN_RULES = {
@@ -29,9 +21,6 @@ COLUMN_RULES = {
     "name_removed": "name LIKE '%removed%' AND name LIKE ANY ('%security%', '%name%')",
 }
 
-# The HTML standard's limits on colspan and rowspan.
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
-
 
 def extract_change_tables(documents: DataFrame) -> DataFrame:
     """The rows of each ``changes_page`` document's change table, numbered from 1.
@@ -40,7 +29,7 @@ def extract_change_tables(documents: DataFrame) -> DataFrame:
     so that it cannot be mistaken for an index that never changed.
     """
     pages = documents.where("kind = 'changes_page'").select("doc_id", "body")
-    grids = pages.mapInPandas(_grids, "doc_id long, names array<string>, rows array<array<string>>")
+    grids = pages.mapInPandas(change_grids, GRID_SCHEMA)
 
     rules = " ".join(f"WHEN {rule} THEN '{column}'" for column, rule in COLUMN_RULES.items())
     named = grids.selectExpr("doc_id", f"transform(names, name -> CASE {rules} END) roles", "rows")
@@ -53,97 +42,3 @@ def extract_change_tables(documents: DataFrame) -> DataFrame:
         for name in COLUMN_RULES
     )
     return rows.select("doc_id", F.expr("nvl(place + 1, 0) AS row_no"), "failed", *cells)
-
-
-@dataclass
-class _Cell:
-    is_header: bool
-    colspan: int
-    rowspan: int
-    text: str = ""
-
-
-@dataclass
-class _Table:
-    classes: list[str]
-    rows: list[list[_Cell]] = field(default_factory=list)
-    row_open: bool = False
-    cell: _Cell | None = None
-
-
-class _TableReader(HTMLParser):
-    """Collects a page's tables in document order. End tags of rows and cells are optional."""
-
-    def __init__(self):
-        super().__init__()
-        self.tables: list[_Table] = []
-        self._open: list[_Table] = []
-
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
-        if tag == "table":
-            self.tables.append(_Table(attributes.get("class", "").split()))
-            self._open.append(self.tables[-1])
-        elif self._open and tag in ("tr", "th", "td"):
-            table = self._open[-1]
-            if tag == "tr" or not table.row_open:
-                table.rows.append([])
-            table.row_open, table.cell = True, None
-            if tag != "tr":
-                table.cell = _Cell(tag == "th", *(_span(attributes, name) for name in _MAX_SPAN))
-                table.rows[-1].append(table.cell)
-
-    def handle_endtag(self, tag):
-        if self._open and tag == "table":
-            self._open.pop()
-        elif self._open and tag in ("tr", "th", "td"):
-            self._open[-1].cell = None
-            self._open[-1].row_open &= tag != "tr"
-
-    def handle_data(self, data):
-        for table in self._open:
-            if table.cell:
-                table.cell.text += data
-
-
-def _span(attributes: dict[str, str], name: str) -> int:
-    try:
-        return min(max(int(attributes.get(name, "")), 1), _MAX_SPAN[name])
-    except ValueError:
-        return 1
-
-
-def _is_change_table(table: _Table) -> bool:
-    headers = [cell.text for row in table.rows for cell in row if cell.is_header]
-    text = " ".join(headers[:HEADER_CELLS_SEARCHED]).lower()
-    return TABLE_CLASS in table.classes and "added" in text and "removed" in text
-
-
-def _expand_spans(rows: list[list[_Cell]]) -> list[list[str]]:
-    grid: list[dict[int, str]] = [{} for _ in rows]
-    for top, row in enumerate(rows):
-        left = 0
-        for cell in row:
-            while left in grid[top]:
-                left += 1
-            for covered in grid[top : top + cell.rowspan]:
-                for column in range(left, left + cell.colspan):
-                    covered.setdefault(column, cell.text)
-    return [[row.get(column, "") for column in range(max(row, default=-1) + 1)] for row in grid]
-
-
-def _change_grid(body: str | None) -> tuple[list[str], list[list[str]]]:
-    reader = _TableReader()
-    reader.feed(body or "")
-    reader.close()
-    rows = next((table.rows for table in reader.tables if _is_change_table(table)), [])
-    grid = _expand_spans(rows)
-    height = len(list(takewhile(lambda row: all(cell.is_header for cell in row), rows)))
-    names = [" ".join(parts).lower() for parts in zip_longest(*grid[:height], fillvalue="")]
-    return names, grid[height:]
-
-
-def _grids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        grids = [(doc_id, *_change_grid(body)) for doc_id, body in pages.itertuples(index=False)]
-        yield pd.DataFrame(grids, columns=["doc_id", "names", "rows"])

@@ -34,7 +34,10 @@ class Folder:
         if not self.exists(name):
             return []
         listing = self._fs.listStatus(self._to_path(self / name))
-        return sorted(status.getPath().getName() for status in listing)
+        # Fetching the listing as one string, "{path,path}", saves three JVM calls per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+        text = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent()}/")[1:]) if paths else []
 
     def walk(self, name: str = "") -> Iterator[str]:
         """Every file below a subfolder, including those that Spark's readers treat as hidden."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asknown.frames import empty_frame
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import broadcast_if_small, skew_join
 from asknown.session import unless_configured
 from asknown.storage.files import Folder, load_paths
 from asknown.storage.scratch import materialize
@@ -195,9 +195,13 @@ class Draft(Release):
         touched = rows.agg(F.collect_set(value)).first()[0]
         if not touched:
             return
+        if not self.folders(layout.name, touched):
+            self.append(layout, rows)
+            return
+
         # Inside a struct, null keys match each other.
         key = F.struct(*keys).alias("_key")
-        new_keys = rows.select(key).distinct()
+        new_keys = broadcast_if_small(rows.select(key).distinct())
         stored = self._scan(layout.name, self.folders(layout.name, touched)).select("*", key)
         clashes = skew_join(stored, new_keys, ["_key"], "left_semi")
         stale = [

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from asknown.operators.snapshots import Lookup
-from asknown.storage.prices import PRICES
+from asknown.storage.figures import read_figures
+from asknown.storage.prices import PRICES, read_prices
 from asknown.storage.store import Release, Store
-from asknown.storage.tables import FUNDAMENTALS, read_splits, read_tables
+from asknown.storage.tables import (
+    FUNDAMENTALS,
+    read_cik_map,
+    read_membership,
+    read_splits,
+    read_tables,
+)
 
 
 def open_lookup(release: Release, strict: bool = False) -> Lookup:
     """A lookup that keeps answering from this release, whatever is published later."""
-    return Lookup.of(*read_tables(release), splits=read_splits(release), strict=strict)
+    readers = read_prices, read_figures, read_membership, read_cik_map, read_splits
+    return Lookup.of_figures(*(read(release) for read in readers), strict=strict)
 
 
 class StoreViews:

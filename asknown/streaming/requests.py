@@ -19,6 +19,6 @@ def stream_snapshots(requests: DataFrame, lookup: Lookup, output: Store) -> Data
     """
 
     def answer(draft: Draft, batch: DataFrame) -> None:
-        draft.append(ANSWERS, lookup.snapshots(batch))
+        draft.append(ANSWERS, lookup.snapshots(batch, selective=True))
 
     return publish_batches(requests, output, ANSWERS.name, answer)

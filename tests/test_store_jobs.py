@@ -178,7 +178,7 @@ def test_the_command_line_builds_updates_and_answers(spark, messy, messy_dir, tm
         main(["summary", store])
 
     main(["build", store, *raw, "--partition-prices-by", "month"])
-    main(["update", store, *raw, "--fetched-since", "2024-11-01T00:00Z"])
+    main(["update", store, *raw, "--all-bars"])
     main(["universe", store, "2022-12-31", "--strict", "--output", output])
     main(["sql", store, "SELECT count(*) > 0 AS has_facts FROM fundamentals"])
 

@@ -21,9 +21,8 @@ from asknown.operators.joins import skew_join
 class History:
     """Dated entries, at most one per key and day.
 
-    A request receives the struct ``name``, made of the SQL expressions ``fields``, and the date
-    ``<name>_ends`` of the key's very last entry. The entry travels as a whole, so a null in the
-    newest entry is never filled from an older one.
+    A request receives the struct ``name``, made of the SQL expressions ``fields``. The entry
+    travels as a whole, so a null in the newest entry is never filled from an older one.
     """
 
     name: str
@@ -31,6 +30,10 @@ class History:
     since: str
     fields: Sequence[str]
 
+    @property
+    def entry(self) -> str:
+        return f"struct({', '.join(self.fields)}) AS {self.name}"
+
 
 def known_as_of(rows: DataFrame, column: str, day: date) -> DataFrame:
     """The rows that had become public by ``day``, that day included."""
@@ -41,7 +44,8 @@ def asof_join(requests: DataFrame, key: str, *histories: History) -> DataFrame:
     """Add to any requests the entry of each history that was in force on their ``as_of_date``.
 
     Each distinct key and day is answered once, so it does not matter how often one is asked for.
-    Requests with a null key or day, or without an entry, get nulls.
+    Requests with a null key or day, or without an entry, get nulls. ``<name>_ends`` is the day of
+    the key's very last entry.
     """
     asked = requests.select(key, "as_of_date").dropna().distinct()
     return skew_join(requests, carry_forward(asked, key, *histories), [key, "as_of_date"])
@@ -51,9 +55,8 @@ def carry_forward(requests: DataFrame, key: str, *histories: History) -> DataFra
     """``asof_join`` for requests that are already unique and not null in key and day."""
     merged = requests.selectExpr("*", "as_of_date AS _day", "true AS _asked")
     for history in histories:
-        entries = history.rows.where(f"{key} IS NOT NULL AND {history.since} IS NOT NULL")
-        entry = f"struct({', '.join(history.fields)}) AS {history.name}"
-        entries = entries.selectExpr(key, f"{history.since} AS _day", "false AS _asked", entry)
+        dated = history.rows.where(f"{key} IS NOT NULL AND {history.since} IS NOT NULL")
+        entries = dated.selectExpr(key, f"{history.since} AS _day", "false _asked", history.entry)
         merged = merged.unionByName(entries, allowMissingColumns=True)
 
     # Entries sort before the requests of their own day, which makes the bound inclusive.
@@ -65,3 +68,26 @@ def carry_forward(requests: DataFrame, key: str, *histories: History) -> DataFra
         answers.append(F.last(name, ignorenulls=True).over(so_far).alias(name))
         answers.append(F.expr(f"max(nvl2({name}, _day, NULL))").over(ever).alias(f"{name}_ends"))
     return merged.select(*requests.columns, "_asked", *answers).where("_asked").drop("_asked")
+
+
+def span_join(requests: DataFrame, key: str, history: History, until: str) -> DataFrame:
+    """``asof_join`` for a sparse history whose entries say ``until`` when they hold.
+
+    Each entry is repeated for the years that it touches, and a request meets only those of its
+    own key and year. That is one equi-join, however many requests share a key or a day.
+    """
+
+    def year(day: str) -> str:
+        """All years from this one on are one bucket, so that open entries have a last one."""
+        return f"least(year({day}), {date.today().year})"
+
+    entries = history.rows.where(f"{history.since} IS NOT NULL").selectExpr(
+        f"{key} AS _key",
+        f"explode(sequence({year(history.since)}, {year(until)})) AS _year",
+        f"{history.since} AS _since",
+        f"{until} AS _until",
+        history.entry,
+    )
+    holds = f"""{key} = _key AND {year("as_of_date")} = _year
+        AND _since <= as_of_date AND (_until IS NULL OR as_of_date < _until)"""
+    return requests.join(entries, F.expr(holds), "left").select(*requests.columns, history.name)

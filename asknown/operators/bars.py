@@ -87,8 +87,10 @@ def process_prices(bars: DataFrame, splits: DataFrame, run_date: date) -> DataFr
 
 
 def latest_bar(bars: DataFrame, day: date) -> DataFrame:
-    """Each ticker's newest clean bar on or before ``day``, with its ``age_days``."""
-    newest = greatest_rows(known_as_of(bars, "date", day), ["ticker"], ["date"])
+    """From dated bars, each ticker's newest clean bar up to ``day``, with its ``age_days``."""
+    known = newest_downloads(known_as_of(bars, "date", day))
+    last_two = greatest_rows(known, ["ticker"], ["date"], n=2, rank="recency")
+    newest = flag_price_gaps(flag_zero_volume(last_two)).where("recency = 1").drop("recency")
     return newest.withColumn("age_days", F.datediff(F.lit(day), "date"))
 
 

@@ -95,12 +95,11 @@ def build_facts(
     tags: Collection[str] = DEFAULT_TAGS,
     on: Sequence[str] = DOWNLOAD_KEY,
 ) -> DataFrame:
-    """Join the kept numbers to their kept filings. Repeats, units and segments all stay.
+    """The kept numbers of the kept filings: the fact columns, and any others the inputs have.
 
-    Join keys in ``on`` that are not fact columns are kept in front of those.
+    Repeats, units and segments all stay.
     """
-    joined = skew_join(filter_tags(numbers, tags), filter_forms(submissions, forms), on, "inner")
-    return joined.select(*(key for key in on if key not in FACT_COLUMNS), *FACT_COLUMNS)
+    return skew_join(filter_tags(numbers, tags), filter_forms(submissions, forms), on, "inner")
 
 
 def dated_facts(facts: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asknown.operators.asof import known_as_of
-from asknown.operators.ordered import OrderedGroups, greatest_rows, number_rows
+from asknown.operators.joins import broadcast_if_small, skew_join
+from asknown.operators.ordered import OrderedGroups, SmallGroups, greatest_rows, number_rows
+from asknown.storage.scratch import materialize
 
 FILING = ("adsh", "cik", "filed_date", "period_date", "form")
 
@@ -24,6 +26,8 @@ FILING_ORDER = ("filed_date", "period_date", "adsh")
 # Trailing figures are drawn from this many of a company's newest filings, amendments included.
 RECENT_FILINGS = 8
 
+MAX_FILINGS_PER_WINDOW = 100_000
+
 # The lengths in days that a fiscal quarter can have.
 QUARTER_DAYS = (80, 100)
 
@@ -77,29 +81,38 @@ def stated_values(facts: DataFrame, by: Sequence[str] = FILING) -> DataFrame:
     return complete.groupBy(*by, *figure).agg(F.expr("max(value) AS value"))
 
 
-def restatement_history(statements: DataFrame) -> DataFrame:
+def restatement_history(
+    statements: DataFrame, filings: DataFrame, max_filings: int = MAX_FILINGS_PER_WINDOW
+) -> DataFrame:
     """The successive versions of each figure in ``stated_values``, and when each was in force.
 
     Consecutive filings that state the same value form one version. ``known_until`` is exclusive
     and null for the current version.
+
+    A figure has at most one statement per filing, so plain windows are safe for all companies
+    but those with more than ``max_filings`` rows in ``filings``. Theirs are cut into slices.
     """
     figure = ("cik", "tag", "qtrs", "uom", "fact_date")
-    in_order = OrderedGroups.of(
-        statements.select(*figure, *FILING_ORDER, "value"), figure, FILING_ORDER
-    )
-    versions = (
-        in_order.scan(lags={"previous_value": "value"})
-        .where("value IS DISTINCT FROM previous_value")
-        .scan(sums={"version_no": F.lit(1)}, leads={"known_until": "filed_date"})
-    )
-    return versions.rows.selectExpr(
-        *figure,
-        "version_no",
-        "value",
-        "previous_value",
-        "adsh",
-        "filed_date AS known_from",
-        "known_until",
+    statements = statements.select(*figure, *FILING_ORDER, "value")
+
+    def versions(groups: SmallGroups | OrderedGroups) -> DataFrame:
+        changes = (
+            groups.scan(lags={"previous_value": "value"})
+            .where("value IS DISTINCT FROM previous_value")
+            .scan(sums={"version_no": F.lit(1)}, leads={"known_until": "filed_date"})
+        )
+        in_force = ("filed_date AS known_from", "known_until")
+        return changes.rows.selectExpr(
+            *figure, "version_no", "value", "previous_value", "adsh", *in_force
+        )
+
+    prolific = materialize(filings.groupBy("cik").count().where(f"count > {max_filings}"))
+    if prolific.isEmpty():
+        return versions(SmallGroups(statements, figure, FILING_ORDER))
+    prolific = broadcast_if_small(prolific)
+    few, many = (skew_join(statements, prolific, ["cik"], how) for how in ("anti", "semi"))
+    return versions(SmallGroups(few, figure, FILING_ORDER)).unionByName(
+        versions(OrderedGroups.of(many, figure, FILING_ORDER))
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from asknown.storage.scratch import materialize
 
+Named = Mapping[str, Column | str] | None
+
 
 def greatest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1, rank: str | None = None
@@ -25,9 +27,30 @@ def greatest_rows(
     return kept.withColumnRenamed("_place", rank) if rank else kept.drop("_place")
 
 
+@dataclass(frozen=True)
+class SmallGroups:
+    """Running sums, lags and leads by plain windows, for groups known to fit in one task."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def where(self, condition: Column | str) -> SmallGroups:
+        return replace(self, rows=self.rows.where(condition))
+
+    def scan(self, sums: Named = None, lags: Named = None, leads: Named = None) -> SmallGroups:
+        """Add running sums (this row included), previous values and next values, by new name."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {name: F.zeroifnull(F.sum(x).over(so_far)) for name, x in (sums or {}).items()}
+        added |= {name: F.lag(x).over(group) for name, x in (lags or {}).items()}
+        added |= {name: F.lead(x).over(group) for name, x in (leads or {}).items()}
+        return replace(self, rows=self.rows.withColumns(added))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Running sums, lags and leads that are exact although no task sees a whole group.
+    """The same as ``SmallGroups`` and just as exact, although no task sees a whole group.
 
     The rows are range-partitioned by group and order into slices of similar size. Windows run
     inside each slice, and a summary of what lies in a group's other slices completes them.
@@ -52,13 +75,7 @@ class OrderedGroups:
         """Drop rows ahead of another scan, keeping the slices."""
         return replace(self, sliced=materialize(self.sliced.where(condition)))
 
-    def scan(
-        self,
-        sums: Mapping[str, Column | str] | None = None,
-        lags: Mapping[str, str] | None = None,
-        leads: Mapping[str, str] | None = None,
-    ) -> OrderedGroups:
-        """Add running sums (this row included), previous values and next values, by new name."""
+    def scan(self, sums: Named = None, lags: Named = None, leads: Named = None) -> OrderedGroups:
         inside = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         place = F.struct(*self.order)

@@ -8,7 +8,7 @@ which removing everything dated after a day changes nothing in that day's snapsh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from asknown.frames import constant_frame
 from asknown.functions.valuation import market_cap, pb_ratio, pe_ratio
 from asknown.operators import lookups
-from asknown.operators.asof import History, carry_forward, known_as_of
+from asknown.operators.asof import History, carry_forward, known_as_of, span_join
 from asknown.operators.bars import distinct_tickers, price_date_range
 from asknown.operators.calendar import Calendar, Days, as_calendar
 from asknown.operators.facts import dated_facts
@@ -126,9 +126,9 @@ class Lookup:
         packed = requests.selectExpr("ticker", "date(as_of_date) as_of_date", "struct(*) request")
         asked = packed.select("ticker", "as_of_date").dropna().distinct()
         lookup = self._restricted(asked) if selective else self
-        by_ticker, by_company = lookup._find(asked, lookups.spell_history(self.membership))
-        found = skew_join(packed, by_ticker, ["ticker", "as_of_date"])
-        return self._assemble(found, by_company, [f"request.`{name}`" for name in carried])
+        answers = lookup._find(asked, lookups.spell_history(self.membership))
+        found = skew_join(packed, answers, ["ticker", "as_of_date"])
+        return self._assemble(found, [f"request.`{name}`" for name in carried])
 
     def snapshot(self, ticker: str, day: date) -> DataFrame:
         """The single snapshot of one ticker, reading only that ticker's prices."""
@@ -152,11 +152,11 @@ class Lookup:
             members = constituents_on(self.membership, calendar).selectExpr(
                 "ticker", "as_of_date", "struct(entry_date, exit_date) AS spell"
             )
-            return lookup._assemble(*lookup._find(members))
+            return lookup._assemble(lookup._find(members))
         listed = price_date_range(lookup.prices)
         asked = calendar.expand(listed, "first_date" if self.strict else None, None)
         spells = lookups.spell_history(self.membership)
-        return lookup._assemble(*lookup._find(asked.select("ticker", "as_of_date"), spells))
+        return lookup._assemble(lookup._find(asked.select("ticker", "as_of_date"), spells))
 
     def _restricted(self, asked: DataFrame) -> Lookup:
         wanted = materialize(distinct_tickers(asked).join(self.companies, "ticker", "left"))
@@ -185,19 +185,17 @@ class Lookup:
         history = history.where(f"({superseded}) IS NOT TRUE")
         return replace(self, prices=prices, lapses=lookups.lapse_dates(prices), history=history)
 
-    def _find(self, asked: DataFrame, *histories: History) -> tuple[DataFrame, DataFrame]:
-        """Answer distinct tickers and days, and then the distinct companies and days among them."""
-        asked = asked.join(self.companies, "ticker", "left")
-        by_ticker = carry_forward(asked, "ticker", lookups.bar_history(self.prices), *histories)
+    def _find(self, asked: DataFrame, *histories: History) -> DataFrame:
+        """Add to distinct tickers and days the ``bar``, ``company`` and other entries in force."""
+        found = carry_forward(asked, "ticker", lookups.bar_history(self.prices), *histories)
         if self.strict:
-            since_bar = ("bar.date", "as_of_date")
-            by_ticker = with_split_factors(by_ticker, self.splits, factor=since_bar)
-            by_ticker = lookups.with_lapse_date(by_ticker, self.lapses)
+            found = with_split_factors(found, self.splits, factor=("bar.date", "as_of_date"))
+            found = lookups.with_lapse_date(found, self.lapses)
+        found = found.join(self.companies, "ticker", "left")
         states = History("company", self.history, "filed_date", _FUNDAMENTALS)
-        company_days = asked.select("cik", "as_of_date").dropna().distinct()
-        return by_ticker, carry_forward(company_days, "cik", states)
+        return span_join(found, "cik", states, until="next_filed_date")
 
-    def _assemble(self, found: DataFrame, by_company: DataFrame, carried=()) -> DataFrame:
+    def _assemble(self, found: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         columns = {
             **lookups.PRICE,
             **lookups.DELISTING_IN_HINDSIGHT,
@@ -209,9 +207,7 @@ class Lookup:
             columns |= lookups.DELISTING_AT_THE_TIME
             columns["close_adj"] = "try_divide(bar.close_unadj, factor)"
             columns["sp500_exit_date"] = "date(NULL)"
-        plain = skew_join(found, by_company, ["cik", "as_of_date"]).selectExpr(
-            "*", *(f"{sql} AS {name}" for name, sql in columns.items())
-        )
+        plain = found.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
         market_value = market_cap("close", "shares_outstanding")
         ratios = {
             "market_cap": market_value,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asknown.operators import filings, statements
+from asknown.operators.facts import dated_facts
 from asknown.plans.inputs import RawInputs
 from asknown.plans.quarters import load_new_folders
 from asknown.quality import filings as audits
@@ -80,8 +81,9 @@ def current_fact_versions(spark: SparkSession, data_dir: str, day: date = MID_YE
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each reported number changed across amendments and later comparatives."""
-    stated = RawInputs(spark, data_dir).per_filing(filings.stated_values)
-    return filings.restatement_history(stated)
+    inputs = RawInputs(spark, data_dir)
+    stated = inputs.per_filing(filings.stated_values)
+    return filings.restatement_history(stated, inputs["filing_subs"])
 
 
 def quarterly_flows(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
@@ -116,7 +118,7 @@ def ttm_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for which a lookup would not use the company's own total."""
-    return audits.fact_conflicts(RawInputs(spark, data_dir).per_filing(audits.value_candidates))
+    return audits.fact_conflicts(dated_facts(RawInputs(spark, data_dir).facts))
 
 
 def period_gate_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,7 @@ def adjust_close(spark: SparkSession, data_dir: str, day: date = date(2023, 12,
 
 def latest_bar(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
     """The newest bar of every ticker as of ``day``."""
-    history = bars.clean_bars(known_as_of(RawInputs(spark, data_dir).bars, "date", day))
-    return bars.latest_bar(history, day).select(*_BAR, *_FLAGS, "age_days")
+    return bars.latest_bar(RawInputs(spark, data_dir).bars, day).select(*_BAR, *_FLAGS, "age_days")
 
 
 def price_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

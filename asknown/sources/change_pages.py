@@ -29,7 +29,9 @@ def extract_change_tables(documents: DataFrame) -> DataFrame:
     so that it cannot be mistaken for an index that never changed.
     """
     pages = documents.where("kind = 'changes_page'").select("doc_id", "body")
-    grids = pages.mapInPandas(change_grids, GRID_SCHEMA)
+    # Parsing costs far more than a shuffle, and pages often sit in a few large row groups.
+    tasks = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
+    grids = pages.repartition(tasks, "doc_id").mapInPandas(change_grids, GRID_SCHEMA)
 
     rules = " ".join(f"WHEN {rule} THEN '{column}'" for column, rule in COLUMN_RULES.items())
     named = grids.selectExpr("doc_id", f"transform(names, name -> CASE {rules} END) roles", "rows")

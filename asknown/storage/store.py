@@ -17,7 +17,7 @@ from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,13 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     compression: str = "zstd"
 
+    @property
+    def partition_value(self) -> Column:
+        """A row's partition as it is named in ``Release.partitions``."""
+        if self.partition_by is None:
+            return F.lit("")
+        return F.expr(f"nvl(nullif(string({self.partition_by}), ''), '{_NULL_PARTITION}')")
+
 
 class Store:
     """The tables under one root folder."""
@@ -184,37 +191,36 @@ class Draft(Release):
     def merge(self, layout: Layout, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of the stored rows with the same keys.
 
-        The keys must determine the partition. Only folders that hold a replaced row are written
-        again, so new keys cost no more than an append.
+        The keys must determine the partition. Of a partitioned table only the folders that hold
+        a replaced row are written again, so new keys cost no more than an append.
         """
         rows = materialize(rows)
         partitions = self._partitions_for(layout, rows)
-        value = F.lit("")
-        if layout.partition_by:
-            value = F.nvl(F.col(layout.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        touched = rows.agg(F.collect_set(value)).first()[0]
-        if not touched:
-            return
-        if not self.folders(layout.name, touched):
+        touched = rows.agg(F.collect_set(layout.partition_value)).first()[0]
+        if stale := self.folders(layout.name, touched):
+            # Inside a struct, null keys match each other.
+            key = F.struct(*keys).alias("_key")
+            new_keys = broadcast_if_small(rows.select(key).distinct())
+
+            def stored(folders: Sequence[str], how: str) -> DataFrame:
+                keyed = self._scan(layout.name, folders).select("*", key)
+                return skew_join(keyed, new_keys, ["_key"], how)
+
+            if layout.partition_by:
+                clashes = stored(stale, "left_semi").select(layout.partition_value, "load")
+                stale = [
+                    folder
+                    for value, load in clashes.distinct().collect()
+                    for folder in partitions[value]
+                    if folder.startswith(f"load={load}/")
+                ]
+            rows = stored(stale, "left_anti").select(*rows.columns).unionByName(rows)
+
+        if touched:
             self.append(layout, rows)
-            return
-
-        # Inside a struct, null keys match each other.
-        key = F.struct(*keys).alias("_key")
-        new_keys = broadcast_if_small(rows.select(key).distinct())
-        stored = self._scan(layout.name, self.folders(layout.name, touched)).select("*", key)
-        clashes = skew_join(stored, new_keys, ["_key"], "left_semi")
-        stale = [
-            (partition, folder)
-            for partition, load in clashes.select(value, "load").distinct().collect()
-            for folder in partitions[partition]
-            if folder.startswith(f"load={load}")
-        ]
-        neighbours = self._scan(layout.name, [folder for _, folder in stale]).select("*", key)
-        kept = skew_join(neighbours, new_keys, ["_key"], "left_anti").select(*rows.columns)
-        self.append(layout, kept.unionByName(rows))
-        for partition, folder in stale:
-            partitions[partition].remove(folder)
+            replaced = set(stale)
+            for value in touched:
+                partitions[value] = [name for name in partitions[value] if name not in replaced]
 
     def _partitions_for(self, layout: Layout, rows: DataFrame) -> dict[str, list[str]]:
         offered = _table_entry(layout, rows, {})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from asknown import Calendar
-from asknown.operators.asof import History, asof_join
+from asknown.operators.asof import History, asof_join, span_join
 from asknown.operators.components import component_roots
 from asknown.operators.ordered import OrderedGroups, greatest_rows
 from tests.examples import cells
@@ -37,6 +37,20 @@ def test_asof_join_gives_the_newest_whole_entry(frame):
     assert cells(found.select("n", "entry.*")) == [(n, *newest(*rest)) for n, *rest in requests]
 
 
+def test_span_join_agrees_with_asof_join_far_into_the_past_and_future(frame):
+    rng = random.Random(1)
+    days = [*DAYS, date(1950, 1, 1), date(2990, 6, 1), date(2995, 1, 1), date.max]
+    entries = frame({(rng.choice("ab"), rng.choice(days)) for _ in range(40)}, "key string, d date")
+    spans = entries.selectExpr("*", "lead(d) OVER (PARTITION BY key ORDER BY d) AS until")
+    asked = [(key, day) for key in [*"abc", None] for day in [*days, None]]
+    requests = frame(asked, "key string, as_of_date date")
+    history = History("entry", spans, "d", ["d"])
+
+    assert cells(span_join(requests, "key", history, "until")) == cells(
+        asof_join(requests, "key", history).drop("entry_ends")
+    )
+
+
 @pytest.mark.parametrize("days", [[], DAYS[5:6], DAYS[3:30:4]])
 def test_calendar_matches_half_open_spans_and_due_dates(spark, frame, days):
     rng = random.Random(2)

@@ -4,7 +4,9 @@ from dataclasses import replace
 
 import pytest
 
+from asknown.operators.filings import restatement_history, stated_values
 from asknown.operators.statements import FLOW_TAGS, company_history
+from tests.comparison import assert_same_rows
 from tests.examples import cells, filing, inputs_of
 
 ENDS = ["2023-03-31", "2023-06-30", "2023-09-30", "2023-12-31"]
@@ -85,3 +87,11 @@ def test_forms_and_tags_can_be_chosen(spark):
     assert cells(inputs.facts, "form", "tag", "is_amendment") == [("10-K/A", "Assets", True)]
     chosen = replace(inputs, forms={"8-K"}, tags={"Orchards"})
     assert cells(chosen.facts, "form", "tag", "is_amendment") == [("8-K", "Orchards", False)]
+
+
+def test_restatements_of_prolific_filers_come_out_the_same_in_slices(messy, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    stated, filings = messy.per_filing(stated_values), messy["filing_subs"]
+    assert_same_rows(
+        restatement_history(stated, filings, max_filings=40), restatement_history(stated, filings)
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from asknown import Store, build_store, daily_update, downloaded_inputs, open_lookup
 from asknown.cli import main
+from asknown.operators.facts import FACT_COLUMNS
 from asknown.plans.panel import read_daily_panel, write_daily_panel
 from asknown.plans.quarters import load_new_folders, refresh_quarter
 from asknown.storage.scratch import materialize
@@ -76,7 +77,7 @@ def test_one_bad_quarter_is_reported_but_all_bad_is_an_error(spark, store):
     assert list(report.failed_quarters) == ["2023q2"]
     assert stored_quarters(store.open()) == {"2023q1", "2023q3"}
     build_store(store, inputs, RUN_DATE, skip_prices=True)
-    assert_same_rows(read_facts(store.open()), inputs.facts)
+    assert_same_rows(read_facts(store.open()), inputs.facts.select(*FACT_COLUMNS))
 
 
 def test_an_update_across_a_quarter_end_equals_a_rebuild_and_is_atomic(spark, store, tmp_path):

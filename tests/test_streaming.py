@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from asknown import Store
 from asknown.operators.bars import latest_bar
+from asknown.operators.facts import FACT_COLUMNS
 from asknown.operators.statements import company_history
 from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.storage.tables import read_facts, read_membership
@@ -68,7 +69,7 @@ def test_price_upserts(run, messy, store):
 def test_latest_bars(run, messy, store):
     latest = run(["raw_bars"], lambda bars: prices.stream_latest_bars(bars, store))
     latest, columns = latest.read("latest_bars"), ("ticker", "date", "close", "volume")
-    expected = latest_bar(messy.clean_bars, day("2030-01-01"))
+    expected = latest_bar(messy.bars, day("2030-01-01"))
     assert_same_rows(latest.dropna(subset="date").select(*columns), expected.select(*columns))
     assert latest.agg(F.sum("n_received")).first()[0] == messy["raw_bars"].count()
 
@@ -78,7 +79,7 @@ def test_filing_facts(run, messy, store):
         ["filing_subs", "filing_nums"],
         lambda submissions, numbers: filings.stream_filing_facts(submissions, numbers, store),
     )
-    assert_same_rows(read_facts(release), messy.facts)
+    assert_same_rows(read_facts(release), messy.facts.select(*FACT_COLUMNS))
     waiting = release.read("waiting_numbers")
     assert not waiting.isEmpty()
     assert waiting.join(messy["filing_subs"], ["adsh", "quarter"]).isEmpty()

@@ -1 +1,4 @@
-"""Column expressions. All are built-in Spark functions, so they run inside generated code."""
+"""Column expressions made of built-in Spark functions, so they run inside generated code.
+
+Each argument is the name of a column or any other SQL expression.
+"""

@@ -15,41 +15,41 @@ _YEAR = "(?!0000)[0-9]{4}"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 
-def exchange_date(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
+def exchange_date(instant: str, zone: str = EXCHANGE_ZONE) -> Column:
     """The day on the exchange's wall calendar at an instant, daylight saving observed."""
-    wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
-    return F.date_from_unix_date(F.floor(wall_clock / _DAY_SECONDS).cast("int"))
+    wall_clock = f"unix_seconds(from_utc_timestamp({instant}, '{zone}'))"
+    return F.expr(f"date_from_unix_date(int(floor({wall_clock} / {_DAY_SECONDS})))")
 
 
-def market_close(day: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
+def market_close(day: str, zone: str = EXCHANGE_ZONE) -> Column:
     """The instant of the closing bell on a day."""
-    wall_clock = F.unix_date(day).cast("bigint") * _DAY_SECONDS + CLOSING_HOUR * 3600
-    return F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone)
+    wall_clock = f"unix_date({day}) * {_DAY_SECONDS}L + {CLOSING_HOUR * 3600}"
+    return F.expr(f"to_utc_timestamp(timestamp_seconds({wall_clock}), '{zone}')")
 
 
-def yyyymmdd_to_date(number: Column) -> Column:
+def yyyymmdd_to_date(number: str) -> Column:
     """The day an eight-digit integer names, or null if there is no such day."""
-    digits = F.when(number.between(10_000_000, 99_999_999), number)
-    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
+    n = f"({number})"
+    year, month, day = f"{n} DIV 10000 % 10000", f"{n} DIV 100 % 100", f"{n} % 100"
+    midnight = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
+    return F.expr(f"if({n} BETWEEN 10000000 AND 99999999, date({midnight}), NULL)")
 
 
-def parse_iso_date(text: Column | str) -> Column:
+def parse_iso_date(text: str) -> Column:
     """The day written like ``2022-03-05``, white space aside; anything else gives null."""
     return _whole_match(text, f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}").try_cast("date")
 
 
-def parse_event_date(text: Column | str) -> Column:
+def parse_event_date(text: str) -> Column:
     """The day written like ``2022-03-05`` or ``March 5, 2022``; anything else gives null."""
     spelled = _whole_match(text, f"(?i:{_MONTHS}) [0-9]{{1,2}}, {_YEAR}")
     return F.coalesce(parse_iso_date(text), F.try_to_date(spelled, "MMMM d, yyyy"))
 
 
-def month_label(day: Column) -> Column:
+def month_label(day: str) -> Column:
     """A day's month, written like ``2022-03``."""
-    return F.substring(day.cast("string"), 1, 7)
+    return F.expr(f"left(string({day}), 7)")
 
 
-def _whole_match(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"^{SPACE}*({pattern}){SPACE}*\z", 1)
+def _whole_match(text: str, pattern: str) -> Column:
+    return F.regexp_extract(F.expr(text), rf"^{SPACE}*({pattern}){SPACE}*\z", 1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,26 +9,26 @@ _INTEGER = r"^ *([+-]?[0-9]+) *\z"
 _DECIMAL = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return F.expr(f"if(abs({number}) < double('infinity'), {number}, NULL)")
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
+def parse_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and digits, perhaps between spaces, that fit ``data_type``."""
-    return F.regexp_substr(text, F.lit(_INTEGER)).try_cast(data_type)
+    return F.expr(f"try_cast(regexp_substr({text}, r'{_INTEGER}') AS {data_type})")
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> Column:
     """A finite decimal number with an optional sign and exponent, perhaps between spaces."""
-    return finite(F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double"))
+    return finite(f"try_cast(regexp_substr({text}, r'{_DECIMAL}') AS double)")
 
 
-def whole_part(number: Column) -> Column:
+def whole_part(number: str) -> Column:
     """The number cut toward zero, or null if that does not fit 64 bits."""
-    return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.try_cast("bigint"))
+    return F.expr(f"if(({number}) < power(2, 63), try_cast({number} AS bigint), NULL)")
 
 
-def clamp(number: Column, low: float, high: float) -> Column:
-    """The number held within the bounds. Unlike ``least`` and ``greatest``, null stays null."""
-    return F.when(number < low, low).when(number > high, high).otherwise(number)
+def clamp(number: str, low: float, high: float) -> Column:
+    """The number held within the bounds. Unlike with ``least`` and ``greatest``, null stays."""
+    return F.expr(f"nvl2({number}, least(greatest({number}, {low}D), {high}D), NULL)")

@@ -18,25 +18,25 @@ LEGAL_FORM_WORDS = ("INC", "CORP", "CO", "LTD", "HOLDINGS", "GROUP")
 _TICKER = r"[A-Z][A-Z0-9.-]*"
 
 
-def collapse_spaces(text: Column | str) -> Column:
+def collapse_spaces(text: str) -> Column:
     """Trim the text and reduce inner white space to single spaces; blank text becomes null."""
-    return F.nullif(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(F.expr(text), f"{SPACE}+", " ")), F.lit(""))
 
 
-def clean_ticker(cell: Column | str) -> Column:
+def clean_ticker(cell: str) -> Column:
     """The symbol a scraped cell starts with, in upper case: ``'bcd.b |'`` gives ``BCD.B``."""
     only_a_marker = rf"(?:{'|'.join(NULL_MARKERS)}){SPACE}*\z"
-    symbol = F.regexp_extract(F.upper(cell), f"^{SPACE}*(?!{only_a_marker})({_TICKER})", 1)
-    return F.nullif(symbol, F.lit(""))
+    symbol = f"^{SPACE}*(?!{only_a_marker})({_TICKER})"
+    return F.expr(f"nullif(regexp_extract(upper({cell}), r'{symbol}'), '')")
 
 
-def is_amendment(form: Column | str) -> Column:
+def is_amendment(form: str) -> Column:
     """Whether a form type amends an earlier filing, as 10-K/A does."""
-    return F.endswith(form, F.lit("/A"))
+    return F.expr(f"endswith({form}, '/A')")
 
 
-def company_name_key(name: Column | str) -> Column:
+def company_name_key(name: str) -> Column:
     """A name without case, punctuation and legal form, or null if no word remains."""
-    words = F.regexp_extract_all(F.upper(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.expr(f"upper({name})"), F.lit(r"[\p{L}\p{N}]+"), 0)
     telling = F.filter(words, lambda word: ~word.isin(*LEGAL_FORM_WORDS))
     return F.nullif(F.array_join(telling, " "), F.lit(""))

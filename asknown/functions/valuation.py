@@ -6,21 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def free_cash_flow(operating_cash_flow: Column, capex: Column) -> Column:
+def free_cash_flow(operating_cash_flow: str, capex: str) -> Column:
     """Operating cash flow less capital spending, which filers report with either sign."""
-    return operating_cash_flow - F.abs(capex)
+    return F.expr(f"({operating_cash_flow}) - abs({capex})")
 
 
-def market_cap(close: Column | str, shares: Column | str) -> Column:
+def market_cap(close: str, shares: str) -> Column:
     """The close as traded times the share count as filed."""
-    return F.nullifzero(close) * F.nullifzero(shares)
+    return F.expr(f"nullifzero({close}) * nullifzero({shares})")
 
 
-def pe_ratio(close: Column | str, earnings_per_share: Column | str) -> Column:
+def pe_ratio(close: str, earnings_per_share: str) -> Column:
     """Price over earnings; negative for a loss."""
-    return F.try_divide(F.nullifzero(close), earnings_per_share)
+    return F.expr(f"try_divide(nullifzero({close}), {earnings_per_share})")
 
 
-def pb_ratio(market_value: Column | str, equity: Column | str) -> Column:
+def pb_ratio(market_value: str, equity: str) -> Column:
     """Market value over book value; negative for negative equity."""
-    return F.try_divide(F.nullifzero(market_value), equity)
+    return F.expr(f"try_divide(nullifzero({market_value}), {equity})")

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from asknown.operators.joins import skew_join
 
+# Later years share this one's bucket in ``span_join``, so that an open-ended entry has a last
+# bucket. The value affects only speed.
+LAST_BUCKET_YEAR = 2030
+
 
 @dataclass(frozen=True)
 class History:
@@ -78,8 +82,7 @@ def span_join(requests: DataFrame, key: str, history: History, until: str) -> Da
     """
 
     def year(day: str) -> str:
-        """All years from this one on are one bucket, so that open entries have a last one."""
-        return f"least(year({day}), {date.today().year})"
+        return f"least(year({day}), {LAST_BUCKET_YEAR})"
 
     entries = history.rows.where(f"{history.since} IS NOT NULL").selectExpr(
         f"{key} AS _key",

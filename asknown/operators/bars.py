@@ -69,7 +69,7 @@ def process_prices(bars: DataFrame, splits: DataFrame, run_date: date) -> DataFr
     """Dated bars to rows of the price table, adjusted for the splits known on ``run_date``.
 
     ``download`` says where a row came from. Later merges need it to tell a correction from an
-    older download that merely arrived late, and to judge a gap again after a back-fill.
+    older download that merely arrived late, and to flag gaps again after a back-fill.
     """
     return adjust_close(clean_bars(bars), splits, run_date).selectExpr(
         "date",

@@ -74,8 +74,8 @@ def filter_forms(submissions: DataFrame, forms: Collection[str] = DEFAULT_FORMS)
     """The submissions of exactly these forms, with their dates and ``is_amendment``."""
     return submissions.where(F.col("form").isin(list(forms))).withColumns(
         {
-            "filed_date": yyyymmdd_to_date(F.col("filed")),
-            "period_date": yyyymmdd_to_date(F.col("period")),
+            "filed_date": yyyymmdd_to_date("filed"),
+            "period_date": yyyymmdd_to_date("period"),
             "is_amendment": is_amendment("form"),
         }
     )
@@ -84,7 +84,7 @@ def filter_forms(submissions: DataFrame, forms: Collection[str] = DEFAULT_FORMS)
 def filter_tags(numbers: DataFrame, tags: Collection[str] = DEFAULT_TAGS) -> DataFrame:
     """The numbers of exactly these tags, with their ``fact_date`` and a finite or null value."""
     return numbers.where(F.col("tag").isin(list(tags))).withColumns(
-        {"fact_date": yyyymmdd_to_date(F.col("ddate")), "value": finite(F.col("value"))}
+        {"fact_date": yyyymmdd_to_date("ddate"), "value": finite("value")}
     )
 
 

@@ -114,6 +114,15 @@ def was_member(requests: DataFrame, timeline: DataFrame) -> DataFrame:
     return membership_spell(requests, timeline).where("in_sp500").drop(*MEMBERSHIP)
 
 
+def asof_cik(requests: DataFrame, identities: DataFrame) -> DataFrame:
+    """The company that held the ticker on the day, going by ``ticker_identity_history``."""
+    history = History("holder", identities, "valid_from", ("cik", "title", "valid_to"))
+    columns = {
+        name: f"if(holder.valid_to <= as_of_date, NULL, holder.{name})" for name in ("cik", "title")
+    }
+    return answer(requests, asof_join(requests, "ticker", history), columns)
+
+
 def asof_filing(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) -> DataFrame:
     """The company's latest report that was already public."""
     newest = greatest_rows(filings, ["cik", "filed_date"], FILING_ORDER[1:])
@@ -128,7 +137,7 @@ def asof_filing(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) ->
 def asof_shares(requests: DataFrame, cik_map: DataFrame, figures: DataFrame) -> DataFrame:
     """The newest share count on file, passing over filings that have none."""
     stated = figures.where("shares IS NOT NULL")
-    counts = stated.withColumn("count", whole_part(F.col("shares.value")))
+    counts = stated.withColumn("count", whole_part("shares.value"))
     newest = greatest_rows(counts, ["cik", "filed_date"], FILING_ORDER[1:])
     history = History("shares", newest, "filed_date", ("adsh", "count"))
     columns = {"shares_adsh": "shares.adsh", "shares_outstanding": "shares.count"}

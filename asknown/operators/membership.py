@@ -18,7 +18,7 @@ from asknown.operators.calendar import Calendar
 
 # A ticker's events are put in order within runs: one day and this many consecutive values of the
 # unique ``seq``. That bounds a run, and only one summary per run meets the ticker's other runs.
-RUN_LENGTH = 1 << 20
+RUN_LENGTH = 1 << 16
 
 
 def normalize_changes(changes: DataFrame) -> DataFrame:
@@ -49,10 +49,12 @@ def membership_timeline(
     """
     runs = _summarize_runs(_order_within_runs(events, by, run_length), by)
     n_opened = "reopenings + int(starts_with_add AND NOT member_before)"
-    # Of the spells that a run opens, only the last can outlive it.
+    # Of the spells that a run opens, only the last can outlive it. The others are empty, and may
+    # be many, so a ticker's runs are spread out again before they are unpacked.
     return (
         runs.selectExpr("*", f"{n_opened} AS n_opened")
         .where("n_opened > 0")
+        .repartition(*by, "ticker", "date", "run")
         .selectExpr("*", "explode(sequence(1, n_opened)) AS spell_no")
         .selectExpr(
             *by,

@@ -65,7 +65,7 @@ class Lookup:
     """
 
     prices: DataFrame
-    lapses: DataFrame
+    lapses: DataFrame | None
     history: DataFrame
     membership: DataFrame
     companies: DataFrame
@@ -101,14 +101,15 @@ class Lookup:
         if strict and splits is None:
             raise ValueError("strict snapshots adjust prices themselves and need the splits")
         companies = ticker_companies(cik_map).select("ticker", "cik")
-        lapses, history = lookups.lapse_dates(prices), company_history(figures, strict)
+        lapses = lookups.lapse_dates(prices) if strict else None
+        history = company_history(figures, strict)
         return cls(prices, lapses, history, membership, companies, splits, strict)
 
     def prepared(self) -> Lookup:
         """Work out everything but the prices now, for a lookup that will be asked many times."""
         return replace(
             self,
-            lapses=materialize(self.lapses) if self.strict else self.lapses,
+            lapses=materialize(self.lapses) if self.strict else None,
             history=materialize(self.history),
             membership=materialize(self.membership),
             companies=materialize(self.companies),
@@ -183,7 +184,8 @@ class Lookup:
         superseded = f"next_filed_date <= DATE '{calendar.days[0]}'"
         history = known_as_of(self.history, "filed_date", calendar.days[-1])
         history = history.where(f"({superseded}) IS NOT TRUE")
-        return replace(self, prices=prices, lapses=lookups.lapse_dates(prices), history=history)
+        lapses = lookups.lapse_dates(prices) if self.strict else None
+        return replace(self, prices=prices, lapses=lapses, history=history)
 
     def _find(self, asked: DataFrame, *histories: History) -> DataFrame:
         """Add to distinct tickers and days the ``bar``, ``company`` and other entries in force."""
@@ -207,11 +209,13 @@ class Lookup:
             columns |= lookups.DELISTING_AT_THE_TIME
             columns["close_adj"] = "try_divide(bar.close_unadj, factor)"
             columns["sp500_exit_date"] = "date(NULL)"
-        plain = found.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-        market_value = market_cap("close", "shares_outstanding")
         ratios = {
-            "market_cap": market_value,
             "pe_ratio": pe_ratio("close", "eps_basic_ttm"),
-            "pb_ratio": pb_ratio(market_value, "stockholders_equity"),
+            "pb_ratio": pb_ratio("market_cap", "stockholders_equity"),
         }
-        return plain.withColumns(ratios).select(*carried, *SNAPSHOT_COLUMNS)
+        return (
+            found.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+            .withColumn("market_cap", market_cap("close", "shares_outstanding"))
+            .withColumns(ratios)
+            .selectExpr(*carried, *SNAPSHOT_COLUMNS)
+        )

@@ -129,7 +129,7 @@ def ttm(figures: DataFrame, strict: bool = False) -> DataFrame:
     then they beat an annual figure that ends before them.
     """
     tags = ", ".join(f"'{tag}'" for tag in FLOW_TAGS.values())
-    flows = _filing_days(figures, strict).selectExpr(
+    flows = _with_trailing(_filing_days(figures), strict).selectExpr(
         "cik", "filed_date", "posexplode_outer(trailing) AS (flow, figure)"
     )
     return flows.where("figure IS NOT NULL").selectExpr(
@@ -137,6 +137,37 @@ def ttm(figures: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def recent_periods(figures: DataFrame) -> DataFrame:
+    """The figures that ``ttm`` chooses from, each with the filing that it comes from.
+
+    Per company, filing day and tag these are the newest annual period and the four newest
+    quarters among the recent filings. ``recency`` counts from the newest of each span.
+    """
+    candidates = ", ".join(
+        f"'{tag}', {qtrs}Y, report.{span}[{flow}]"
+        for flow, tag in enumerate(FLOW_TAGS.values())
+        for span, qtrs in (("annual", 4), ("quarterly", 1))
+    )
+    newest_first = "OVER (PARTITION BY cik, filed_date, tag, qtrs ORDER BY place)"
+    return (
+        _filing_days(figures)
+        .selectExpr("cik", "filed_date", "posexplode(reports) AS (place, report)")
+        .selectExpr(
+            *("cik", "filed_date", "place", "report.period_date", "report.adsh"),
+            f"stack({2 * len(FLOW_TAGS)}, {candidates}) AS (tag, qtrs, figure)",
+        )
+        .where("figure IS NOT NULL")
+        .selectExpr("*", f"lag(struct(period_date)) {newest_first} AS previous")
+        .where("previous IS NULL OR NOT previous.period_date <=> period_date")
+        .selectExpr(
+            *("cik", "filed_date", "tag", "qtrs"),
+            f"row_number() {newest_first} AS recency",
+            *("period_date", "adsh", "figure.value"),
+        )
+        .where("recency * qtrs <= 4")
+    )
+
+
 def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     """All that a snapshot shows about a company, once per ``cik`` and ``filed_date``.
 
@@ -146,23 +177,22 @@ def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     flows = {name: f"trailing[{flow}]" for flow, name in enumerate(FLOW_TAGS)}
     # The newer revenue tag stands in only if the usual one is not reported at all.
     flows["revenue"] = f"nvl({flows['revenue']}, {flows.pop('customer_revenue')})"
-    states = _filing_days(figures, strict).selectExpr(
+    states = _with_trailing(_filing_days(figures), strict).selectExpr(
         *("cik", "filed_date", "next_filed_date"),
         *(f"{column} AS {name}" for name, column in LATEST_FILING.items()),
         *(*BALANCE_COLUMNS, "shares_outstanding"),
         *(f"{flow}.ttm AS {name}_ttm" for name, flow in flows.items()),
     )
-    cash_flow, capex = F.col("operating_cash_flow_ttm"), F.col("capex_ttm")
     return states.withColumns(
         {
-            "shares_outstanding": whole_part(F.col("shares_outstanding")),
-            "free_cash_flow_ttm": free_cash_flow(cash_flow, capex),
+            "shares_outstanding": whole_part("shares_outstanding"),
+            "free_cash_flow_ttm": free_cash_flow("operating_cash_flow_ttm", "capex_ttm"),
         }
     )
 
 
-def _filing_days(figures: DataFrame, strict: bool) -> DataFrame:
-    """The newest filing of each company and day, with the shares and flows known by then."""
+def _filing_days(figures: DataFrame) -> DataFrame:
+    """The newest filing of each company and day, with the shares and recent ``reports`` by then."""
     # Filings with a share count are ranked apart, so that a day's newest one always survives.
     contenders = greatest_rows(
         figures, ["cik", "filed_date", "shares IS NULL"], FILING_ORDER[1:], RECENT_FILINGS
@@ -172,12 +202,15 @@ def _filing_days(figures: DataFrame, strict: bool) -> DataFrame:
     reports = f"""sort_array(
         collect_list(struct(period_date, filed_date, adsh, annual, quarterly))
             OVER ({in_order} ROWS {RECENT_FILINGS - 1} PRECEDING), false)"""
-    days = contenders.selectExpr(
+    return contenders.selectExpr(
         "*",
         f"last(shares, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING).value shares_outstanding",
         f"lead(filed_date) OVER ({in_order}) AS next_filed_date",
         f"{reports} AS reports",
     ).where("next_filed_date IS DISTINCT FROM filed_date")
+
+
+def _with_trailing(days: DataFrame, strict: bool) -> DataFrame:
     flows = f"sequence(0, {len(FLOW_TAGS) - 1})"
     return days.selectExpr("*", f"transform({flows}, flow -> {_trailing(strict)}) AS trailing")
 

@@ -18,7 +18,7 @@ from asknown.reporting import report
 from asknown.storage.figures import refresh_figures
 from asknown.storage.scratch import materialize
 from asknown.storage.store import Store
-from asknown.storage.tables import CIK_MAP, MEMBERSHIP, read_membership, stored_quarters
+from asknown.storage.tables import CIK_MAP, read_membership, stored_quarters, write_membership
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def build_store(
     unpriced = None
     with store.update() as draft:
         refresh_figures(draft)
-        draft.replace(MEMBERSHIP, inputs.timeline)
+        write_membership(draft, inputs.timeline)
         if not skip_prices:
             timeline = read_membership(draft)
             members = distinct_tickers(timeline)

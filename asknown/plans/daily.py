@@ -11,7 +11,7 @@ from asknown.plans.prices import upsert_prices
 from asknown.plans.quarters import quarter_of, replace_quarters
 from asknown.storage.figures import refresh_figures
 from asknown.storage.store import Store
-from asknown.storage.tables import MEMBERSHIP, stored_quarters
+from asknown.storage.tables import stored_quarters, write_membership
 
 log = logging.getLogger(__name__)
 
@@ -43,5 +43,5 @@ def daily_update(store: Store, inputs: RawInputs, run_date: date, all_bars: bool
             replace_quarters(draft, inputs.facts, due)
         refresh_figures(draft)
 
-        draft.replace(MEMBERSHIP, inputs.timeline)
+        write_membership(draft, inputs.timeline)
         draft.marks[LAST_RUN] = str(run_date)

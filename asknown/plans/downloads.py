@@ -23,7 +23,8 @@ def downloaded_inputs(
     per quarter. ``changes_page`` is the HTML page with the index's change table, and
     ``company_list`` the JSON list of companies and tickers.
     """
-    changes = materialize(extract_change_tables(read_documents(spark, changes_page, "changes_page")))
+    page = read_documents(spark, changes_page, "changes_page")
+    changes = materialize(extract_change_tables(page))
     if changes.where("NOT failed").select("doc_id").distinct().count() != 1:
         raise ValueError(f"expected one page with an index change table at {changes_page}")
     members = list_members(read_documents(spark, company_list, "company_map"))

@@ -67,7 +67,7 @@ class RawInputs:
         dates = {
             "raw_bars": exchange_date("ts"),
             "raw_splits": exchange_date("ts"),
-            "filing_subs": yyyymmdd_to_date(F.col("filed")),
+            "filing_subs": yyyymmdd_to_date("filed"),
             "index_changes": parse_event_date("date_text"),
         }
         return self.replacing(**{name: self[name].where(on <= day) for name, on in dates.items()})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from asknown.functions.dates import month_label
 from asknown.operators.calendar import Calendar
@@ -35,7 +34,7 @@ def write_daily_panel(draft: Draft, lookup: Lookup) -> None:
     if not lookup.strict:
         raise ValueError("a backtest panel must come from a strict lookup")
     panel = lookup.universe(Calendar.of(lookup.prices, "date")).select(*PANEL_COLUMNS)
-    draft.replace(PANEL, panel.withColumn("month", month_label(F.col("as_of_date"))))
+    draft.replace(PANEL, panel.withColumn("month", month_label("as_of_date")))
 
 
 def read_daily_panel(

@@ -128,7 +128,7 @@ def _update_split_log(draft: Draft, current: DataFrame) -> DataFrame:
 
 
 def _anchors(release: Release, scope: DataFrame, recent: DataFrame, recent_from: date) -> DataFrame:
-    """Each ticker's last stored close before its ``since``, against which a gap is judged.
+    """Each ticker's last stored close before its ``since``, against which a gap is measured.
 
     It is nearly always among the ``recent`` rows. Older partitions are searched only if it is not,
     and only for those tickers.
@@ -166,7 +166,7 @@ def _monthly_totals(release: Release) -> DataFrame:
     cells = ", ".join(f"{name}, isnull({name})" for name in prices.columns)
     return (
         prices.selectExpr("*", "xxhash64(input_file_name()) AS file", f"xxhash64({cells}) AS hash")
-        .groupBy(F.nvl(month_label(F.col("date")), F.lit("undated")).alias("month"))
+        .groupBy(F.nvl(month_label("date"), F.lit("undated")).alias("month"))
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT ticker) AS n_tickers"),

@@ -29,7 +29,7 @@ def summarize_tables(
     tickers otherwise. Dates are those of the bars, the filing days and the entry days.
     """
     tables = {
-        "prices": prices.withColumn("slice", month_label(F.col("date"))).selectExpr(
+        "prices": prices.withColumn("slice", month_label("date")).selectExpr(
             "slice", "ticker key", "date", "price_gap_flag", "close_adj"
         ),
         "fundamentals": filings.selectExpr(

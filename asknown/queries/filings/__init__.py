@@ -109,6 +109,11 @@ def ttm_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.ttm(RawInputs(spark, data_dir).figures, strict=True)
 
 
+def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods and filings behind each trailing value, for tracing one that looks wrong."""
+    return statements.recent_periods(RawInputs(spark, data_dir).figures)
+
+
 def ttm_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's trailing income and cash flow statement after each filing day."""
     return statements.company_history(RawInputs(spark, data_dir).figures).select(

@@ -10,7 +10,8 @@ WITH files AS (
   WHERE path LIKE '%/sub.txt' OR path LIKE '%/num.txt'
   GROUP BY path, names
 ), placed AS (
-  SELECT *, [list_position(names, n) FOR n IN needed IF list_contains(names, n)] AS places FROM files
+  SELECT *, [list_position(names, n) FOR n IN needed IF list_contains(names, n)] AS places
+  FROM files
 )
 SELECT path, len(names)::INT AS n_columns,
        coalesce(array_to_string(list_sort([n FOR n IN needed IF NOT list_contains(names, n)]), ','),

@@ -3,7 +3,8 @@ SELECT unnest([
   'Revenues', 'RevenueFromContractWithCustomerExcludingAssessedTax', 'GrossProfit',
   'OperatingIncomeLoss', 'NetIncomeLoss', 'NetIncomeLossAvailableToCommonStockholdersBasic',
   'EarningsPerShareBasic', 'EarningsPerShareDiluted',
-  'WeightedAverageNumberOfSharesOutstandingBasic', 'WeightedAverageNumberOfDilutedSharesOutstanding',
+  'WeightedAverageNumberOfSharesOutstandingBasic',
+  'WeightedAverageNumberOfDilutedSharesOutstanding',
   'Assets', 'AssetsCurrent', 'CashAndCashEquivalentsAtCarryingValue', 'ShortTermInvestments',
   'AccountsReceivableNetCurrent', 'InventoryNet', 'AssetsNoncurrent',
   'PropertyPlantAndEquipmentNet', 'Goodwill', 'IntangibleAssetsNetExcludingGoodwill',

@@ -2,7 +2,8 @@ WITH picked AS (
   SELECT path,
          [nullif(cells[list_position(names, n)], '')
           FOR n IN ['adsh', 'cik', 'name', 'form', 'period', 'filed', 'prevrpt']] AS text,
-         [CASE WHEN regexp_full_match(t, ' *[+-]?[0-9]+ *') THEN trim(t) END FOR t IN text] AS digits
+         [CASE WHEN regexp_full_match(t, ' *[+-]?[0-9]+ *') THEN trim(t) END
+          FOR t IN text] AS digits
   FROM file_cells
   WHERE is_row AND path LIKE '%/sub.txt'
     AND list_has_all(names, ['adsh', 'cik', 'name', 'form', 'period', 'filed', 'prevrpt'])

@@ -8,5 +8,5 @@ SELECT cik, filed_date, tag,
        max(period_date) FILTER (qtrs = 1) AS last_end,
        sum(value ORDER BY recency) FILTER (qtrs = 1) AS exact_total,
        CASE WHEN abs(exact_total) > 1e-9 THEN exact_total ELSE 0 END AS total
-FROM ttm_periods
+FROM recent_periods
 GROUP BY cik, filed_date, tag

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asknown.operators import identity
+from asknown.operators import identity, lookups
 from asknown.plans.documents import load_company_lists
 from asknown.plans.inputs import RawInputs
 from asknown.queries import scratch_store
@@ -34,6 +34,12 @@ def resolve_cik(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("probe_id", "ticker", "cik", "title", "n_companies")
 
 
+def asof_cik(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company that the latest company list before each request gave for its ticker."""
+    identities = identity.ticker_identity_history(_listings(spark, data_dir))
+    return lookups.asof_cik(RawInputs(spark, data_dir)["probes"], identities)
+
+
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tickers and companies tied by share classes, renames and reused symbols."""
     return identity.identity_groups(RawInputs(spark, data_dir)["ticker_map"])

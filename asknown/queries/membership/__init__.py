@@ -13,7 +13,7 @@ from asknown.queries import scratch_store
 from asknown.sources import change_pages
 from asknown.sources.constituents import listed_members, read_member_lists, write_member_lists
 from asknown.storage.scratch import scratch_folder
-from asknown.storage.tables import MEMBERSHIP, read_membership
+from asknown.storage.tables import read_membership, write_membership
 
 
 def extract_change_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def membership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The membership spells, written and read back."""
     store = scratch_store(spark)
     with store.update() as draft:
-        draft.replace(MEMBERSHIP, RawInputs(spark, data_dir).timeline)
+        write_membership(draft, RawInputs(spark, data_dir).timeline)
     return read_membership(store.open())
 
 

@@ -17,6 +17,7 @@ WITH schedules AS (
 SELECT schedule, as_of_date, a.ticker, next_date,
        z.close * coalesce((
          SELECT product(split_ratio) FROM scan_splits s
-         WHERE s.ticker = a.ticker AND s.date > a.date AND s.date <= z.date), 1) / a.close AS growth,
+         WHERE s.ticker = a.ticker AND s.date > a.date AND s.date <= z.date), 1
+       ) / a.close AS growth,
        next_date - z.date > 10 AS stopped
 FROM starts a ASOF JOIN clean_bars z ON z.ticker = a.ticker AND z.date <= next_date

@@ -12,7 +12,7 @@ from asknown.plans.inputs import RawInputs
 from asknown.quality import summary
 from asknown.queries import RUN_DATE, scratch_store
 from asknown.storage.prices import replace_prices
-from asknown.storage.tables import CIK_MAP, MEMBERSHIP, write_facts
+from asknown.storage.tables import CIK_MAP, write_facts, write_membership
 from asknown.storage.views import StoreViews
 
 # Many members may share a company, so its facts are counted by day and summed backwards from the
@@ -64,6 +64,6 @@ def store_sql(
     with store.update() as draft:
         replace_prices(draft, inputs.prices(run_date), partition_by="month")
         write_facts(draft, inputs.facts)
-        draft.replace(MEMBERSHIP, inputs.timeline)
+        write_membership(draft, inputs.timeline)
         draft.replace(CIK_MAP, inputs["ticker_map"])
     return StoreViews(store).sql(ACTIVITY_SINCE_ENTRY, day=day)

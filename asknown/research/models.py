@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.numbers import clamp
+from asknown.functions.numbers import clamp, finite
 from asknown.research.metrics import area_under_roc, mean_rank_correlation
 from asknown.storage.scratch import materialize
 
@@ -59,7 +59,7 @@ def forecast_returns(
 
     It learns from the periods that end by ``split`` and predicts those that start from then on.
     """
-    labelled = returns.withColumn("actual", clamp(F.col("growth"), *GROWTH_RANGE))
+    labelled = returns.withColumn("actual", clamp("growth", *GROWTH_RANGE))
     examples = _with_features(labelled, universe, signals)
     train = examples.where(F.col("next_date") <= split)
     test = examples.where(F.col("as_of_date") >= split)
@@ -71,7 +71,7 @@ def forecast_returns(
     else:
         test = test.withColumn("prediction", F.lit(scaling.mean("actual", default=1.0)))
 
-    predicted = F.round(clamp(F.col("prediction"), *GROWTH_RANGE), _DECIMALS).alias("predicted")
+    predicted = F.round(clamp("prediction", *GROWTH_RANGE), _DECIMALS).alias("predicted")
     predictions = test.select(*_EXAMPLE, "actual", predicted)
     score = mean_rank_correlation(predictions, "predicted", "actual")
     log.info("mean rank correlation of the return forecast on the test dates: %s", score)
@@ -119,7 +119,7 @@ def peer_clusters(universe: DataFrame, n_clusters: int = 8, seed: int = 1) -> Da
     traits = comparable.select(
         "ticker",
         F.ln("market_cap").alias("log_size"),
-        *map(_feature, ("return_on_assets", "leverage")),
+        *(clamp(*FEATURES[name]).alias(name) for name in ("return_on_assets", "leverage")),
     )
     # K-means samples its starting points, so the rows are put in an order of their own first.
     companies = materialize(traits.repartition("ticker").sortWithinPartitions("ticker"))
@@ -161,11 +161,9 @@ class _Scaling:
         return array_to_vector(F.expr(f"array({', '.join(scores)})")) if scores else None
 
 
-def _feature(name: str) -> Column:
-    sql, low, high = FEATURES[name]
-    return clamp(F.expr(sql), low, high).alias(name)
-
-
 def _with_features(examples: DataFrame, universe: DataFrame, signals: DataFrame) -> DataFrame:
+    """Add the features. One that is not finite counts as a gap and not as an extreme value."""
     joined = examples.join(universe, _EXAMPLE, "left").join(signals, _EXAMPLE, "left")
-    return materialize(joined.select(*examples.columns, *map(_feature, FEATURES)))
+    measured = (finite(sql).alias(name) for name, (sql, *_) in FEATURES.items())
+    bounded = {name: clamp(name, *bounds) for name, (_, *bounds) in FEATURES.items()}
+    return materialize(joined.select(*examples.columns, *measured).withColumns(bounded))

@@ -14,7 +14,6 @@ from asknown.operators.bars import STALE_AFTER_DAYS
 from asknown.operators.calendar import Calendar, compounded, per_day
 from asknown.operators.lookups import MEMBERSHIP, spell_history
 from asknown.operators.ordered import OrderedGroups
-from asknown.storage.scratch import materialize
 
 VALUATION_MEASURES = ("pe_ratio", "pb_ratio", "market_cap")
 

@@ -40,7 +40,7 @@ def extract_change_tables(documents: DataFrame) -> DataFrame:
         "doc_id", "failed", "roles", "posexplode_outer(if(failed, NULL, rows)) AS (place, cells)"
     )
     cells = (
-        collapse_spaces(F.expr(f"get(cells, int(array_position(roles, '{name}')) - 1)")).alias(name)
+        collapse_spaces(f"get(cells, int(array_position(roles, '{name}')) - 1)").alias(name)
         for name in COLUMN_RULES
     )
     return rows.select("doc_id", F.expr("nvl(place + 1, 0) AS row_no"), "failed", *cells)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,11 +19,18 @@ def list_members(documents: DataFrame) -> DataFrame:
     A member without a usable id has a null ``cik``. A document that is not one complete JSON
     object gives a single row whose ``position`` is null as well.
     """
-    parsed = documents.where("kind = 'company_map'").select(
-        "doc_id", "fetched_on", F.explode(F.array(_members("body"))).alias("members")
-    )
-    members = parsed.where("members IS NULL OR size(members) > 0").select(
-        "doc_id", "fetched_on", F.posexplode_outer("members").alias("position", "key", "member")
+    # from_json ignores whatever follows the first value. Inside an array with a known last
+    # element, trailing text is a syntax error or changes the array's length.
+    wrapped = F.expr("concat('[', body, ', null]')")
+    values = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
+    only_object = "if(size(parsed) = 2 AND parsed[1] IS NULL, parsed[0], NULL) AS object"
+    members = (
+        documents.where("kind = 'company_map'")
+        .select("doc_id", "fetched_on", values.alias("parsed"))
+        .selectExpr("*", only_object)
+        .selectExpr("* EXCEPT (parsed)", "object IS NULL AS unreadable")
+        .selectExpr("* EXCEPT (object)", "posexplode_outer(object) AS (position, key, member)")
+        .where("unreadable OR position IS NOT NULL")
     )
     return members.selectExpr(
         "doc_id",
@@ -44,11 +51,3 @@ def rejected_members(members: DataFrame) -> DataFrame:
     """``doc_id``, ``position`` and ``problem`` of whatever ``company_listings`` leaves out."""
     problem = "nvl2(position, 'no usable company id', 'not a JSON object') AS problem"
     return members.where("cik IS NULL").selectExpr("doc_id", "position", problem)
-
-
-def _members(body: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside an array with a known last
-    # element, trailing text is a syntax error or changes the array's length.
-    wrapped = F.concat(F.lit("["), body, F.lit(", null]"))
-    values = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))

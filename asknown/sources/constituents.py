@@ -17,15 +17,19 @@ _CSV = {
 
 
 def write_member_lists(member_lists: DataFrame, path: str) -> None:
-    """Write ``(date_text, tickers)`` rows to a new folder as CSV with a header and quoted cells."""
-    member_lists.write.csv(path, quoteAll=True, **_CSV)
+    """Write ``(date_text, tickers)`` rows to a new folder as CSV with a header and quoted cells.
+
+    Line breaks inside cells become spaces, so that a large file can be read by many tasks.
+    """
+    cells = (F.translate(name, "\r\n", "  ").alias(name) for name in ("date_text", "tickers"))
+    member_lists.select(*cells).write.csv(path, quoteAll=True, **_CSV)
 
 
 def read_member_lists(
     spark: SparkSession, path: str, date_column: str = "date_text", list_column: str = "tickers"
 ) -> DataFrame:
     """Read the two columns by header name. Files whose headers disagree are an error."""
-    cells = spark.read.csv(path, multiLine=True, enforceSchema=False, **_CSV)
+    cells = spark.read.csv(path, enforceSchema=False, **_CSV)
     return cells.select(date_column, list_column).toDF("date_text", "tickers")
 
 

@@ -97,7 +97,7 @@ class FilingFiles:
         shared = ("path", "places", "line")
         lines = body.select(*shared).unionByName(copies.select(*shared))
         typed = [
-            _typed(F.expr(f"get(cells, places[{number}])"), data_type).alias(name)
+            _typed(f"get(cells, places[{number}])", data_type).alias(name)
             for number, (name, data_type) in enumerate(self.kind.columns.items())
         ]
         return lines.withColumn("cells", split_cells("line")).select("path", *typed)
@@ -178,7 +178,7 @@ def _relative_path(uri: Column, folder: Folder) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
-def _typed(cell: Column, data_type: str) -> Column:
+def _typed(cell: str, data_type: str) -> Column:
     if data_type == "string":
-        return F.nullif(cell, F.lit(""))
+        return F.expr(f"nullif({cell}, '')")
     return parse_decimal(cell) if data_type == "double" else parse_integer(cell, data_type)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from asknown.storage.files import Folder
 from asknown.storage.scratch import scratch_folder
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 
 
 def land_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:

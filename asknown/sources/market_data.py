@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from asknown.functions.dates import EXCHANGE_ZONE, exchange_date
 from asknown.functions.numbers import finite
@@ -21,9 +20,7 @@ def read_ticker_files(
     its version. The unit is told from the magnitude, so data from the four months on either side
     of 1970-01-01 needs ``ticks_per_second``.
     """
-    ticks = ticks_per_second or (
-        "CASE WHEN abs(date) < 1e13 THEN 1000 WHEN abs(date) < 1e16 THEN 1000000 ELSE 1000000000 END"
-    )
+    ticks = ticks_per_second or "bigint(if(abs(date) < 1e13, 1e3, if(abs(date) < 1e16, 1e6, 1e9)))"
     ts = f"to_utc_timestamp(timestamp_seconds(date DIV {ticks}), '{EXCHANGE_ZONE}') AS ts"
 
     def read(suffix: str, columns: str) -> DataFrame:
@@ -47,7 +44,7 @@ def read_ticker_files(
 
 def dated_bars(raw_bars: DataFrame) -> DataFrame:
     """Every downloaded bar with its exchange ``date``; NaN and infinite numbers become null."""
-    amounts = {name: finite(F.col(name)) for name in _AMOUNTS}
+    amounts = {name: finite(name) for name in _AMOUNTS}
     return raw_bars.withColumns({"date": exchange_date("ts"), **amounts})
 
 

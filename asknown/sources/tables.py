@@ -46,11 +46,11 @@ OPTIONAL_TABLES = ("raw_bars", "raw_splits", "raw_dividends")
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema. An absent optional table has no rows."""
-    source, file = Folder(spark, folder), f"{name}.parquet"
-    if name in OPTIONAL_TABLES and not source.exists(file):
-        log.warning("%s does not exist and is read as empty", source / file)
+    path = f"{folder}/{name}.parquet"
+    if name in OPTIONAL_TABLES and not Folder(spark, path).exists():
+        log.warning("%s does not exist and is read as empty", path)
         return empty_frame(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(source / file)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,8 +18,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark.sparkContext._jvm)
+        self._to_path = self._java_class("org.apache.hadoop.fs.Path")
         location = self._to_path(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -35,8 +36,8 @@ class Folder:
             return []
         listing = self._fs.listStatus(self._to_path(self / name))
         # Fetching the listing as one string, "{path,path}", saves three JVM calls per entry.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
-        text = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        text = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent()}/")[1:]) if paths else []
 
     def walk(self, name: str = "") -> Iterator[str]:
@@ -53,7 +54,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self / name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

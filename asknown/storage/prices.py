@@ -97,7 +97,7 @@ def _storable(frame: DataFrame, partition_by: str) -> tuple[Layout, DataFrame]:
     else:
         rows = conform_prices(frame).withColumn(DOWNLOAD, F.lit(None).cast(_DOWNLOAD_TYPE))
     if partition_by == "month":
-        rows = rows.withColumn("month", month_label(F.col("date")))
+        rows = rows.withColumn("month", month_label("date"))
     return Layout(PRICES, partition_by, ("ticker", "date"), "snappy"), rows
 
 

@@ -56,6 +56,12 @@ def stored_quarters(release: Release) -> set[str]:
     return set(release.partitions(FUNDAMENTALS.name))
 
 
+def write_membership(draft: Draft, timeline: DataFrame) -> None:
+    """Replace the whole timeline."""
+    dates = (f"date({name}) AS {name}" for name in ("entry_date", "exit_date"))
+    draft.replace(MEMBERSHIP, timeline.selectExpr("ticker", *dates))
+
+
 def read_membership(release: Release) -> DataFrame:
     return release.read(MEMBERSHIP.name, or_empty="ticker string, entry_date date, exit_date date")
 

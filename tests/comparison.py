@@ -41,7 +41,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, wanted) in enumerate(pairs):
             assert _alike(got, wanted), (
                 f"{name}: {got!r} != {wanted!r} in {actual.slice(row, 1).to_pylist()}"
             )

@@ -147,6 +147,7 @@ class _Tables:
 
     def filing_lines(self) -> list[tuple]:
         integers = [" +7 ", "-0", "300", "1.0", "1e2", "x", "٣", "9" * 19, "\xa01", "", "007"]
+        integers += ["20230331"] * 9
         cells = {
             "adsh": ["a1", "a2", "a3", "", " a1"],
             "name": ['"Unclosed', "Ash\rCo", "é", ""],
@@ -165,7 +166,7 @@ class _Tables:
                 names = self.mostly(names, [names[1:]])
                 lines = ["\t".join(names)]
                 for _ in range(12):
-                    row = [self.pick(cells.get(name, ["20230331"] * 9 + integers)) for name in names]
+                    row = [self.pick(cells.get(name, integers)) for name in names]
                     odd = [row[:2], [*row, "more"], [], ["", ""], names]
                     lines.append("\t".join(self.mostly(row, odd, 0.3)))
                 ending, first = self.pick(["", "", "\r"]), self.mostly(1, [2], 0.05)
@@ -198,7 +199,8 @@ class _Tables:
             cik = self.pick(COMPANIES[:2])
             odd = [str(cik), f"00{cik}", None, "n/a", "-5", " 5", 1.5, True, 2**63, str(2**63)]
             usual = {"cik_str": self.mostly(cik, odd, 0.4), "ticker": self.ticker()}
-            return self.mostly({**usual, "title": self.pick(NAMES)}, [usual, {"cik_str": 1}, 3, None])
+            titled = {**usual, "title": self.pick(NAMES)}
+            return self.mostly(titled, [usual, {"cik_str": 1}, 3, None])
 
         rows = [(0, "changes_page", date(2024, 1, 1), None)]
         for doc_id in range(1, 25):

@@ -4,7 +4,6 @@ import math
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from asknown.functions import dates, numbers, text, valuation
 
@@ -13,7 +12,7 @@ from asknown.functions import dates, numbers, text, valuation
 def check(frame):
     def run(function, data_type: str, expected: dict) -> None:
         given = frame([(value,) for value in expected], f"x {data_type}")
-        results = [row[0] for row in given.select(function(F.col("x"))).collect()]
+        results = [row[0] for row in given.select(function("x")).collect()]
         assert dict(zip(expected, results)) == expected
 
     return run
@@ -68,7 +67,7 @@ def test_whole_part_cuts_toward_zero_within_64_bits(check):
 
 
 def test_zero_means_missing_for_ratios_but_not_for_cash_flow(check):
-    check(lambda eps: valuation.pe_ratio(F.lit(12.0), eps), "double", {0.0: None, -3.0: -4.0})
-    check(lambda shares: valuation.market_cap(F.lit(2.0), shares), "bigint", {0: None, 5: 10.0})
+    check(lambda eps: valuation.pe_ratio("12D", eps), "double", {0.0: None, -3.0: -4.0})
+    check(lambda shares: valuation.market_cap("2D", shares), "bigint", {0: None, 5: 10.0})
     capex = {-20.0: 60.0, 20.0: 60.0, 0.0: 80.0, None: None}
-    check(lambda spent: valuation.free_cash_flow(F.lit(80.0), spent), "double", capex)
+    check(lambda spent: valuation.free_cash_flow("80D", spent), "double", capex)

@@ -50,7 +50,8 @@ def test_a_split_adjusts_earlier_bars_once_it_is_known(spark, as_of, expected):
 
 def test_splits_of_one_day_share_a_factor(spark):
     log = [("ASH", "2020-03-02", 3.0), ("ASH", "2020-03-02", 3.0), ("ASH", "2022-06-01", 5.0)]
-    factors = split_factors(inputs_of(spark, splits=log).splits, Calendar(spark, [day("2023-01-01")]))
+    later = Calendar(spark, [day("2023-01-01")])
+    factors = split_factors(inputs_of(spark, splits=log).splits, later)
     assert cells(factors, "split_date", "factor") == [("2020-03-02", 45.0), ("2022-06-01", 5.0)]
 
 

@@ -90,7 +90,7 @@ def test_landing_refuses_paths_that_leave_its_folder(frame):
 
 
 def test_constituent_lists_are_read_by_header_name(spark, tmp_path):
-    (tmp_path / "lists.csv").write_text('tickers,note,date\n"ash, ELM,,ASH",x,2023-01-06\nFIR,,soon')
+    (tmp_path / "a.csv").write_text('tickers,note,date\n"ash, ELM,,ASH",x,2023-01-06\nFIR,,soon')
     lists = read_member_lists(spark, str(tmp_path), date_column="date")
     assert cells(listed_members(lists)) == [("2023-01-06", "ASH"), ("2023-01-06", "ELM")]
 
@@ -164,6 +164,6 @@ def test_company_lists_keep_text_order_and_report_what_they_drop(store, document
     with store.update() as draft:
         assert load_company_lists(draft, documents("company_map")).count() == 2
 
-    rejected = store.open().read("rejected_listings")
-    assert cells(rejected, "doc_id", "position") == [(0, 1), (0, 2), (1, None), (3, None), (4, None)]
+    rejected = cells(store.open().read("rejected_listings"), "doc_id", "position")
+    assert rejected == [(0, 1), (0, 2), (1, None), (3, None), (4, None)]
     assert store.open().number == 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,9 +107,26 @@ class Lookup:
         return cls(prices, lapses, history, membership, companies, splits, strict)
 
     def prepared(self) -> Lookup:
-        """Work out everything but the prices now, for a lookup that will be asked many times."""
+        """A lookup for being asked many times, which works out the fundamentals once, now.
+
+        On its first universe it also keeps each ticker's last bar of every month. From then on a
+        universe reads only the prices of its own months.
+        """
+
+        @cache
+        def month_ends() -> DataFrame:
+            return materialize(_last_bars(self.prices.withColumn("due", F.last_day("date"))))
+
+        def closing_prices(calendar: Calendar) -> DataFrame:
+            months = sorted({day.replace(day=1) for day in calendar.days})
+            in_range = self.prices.where(F.col("date").between(months[0], calendar.days[-1]))
+            own_months = in_range.where(F.trunc("date", "month").isin(months))
+            bars = month_ends().unionByName(own_months.select("ticker", *lookups.BAR_FIELDS))
+            return _last_bars(calendar.with_due_date(bars, "date"))
+
         return replace(
             self,
+            closing_prices=closing_prices,
             lapses=materialize(self.lapses) if self.strict else None,
             history=materialize(self.history),
             membership=materialize(self.membership),
@@ -179,8 +197,7 @@ class Lookup:
             prices = self.closing_prices(calendar)
         else:
             bars = known_as_of(self.prices, "date", calendar.days[-1] if self.strict else date.max)
-            last = (F.expr(f"max_by({field}, date) AS {field}") for field in lookups.BAR_FIELDS)
-            prices = calendar.with_due_date(bars, "date").groupBy("ticker", "due").agg(*last)
+            prices = _last_bars(calendar.with_due_date(bars, "date"))
         superseded = f"next_filed_date <= DATE '{calendar.days[0]}'"
         history = known_as_of(self.history, "filed_date", calendar.days[-1])
         history = history.where(f"({superseded}) IS NOT TRUE")
@@ -219,3 +236,9 @@ class Lookup:
             .withColumns(ratios)
             .selectExpr(*carried, *SNAPSHOT_COLUMNS)
         )
+
+
+def _last_bars(prices: DataFrame) -> DataFrame:
+    """The last bar of each ticker and ``due`` date."""
+    last = (F.expr(f"max_by({field}, date) AS {field}") for field in lookups.BAR_FIELDS)
+    return prices.groupBy("ticker", "due").agg(*last).drop("due")

@@ -93,9 +93,10 @@ def test_removing_later_data_changes_no_strict_snapshot(messy, cut):
 @pytest.mark.parametrize("strict", [False, True])
 def test_universes_of_stored_tables_equal_single_lookups_on_raw_tables(messy, strict):
     tables = messy.prices(RUN_DATE), messy.facts, messy.timeline, messy["ticker_map"]
-    stored = Lookup.of(*tables, splits=messy.splits, strict=strict).prepared()
-    raw = messy.lookup(RUN_DATE, strict).prepared()
+    stored = Lookup.of(*tables, splits=messy.splits, strict=strict)
+    prepared, raw = stored.prepared(), messy.lookup(RUN_DATE, strict).prepared()
     for days, name in [(day("2022-12-30"), "all"), (messy["rebalance_dates"], "sp500")]:
         universe = materialize(stored.universe(days, name))
         assert not universe.isEmpty()
+        assert_same_rows(universe, prepared.universe(days, name))
         assert_same_rows(universe, raw.snapshots(universe.select("ticker", "as_of_date")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 from asknown.plans.bootstrap import LAST_RUN
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import upsert_prices
@@ -33,7 +35,7 @@ def daily_update(store: Store, inputs: RawInputs, run_date: date, all_bars: bool
 
         bars = inputs.bars
         if LAST_RUN in draft.marks and not all_bars:
-            bars = bars.where(f"fetched_at >= TIMESTAMP '{since} 00:00:00Z'")
+            bars = _fetched_since(bars, since)
         upsert_prices(draft, bars, inputs.splits, run_date)
 
         first, current, stored = quarter_of(since), quarter_of(run_date), stored_quarters(draft)
@@ -44,4 +46,10 @@ def daily_update(store: Store, inputs: RawInputs, run_date: date, all_bars: bool
         refresh_figures(draft)
 
         write_membership(draft, inputs.timeline)
-        draft.marks[LAST_RUN] = str(run_date)
+        # While the feed is down the mark stays put, so that its backlog is picked up afterwards.
+        if not _fetched_since(bars, run_date - LANDING_DELAY).isEmpty():
+            draft.marks[LAST_RUN] = str(run_date)
+
+
+def _fetched_since(bars: DataFrame, day: date) -> DataFrame:
+    return bars.where(f"fetched_at >= TIMESTAMP '{day} 00:00:00Z'")

@@ -60,10 +60,15 @@ def upsert_prices(
     ``splits`` is the whole split log. A ticker is recomputed from its earliest new bar on, or
     wholly if the splits that apply to it have changed. Only rows that come out different are
     written, so an ordinary day appends one partition and a repeated merge writes nothing.
+
+    An empty split log is taken for a failed delivery: the stored log stays in force.
     """
     if not admit_new_tickers and not draft.partitions(PRICES):
         log.warning("the store has no tickers to update; build it first")
         return
+    if splits.isEmpty() and not read_splits(draft).isEmpty():
+        log.warning("the split log is empty; keeping the stored one")
+        splits = read_splits(draft).drop("applied")
     incoming = materialize(newest_downloads(bars))
     resplit = _update_split_log(draft, _split_log(splits, run_date))
     scope = materialize(

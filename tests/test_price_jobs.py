@@ -65,7 +65,12 @@ def test_back_fills_and_corrections_equal_a_rebuild_and_repeat_without_a_write(s
 
 def test_a_split_that_takes_effect_or_is_withdrawn_readjusts_the_history(spark, priced):
     assert cells(merge(priced, [], JULY), "close_adj") == [5.0, 5.0, 5.0, 7.0]
-    assert_same_rows(merge(priced, [], JULY, splits=[]), rebuilt(spark, [], JULY, splits=[]))
+    without = [("FIR", "2020-01-02", 3.0)]
+    assert_same_rows(merge(priced, [], JULY, without), rebuilt(spark, [], JULY, without))
+
+
+def test_a_split_log_that_failed_to_arrive_withdraws_nothing(spark, priced):
+    assert_same_rows(merge(priced, [], JULY, splits=[]), rebuilt(spark, [], JULY))
 
 
 def test_an_empty_store_has_no_tickers_to_update(store, caplog):

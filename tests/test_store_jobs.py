@@ -104,6 +104,18 @@ def test_an_update_across_a_quarter_end_equals_a_rebuild_and_is_atomic(spark, st
     assert store.open().folders("fundamentals", closed) == before.folders("fundamentals", closed)
 
 
+def test_bars_held_up_by_an_outage_are_merged_when_they_land(spark, store):
+    old = [bar("ASH", "2023-09-01", 8.0, fetched="2023-09-01")]
+    backlog = [bar("ASH", "2023-09-05", 9.0, fetched="2023-09-05")]
+    during, after = (inputs_of(spark, **WORLD | {"bars": bars}) for bars in (old, old + backlog))
+    build_store(store, during, day("2023-09-01"))
+
+    daily_update(store, during, day("2023-09-20"))
+    daily_update(store, after, day("2023-09-21"))
+
+    assert cells(read_tables(store.open()).prices, "date") == ["2023-09-01", "2023-09-05"]
+
+
 def test_a_refresh_drops_facts_that_left_the_download(spark, store):
     build_store(store, inputs_of(spark, **WORLD), RUN_DATE, skip_prices=True)
     with store.update() as draft:

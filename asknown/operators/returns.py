@@ -6,9 +6,12 @@ ticker.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from asknown.operators.asof import known_as_of
 from asknown.operators.bars import BY_TICKER, STALE_AFTER_DAYS
 from asknown.operators.calendar import Calendar
 from asknown.operators.identity import ticker_companies
@@ -72,7 +75,8 @@ def trailing_signals(bars: DataFrame, splits: DataFrame, calendar: Calendar) ->
     ``momentum`` is the growth over a year. ``volatility``, the standard deviation of daily log
     growth, and ``avg_traded_value`` cover the quarter.
     """
-    growth = daily_growth(bars, splits).selectExpr(
+    known = known_as_of(bars, "date", max(calendar.days, default=date.min))
+    growth = daily_growth(known, splits).selectExpr(
         "ticker", "date", "price_growth", "ln(price_growth) log_growth", "close * volume traded"
     )
     recent = f"FILTER (WHERE datediff(as_of_date, date) < {SHORT_WINDOW_DAYS})"

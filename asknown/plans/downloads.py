@@ -11,25 +11,36 @@ from asknown.sources.company_lists import company_listings, list_members
 from asknown.sources.filing_files import NUMBERS, SUBMISSIONS, scan_files, with_folder_and_quarter
 from asknown.sources.market_data import read_ticker_files
 from asknown.sources.tables import read_documents
+from asknown.storage.files import Folder
 from asknown.storage.scratch import materialize
 
 
 def downloaded_inputs(
-    spark: SparkSession, *, prices: str, filings: str, changes_page: str, company_list: str
+    spark: SparkSession,
+    *,
+    prices: str,
+    filings: str,
+    changes_page: str,
+    company_list: str,
+    first_quarter: str = "",
 ) -> RawInputs:
     """Inputs for ``build_store`` and ``daily_update`` from the four downloads.
 
     ``prices`` is a folder of per-ticker Parquet files and ``filings`` a folder with one subfolder
     per quarter. ``changes_page`` is the HTML page with the index's change table, and
-    ``company_list`` the JSON list of companies and tickers.
+    ``company_list`` the JSON list of companies and tickers. Text files cannot be skipped by a
+    filter, so a daily update should name the ``first_quarter`` worth reading.
     """
     page = read_documents(spark, changes_page, "changes_page")
     changes = materialize(extract_change_tables(page))
     if changes.where("NOT failed").select("doc_id").distinct().count() != 1:
         raise ValueError(f"expected one page with an index change table at {changes_page}")
     members = list_members(read_documents(spark, company_list, "company_map"))
+    root = Folder(spark, filings)
+    quarters = [name for name in root.names() if name >= first_quarter and name[0].isdigit()]
+    paths = [path for quarter in quarters for path in root.walk(quarter)]
     submissions, numbers = (
-        with_folder_and_quarter(scan_files(spark, filings, kind)).where("left(quarter, 1) != '_'")
+        with_folder_and_quarter(scan_files(spark, filings, kind, paths))
         for kind in (SUBMISSIONS, NUMBERS)
     )
     return RawInputs(spark, None).replacing(

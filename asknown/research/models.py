@@ -7,15 +7,15 @@ days. Scaling and the filling of gaps are fitted on the training examples alone.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from asknown.functions.numbers import clamp, finite
@@ -39,8 +39,6 @@ FEATURES = {
 GROWTH_RANGE = (0.5, 1.5)
 EXIT_HORIZON_DAYS = 365
 
-# The order in which partial sums meet moves the last digits of a fit; rounding hides them.
-_DECIMALS = 8
 _EXAMPLE = ["as_of_date", "ticker"]
 
 
@@ -63,16 +61,9 @@ def forecast_returns(
     examples = _with_features(labelled, universe, signals)
     train = examples.where(F.col("next_date") <= split)
     test = examples.where(F.col("as_of_date") >= split)
-    scaling = _Scaling(train, [*FEATURES, "actual"])
-    if scaling.varies("actual") and (features := scaling.vector(FEATURES)) is not None:
-        ridge = LinearRegression(labelCol="actual", regParam=0.001, solver="normal")
-        model = ridge.fit(train.withColumn("features", features))
-        test = model.transform(test.withColumn("features", features))
-    else:
-        test = test.withColumn("prediction", F.lit(scaling.mean("actual", default=1.0)))
-
-    predicted = F.round(clamp("prediction", *GROWTH_RANGE), _DECIMALS).alias("predicted")
-    predictions = test.select(*_EXAMPLE, "actual", predicted)
+    ridge = LinearRegression(labelCol="actual", regParam=0.001, solver="normal")
+    growth = _fit_formula(ridge, train, link="{}", untrained=1.0)
+    predictions = test.select(*_EXAMPLE, "actual", clamp(growth, *GROWTH_RANGE).alias("predicted"))
     score = mean_rank_correlation(predictions, "predicted", "actual")
     log.info("mean rank correlation of the return forecast on the test dates: %s", score)
     return Forecast(predictions, score)
@@ -96,15 +87,9 @@ def forecast_exits(
     test_from = train_through + timedelta(days=EXIT_HORIZON_DAYS)
     train = examples.where(F.col("as_of_date") <= train_through)
     test = examples.where(F.col("as_of_date").between(test_from, test_through))
-    scaling = _Scaling(train, [*FEATURES, "label"])
-    if scaling.varies("label") and (features := scaling.vector(FEATURES)) is not None:
-        model = LogisticRegression(regParam=0.03).fit(train.withColumn("features", features))
-        test = model.transform(test.withColumn("features", features))
-        risk = vector_to_array("probability")[1]
-    else:
-        risk = F.lit(scaling.mean("label", default=0.5))
-
-    predictions = test.select(*_EXAMPLE, "exited", F.round(risk, _DECIMALS).alias("risk"))
+    logistic = LogisticRegression(labelCol="label", regParam=0.03)
+    risk = _fit_formula(logistic, train, link="1 / (1 + exp(-({})))", untrained=0.5)
+    predictions = test.selectExpr(*_EXAMPLE, "exited", f"{risk} AS risk")
     score = area_under_roc(predictions, "risk", "exited")
     log.info("area under the ROC curve of the exit risk on the test dates: %s", score)
     return Forecast(predictions, score)
@@ -124,46 +109,65 @@ def peer_clusters(universe: DataFrame, n_clusters: int = 8, seed: int = 1) -> Da
     # K-means samples its starting points, so the rows are put in an order of their own first.
     companies = materialize(traits.repartition("ticker").sortWithinPartitions("ticker"))
     names = companies.columns[1:]
-    features = _Scaling(companies, names).vector(names)
-    if features is None:
+    scores = _standard_scores(_moments(companies, names))
+    if not scores:
         return companies.withColumn("cluster", F.lit(0))
-    points = companies.withColumn("features", features)
+    points = companies.withColumn("features", _vector(scores))
     k_means = KMeans(k=n_clusters, seed=seed, tol=0.01, predictionCol="cluster")
     return k_means.fit(points).transform(points).drop("features")
 
 
-class _Scaling:
-    """The means and standard deviations of some columns of the training rows."""
+def _fit_formula(
+    estimator: LinearRegression | LogisticRegression, train: DataFrame, link: str, untrained: float
+) -> str:
+    """Fit a linear model and return it as SQL; ``link`` wraps the weighted sum of the features.
 
-    def __init__(self, train: DataFrame, columns: Sequence[str]):
-        self._moments = train.selectExpr(
-            *(
-                f"struct(avg({name}) mean, stddev_pop({name}) spread,"
-                f" max({name}) > min({name}) varies) AS {name}"
-                for name in columns
-            )
-        ).first()
+    If the label or all features are constant, it is the mean label, or ``untrained`` without rows.
+    """
+    moments = _moments(train, [*FEATURES, estimator.getLabelCol()])
+    label = moments.pop(estimator.getLabelCol())
+    scores = _standard_scores(moments)
+    if not (label.spread and scores):
+        return _literal(untrained if label.mean is None else label.mean)
+    model = estimator.fit(train.withColumn("features", _vector(scores)))
+    weights = model.coefficients.toArray()
+    terms = (f"{_literal(weight)} * {score}" for weight, score in zip(weights, scores))
+    return link.format(" + ".join([_literal(model.intercept), *terms]))
+
+
+def _moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """Each column's ``mean`` and standard deviation, ``spread``, which is 0 for a constant."""
+    moments = (
+        f"struct(avg({x}) mean, if(max({x}) > min({x}), stddev_pop({x}), 0) spread) AS {x}"
+        for x in columns
+    )
+    return rows.selectExpr(*moments).first().asDict()
+
+
+def _standard_scores(moments: Mapping[str, Row]) -> list[str]:
+    """SQL for the columns that vary, scaled to mean 0 and variance 1, with gaps at the mean."""
+    return [
+        f"nvl(({name} - {_literal(mean)}) / {_literal(spread)}, 0)"
+        for name, (mean, spread) in moments.items()
+        if spread
+    ]
 
-    def varies(self, column: str) -> bool:
-        return bool(self._moments[column].varies and self._moments[column].spread)
 
-    def mean(self, column: str, default: float) -> float:
-        mean = self._moments[column].mean
-        return default if mean is None else mean
+def _literal(fitted: float) -> str:
+    """Seven digits of a fitted number. The rest depend on the order in which tasks finish."""
+    return f"({fitted:.6e})"
 
-    def vector(self, columns: Sequence[str]) -> Column | None:
-        """The columns that vary, standardized, with gaps at the mean; None if none varies."""
-        scores = [
-            f"nvl(({name} - ({self._moments[name].mean}D)) / {self._moments[name].spread}D, 0)"
-            for name in columns
-            if self.varies(name)
-        ]
-        return array_to_vector(F.expr(f"array({', '.join(scores)})")) if scores else None
+
+def _vector(scores: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(scores)})"))
 
 
 def _with_features(examples: DataFrame, universe: DataFrame, signals: DataFrame) -> DataFrame:
-    """Add the features. One that is not finite counts as a gap and not as an extreme value."""
+    """Add the features. One that is not finite counts as a gap and not as an extreme value.
+
+    Single precision is plenty, and drops the last bits that depend on the order of summation.
+    """
     joined = examples.join(universe, _EXAMPLE, "left").join(signals, _EXAMPLE, "left")
     measured = (finite(sql).alias(name) for name, (sql, *_) in FEATURES.items())
-    bounded = {name: clamp(name, *bounds) for name, (_, *bounds) in FEATURES.items()}
+    bounded = {name: clamp(name, *bounds).cast("float") for name, (_, *bounds) in FEATURES.items()}
     return materialize(joined.select(*examples.columns, *measured).withColumns(bounded))

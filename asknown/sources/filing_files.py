@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 PIECE_SUFFIX = r"\.piece-[0-9]+$"
 
 _LINES = "piece string, position struct<block: bigint, row: bigint>, line string"
-_WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+_WITHOUT_RETURN = "if(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line"
 
 
 @dataclass(frozen=True)
@@ -118,21 +118,22 @@ class FilingFiles:
             .withColumns({"is_first": first, "cells": split_cells("header")})
             .where("is_first")
         )
+        places = (F.array_position("cells", name).cast("int") - 1 for name in names)
         return headers.select(
             "piece",
             _relative_path(F.col("piece"), folder).alias("path"),
             "header",
             "copies",
-            F.array(*(F.array_position("cells", name).cast("int") - 1 for name in names)).alias(
-                "places"
-            ),
+            F.array(*places).alias("places"),
             F.array_except(F.lit(names), "cells").alias("missing"),
         )
 
 
-def scan_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
-    """The rows of all files of one kind below ``root``. Files lacking a column are reported."""
-    files = FilingFiles(spark, root, kind)
+def scan_files(
+    spark: SparkSession, root: str, kind: FileKind, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``FilingFiles``, with a warning for each file that lacks a column."""
+    files = FilingFiles(spark, root, kind, paths)
     for path, missing in sorted(files.missing_columns().items()):
         if missing:
             log.warning("skipping %s, which lacks %s", path, ", ".join(missing))

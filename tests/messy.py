@@ -157,7 +157,8 @@ class _Tables:
         }
         rows = [("README", 1, "no folder")]
         for number in range(14):
-            folder = f"{self.pick(['a', 'b c/d+[e]', '_f'])}/{2022 + number // 4}q{number % 4 + 1}"
+            delivery = self.pick(["a", "b c/d+[e]%2F#?{é}", "at 12:30", "_f"])
+            folder = f"{delivery}/{2022 + number // 4}q{number % 4 + 1}"
             folder = {0: "a/_staging", 1: "z/2023q1", 2: "z/2024q1"}.get(number, folder)
             rows.append((f"{folder}/tag.txt", 1, "tag"))
             for kind in self.mostly((SUBMISSIONS, NUMBERS), [(), (NUMBERS,)]):

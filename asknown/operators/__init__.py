@@ -3,5 +3,5 @@
 One rule keeps them safe when a single ticker, company or filing holds much of the data: rows are
 first reduced, before the shuffle, to a few per key and calendar day. A window over one key then
 holds thousands of rows at most, however large the input. Where rows cannot be reduced, the work
-goes through ``joins.skew_join`` or ``ordered.OrderedGroups``, which spread a key over many tasks.
+goes through ``joins`` or ``ordered.OrderedGroups``, which spread a key over many tasks.
 """

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import salted_join
 
 # Later years share this one's bucket in ``span_join``, so that an open-ended entry has a last
 # bucket. The value affects only speed.
@@ -52,7 +52,7 @@ def asof_join(requests: DataFrame, key: str, *histories: History) -> DataFrame:
     the key's very last entry.
     """
     asked = requests.select(key, "as_of_date").dropna().distinct()
-    return skew_join(requests, carry_forward(asked, key, *histories), [key, "as_of_date"])
+    return salted_join(requests, carry_forward(asked, key, *histories), [key, "as_of_date"])
 
 
 def carry_forward(requests: DataFrame, key: str, *histories: History) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from asknown.functions.text import company_name_key
 from asknown.operators.calendar import Calendar
 from asknown.operators.components import component_roots
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import salted_join, skew_join
 from asknown.operators.ordered import greatest_rows, number_rows
 from asknown.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def ticker_companies(cik_map: DataFrame) -> DataFrame:
 
 def resolve_cik(rows: DataFrame, cik_map: DataFrame) -> DataFrame:
     """Add ``cik``, ``title`` and ``n_companies``, which is above 1 for a reused symbol."""
-    return skew_join(rows, ticker_companies(cik_map), ["ticker"]).fillna({"n_companies": 0})
+    return salted_join(rows, ticker_companies(cik_map), ["ticker"]).fillna({"n_companies": 0})
 
 
 def map_from_listings(listings: DataFrame) -> DataFrame:

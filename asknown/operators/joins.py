@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 10_000
+MAX_SALTED_KEYS = 100
+SALTS = 512
+
 MAX_BROADCAST_BYTES = 64 << 20
 _HASH_ENTRY_BYTES = 64
 
@@ -27,6 +31,34 @@ def skew_join(
     return routed.join(lookup.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``skew_join`` for ``rows`` that are cheap to read twice and may be copies of one another.
+
+    Adaptive execution looks for skew in compressed bytes, and copies compress to almost nothing.
+    So the commonest keys are found by counting, their rows are salted by the task that reads
+    them, and their lookup rows are repeated once per salt. All other keys are joined unsalted.
+    """
+    key = F.xxhash64(*keys).alias("_hash")
+    hot = F.broadcast(
+        rows.groupBy(key)
+        .count()
+        .where(f"count > {HOT_KEY_ROWS}")
+        .orderBy(F.desc("count"), "_hash")
+        .limit(MAX_SALTED_KEYS)
+        .selectExpr("_hash", f"{SALTS} AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.select("*", key).join(hot, "_hash", "left")
+        return marked.selectExpr("* EXCEPT (_hash, _salts)", f"{salt} AS _salt")
+
+    spread = salted(rows, "spark_partition_id() % nvl(_salts, 1)")
+    repeated = salted(lookup, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    return skew_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a frame fits in a broadcast. This computes it, so it should be cheap to compute."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES

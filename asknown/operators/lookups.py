@@ -8,18 +8,19 @@ nulls and false flags.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.dates import market_close
 from asknown.functions.numbers import whole_part
-from asknown.operators.asof import History, asof_join
+from asknown.operators.asof import History, asof_join, span_join
 from asknown.operators.bars import STALE_AFTER_DAYS
 from asknown.operators.calendar import per_day
 from asknown.operators.filings import FILING_ORDER
 from asknown.operators.identity import ticker_companies
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import salted_join
 from asknown.operators.ordered import greatest_rows
 from asknown.operators.statements import LATEST_FILING
 
@@ -176,11 +177,13 @@ def asof_filing_at_close(requests: DataFrame, cik_map: DataFrame, filings: DataF
 
 
 def _asof_company(requests: DataFrame, cik_map: DataFrame, history: History) -> DataFrame:
-    """``asof_join`` on the ticker's ``cik``, which even a request without a date receives."""
+    """Look up the entry of each ticker's ``cik``, which even a request without a date receives."""
     keyed = requests.selectExpr("*", "struct(ticker, as_of_date) AS _request")
     asked = keyed.select("ticker", "as_of_date").where("ticker IS NOT NULL").distinct()
     resolved = asked.join(ticker_companies(cik_map).select("ticker", "cik"), "ticker")
-    found = asof_join(resolved, "cik", history).selectExpr(
+    until = f"lead({history.since}) OVER (PARTITION BY cik ORDER BY {history.since}) AS until"
+    spans = replace(history, rows=history.rows.selectExpr("*", until))
+    found = span_join(resolved, "cik", spans, "until").selectExpr(
         "struct(ticker, as_of_date) AS _request", "cik", history.name
     )
-    return skew_join(keyed, found, ["_request"])
+    return salted_join(keyed, found, ["_request"])

@@ -24,7 +24,7 @@ from asknown.operators.bars import distinct_tickers, price_date_range
 from asknown.operators.calendar import Calendar, Days, as_calendar
 from asknown.operators.facts import dated_facts
 from asknown.operators.identity import ticker_companies
-from asknown.operators.joins import is_small, skew_join
+from asknown.operators.joins import is_small, salted_join
 from asknown.operators.membership import constituents_on
 from asknown.operators.splits import with_split_factors
 from asknown.operators.statements import (
@@ -146,7 +146,7 @@ class Lookup:
         asked = packed.select("ticker", "as_of_date").dropna().distinct()
         lookup = self._restricted(asked) if selective else self
         answers = lookup._find(asked, lookups.spell_history(self.membership))
-        found = skew_join(packed, answers, ["ticker", "as_of_date"])
+        found = salted_join(packed, answers, ["ticker", "as_of_date"])
         return self._assemble(found, [f"request.`{name}`" for name in carried])
 
     def snapshot(self, ticker: str, day: date) -> DataFrame:

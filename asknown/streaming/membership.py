@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from asknown.operators.bars import distinct_tickers
-from asknown.operators.joins import skew_join
+from asknown.operators.joins import salted_join
 from asknown.operators.membership import index_events, membership_timeline, normalize_changes
 from asknown.storage.store import Draft, Layout, Store
 from asknown.storage.tables import MEMBERSHIP
@@ -25,7 +25,7 @@ def stream_membership(changes: DataFrame, store: Store) -> DataStreamWriter:
     def rebuild(draft: Draft, events: DataFrame) -> None:
         draft.append(INDEX_EVENTS, events)
         seen = draft.read(INDEX_EVENTS.name)
-        affected = skew_join(seen, distinct_tickers(events), ["ticker"], "left_semi")
+        affected = salted_join(seen, distinct_tickers(events), ["ticker"], "left_semi")
         draft.merge(MEMBERSHIP, membership_timeline(affected), ["ticker"])
 
     events = index_events(normalize_changes(changes))

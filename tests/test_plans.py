@@ -8,8 +8,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from asknown.operators.joins import broadcast_if_small, skew_join
+from asknown.operators.joins import broadcast_if_small, salted_join, skew_join
 from asknown.queries import filings, lookups, membership, prices, research
+from tests.comparison import assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -61,6 +62,21 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configu
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_copies_of_one_row_are_spread_even_without_adaptive_execution(spark, configure, hot_key):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(0, 90_000, 1, 24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+
+    joined = salted_join(rows, lookup, ["key"])
+
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 9_000
+
+
 def test_a_frame_is_broadcast_only_if_it_is_measured_to_fit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(100)

@@ -47,14 +47,14 @@ _FUNDAMENTALS = (
     *CASH_FLOW_COLUMNS,
 )
 SNAPSHOT_COLUMNS = (
-    *("ticker", "as_of_date"),
-    *("close", "close_adj", "open", "high", "low", "volume"),
-    *("is_trading_day", "is_delisted", "last_trading_date"),
+    "ticker", "as_of_date",
+    "close", "close_adj", "open", "high", "low", "volume",
+    "is_trading_day", "is_delisted", "last_trading_date",
     "market_cap",
     *_FUNDAMENTALS,
     *lookups.MEMBERSHIP,
-    *("pe_ratio", "pb_ratio"),
-    *("has_price", "has_fundamentals", "data_warnings"),
+    "pe_ratio", "pb_ratio",
+    "has_price", "has_fundamentals", "data_warnings",
 )
 
 

@@ -153,16 +153,16 @@ def recent_periods(figures: DataFrame) -> DataFrame:
         _filing_days(figures)
         .selectExpr("cik", "filed_date", "posexplode(reports) AS (place, report)")
         .selectExpr(
-            *("cik", "filed_date", "place", "report.period_date", "report.adsh"),
+            "cik", "filed_date", "place", "report.period_date", "report.adsh",
             f"stack({2 * len(FLOW_TAGS)}, {candidates}) AS (tag, qtrs, figure)",
         )
         .where("figure IS NOT NULL")
         .selectExpr("*", f"lag(struct(period_date)) {newest_first} AS previous")
         .where("previous IS NULL OR NOT previous.period_date <=> period_date")
         .selectExpr(
-            *("cik", "filed_date", "tag", "qtrs"),
+            "cik", "filed_date", "tag", "qtrs",
             f"row_number() {newest_first} AS recency",
-            *("period_date", "adsh", "figure.value"),
+            "period_date", "adsh", "figure.value",
         )
         .where("recency * qtrs <= 4")
     )
@@ -178,9 +178,9 @@ def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     # The newer revenue tag stands in only if the usual one is not reported at all.
     flows["revenue"] = f"nvl({flows['revenue']}, {flows.pop('customer_revenue')})"
     states = _with_trailing(_filing_days(figures), strict).selectExpr(
-        *("cik", "filed_date", "next_filed_date"),
+        "cik", "filed_date", "next_filed_date",
         *(f"{column} AS {name}" for name, column in LATEST_FILING.items()),
-        *(*BALANCE_COLUMNS, "shares_outstanding"),
+        *BALANCE_COLUMNS, "shares_outstanding",
         *(f"{flow}.ttm AS {name}_ttm" for name, flow in flows.items()),
     )
     return states.withColumns(

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from asknown.operators.identity import map_from_listings
 from asknown.plans.inputs import RawInputs
 from asknown.sources.change_pages import extract_change_tables
 from asknown.sources.company_lists import company_listings, list_members
-from asknown.sources.filing_files import NUMBERS, SUBMISSIONS, scan_files, with_folder_and_quarter
+from asknown.sources.filing_files import read_quarter_folders
 from asknown.sources.market_data import read_ticker_files
 from asknown.sources.tables import read_documents
 from asknown.storage.files import Folder
 from asknown.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def downloaded_inputs(
     spark: SparkSession,
@@ -39,10 +43,9 @@ def downloaded_inputs(
     root = Folder(spark, filings)
     quarters = [name for name in root.names() if name >= first_quarter and name[0].isdigit()]
     paths = [path for quarter in quarters for path in root.walk(quarter)]
-    submissions, numbers = (
-        with_folder_and_quarter(scan_files(spark, filings, kind, paths))
-        for kind in (SUBMISSIONS, NUMBERS)
-    )
+    submissions, numbers, defects = read_quarter_folders(spark, filings, paths)
+    for folder, reason in sorted(defects.items()):
+        log.error("leaving out %s: %s", folder, reason)
     return RawInputs(spark, None).replacing(
         **read_ticker_files(spark, prices),
         filing_subs=submissions.drop("folder"),

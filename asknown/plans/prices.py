@@ -160,8 +160,8 @@ def _as_downloads(stored: DataFrame) -> DataFrame:
     is unknown, so it can keep its gap flag but not gain one.
     """
     return stored.selectExpr(
-        *("ticker", "date", "open", "high", "low", "close_unadj AS close", "volume"),
-        *("download.fetched_at", "download.ts"),
+        "ticker", "date", "open", "high", "low", "close_unadj AS close", "volume",
+        "download.fetched_at", "download.ts",
         "if(price_gap_flag, 0D, download.stock_splits) AS stock_splits",
     )
 

@@ -68,8 +68,8 @@ def filing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One figure per filing, tag and span."""
     values = RawInputs(spark, data_dir).per_filing(filings.filing_values)
     return values.select(
-        *("adsh", "tag", "qtrs", "cik", "filed_date", "period_date"),
-        *("fact_date", "value", "n_candidates"),
+        "adsh", "tag", "qtrs", "cik", "filed_date", "period_date",
+        "fact_date", "value", "n_candidates",
     )
 
 

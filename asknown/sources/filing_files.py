@@ -72,7 +72,7 @@ class FilingFiles:
     ):
         folder = Folder(spark, root)
         candidates = folder.walk() if paths is None else paths
-        pieces = [path for path in candidates if whole_file(path).endswith(f"/{kind.name}")]
+        pieces = [path for path in candidates if _whole_file(path).endswith(f"/{kind.name}")]
         self.kind = kind
         self._lines = _read_lines(spark, [folder / piece for piece in pieces])
         self._headers = materialize(self._find_headers(folder))
@@ -129,26 +129,41 @@ class FilingFiles:
         )
 
 
-def scan_files(
-    spark: SparkSession, root: str, kind: FileKind, paths: Sequence[str] | None = None
-) -> DataFrame:
-    """The rows of ``FilingFiles``, with a warning for each file that lacks a column."""
-    files = FilingFiles(spark, root, kind, paths)
+def scan_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
+    """The rows of all files of one kind below ``root``. Files lacking a column are reported."""
+    files = FilingFiles(spark, root, kind)
     for path, missing in sorted(files.missing_columns().items()):
         if missing:
             log.warning("skipping %s, which lacks %s", path, ", ".join(missing))
     return files.rows()
 
 
-def with_folder_and_quarter(rows: DataFrame) -> DataFrame:
-    """Replace ``path`` by its ``folder`` and that folder's last name, which is the ``quarter``."""
-    folder, quarter = "regexp_replace(path, '/[^/]*$', '')", "split_part(path, '/', -2)"
-    return rows.selectExpr("* EXCEPT (path)", f"{folder} AS folder", f"{quarter} AS quarter")
-
-
-def whole_file(path: str) -> str:
-    """The path of the file that a piece belongs to."""
-    return re.sub(PIECE_SUFFIX, "", path)
+def read_quarter_folders(
+    spark: SparkSession, root: str, paths: Sequence[str]
+) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """The submissions and numbers among these relative paths, and why some folders are left out.
+
+    A folder needs both files with all their columns. Its rows have its path as ``folder`` and its
+    last name as ``quarter``.
+    """
+    present = {_whole_file(path) for path in paths}
+    halves = [FilingFiles(spark, root, kind, paths) for kind in (SUBMISSIONS, NUMBERS)]
+    defects = {}
+    for files in halves:
+        name, missing_columns = files.kind.name, files.missing_columns()
+        for folder in {path.rpartition("/")[0] for path in paths}:
+            path = f"{folder}/{name}"
+            if path not in missing_columns:
+                defects[folder] = f"{name} is {'empty' if path in present else 'absent'}"
+            elif missing_columns[path]:
+                defects[folder] = f"{name} lacks {', '.join(missing_columns[path])}"
+
+    place = "regexp_replace(path, '/[^/]*$', '') AS folder", "split_part(path, '/', -2) AS quarter"
+    sound = ~F.col("folder").isin(list(defects))
+    submissions, numbers = (
+        files.rows().selectExpr("* EXCEPT (path)", *place).where(sound) for files in halves
+    )
+    return submissions, numbers, defects
 
 
 def split_cells(line: Column | str) -> Column:
@@ -161,6 +176,10 @@ def without_carriage_returns(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("* EXCEPT (line)", _WITHOUT_RETURN)
 
 
+def _whole_file(path: str) -> str:
+    return re.sub(PIECE_SUFFIX, "", path)
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return empty_frame(spark, _LINES)

@@ -33,9 +33,9 @@ def read_tables(release: Release) -> StoredTables:
     )
 
 
-def write_facts(draft: Draft, facts: DataFrame, quarters: Iterable[str] = ()) -> None:
-    """Replace the quarters that the facts fall in, and ``quarters`` even if they have none."""
-    draft.replace_partitions(FUNDAMENTALS, _with_folder(facts), quarters)
+def write_facts(draft: Draft, facts: DataFrame) -> None:
+    """Replace the quarters that the facts fall in, and leave the others alone."""
+    draft.replace_partitions(FUNDAMENTALS, _with_folder(facts))
 
 
 def append_facts(draft: Draft, facts: DataFrame) -> None:
@@ -52,7 +52,7 @@ def read_facts(
 
 
 def stored_quarters(release: Release) -> set[str]:
-    """The quarters that have been loaded, with or without facts."""
+    """The quarters that have facts in the store."""
     return set(release.partitions(FUNDAMENTALS.name))
 
 

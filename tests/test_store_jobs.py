@@ -11,8 +11,9 @@ from asknown.cli import main
 from asknown.operators.facts import FACT_COLUMNS
 from asknown.plans.panel import read_daily_panel, write_daily_panel
 from asknown.plans.quarters import load_new_folders, refresh_quarter
+from asknown.storage.figures import read_figures
 from asknown.storage.scratch import materialize
-from asknown.storage.tables import read_facts, read_tables, stored_quarters
+from asknown.storage.tables import append_facts, read_facts, read_tables, stored_quarters
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
 
@@ -116,11 +117,28 @@ def test_bars_held_up_by_an_outage_are_merged_when_they_land(spark, store):
     assert cells(read_tables(store.open()).prices, "date") == ["2023-09-01", "2023-09-05"]
 
 
-def test_a_refresh_drops_facts_that_left_the_download(spark, store):
+def test_a_refresh_replaces_the_whole_quarter_unless_its_download_is_empty(spark, store, caplog):
     build_store(store, inputs_of(spark, **WORLD), RUN_DATE, skip_prices=True)
+
+    def refresh(*filings):
+        with store.update() as draft:
+            refresh_quarter(draft, inputs_of(spark, filings=filings).facts, day("2023-09-30"))
+        return cells(read_facts(store.open()), "adsh")
+
+    assert refresh() == ["f2", "f5", "f8"]
+    assert "2023q3 has no facts" in caplog.text
+    assert refresh(filing("new", "2023-07-03", "2023-03-31", ASSETS)) == ["f2", "f5", "new"]
+
+
+def test_lookups_see_facts_that_changed_after_their_figures_were_stored(spark, store):
+    build_store(store, inputs_of(spark, **WORLD), RUN_DATE, skip_prices=True)
+    assert not any("fundamentals" in file for file in read_figures(store.open()).inputFiles())
+    late = inputs_of(spark, filings=[filing("late", "2023-09-01", "2023-06-30", ASSETS)])
+
     with store.update() as draft:
-        refresh_quarter(draft, inputs_of(spark).facts, day("2023-09-30"))
-    assert cells(read_facts(store.open()), "quarter") == ["2023q1", "2023q2"]
+        append_facts(draft, late.facts)
+
+    assert cells(read_figures(store.open()), "adsh") == ["f2", "f5", "f8", "late"]
 
 
 def test_landed_folders_load_once_and_failed_ones_are_tried_again(store, tmp_path):
@@ -157,6 +175,7 @@ def test_from_downloaded_files_to_a_snapshot(spark, store, tmp_path):
     downloads = {
         "filings/2023q1/sub.txt": SUB,
         "filings/2023q1/num.txt": NUM,
+        "filings/2023q2/sub.txt": SUB,
         "changes_page": f"<table class=wikitable>{table}</table>",
         "company_list": '{"0": {"cik_str": 1, "ticker": "ASH", "title": "Ash"}}',
         "prices/notes.txt": "",
@@ -169,6 +188,7 @@ def test_from_downloaded_files_to_a_snapshot(spark, store, tmp_path):
 
     build_store(store, downloaded_inputs(spark, **paths), RUN_DATE)
 
+    assert stored_quarters(store.open()) == {"2023q1"}
     members = open_lookup(store.open(), strict=True).universe(RUN_DATE)
     assert cells(members, "ticker", "close", "total_assets") == [("ASH", 2.0, 5.0)]
     with pytest.raises(ValueError, match="change table"):

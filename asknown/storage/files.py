@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
@@ -59,11 +60,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. It must not exist yet."""
         staged = f"{name}.{uuid4().hex}.staged"
         stream = self._fs.create(self._to_path(self / staged), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(self / staged, name)
@@ -84,6 +88,15 @@ class Folder:
         self._fs.deleteOnExit(self._to_path(path))
         return path
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Create a subfolder with a fresh name that is removed when the block ends."""
+        path = self.make_temporary(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._to_path(path), True)
+
 
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     """Load exactly these paths, which are not patterns.

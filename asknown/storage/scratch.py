@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="asknown-")
+        folder = Folder(spark, f"file://{tempfile.gettempdir()}").make_temporary("asknown")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -30,6 +32,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("asknown")
 
 
+def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty, shared folder that lasts for one ``with`` block."""
+    return Folder(spark, shared_folder(spark)).temporary("asknown")
+
+
+def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a frame to a new Parquet table below ``folder``, or in scratch space, and read it back.
+
+    Unlike a checkpoint, the table is compressed and its columns can be read one at a time.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, now, and cut its lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

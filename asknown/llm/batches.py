@@ -67,6 +67,12 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def iterate_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:

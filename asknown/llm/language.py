@@ -26,15 +26,19 @@ from asknown.llm.recurrent import (
     random_matrix,
     softmax,
 )
+from asknown.llm.words import LOWER_CASE
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
-_LANES = 512
+_LANES = 1024
 _TRAINING_LANES = 128
 _LEARNING_RATE = 0.03
 _DIRECTIONS = {"forward": 1, "backward": -1}
 
+# Text in capitals is too rare to be learned on its own, so A-Z are read as a-z.
+_CODES = np.frombuffer(LOWER_CASE, np.uint8)
+
 
 @dataclass(frozen=True)
 class LanguageNetwork:
@@ -111,7 +115,7 @@ def train_language_network(
     *,
     sample_rows: int = 8000,
     excerpt_chars: int = 1000,
-    units: int = 12,
+    units: int = 8,
     steps: int = 250,
     seed: int = 0,
 ) -> LanguageNetwork:
@@ -191,7 +195,7 @@ def _lettered(docs: DataFrame) -> DataFrame:
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """``codes[byte, lane]`` from each start, and which of those places lie before the end."""
     places = starts + np.arange(WINDOW_BYTES)[:, None]
-    return data.take(places, mode="clip"), places < ends
+    return _CODES.take(data.take(places, mode="clip")), places < ends
 
 
 def _initial_weights(rng: np.random.Generator, n_languages: int, units: int) -> Weights:

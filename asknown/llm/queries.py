@@ -6,16 +6,25 @@ ids, are reported by their digests, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asknown.llm.batches import Columns, map_slices
 from asknown.llm.byte_bpe import BytePairCodec, encode_texts
 from asknown.llm.corpus import in_fold
 from asknown.llm.decontamination import find_contamination
 from asknown.llm.exact_duplicates import exact_duplicates
 from asknown.llm.language import identify_languages, train_language_network
+from asknown.llm.language_model import score_documents, train_language_model
+from asknown.llm.main_text import extract_main_text
 from asknown.llm.near_duplicates import near_duplicates
-from asknown.llm.tables import BYTE_RANKS, read_table, tokenizer_file
+from asknown.llm.secret_scan import find_secrets, starter_samples, train_secret_model
+from asknown.llm.tables import BYTE_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
+from asknown.llm.token_files import DocumentTokenizer, read_token_files, write_token_files
+from asknown.storage.scratch import scratch_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +66,53 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus. A seventh are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, length and checksum of each document's ids, as read back from token files."""
+    tokenizer = DocumentTokenizer(tokenizer_file(WORD_TOKENIZER), end_id=2, by_word=True)
+    folder = scratch_folder(spark)
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_slices(read_token_files(spark, folder), _with_checksums, schema)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those by pattern."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_secrets(docs, train_secret_model(starter_samples(docs)))
+    counts = (
+        f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("assign", "access", "hex")
+    )
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    by_pattern = listed("filter(spans, span -> span.kind != 'random')")
+    return found.selectExpr(
+        "doc_id", *counts, f"sha2({by_pattern}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
+
+
+def _with_checksums(batch: pa.RecordBatch) -> Columns:
+    checksums = [zlib.crc32(ids.as_buffer()) for ids in batch["ids"]]
+    return *batch.drop_columns("ids").columns, checksums

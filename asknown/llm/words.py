@@ -14,7 +14,7 @@ from asknown.llm.arrays import GOLDEN, binary_array, byte_view, hash_rows, mix,
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_LOWER_CASE = bytes(range(256)).lower()
+LOWER_CASE = bytes(range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
     edge[offsets] = True
     starts, lasts = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside)
-    letters = joined.translate(_LOWER_CASE if lower else None, separators)
+    letters = joined.translate(LOWER_CASE if lower else None, separators)
     return Words(
         data=np.frombuffer(letters, np.uint8),
         bounds=offsets_of(lasts + 1 - starts),

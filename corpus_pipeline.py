@@ -18,8 +18,8 @@ from asknown.llm.near_duplicates import drop_near_duplicates
 from asknown.llm.tables import BYTE_RANKS, read_table, tokenizer_file
 from asknown.storage.scratch import spill
 
-# Under one half, so that a document evenly split between two known languages stays.
-MIN_LANGUAGE_SCORE = 0.4
+# Well under one half, so that a document evenly split between two known languages stays.
+MIN_LANGUAGE_SCORE = 1 / 3
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

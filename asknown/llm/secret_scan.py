@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,8 @@ class SecretModel:
 
     def log_ratio(self, text: Column) -> Column:
         """The sum over the characters of a string."""
-        # One string literal, which the optimizer folds into one array, keeps the plan small.
-        table = F.split(F.lit(",".join(f"{ratio:.3f}" for ratio in self.log_ratios)), ",")
-        table = table.cast("array<double>")
+        # A numpy array becomes a single literal, where a list would be thousands of them.
+        table = F.lit(np.round(self.log_ratios, 3))
         return F.aggregate(_steps(text), F.lit(0.0), lambda total, step: total + table[step])
 
 

@@ -46,14 +46,15 @@ GROUP_SIZE = 512
 # A document takes one place in a group, or one for every so many of its tokens.
 _TOKENS_PER_PLACE = 1024
 
-# A token is, from its highest bits down: how common it is, how short its words are, and its hash.
-_LEVEL_SHIFT, _MAX_LEVEL = 60, 7
-_LENGTH_SHIFT, _MAX_LENGTH = 54, 63
+# A token is, from its highest bits down: how often it repeats, how common its words are, its hash.
+_REPEATS_SHIFT, _MAX_REPEATS = 60, 7
+_WORDS_SHIFT, _MAX_WORDS = 53, 127
 
-_COMMON_TOKENS = 1 << 19
-_LEVEL_SLOTS = 1 << 23
-_COUNTED_SLICES = 24
-_COMMON_REPEATS = 3
+# Words and shingles are counted where they repeat within a stretch of so many slices.
+_STRETCH_SLICES = 16
+_LEAST_REPEATS = 3
+_MOST_COUNTS = 1 << 19
+_COUNT_SLOTS = 1 << 23
 
 
 def near_duplicates(
@@ -66,8 +67,8 @@ def near_duplicates(
 
     Words lie between ASCII white space and have A-Z in lower case. A document's set holds its runs
     of ``width`` words, or all its words as one shingle if it has fewer. Two documents are linked
-    if their intersection is at least ``percent`` of their union. Shingles are compared by their
-    length and a 54-bit hash.
+    if their intersection is at least ``percent`` of their union. Shingles are compared by a
+    53-bit hash.
 
     A null or blank text has an empty set and is linked with nothing. So is a row with a null id,
     whose component is null. Rows that share an id are in the same component.
@@ -75,7 +76,7 @@ def near_duplicates(
     if not (width > 0 and 0 < percent <= 100):
         raise ValueError("width must be positive, and percent from 1 to 100")
     spark, texts = docs.sparkSession, texts_of(docs)
-    shingler = spark.sparkContext.broadcast(Shingler(width, _commonness(texts, width)))
+    shingler = spark.sparkContext.broadcast(Shingler(width, _log_counts(texts, width)))
     with work_folder(spark) as folder:
         join = _Join(shingler, percent, group_size, folder)
         fronts = join.fronts(texts)
@@ -97,12 +98,12 @@ def drop_near_duplicates(
 class Shingler:
     """Turns texts into sets of integer tokens whose order runs from rare to common.
 
-    Shingles of long words come first, as long words are rare. Those that were seen to repeat come
-    last; ``levels`` says by their hash how often.
+    Shingles of rare words come first, and those that were seen to repeat come last. For the hash
+    of a word or shingle, ``log_counts`` has about the binary logarithm of its count, or 0.
     """
 
     width: int
-    levels: np.ndarray | None = None
+    log_counts: np.ndarray
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct tokens of each text, and the offsets of the texts among them."""
@@ -125,11 +126,14 @@ class Shingler:
 
     def _tokens(self, words: Words, width: int) -> np.ndarray:
         first, hashes = words.windows(width)
-        shortness = np.maximum(_MAX_LENGTH - words.bounds[first + width] + words.bounds[first], 0)
-        tokens = hashes.view(np.int64) & (1 << _LENGTH_SHIFT) - 1 | shortness << _LENGTH_SHIFT
-        if self.levels is not None:
-            tokens |= self.levels[tokens & len(self.levels) - 1].astype(np.int64) << _LEVEL_SHIFT
-        return tokens
+        totals = offsets_of(self._log_count(words.hashes))
+        of_words = np.minimum(totals[first + width] - totals[first], _MAX_WORDS)
+        repeats = np.minimum((self._log_count(hashes) + 2) // 3, _MAX_REPEATS, dtype=np.int64)
+        low_bits = hashes.view(np.int64) & (1 << _WORDS_SHIFT) - 1
+        return repeats << _REPEATS_SHIFT | of_words << _WORDS_SHIFT | low_bits
+
+    def _log_count(self, hashes: np.ndarray) -> np.ndarray:
+        return self.log_counts.take(hashes.view(np.int64) & _COUNT_SLOTS - 1)
 
 
 class TokenGroup:
@@ -175,11 +179,12 @@ class _Join:
         postings = self._shared_postings(fronts)
         members = self._form_groups(postings)
         sets = self._member_sets(texts, members)
-        roots = component_roots(self._open_groups(sets, self._central_visits(postings, members)))
+        visits = self._keep(self._central_visits(postings, members))
+        roots = component_roots(self._open_groups(members, sets, visits))
         visits = self._keep(self._qualifying_visits(postings, _settled_classes(members, roots)))
         if visits.isEmpty():
             return roots
-        return component_roots(self._open_groups(sets, visits).union(roots))
+        return component_roots(self._open_groups(members, sets, visits).union(roots))
 
     def _shared_postings(self, fronts: DataFrame) -> DataFrame:
         """A row for each front ``token`` that is in several fronts, with its ``place`` there."""
@@ -237,11 +242,11 @@ class _Join:
         visits = self._keep(passed.select("doc_id", "size", "group").distinct())
         return self._deal(visits, "group").drop("size")
 
-    def _open_groups(self, sets: DataFrame, visits: DataFrame) -> DataFrame:
+    def _open_groups(self, members: DataFrame, sets: DataFrame, visits: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect all similar members and visitors of the visited groups."""
-        hosts = sets.join(visits.select("group", "lot").distinct(), F.expr("home = group"))
-        guests = skew_join(visits, sets, ["doc_id"], "inner").where("home != group")
-        percent, gathered = self.percent, hosts.unionByName(guests)
+        hosts = members.drop("key").join(visits.select("group", "lot").distinct(), "group")
+        tickets = self._keep(hosts.unionByName(visits).distinct())
+        percent, gathered = self.percent, sets.join(broadcast_if_small(tickets), "doc_id")
         links = map_groups(
             gathered, ["group", "lot"], lambda rows: _links(rows, percent), "a long, b long"
         )
@@ -259,27 +264,28 @@ class _Join:
         return spill(rows, self.folder)
 
 
-def _commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """Levels for a ``Shingler``, from the shingles that repeat within stretches of the corpus."""
+def _log_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """The table of a ``Shingler``: a sketch of the commonest words and shingles of all texts."""
 
-    def repeated(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sets = (Shingler(width).sets(batch["text"])[0] for batch in slices)
-        while stretch := list(islice(sets, _COUNTED_SLICES)):
-            tokens = np.concatenate(stretch)
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        split = (split_words(batch["text"]) for batch in slices)
+        hashed = ((words.hashes, words.windows(width)[1]) for words in split)
+        while stretch := list(islice(hashed, _STRETCH_SLICES)):
+            for parts in zip(*stretch):
+                hashes = np.concatenate(parts).view(np.int64)
+                hashes.sort()
+                later = hashes[_LEAST_REPEATS - 1 :]
+                repeated, extra = np.unique(later[later == hashes[: len(later)]], return_counts=True)
+                yield repeated, extra + _LEAST_REPEATS - 1
             stretch.clear()
-            tokens.sort()
-            later = tokens[_COMMON_REPEATS - 1 :]
-            common, extra = np.unique(later[later == tokens[: len(later)]], return_counts=True)
-            yield common, extra + _COMMON_REPEATS - 1
 
-    partial = map_partitions(texts.select("text"), repeated, "token long, count long")
+    partial = map_partitions(texts.select("text"), count, "hash long, count long")
     with work_folder(texts.sparkSession) as folder:
-        counts = spill(partial.groupBy("token").agg(F.sum("count").alias("count")), folder)
-        common = most_frequent(counts, _COMMON_TOKENS)
-    levels = np.zeros(_LEVEL_SLOTS, np.uint8)
-    level = np.minimum(np.ceil(np.log10(common["count"].to_numpy())), _MAX_LEVEL)
-    np.maximum.at(levels, common["token"].to_numpy() % _LEVEL_SLOTS, level.astype(np.uint8))
-    return levels
+        counts = spill(partial.groupBy("hash").agg(F.sum("count").alias("count")), folder)
+        hashes, counts = (column.to_numpy() for column in most_frequent(counts, _MOST_COUNTS))
+    table = np.zeros(_COUNT_SLOTS, np.uint8)
+    np.maximum.at(table, hashes % _COUNT_SLOTS, np.log2(counts).astype(np.uint8))
+    return table
 
 
 def _settled_classes(members: DataFrame, roots: DataFrame) -> DataFrame:

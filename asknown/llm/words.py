@@ -39,7 +39,7 @@ class Words:
         return binary_array(self.data, self.bounds)
 
     @cached_property
-    def _hashes(self) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
         return hash_rows(self.data, self.bounds)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,7 @@ class Words:
         hashes = np.zeros(n_runs, np.uint64)
         for step in range(width):
             hashes *= GOLDEN
-            hashes += self._hashes[step : step + n_runs]
+            hashes += self.hashes[step : step + n_runs]
         text_ends = np.repeat(self.offsets[1:], self.counts)[:n_runs]
         first = np.flatnonzero(np.arange(width, width + n_runs) <= text_ends)
         return first, mix(hashes[first])

@@ -3,8 +3,8 @@
 from asknown.operators.calendar import Calendar
 from asknown.operators.snapshots import Lookup
 from asknown.plans.bootstrap import build_store
-from asknown.plans.daily import daily_update
-from asknown.plans.downloads import downloaded_inputs
+from asknown.plans.daily import backfill_members, daily_update
+from asknown.plans.downloads import build_from_downloads, downloaded_inputs
 from asknown.plans.inputs import RawInputs
 from asknown.session import build_session
 from asknown.storage.store import Store
@@ -16,6 +16,8 @@ __all__ = [
     "RawInputs",
     "Store",
     "StoreViews",
+    "backfill_members",
+    "build_from_downloads",
     "build_session",
     "build_store",
     "daily_update",

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from asknown.plans.bootstrap import build_store
-from asknown.plans.daily import daily_update
+from asknown.plans.daily import backfill_members, daily_update
+from asknown.plans.downloads import build_from_downloads
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import compact_prices
 from asknown.plans.quarters import load_new_folders
 from asknown.quality.summary import store_summary
 from asknown.session import build_session
 from asknown.storage.store import Store
+from asknown.storage.tables import REJECTED_DOWNLOADS, UNPRICED_MEMBERS
 from asknown.storage.views import StoreViews, open_lookup
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show its result or write it to ``--output``."""
+    """Run one command, and print its whole result as CSV or write it to ``--output``."""
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     command, output = options.pop("command"), options.pop("output")
@@ -30,19 +34,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
-        result.show(100, truncate=False)
+        table = csv.writer(sys.stdout, lineterminator="\n")
+        table.writerow(result.columns)
+        table.writerows(result.toLocalIterator())
 
 
-def build(store: Store, raw: str, run_date: date, **options) -> None:
-    """Build a store from a folder of raw tables, or finish an interrupted build."""
-    report = build_store(store, RawInputs(store.spark, raw), run_date, **options)
+def build(store: Store, raw: str | None, downloads: str | None, run_date: date, **options) -> None:
+    """Build a store from raw tables or from downloaded files, or finish an interrupted build."""
+    if downloads:
+        report = build_from_downloads(store, downloads, run_date, **options)
+    else:
+        report = build_store(store, RawInputs(store.spark, raw), run_date, **options)
     if report.failed_quarters:
         raise SystemExit(f"built without the quarters {', '.join(report.failed_quarters)}")
 
 
-def update(store: Store, raw: str, run_date: date, all_bars: bool) -> None:
+def update(store: Store, raw: str, run_date: date) -> None:
     """Bring a store up to date after the close."""
-    daily_update(_existing(store), RawInputs(store.spark, raw), run_date, all_bars)
+    daily_update(_existing(store), RawInputs(store.spark, raw), run_date)
+
+
+def backfill(store: Store, raw: str, run_date: date) -> DataFrame:
+    """Load the price history of the members that have none in the store."""
+    members = backfill_members(_existing(store), RawInputs(store.spark, raw), run_date)
+    return members.orderBy("ticker")
 
 
 def load_quarters(store: Store, landed: str) -> DataFrame:
@@ -60,6 +75,11 @@ def summary(store: Store) -> DataFrame:
     return store_summary(_existing(store).open()).orderBy("stored_table", "slice")
 
 
+def missing(store: Store, name: str) -> DataFrame:
+    """List the members without prices, or the downloads that the last build had to leave out."""
+    return _existing(store).open().read(name, or_empty="problem string")
+
+
 def snapshots(store: Store, requests: str, strict: bool) -> DataFrame:
     """Answer a Parquet table of ticker and as_of_date requests."""
     lookup = open_lookup(_existing(store).open(), strict)
@@ -101,9 +121,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         return command
 
-    building, updating = add(build), add(update)
-    for command in (building, updating):
+    building, updating, backfilling = add(build), add(update), add(backfill)
+    source = building.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help="the folder of raw tables")
+    source.add_argument("--downloads", help="the folder of downloaded files")
+    for command in (updating, backfilling):
         command.add_argument("--raw", required=True, help="the folder of raw tables")
+    for command in (building, updating, backfilling):
         command.add_argument("--run-date", required=True, type=date.fromisoformat)
     building.add_argument("--first-quarter", help="such as 2009q1")
     building.add_argument("--last-quarter")
@@ -111,11 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--skip-filings", action="store_true")
     building.add_argument("--skip-prices", action="store_true")
     building.add_argument("--partition-prices-by", choices=("date", "month"), default="date")
-    updating.add_argument("--all-bars", action="store_true", help="not just the recently fetched")
 
     add(load_quarters).add_argument("landed", help="the folder that holds the quarter folders")
     add(compact)
     add(summary)
+    add(missing).add_argument("name", choices=(UNPRICED_MEMBERS.name, REJECTED_DOWNLOADS.name))
 
     asking, listing = add(snapshots), add(universe)
     asking.add_argument("requests")

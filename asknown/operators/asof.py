@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from asknown.operators.joins import salted_join
 
-# Later years share this one's bucket in ``span_join``, so that an open-ended entry has a last
-# bucket. The value affects only speed.
-LAST_BUCKET_YEAR = 2030
-
 
 @dataclass(frozen=True)
 class History:
@@ -78,11 +74,13 @@ def span_join(requests: DataFrame, key: str, history: History, until: str) -> Da
     """``asof_join`` for a sparse history whose entries say ``until`` when they hold.
 
     Each entry is repeated for the years that it touches, and a request meets only those of its
-    own key and year. That is one equi-join, however many requests share a key or a day.
+    own key and year. That is one equi-join, however many requests share a key or a day. Later
+    years, in which nothing can have happened yet, share the present one, and so does an open end.
     """
+    present = date.today().year
 
     def year(day: str) -> str:
-        return f"least(year({day}), {LAST_BUCKET_YEAR})"
+        return f"least(year({day}), {present})"
 
     entries = history.rows.where(f"{history.since} IS NOT NULL").selectExpr(
         f"{key} AS _key",

@@ -33,6 +33,11 @@ class Calendar:
         """Whether most daily rows are superseded before the next of these days comes."""
         return len(self.days) < 2 or (self.days[-1] - self.days[0]).days >= 4 * len(self.days)
 
+    @property
+    def months(self) -> set[str]:
+        """The months of these days, written like ``2022-03``."""
+        return {f"{day.year:04}-{day.month:02}" for day in self.days}
+
     @cached_property
     def table(self) -> DataFrame:
         """``as_of_date``, its ``day_no`` from 0, and its ``previous_date`` and ``next_date``."""

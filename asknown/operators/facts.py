@@ -19,6 +19,7 @@ from asknown.operators.joins import skew_join
 
 # Annual and quarterly reports, and their amendments.
 DEFAULT_FORMS = ("10-K", "10-Q", "10-K/A", "10-Q/A")
+IS_PERIODIC = f"form IN {DEFAULT_FORMS}"
 
 # The US GAAP concepts loaded by default: income statement, assets, liabilities and equity, cash
 # flow and share counts.
@@ -105,3 +106,8 @@ def build_facts(
 def dated_facts(facts: DataFrame) -> DataFrame:
     """The facts that can answer a lookup: those with a company and a filing day."""
     return facts.where("cik IS NOT NULL AND filed_date IS NOT NULL")
+
+
+def periodic_reports(rows: DataFrame) -> DataFrame:
+    """The facts or filings of annual and quarterly reports, whatever other forms were loaded."""
+    return rows.where(IS_PERIODIC)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asknown.operators.asof import known_as_of
+from asknown.operators.facts import periodic_reports
 from asknown.operators.joins import broadcast_if_small, skew_join
 from asknown.operators.ordered import OrderedGroups, SmallGroups, greatest_rows, number_rows
 from asknown.storage.scratch import materialize
@@ -38,13 +39,13 @@ def distinct_filings(facts: DataFrame, by: Sequence[str] = FILING) -> DataFrame:
 
 
 def number_filings(filings: DataFrame) -> DataFrame:
-    """Add ``filing_no``, which counts each company's filings as they became public."""
-    return number_rows(filings, ["cik"], FILING_ORDER, "filing_no")
+    """Add ``filing_no``, which counts each company's periodic reports as they became public."""
+    return number_rows(periodic_reports(filings), ["cik"], FILING_ORDER, "filing_no")
 
 
 def recent_filings(filings: DataFrame, day: date, n: int = RECENT_FILINGS) -> DataFrame:
-    """Each company's ``n`` newest filings as known on ``day``; ``recency`` 1 is the newest."""
-    known = known_as_of(filings, "filed_date", day)
+    """Each company's ``n`` newest periodic reports known on ``day``, by ``recency`` from 1."""
+    known = known_as_of(periodic_reports(filings), "filed_date", day)
     return greatest_rows(known, ["cik"], FILING_ORDER, n, rank="recency")
 
 

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from asknown.functions.dates import market_close
 from asknown.functions.numbers import whole_part
-from asknown.operators.asof import History, asof_join, span_join
+from asknown.functions.valuation import market_cap
+from asknown.operators.asof import History, asof_join, carry_forward, span_join
 from asknown.operators.bars import STALE_AFTER_DAYS
 from asknown.operators.calendar import per_day
+from asknown.operators.facts import periodic_reports
 from asknown.operators.filings import FILING_ORDER
 from asknown.operators.identity import ticker_companies
 from asknown.operators.joins import salted_join
 from asknown.operators.ordered import greatest_rows
+from asknown.operators.splits import with_split_factors
 from asknown.operators.statements import LATEST_FILING
 
-# The answers that follow from the structs ``bar`` and ``spell``, as SQL by column name.
+# The answers that follow from the structs ``bar``, ``spell`` and ``holder``, as SQL by name.
 PRICE = {
     "open": "bar.open",
     "high": "bar.high",
@@ -51,6 +54,9 @@ MEMBERSHIP = {
     "sp500_entry_date": f"if({_COVERS}, spell.entry_date, NULL)",
     "sp500_exit_date": f"if({_COVERS}, spell.exit_date, NULL)",
 }
+HOLDER = {
+    name: f"if(holder.valid_to <= as_of_date, NULL, holder.{name})" for name in ("cik", "title")
+}
 
 BAR_FIELDS = ("date", "open", "high", "low", "close_unadj", "close_adj", "volume")
 
@@ -65,6 +71,10 @@ def spell_history(timeline: DataFrame) -> History:
     return History("spell", lasting, "entry_date", ("entry_date", "exit_date"))
 
 
+def holder_history(identities: DataFrame) -> History:
+    return History("holder", identities, "valid_from", ("cik", "title", "valid_to"))
+
+
 def lapse_dates(prices: DataFrame) -> DataFrame:
     """For each ``session`` of the market, ``lapses_on``: the first one that leaves its bars stale.
 
@@ -117,16 +127,12 @@ def was_member(requests: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def asof_cik(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """The company that held the ticker on the day, going by ``ticker_identity_history``."""
-    history = History("holder", identities, "valid_from", ("cik", "title", "valid_to"))
-    columns = {
-        name: f"if(holder.valid_to <= as_of_date, NULL, holder.{name})" for name in ("cik", "title")
-    }
-    return answer(requests, asof_join(requests, "ticker", history), columns)
+    return answer(requests, asof_join(requests, "ticker", holder_history(identities)), HOLDER)
 
 
 def asof_filing(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) -> DataFrame:
     """The company's latest report that was already public."""
-    newest = greatest_rows(filings, ["cik", "filed_date"], FILING_ORDER[1:])
+    newest = greatest_rows(periodic_reports(filings), ["cik", "filed_date"], FILING_ORDER[1:])
     history = History("filing", newest, "filed_date", list(LATEST_FILING.values()))
     columns = {name: f"filing.{field}" for name, field in LATEST_FILING.items()}
     found = _asof_company(requests, cik_map, history)
@@ -137,12 +143,40 @@ def asof_filing(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) ->
 
 def asof_shares(requests: DataFrame, cik_map: DataFrame, figures: DataFrame) -> DataFrame:
     """The newest share count on file, passing over filings that have none."""
-    stated = figures.where("shares IS NOT NULL")
-    counts = stated.withColumn("count", whole_part("shares.value"))
-    newest = greatest_rows(counts, ["cik", "filed_date"], FILING_ORDER[1:])
-    history = History("shares", newest, "filed_date", ("adsh", "count"))
     columns = {"shares_adsh": "shares.adsh", "shares_outstanding": "shares.count"}
-    return answer(requests, _asof_company(requests, cik_map, history), columns)
+    return answer(requests, _asof_company(requests, cik_map, _share_history(figures)), columns)
+
+
+def split_adjusted_market_cap(
+    requests: DataFrame, bars: DataFrame, splits: DataFrame, cik_map: DataFrame, figures: DataFrame
+) -> DataFrame:
+    """The market cap from clean bars, as filed and with the share count brought to the bar's day.
+
+    A count is taken to include the splits up to its filing day. ``split_factor`` multiplies it by
+    those since then, or divides it by those that an older bar has not seen yet.
+    """
+    asked = requests.select("ticker", "as_of_date").dropna().distinct()
+    priced = carry_forward(asked, "ticker", History("bar", bars, "date", ("date", "close")))
+    found = with_split_factors(
+        _company_entries(priced, cik_map, _share_history(figures), "left"),
+        splits,
+        since_filing=("shares.filed_date", "bar.date"),
+        since_bar=("bar.date", "shares.filed_date"),
+    )
+    answers = found.selectExpr(
+        "ticker",
+        "as_of_date",
+        "bar.date AS price_date",
+        "bar.close",
+        "shares.adsh AS shares_adsh",
+        "shares.filed_date AS shares_filed_date",
+        "shares.count AS shares_outstanding",
+        "if(bar IS NULL OR shares IS NULL, NULL, try_divide(since_filing, since_bar)) split_factor",
+        "shares.count * split_factor AS shares_adj",
+    ).withColumn("market_cap", market_cap("close", "shares_outstanding"))
+    answers = answers.selectExpr("*", "market_cap * split_factor AS market_cap_adj")
+    found = salted_join(requests, answers, ["ticker", "as_of_date"])
+    return answer(requests, found, {name: name for name in answers.columns[2:]})
 
 
 def asof_filing_at_close(requests: DataFrame, cik_map: DataFrame, filings: DataFrame) -> DataFrame:
@@ -154,7 +188,8 @@ def asof_filing_at_close(requests: DataFrame, cik_map: DataFrame, filings: DataF
     after_close = F.col("accepted") > market_close("filed_date")
     usable_from = F.when(after_close, F.date_add("filed_date", 1)).otherwise(F.col("filed_date"))
     filing = f"struct({', '.join(FILING_ORDER)}, usable_from)"
-    arrivals = filings.withColumn("usable_from", usable_from).selectExpr(
+    reports = periodic_reports(filings).withColumn("usable_from", usable_from)
+    arrivals = reports.selectExpr(
         "cik",
         f"stack(2, filed_date, {filing}, NULL, usable_from, NULL, {filing})"
         " AS (day, filed, usable)",
@@ -180,10 +215,20 @@ def _asof_company(requests: DataFrame, cik_map: DataFrame, history: History) ->
     """Look up the entry of each ticker's ``cik``, which even a request without a date receives."""
     keyed = requests.selectExpr("*", "struct(ticker, as_of_date) AS _request")
     asked = keyed.select("ticker", "as_of_date").where("ticker IS NOT NULL").distinct()
-    resolved = asked.join(ticker_companies(cik_map).select("ticker", "cik"), "ticker")
-    until = f"lead({history.since}) OVER (PARTITION BY cik ORDER BY {history.since}) AS until"
-    spans = replace(history, rows=history.rows.selectExpr("*", until))
-    found = span_join(resolved, "cik", spans, "until").selectExpr(
+    found = _company_entries(asked, cik_map, history, "inner").selectExpr(
         "struct(ticker, as_of_date) AS _request", "cik", history.name
     )
     return salted_join(keyed, found, ["_request"])
+
+
+def _company_entries(asked: DataFrame, cik_map: DataFrame, history: History, how: str) -> DataFrame:
+    resolved = asked.join(ticker_companies(cik_map).select("ticker", "cik"), "ticker", how)
+    until = f"lead({history.since}) OVER (PARTITION BY cik ORDER BY {history.since}) AS until"
+    spans = replace(history, rows=history.rows.selectExpr("*", until))
+    return span_join(resolved, "cik", spans, "until")
+
+
+def _share_history(figures: DataFrame) -> History:
+    counts = figures.where("shares IS NOT NULL").withColumn("count", whole_part("shares.value"))
+    newest = greatest_rows(counts, ["cik", "filed_date"], FILING_ORDER[1:])
+    return History("shares", newest, "filed_date", ("adsh", "filed_date", "count"))

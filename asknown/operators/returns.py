@@ -133,24 +133,30 @@ def filing_event_returns(
     n-th bar after that day. The filing day's own bar is left out, as the filing may have come
     before or after its close.
     """
-    ahead = sorted({1, *horizons, *(n + 1 for n in horizons)})
-    leads = (f"lead(struct(date, close), {n}) OVER ({BY_TICKER}) AS ahead_{n}" for n in ahead)
+    events = filings.select("adsh", "cik", "filed_date", "form")
     tickers = ticker_companies(cik_map).select("ticker", "cik")
-    # A bar is the base for filings from the next day until the next bar, or until it goes stale.
-    days = f"sequence(date_add(date, 1), least(ahead_1.date, date_add(date, {STALE_AFTER_DAYS})))"
-    ends = (f"if(ahead_1.date = filed_date, ahead_{n + 1}, ahead_{n}) AS end_{n}" for n in horizons)
+    asked = events.select("cik", "filed_date").distinct().join(tickers, "cik")
+    # Each ticker's filing days are sorted in among its bars, just after the bar of their own day.
+    rows = asked.selectExpr("*", "filed_date AS day").unionByName(
+        bars.selectExpr("ticker", "date AS day", "struct(date, close) AS bar"),
+        allowMissingColumns=True,
+    )
+    in_time = "IGNORE NULLS OVER (PARTITION BY ticker ORDER BY day, filed_date)"
+    last, second_last = (f"lag(bar, {n}) {in_time}" for n in (1, 2))
     bases = (
-        bars.selectExpr("ticker", "date", "close", *leads)
-        .join(tickers, "ticker")
-        .selectExpr("*", f"explode({days}) AS filed_date")
-        .selectExpr("ticker", "cik", "filed_date", "date", "close", *ends)
+        rows.selectExpr(
+            *asked.columns,
+            f"if({last}.date = day, {second_last}, {last}) AS base",
+            *(f"lead(bar, {n}) {in_time} AS end_{n}" for n in horizons),
+        )
+        .where(f"datediff(filed_date, base.date) <= {STALE_AFTER_DAYS}")
+        .select("*", "base.*")
     )
     spans = {f"factor_{n}": ("date", f"end_{n}.date") for n in horizons}
     growths = (f"end_{n}.close * factor_{n} / close AS growth_{n}" for n in horizons)
     moves = with_split_factors(bases, splits, **spans).selectExpr(
         "ticker", "cik", "filed_date", "date AS base_date", *growths
     )
-    events = filings.select("adsh", "cik", "filed_date", "form")
     return skew_join(moves, events, ["cik", "filed_date"], "inner").select(
         "adsh", "ticker", "filed_date", "form", "base_date", *(f"growth_{n}" for n in horizons)
     )

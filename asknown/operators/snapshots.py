@@ -8,15 +8,15 @@ which removing everything dated after a day changes nothing in that day's snapsh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.frames import constant_frame
+from asknown.functions.dates import month_label
 from asknown.functions.valuation import market_cap, pb_ratio, pe_ratio
 from asknown.operators import lookups
 from asknown.operators.asof import History, carry_forward, known_as_of, span_join
@@ -26,6 +26,7 @@ from asknown.operators.facts import dated_facts
 from asknown.operators.identity import ticker_companies
 from asknown.operators.joins import is_small, salted_join
 from asknown.operators.membership import constituents_on
+from asknown.operators.months import MonthlyPrices
 from asknown.operators.splits import with_split_factors
 from asknown.operators.statements import (
     BALANCE_COLUMNS,
@@ -63,6 +64,7 @@ class Lookup:
     """Answers whole tables of requests, each in one plan with one shuffle of the prices.
 
     ``closing_prices`` may supply a cheaper way to the prices that matter on a calendar's days.
+    ``monthly`` and ``identities`` are set by ``by_month`` and ``with_dated_map``.
     """
 
     prices: DataFrame
@@ -73,6 +75,8 @@ class Lookup:
     splits: DataFrame | None
     strict: bool
     closing_prices: Callable[[Calendar], DataFrame] | None = None
+    monthly: MonthlyPrices | None = None
+    identities: DataFrame | None = None
 
     @classmethod
     def of(
@@ -106,28 +110,28 @@ class Lookup:
         history = company_history(figures, strict)
         return cls(prices, lapses, history, membership, companies, splits, strict)
 
-    def prepared(self) -> Lookup:
-        """A lookup for being asked many times, which works out the fundamentals once, now.
+    def by_month(self, monthly: MonthlyPrices) -> Lookup:
+        """A lookup that reads only the month ends and the prices of the months it is asked about."""
+        lapses = lookups.lapse_dates(monthly.sessions) if self.strict else None
+        return replace(self, monthly=monthly, lapses=lapses, closing_prices=None)
 
-        On its first universe it also keeps each ticker's last bar of every month. From then on a
-        universe reads only the prices of its own months.
-        """
+    def with_dated_map(self, identities: DataFrame) -> Lookup:
+        """A lookup whose company, shown as ``cik``, is the one that held the ticker on the day.
 
-        @cache
-        def month_ends() -> DataFrame:
-            return materialize(_last_bars(self.prices.withColumn("due", F.last_day("date"))))
+        ``identities`` are the intervals of ``ticker_identity_history``.
+        """
+        companies = identities.select("ticker", "cik").distinct()
+        return replace(self, identities=identities, companies=companies)
 
-        def closing_prices(calendar: Calendar) -> DataFrame:
-            months = sorted({day.replace(day=1) for day in calendar.days})
-            in_range = self.prices.where(F.col("date").between(months[0], calendar.days[-1]))
-            own_months = in_range.where(F.trunc("date", "month").isin(months))
-            bars = month_ends().unionByName(own_months.select("ticker", *lookups.BAR_FIELDS))
-            return _last_bars(calendar.with_due_date(bars, "date"))
+    def prepared(self) -> Lookup:
+        """A lookup for being asked many times, which works out what it needs once, now.
 
+        Prices that do not come from a store are copied to scratch space, arranged by month.
+        """
+        lookup = self.by_month(self.monthly or MonthlyPrices.copy_of(self.prices))
         return replace(
-            self,
-            closing_prices=closing_prices,
-            lapses=materialize(self.lapses) if self.strict else None,
+            lookup,
+            lapses=materialize(lookup.lapses) if self.strict else None,
             history=materialize(self.history),
             membership=materialize(self.membership),
             companies=materialize(self.companies),
@@ -137,7 +141,8 @@ class Lookup:
         """One snapshot per row of ``requests``, after any other columns that the row has.
 
         With ``selective`` the requests are looked at first. If they name few enough tickers,
-        all other tickers and companies are dropped before anything is shuffled.
+        all other tickers and companies are dropped before anything is shuffled, and a stored or
+        prepared lookup reads only the months that they name.
         """
         carried = [name for name in requests.columns if name not in ("ticker", "as_of_date")]
         if clashes := set(carried) & set(SNAPSHOT_COLUMNS):
@@ -153,8 +158,9 @@ class Lookup:
         """The single snapshot of one ticker, reading only that ticker's prices."""
         schema = "ticker string, as_of_date date"
         request = constant_frame(self.prices.sparkSession, [(ticker, day)], schema)
-        own_prices = self.prices.where(F.col("ticker") == ticker)
-        return replace(self, prices=own_prices).snapshots(request, selective=True)
+        lookup = self._pruned(Calendar(request.sparkSession, [day]).months)
+        own_prices = lookup.prices.where(F.col("ticker") == ticker)
+        return replace(lookup, prices=own_prices).snapshots(request, selective=True)
 
     def universe(self, dates: Days, name: str = "sp500") -> DataFrame:
         """Snapshots of a whole universe on a day, a list of days or a table of ``as_of_date``.
@@ -165,7 +171,9 @@ class Lookup:
         if name not in UNIVERSES:
             raise ValueError(f"unknown universe {name!r}; choose from {', '.join(UNIVERSES)}")
         calendar = as_calendar(self.prices.sparkSession, dates)
-        lookup = self._narrowed(calendar) if calendar.days and calendar.is_sparse else self
+        lookup = self._pruned(calendar.months)
+        if calendar.days and calendar.is_sparse:
+            lookup = lookup._narrowed(calendar)
 
         if name == "sp500":
             members = constituents_on(self.membership, calendar).selectExpr(
@@ -177,7 +185,15 @@ class Lookup:
         spells = lookups.spell_history(self.membership)
         return lookup._assemble(lookup._find(asked.select("ticker", "as_of_date"), spells))
 
+    def _pruned(self, months: Iterable[str]) -> Lookup:
+        if self.monthly is None:
+            return self
+        return replace(self, prices=self.monthly.deciding(months), monthly=None)
+
     def _restricted(self, asked: DataFrame) -> Lookup:
+        if self.monthly is not None:
+            months = asked.agg(F.collect_set(month_label("as_of_date"))).first()[0]
+            return self._pruned(months)._restricted(asked)
         wanted = materialize(distinct_tickers(asked).join(self.companies, "ticker", "left"))
         if not is_small(wanted):
             return self
@@ -206,11 +222,16 @@ class Lookup:
 
     def _find(self, asked: DataFrame, *histories: History) -> DataFrame:
         """Add to distinct tickers and days the ``bar``, ``company`` and other entries in force."""
+        if self.identities is not None:
+            histories += (lookups.holder_history(self.identities),)
         found = carry_forward(asked, "ticker", lookups.bar_history(self.prices), *histories)
         if self.strict:
             found = with_split_factors(found, self.splits, factor=("bar.date", "as_of_date"))
             found = lookups.with_lapse_date(found, self.lapses)
-        found = found.join(self.companies, "ticker", "left")
+        if self.identities is None:
+            found = found.join(self.companies, "ticker", "left")
+        else:
+            found = found.withColumn("cik", F.expr(lookups.HOLDER["cik"]))
         states = History("company", self.history, "filed_date", _FUNDAMENTALS)
         return span_join(found, "cik", states, until="next_filed_date")
 
@@ -230,11 +251,12 @@ class Lookup:
             "pe_ratio": pe_ratio("close", "eps_basic_ttm"),
             "pb_ratio": pb_ratio("market_cap", "stockholders_equity"),
         }
+        company = () if self.identities is None else ("cik",)
         return (
             found.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
             .withColumn("market_cap", market_cap("close", "shares_outstanding"))
             .withColumns(ratios)
-            .selectExpr(*carried, *SNAPSHOT_COLUMNS)
+            .selectExpr(*carried, *SNAPSHOT_COLUMNS[:2], *company, *SNAPSHOT_COLUMNS[2:])
         )
 
 

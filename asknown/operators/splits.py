@@ -18,6 +18,19 @@ def split_days(splits: DataFrame) -> DataFrame:
     )
 
 
+def split_logs(splits: DataFrame) -> DataFrame:
+    """Each ticker's split days as one array, ``_splits``, for ``split_factor``."""
+    newest_first = F.expr("sort_array(collect_list(struct(date, split_ratio)), false) AS _splits")
+    return split_days(splits).groupBy("ticker").agg(newest_first)
+
+
+def split_factor(after: str, through: str) -> str:
+    """SQL for the product of the ``_splits`` dated after one day and up to another, or else 1."""
+    return f"""nvl(aggregate(_splits, 1D, (product, split) ->
+        if(split.date > {after} AND split.date <= {through},
+           product * split.split_ratio, product)), 1D)"""
+
+
 def with_split_factors(rows: DataFrame, splits: DataFrame, **spans: tuple[str, str]) -> DataFrame:
     """Add, for each ``name=(after, through)``, the product of the ticker's splits in that span.
 
@@ -25,18 +38,21 @@ def with_split_factors(rows: DataFrame, splits: DataFrame, **spans: tuple[str, s
     without a split has the factor 1. Each row meets one array of its ticker's split days, so
     the join neither multiplies rows nor disturbs their partitioning by ticker.
     """
-    logs = (
-        split_days(splits)
-        .groupBy("ticker")
-        .agg(F.expr("sort_array(collect_list(struct(date, split_ratio)), false) AS _splits"))
-    )
-    factors = (
-        f"""nvl(aggregate(_splits, 1D, (product, split) ->
-                if(split.date > {after} AND split.date <= {through},
-                   product * split.split_ratio, product)), 1D) AS {name}"""
-        for name, (after, through) in spans.items()
-    )
-    return rows.join(logs, "ticker", "left").selectExpr("* EXCEPT (_splits)", *factors)
+    factors = (f"{split_factor(*span)} AS {name}" for name, span in spans.items())
+    logged = rows.join(split_logs(splits), "ticker", "left")
+    return logged.selectExpr("* EXCEPT (_splits)", *factors)
+
+
+def restore_as_traded(feed: DataFrame, splits: DataFrame) -> DataFrame:
+    """Undo a provider's adjustment of each bar for the splits up to the day it was ``fetched_on``.
+
+    ``open``, ``high``, ``low``, ``close`` and ``volume`` become what was traded, the volume to the
+    nearest share. ``factor`` is what the prices had been divided by, giving ``feed_close``.
+    """
+    factored = with_split_factors(feed, splits, factor=("date", "fetched_on"))
+    prices = {name: F.col(name) * F.col("factor") for name in ("open", "high", "low", "close")}
+    volume = F.rint(F.try_divide("volume", "factor"))
+    return factored.withColumns({"feed_close": F.col("close"), **prices, "volume": volume})
 
 
 def adjust_close(bars: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from asknown.functions.numbers import whole_part
 from asknown.functions.valuation import free_cash_flow
+from asknown.operators.facts import IS_PERIODIC, periodic_reports
 from asknown.operators.filings import FILING, FILING_ORDER, RECENT_FILINGS
 from asknown.operators.ordered import greatest_rows
 
@@ -129,7 +130,7 @@ def ttm(figures: DataFrame, strict: bool = False) -> DataFrame:
     then they beat an annual figure that ends before them.
     """
     tags = ", ".join(f"'{tag}'" for tag in FLOW_TAGS.values())
-    flows = _with_trailing(_filing_days(figures), strict).selectExpr(
+    flows = _with_trailing(_filing_days(periodic_reports(figures)), strict).selectExpr(
         "cik", "filed_date", "posexplode_outer(trailing) AS (flow, figure)"
     )
     return flows.where("figure IS NOT NULL").selectExpr(
@@ -150,7 +151,7 @@ def recent_periods(figures: DataFrame) -> DataFrame:
     )
     newest_first = "OVER (PARTITION BY cik, filed_date, tag, qtrs ORDER BY place)"
     return (
-        _filing_days(figures)
+        _filing_days(periodic_reports(figures))
         .selectExpr("cik", "filed_date", "posexplode(reports) AS (place, report)")
         .selectExpr(
             "cik", "filed_date", "place", "report.period_date", "report.adsh",
@@ -171,16 +172,17 @@ def recent_periods(figures: DataFrame) -> DataFrame:
 def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
     """All that a snapshot shows about a company, once per ``cik`` and ``filed_date``.
 
-    The balance sheet is the latest filing's alone, with nothing carried forward. The share count
-    comes from the latest filing that has one. ``next_filed_date`` is null on the current row.
+    Only periodic reports count, and the balance sheet is the latest one's alone, with nothing
+    carried forward. The exception is the share count, which comes from the latest filing of any
+    form that has one. ``next_filed_date`` is null on the current row.
     """
     flows = {name: f"trailing[{flow}]" for flow, name in enumerate(FLOW_TAGS)}
     # The newer revenue tag stands in only if the usual one is not reported at all.
     flows["revenue"] = f"nvl({flows['revenue']}, {flows.pop('customer_revenue')})"
     states = _with_trailing(_filing_days(figures), strict).selectExpr(
         "cik", "filed_date", "next_filed_date",
-        *(f"{column} AS {name}" for name, column in LATEST_FILING.items()),
-        *BALANCE_COLUMNS, "shares_outstanding",
+        *(f"latest.{column} AS {name}" for name, column in LATEST_FILING.items()),
+        *(f"latest.{name}" for name in BALANCE_COLUMNS), "shares_outstanding",
         *(f"{flow}.ttm AS {name}_ttm" for name, flow in flows.items()),
     )
     return states.withColumns(
@@ -192,22 +194,33 @@ def company_history(figures: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _filing_days(figures: DataFrame) -> DataFrame:
-    """The newest filing of each company and day, with the shares and recent ``reports`` by then."""
-    # Filings with a share count are ranked apart, so that a day's newest one always survives.
-    contenders = greatest_rows(
-        figures, ["cik", "filed_date", "shares IS NULL"], FILING_ORDER[1:], RECENT_FILINGS
+    """Each company's filing days since its first periodic report, with what was known by then.
+
+    That is the ``latest`` report, the recent ``reports``, and the newest share count of any form.
+    """
+    telling = figures.selectExpr("*", f"({IS_PERIODIC}) IS TRUE AS is_report").where(
+        "is_report OR shares IS NOT NULL"
     )
+    # Filings with a share count are ranked apart, so that a day's newest one always survives.
+    rivals = ["cik", "filed_date", "is_report", "shares IS NULL"]
+    contenders = greatest_rows(telling, rivals, FILING_ORDER[1:], RECENT_FILINGS)
     in_order = f"PARTITION BY cik ORDER BY {', '.join(FILING_ORDER)}"
-    # Newest period first and, within a period, newest filing first: the version that counts.
-    reports = f"""sort_array(
-        collect_list(struct(period_date, filed_date, adsh, annual, quarterly))
-            OVER ({in_order} ROWS {RECENT_FILINGS - 1} PRECEDING), false)"""
-    return contenders.selectExpr(
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    latest = f"struct({', '.join([*LATEST_FILING.values(), *BALANCE_COLUMNS])})"
+    numbered = contenders.selectExpr(
         "*",
-        f"last(shares, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING).value shares_outstanding",
+        f"last(shares, true) {so_far}.value AS shares_outstanding",
+        f"last(if(is_report, {latest}, NULL), true) {so_far} AS latest",
+        f"count_if(is_report) {so_far} AS n_reports",
         f"lead(filed_date) OVER ({in_order}) AS next_filed_date",
-        f"{reports} AS reports",
-    ).where("next_filed_date IS DISTINCT FROM filed_date")
+    )
+    # Newest period first and, within a period, newest filing first: the version that counts.
+    reports = f"""sort_array(
+        collect_list(if(is_report, struct(period_date, filed_date, adsh, annual, quarterly), NULL))
+            OVER (PARTITION BY cik ORDER BY n_reports RANGE {RECENT_FILINGS - 1} PRECEDING),
+        false)"""
+    days = numbered.selectExpr("*", f"{reports} AS reports")
+    return days.where("n_reports > 0 AND next_filed_date IS DISTINCT FROM filed_date")
 
 
 def _with_trailing(days: DataFrame, strict: bool) -> DataFrame:

@@ -10,21 +10,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from asknown.operators.bars import distinct_tickers
+from asknown.plans.deliveries import LAST_RUN, MERGED_DAYS
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import rebuild_prices
-from asknown.plans.quarters import isolate_failures, replace_quarters
+from asknown.plans.quarters import isolate_failures, load_quarters
 from asknown.quality.membership import members_without_prices
 from asknown.reporting import report
 from asknown.storage.figures import refresh_figures
-from asknown.storage.scratch import materialize
-from asknown.storage.store import Store
-from asknown.storage.tables import CIK_MAP, read_membership, stored_quarters, write_membership
+from asknown.storage.month_ends import read_month_ends
+from asknown.storage.store import Draft, Store
+from asknown.storage.tables import (
+    CIK_MAP,
+    REJECTED_DOWNLOADS,
+    UNPRICED_MEMBERS,
+    read_membership,
+    stored_quarters,
+    write_membership,
+)
 
 log = logging.getLogger(__name__)
 
-# The mark under which a store remembers the day of its last build or update.
-LAST_RUN = "last_run"
-
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -53,38 +58,50 @@ def build_store(
     restart loses one group at most. The other tables are published together at the end. Prices
     are kept for every ticker that was ever in the index; ``max_tickers`` limits a trial run to the
     first few. A company map that is already stored stays.
+
+    What is missing is listed in full in the tables ``unpriced_members`` and ``rejected_downloads``.
     """
     failed = {}
     if not skip_filings:
         in_range = [q for q in inputs.quarters if (first_quarter or q) <= q <= (last_quarter or q)]
-        failed = _load_quarters(store, inputs.facts, in_range, quarters_per_release)
+        failed = _load_in_groups(store, inputs, in_range, quarters_per_release)
 
     unpriced = None
     with store.update() as draft:
         refresh_figures(draft)
         write_membership(draft, inputs.timeline)
         if not skip_prices:
-            timeline = read_membership(draft)
-            members = distinct_tickers(timeline)
+            members = distinct_tickers(read_membership(draft))
             if max_tickers is not None:
                 log.warning("keeping %d tickers only: not a store to backtest on", max_tickers)
                 members = members.orderBy("ticker").limit(max_tickers)
             bars, splits = inputs.bars, inputs.splits
             rebuild_prices(draft, bars, splits, run_date, members, partition_prices_by)
-            unpriced = materialize(members_without_prices(timeline, inputs.clean_bars))
-            report(log, "past or present member(s) have no prices", unpriced.select("ticker"))
+            draft.marks[MERGED_DAYS] = inputs.day_fingerprints
+            unpriced = note_unpriced_members(draft)
+        if inputs.rejected is not None:
+            draft.replace(REJECTED_DOWNLOADS, inputs.rejected)
         if not draft.has(CIK_MAP.name):
             draft.replace(CIK_MAP, inputs["ticker_map"])
         draft.marks.setdefault(LAST_RUN, str(run_date))
     return BuildReport(failed, unpriced)
 
 
-def _load_quarters(
-    store: Store, facts: DataFrame, quarters: Sequence[str], group_size: int
+def note_unpriced_members(draft: Draft) -> DataFrame:
+    """Store, log and return the past and present members for which the store has no prices."""
+    unpriced = members_without_prices(read_membership(draft), read_month_ends(draft))
+    draft.replace(UNPRICED_MEMBERS, unpriced)
+    stored = draft.read(UNPRICED_MEMBERS.name)
+    report(log, "past or present member(s) have no prices", stored.select("ticker"))
+    return stored
+
+
+def _load_in_groups(
+    store: Store, inputs: RawInputs, quarters: Sequence[str], group_size: int
 ) -> dict[str, str]:
     def load(group: Sequence[str]) -> None:
         with store.update() as draft:
-            replace_quarters(draft, facts, group)
+            load_quarters(draft, inputs, group)
 
     pending = sorted(set(quarters) - stored_quarters(store.open()))
     failed = {}

@@ -1,55 +1,99 @@
-"""The after-close update of an existing store."""
+"""The after-close update of an existing store, and the backfill of members that joined later."""
 
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from asknown.plans.bootstrap import LAST_RUN
+from asknown.frames import constant_frame
+from asknown.operators.bars import distinct_tickers
+from asknown.operators.calendar import per_day
+from asknown.operators.joins import broadcast_if_small
+from asknown.plans.bootstrap import note_unpriced_members
+from asknown.plans.deliveries import LAST_RUN, LOADED_QUARTERS, MERGED_DAYS, unseen
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import upsert_prices
-from asknown.plans.quarters import quarter_of, replace_quarters
+from asknown.plans.quarters import load_quarters, quarter_of
 from asknown.storage.figures import refresh_figures
-from asknown.storage.store import Store
-from asknown.storage.tables import stored_quarters, write_membership
+from asknown.storage.month_ends import read_month_ends
+from asknown.storage.prices import PRICES, read_prices
+from asknown.storage.scratch import materialize
+from asknown.storage.store import Draft, Store
+from asknown.storage.tables import read_membership, stored_quarters, write_membership
 
 log = logging.getLogger(__name__)
 
-# How long a downloaded bar may take to show up in the raw table.
-LANDING_DELAY = timedelta(days=3)
 
-
-def daily_update(store: Store, inputs: RawInputs, run_date: date, all_bars: bool = False) -> None:
+def daily_update(store: Store, inputs: RawInputs, run_date: date) -> None:
     """Merge the stored tickers' bars, reload the open filing quarter and rebuild the membership.
 
     All three are published in one release, so readers see the old store until the new one is
-    complete. The work starts from the store's last run, so skipped days and quarter ends are
-    caught up: it takes the bars fetched since then, whatever their own dates. ``all_bars``
-    compares the whole raw table with the store instead, for downloads that landed very late.
+    complete. No download is too late: the update takes every day whose raw bars, and every quarter
+    whose submissions, differ from those that the store has taken in before.
+
+    Raises ``EmptyDownloadError``, and publishes nothing, if stored splits or the stored facts of
+    a quarter would be replaced by none.
     """
     with store.update() as draft:
-        last_run = date.fromisoformat(draft.marks.get(LAST_RUN, str(run_date)))
-        since = min(last_run, run_date) - LANDING_DELAY
-
-        bars = inputs.bars
-        if LAST_RUN in draft.marks and not all_bars:
-            bars = _fetched_since(bars, since)
-        upsert_prices(draft, bars, inputs.splits, run_date)
-
-        first, current, stored = quarter_of(since), quarter_of(run_date), stored_quarters(draft)
-        if current not in inputs.quarters:
-            log.warning("there is no download of quarter %s yet", current)
-        if due := [q for q in inputs.quarters if first <= q <= current or q not in stored]:
-            replace_quarters(draft, inputs.facts, due)
+        _merge_unseen_bars(draft, inputs, run_date)
+        load_quarters(draft, inputs, _due_quarters(draft, inputs, run_date))
         refresh_figures(draft)
-
         write_membership(draft, inputs.timeline)
-        # While the feed is down the mark stays put, so that its backlog is picked up afterwards.
-        if not _fetched_since(bars, run_date - LANDING_DELAY).isEmpty():
-            draft.marks[LAST_RUN] = str(run_date)
+        note_unpriced_members(draft)
+        draft.marks[LAST_RUN] = str(run_date)
+
+
+def backfill_members(store: Store, inputs: RawInputs, run_date: date) -> DataFrame:
+    """Load the whole price history of every past or present member that has no stored prices.
+
+    Returns each member's ``status`` (``present``, ``backfilled`` or ``no_data``) with totals of
+    its stored bars. Members without data are tried again by the next run.
+    """
+    with store.update() as draft:
+        members = distinct_tickers(read_membership(draft))
+        unpriced = materialize(members.join(read_month_ends(draft), "ticker", "left_anti"))
+        bars = inputs.bars.join(broadcast_if_small(unpriced), "ticker", "left_semi")
+        upsert_prices(draft, bars, inputs.splits, run_date, admit_new_tickers=True)
+        note_unpriced_members(draft)
+
+    totals = (
+        read_prices(store.open())
+        .groupBy("ticker")
+        .agg(
+            F.expr("count(*) AS n_bars"),
+            F.expr("count_if(price_gap_flag) AS n_gap_flags"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+            F.expr("sum(close_adj) AS sum_close_adj"),
+        )
+    )
+    status = "nvl2(was_unpriced, nvl2(n_bars, 'backfilled', 'no_data'), 'present') AS status"
+    return (
+        members.join(unpriced.withColumn("was_unpriced", F.lit(True)), "ticker", "left")
+        .join(totals, "ticker", "left")
+        .selectExpr("ticker", status, *totals.columns[1:])
+        .fillna(0, ["n_bars", "n_gap_flags"])
+    )
+
+
+def _merge_unseen_bars(draft: Draft, inputs: RawInputs, run_date: date) -> None:
+    days = ((day,) for day in unseen(draft, MERGED_DAYS, inputs.day_fingerprints))
+    dates = constant_frame(inputs.spark, days, "day string").selectExpr("date(day) AS date")
+    bars = inputs.bars.join(per_day(dates), "date", "left_semi")
+    upsert_prices(draft, bars, inputs.splits, run_date)
+    if draft.partitions(PRICES):
+        draft.marks.setdefault(MERGED_DAYS, {}).update(inputs.day_fingerprints)
 
 
-def _fetched_since(bars: DataFrame, day: date) -> DataFrame:
-    return bars.where(f"fetched_at >= TIMESTAMP '{day} 00:00:00Z'")
+def _due_quarters(draft: Draft, inputs: RawInputs, run_date: date) -> list[str]:
+    """Those that have been open since the last run, and those with unseen submissions."""
+    last_run = date.fromisoformat(draft.marks.get(LAST_RUN, str(run_date)))
+    first, current = quarter_of(min(last_run, run_date)), quarter_of(run_date)
+    known = {*inputs.quarters, *stored_quarters(draft)}
+    if current not in known:
+        log.warning("there is no download of quarter %s yet", current)
+    changed = unseen(draft, LOADED_QUARTERS, inputs.quarter_fingerprints)
+    return sorted(quarter for quarter in known if first <= quarter <= current or quarter in changed)

@@ -3,22 +3,45 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown.operators.identity import map_from_listings
+from asknown.plans.bootstrap import BuildReport, build_store
 from asknown.plans.inputs import RawInputs
+from asknown.reporting import report
 from asknown.sources.change_pages import extract_change_tables
-from asknown.sources.company_lists import company_listings, list_members
-from asknown.sources.filing_files import read_quarter_folders
-from asknown.sources.market_data import read_ticker_files
-from asknown.sources.tables import read_documents
+from asknown.sources.company_lists import company_listings, list_members, rejected_members
+from asknown.sources.filing_files import LandedFilings
+from asknown.sources.tables import SCHEMAS, read_documents
+from asknown.sources.ticker_files import TickerFiles
 from asknown.storage.files import Folder
 from asknown.storage.scratch import materialize
+from asknown.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 
+def build_from_downloads(store: Store, folder: str, run_date: date, **options) -> BuildReport:
+    """``build_store`` from one folder of downloads.
+
+    It holds the folders ``prices``, ``filings`` and ``company_lists``, and the change log as
+    ``index_changes.parquet`` or else ``index_changes.html``.
+    """
+    root = Folder(store.spark, folder)
+    saved_log = "index_changes.parquet"
+    inputs = downloaded_inputs(
+        store.spark,
+        prices=root / "prices",
+        filings=root / "filings",
+        changes_page=root / (saved_log if root.exists(saved_log) else "index_changes.html"),
+        company_list=root / "company_lists",
+    )
+    return build_store(store, inputs, run_date, **options)
+
+
 def downloaded_inputs(
     spark: SparkSession,
     *,
@@ -30,26 +53,43 @@ def downloaded_inputs(
 ) -> RawInputs:
     """Inputs for ``build_store`` and ``daily_update`` from the four downloads.
 
-    ``prices`` is a folder of per-ticker Parquet files and ``filings`` a folder with one subfolder
-    per quarter. ``changes_page`` is the HTML page with the index's change table, and
-    ``company_list`` the JSON list of companies and tickers. Text files cannot be skipped by a
-    filter, so a daily update should name the ``first_quarter`` worth reading.
+    ``prices`` is a folder of per-ticker Parquet files, and ``filings`` has quarter folders at any
+    depth. ``changes_page`` is the HTML page with the index's change table, or that table saved as
+    Parquet. ``company_list`` is a JSON list of companies and tickers, or a folder of them.
+
+    Files, folders and list members that are unusable are left out and listed in ``rejected``, but
+    it is an error if all quarter folders are. Text files cannot be skipped by a filter, so a daily
+    update should name the ``first_quarter`` worth reading.
     """
-    page = read_documents(spark, changes_page, "changes_page")
-    changes = materialize(extract_change_tables(page))
-    if changes.where("NOT failed").select("doc_id").distinct().count() != 1:
-        raise ValueError(f"expected one page with an index change table at {changes_page}")
-    members = list_members(read_documents(spark, company_list, "company_map"))
-    root = Folder(spark, filings)
-    quarters = [name for name in root.names() if name >= first_quarter and name[0].isdigit()]
-    paths = [path for quarter in quarters for path in root.walk(quarter)]
-    submissions, numbers, defects = read_quarter_folders(spark, filings, paths)
-    for folder, reason in sorted(defects.items()):
-        log.error("leaving out %s: %s", folder, reason)
-    return RawInputs(spark, None).replacing(
-        **read_ticker_files(spark, prices),
-        filing_subs=submissions.drop("folder"),
-        filing_nums=numbers.drop("folder"),
-        index_changes=changes.drop("doc_id", "failed").withColumnRenamed("row_no", "seq"),
+    changes = _change_log(spark, changes_page)
+    ticker_files, landed = TickerFiles(spark, prices), LandedFilings(spark, filings)
+    folders = landed.folders.where(~F.col("is_hidden") & (F.col("quarter") >= first_quarter))
+    failed = folders.where("defect IS NOT NULL").selectExpr("folder || ': ' || defect")
+    sound = folders.where("defect IS NULL")
+    if report(log, "quarter folder(s) left out", failed, logging.ERROR) and sound.isEmpty():
+        raise RuntimeError(f"every quarter folder below {filings} is unusable")
+    submissions, numbers = landed.tables(sound)
+
+    lists = read_documents(spark, company_list, "company_map")
+    members = materialize(list_members(lists))
+    dropped = rejected_members(members).join(lists.select("doc_id", "path"), "doc_id")
+    dropped = dropped.selectExpr("concat_ws(': ', path, 'member ' || position, problem)")
+    report(log, "company list(s) or member(s) left out", dropped)
+
+    rejected = failed.union(dropped).union(ticker_files.unreadable).toDF("problem")
+    return RawInputs(spark, None, rejected=rejected).replacing(
+        **ticker_files.raw_tables(),
+        filing_subs=submissions,
+        filing_nums=numbers,
+        index_changes=changes,
         ticker_map=map_from_listings(company_listings(members)),
     )
+
+
+def _change_log(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["index_changes"]).parquet(path)
+    changes = materialize(extract_change_tables(read_documents(spark, path, "changes_page")))
+    if changes.where("NOT failed").select("doc_id").distinct().count() != 1:
+        raise ValueError(f"expected one page with an index change table at {path}")
+    return changes.drop("doc_id", "failed").withColumnRenamed("row_no", "seq")

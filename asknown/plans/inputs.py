@@ -22,6 +22,7 @@ from asknown.operators.facts import (
     dated_facts,
     filter_forms,
     filter_tags,
+    periodic_reports,
 )
 from asknown.operators.filings import distinct_filings
 from asknown.operators.joins import skew_join
@@ -29,6 +30,7 @@ from asknown.operators.membership import index_events, membership_timeline, norm
 from asknown.operators.snapshots import Lookup
 from asknown.operators.splits import adjust_close
 from asknown.operators.statements import filing_figures
+from asknown.plans.deliveries import fingerprints
 from asknown.sources.market_data import dated_bars, dated_dividends, dated_splits
 from asknown.sources.tables import SCHEMAS, read_table
 
@@ -37,13 +39,17 @@ Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The tables under ``folder``; ``overrides`` stand in for some of them, by table name."""
+    """The tables under ``folder``; ``overrides`` stand in for some of them, by table name.
+
+    ``rejected`` has a ``problem`` for each download that had to be left out of those.
+    """
 
     spark: SparkSession
     folder: str | None
     forms: Collection[str] = DEFAULT_FORMS
     tags: Collection[str] = DEFAULT_TAGS
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    rejected: DataFrame | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
@@ -93,12 +99,28 @@ class RawInputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return build_facts(self["filing_subs"], self["filing_nums"], self.forms, self.tags)
+        tables = self["filing_subs"], self["filing_nums"]
+        return build_facts(*tables, self.forms, self.tags, self._download_key)
 
-    @cached_property
+    @property
     def quarters(self) -> list[str]:
         """The labels of the quarterly downloads, in order."""
-        return sorted(self["filing_subs"].agg(F.collect_set("quarter")).first()[0])
+        return sorted(self.quarter_fingerprints)
+
+    @cached_property
+    def quarter_fingerprints(self) -> dict[str, str]:
+        return fingerprints(self["filing_subs"], "quarter")
+
+    @cached_property
+    def day_fingerprints(self) -> dict[str, str]:
+        return fingerprints(self.bars, "date")
+
+    @property
+    def _download_key(self) -> tuple[str, ...]:
+        """Filings that come from landed folders meet only the numbers of their own folder."""
+        numbers = self.overrides.get("filing_nums")
+        is_landed = numbers is not None and "folder" in numbers.columns
+        return ("folder", *DOWNLOAD_KEY) if is_landed else DOWNLOAD_KEY
 
     def per_filing(self, reduction: Reduction, dated_only: bool = True) -> DataFrame:
         """What a reduction by filing gives for the facts, computed ahead of the join.
@@ -106,14 +128,14 @@ class RawInputs:
         The numbers shrink on the map side, so even a filing with most of them is no hot spot.
         The result has all the columns of the submissions.
         """
-        reduced = reduction(filter_tags(self["filing_nums"], self.tags), DOWNLOAD_KEY)
+        reduced = reduction(filter_tags(self["filing_nums"], self.tags), self._download_key)
         filings = filter_forms(self["filing_subs"], self.forms)
-        joined = skew_join(reduced, filings, DOWNLOAD_KEY, "inner")
+        joined = skew_join(reduced, filings, self._download_key, "inner")
         return dated_facts(joined) if dated_only else joined
 
     @cached_property
     def filings(self) -> DataFrame:
-        return self.per_filing(distinct_filings)
+        return periodic_reports(self.per_filing(distinct_filings))
 
     @cached_property
     def figures(self) -> DataFrame:

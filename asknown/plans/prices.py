@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.dates import month_label
-from asknown.operators.bars import distinct_tickers, newest_downloads, process_prices
-from asknown.operators.joins import broadcast_if_small
+from asknown.operators.bars import BY_TICKER, distinct_tickers, newest_downloads, process_prices
+from asknown.operators.months import TRADED_DATES
+from asknown.plans.deliveries import EmptyDownloadError
 from asknown.session import unless_configured
+from asknown.storage.month_ends import read_month_ends, refresh_month_ends
 from asknown.storage.prices import (
-    DOWNLOAD,
-    PRICE_TYPES,
     PRICES,
+    note_late_splits,
+    read_price_periods,
     read_prices,
+    read_prices_by_file,
     replace_prices,
     write_prices,
 )
@@ -27,8 +30,7 @@ from asknown.storage.tables import SPLITS, read_splits
 log = logging.getLogger(__name__)
 
 _FILE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-_LOOK_BACK = timedelta(days=14)
-_BEFORE_ALL_BARS = date.min + _LOOK_BACK
+_KEY = ["ticker", "date"]
 
 
 def rebuild_prices(
@@ -45,6 +47,7 @@ def rebuild_prices(
         prices = prices.join(distinct_tickers(tickers), "ticker", "left_semi")
     replace_prices(draft, prices, partition_by)
     draft.replace(SPLITS, _split_log(splits, run_date))
+    refresh_month_ends(draft)
 
 
 def upsert_prices(
@@ -57,47 +60,36 @@ def upsert_prices(
 ) -> None:
     """Merge new, late and corrected bars, so that the table equals a rebuild from all downloads.
 
-    ``splits`` is the whole split log. A ticker is recomputed from its earliest new bar on, or
-    wholly if the splits that apply to it have changed. Only rows that come out different are
-    written, so an ordinary day appends one partition and a repeated merge writes nothing.
+    The cost follows what has changed. Only the partitions of the new bars and of their stored
+    neighbours are read, and only rows that come out different are written, so an ordinary day
+    appends one partition and a repeated merge writes nothing. A split rewrites no prices at all.
 
-    An empty split log is taken for a failed delivery: the stored log stays in force.
+    ``splits`` is the whole split log. If it is empty though the store has splits, this raises
+    ``EmptyDownloadError``.
     """
     if not admit_new_tickers and not draft.partitions(PRICES):
         log.warning("the store has no tickers to update; build it first")
         return
-    if splits.isEmpty() and not read_splits(draft).isEmpty():
-        log.warning("the split log is empty; keeping the stored one")
-        splits = read_splits(draft).drop("applied")
-    incoming = materialize(newest_downloads(bars))
-    resplit = _update_split_log(draft, _split_log(splits, run_date))
-    scope = materialize(
-        incoming.select("ticker", "date")
-        .unionByName(resplit.selectExpr("ticker", f"DATE '{_BEFORE_ALL_BARS}' AS date"))
-        .groupBy("ticker")
-        .agg(F.expr("min(date) AS since"))
-    )
-    earliest = scope.agg(F.min("since")).first()[0]
-    if earliest is None:
+    _update_split_log(draft, _split_log(splits, run_date))
+    incoming, ends = newest_downloads(bars), read_month_ends(draft)
+    if not admit_new_tickers:
+        incoming = incoming.join(distinct_tickers(ends), "ticker", "left_semi")
+    incoming = materialize(incoming)
+    if incoming.isEmpty():
         log.warning("no valid bars to merge: a market holiday, or the data is not posted yet")
         return
 
-    starts = broadcast_if_small(scope)
-    recent = read_prices(draft, start=earliest - _LOOK_BACK, downloads=True).join(starts, "ticker")
-    tail = materialize(recent.where("date >= since").select(*PRICE_TYPES, DOWNLOAD))
-    anchors = _anchors(draft, scope, recent, earliest - _LOOK_BACK)
-    stored = _as_downloads(tail).unionByName(anchors, allowMissingColumns=True)
-    if not admit_new_tickers:
-        incoming = incoming.join(distinct_tickers(stored), "ticker", "left_semi")
-
-    fresh = process_prices(incoming.unionByName(stored), splits, run_date)
+    nearby = materialize(_neighbourhood(incoming, ends))
+    days = nearby.where("is_stored").agg(F.expr("collect_set(string(date))")).first()[0]
+    stored = materialize(read_price_periods(draft, days).join(nearby, _KEY, "left_semi"))
     changed = (
-        fresh.join(starts, "ticker")
-        .where("date >= since")
-        .join(tail.selectExpr("ticker", "date", "struct(*) AS old"), ["ticker", "date"], "left")
-        .where(f"NOT struct({', '.join(tail.columns)}) <=> old")
+        process_prices(incoming.unionByName(_as_downloads(stored)), splits, run_date)
+        .join(nearby.where("can_change"), _KEY, "left_semi")
+        .join(stored.selectExpr(*_KEY, "struct(*) AS old"), _KEY, "left")
+        .where(f"NOT struct({', '.join(stored.columns)}) <=> old")
     )
-    write_prices(draft, changed.select(*tail.columns), partition_by)
+    write_prices(draft, changed.select(*stored.columns), partition_by)
+    refresh_month_ends(draft)
 
 
 def compact_prices(store: Store) -> DataFrame:
@@ -114,6 +106,7 @@ def compact_prices(store: Store) -> DataFrame:
         differing = months.where("NOT (n_rows <=> old.n_rows AND checksum <=> old.checksum)")
         if not differing.isEmpty():
             raise RuntimeError("the compacted prices differ from the stored ones; nothing changed")
+        refresh_month_ends(draft)
     return months.selectExpr(
         "* EXCEPT (checksum, n_files, old)", "old.n_files n_files_before", "n_files n_files_after"
     )
@@ -123,34 +116,45 @@ def _split_log(splits: DataFrame, run_date: date) -> DataFrame:
     return splits.selectExpr("date", "split_ratio", "ticker", f"date <= DATE '{run_date}' applied")
 
 
-def _update_split_log(draft: Draft, current: DataFrame) -> DataFrame:
-    """Store the split log if it changed, and return the applied splits that came or went."""
+def _update_split_log(draft: Draft, current: DataFrame) -> None:
+    """Store the split log if it changed, and note the tickers whose applied splits came or went."""
     both = current.selectExpr("*", "1 AS n").unionByName(read_splits(draft).selectExpr("*", "-1 n"))
     changes = materialize(both.groupBy(*current.columns).agg(F.expr("sum(n) n")).where("n != 0"))
-    if not changes.isEmpty():
-        draft.replace(SPLITS, current)
-    return changes.where("applied")
+    any_applied = changes.agg(F.max("applied")).first()[0]
+    if any_applied is None:
+        return
+    if current.isEmpty():
+        raise EmptyDownloadError("the split log is empty, but the store has splits")
+    draft.replace(SPLITS, current)
+    if any_applied and draft.partitions(PRICES):
+        note_late_splits(draft, changes.where("applied"), current.where("applied"))
 
 
-def _anchors(release: Release, scope: DataFrame, recent: DataFrame, recent_from: date) -> DataFrame:
-    """Each ticker's last stored close before its ``since``, against which a gap is measured.
+def _neighbourhood(incoming: DataFrame, ends: DataFrame) -> DataFrame:
+    """The days of the incoming bars and of the stored bars next to them, however far away.
 
-    It is nearly always among the ``recent`` rows. Older partitions are searched only if it is not,
-    and only for those tickers.
+    The bar after an incoming one ``can_change``, as its gap is measured anew. The bar before is
+    only measured against. Of a month without incoming bars, just the first and last can be either.
     """
-
-    def last_closes(rows: DataFrame) -> DataFrame:
-        last = F.expr("max(date) AS date"), F.expr("max_by(close_unadj, date) AS close")
-        return materialize(rows.where("date < since").groupBy("ticker").agg(*last))
-
-    near = last_closes(recent)
-    if not any(value < str(recent_from) for value in release.partitions(PRICES)):
-        return near
-    unanchored = materialize(scope.join(near, "ticker", "left_anti"))
-    if unanchored.isEmpty():
-        return near
-    older = read_prices(release, end=recent_from).join(broadcast_if_small(unanchored), "ticker")
-    return near.unionByName(last_closes(older))
+    touched = incoming.select("ticker", month_label("date").alias("month")).distinct()
+    dates = f"if(is_touched, {TRADED_DATES}, array({TRADED_DATES}[0], date))"
+    stored = (
+        ends.join(touched, "ticker", "left_semi")
+        .join(touched.withColumn("is_touched", F.lit(True)), ["ticker", "month"], "left")
+        .selectExpr("ticker", f"explode({dates}) AS date", "true AS is_stored")
+    )
+    return (
+        stored.unionByName(incoming.selectExpr(*_KEY, "false AS is_stored"))
+        .repartition("ticker")
+        .groupBy(*_KEY)
+        .agg(F.expr("any(is_stored) AS is_stored"), F.expr("any(NOT is_stored) AS is_incoming"))
+        .selectExpr(
+            "*",
+            f"is_incoming OR lag(is_incoming, 1, false) OVER ({BY_TICKER}) AS can_change",
+            f"lead(is_incoming, 1, false) OVER ({BY_TICKER}) AS comes_before",
+        )
+        .where("can_change OR comes_before")
+    )
 
 
 def _as_downloads(stored: DataFrame) -> DataFrame:
@@ -167,10 +171,10 @@ def _as_downloads(stored: DataFrame) -> DataFrame:
 
 
 def _monthly_totals(release: Release) -> DataFrame:
-    prices = read_prices(release, downloads=True)
-    cells = ", ".join(f"{name}, isnull({name})" for name in prices.columns)
+    prices = read_prices_by_file(release)
+    cells = ", ".join(f"{name}, isnull({name})" for name in prices.columns if name != "file")
     return (
-        prices.selectExpr("*", "xxhash64(input_file_name()) AS file", f"xxhash64({cells}) AS hash")
+        prices.selectExpr("*", f"xxhash64({cells}) AS hash")
         .groupBy(F.nvl(month_label("date"), F.lit("undated")).alias("month"))
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.operators import identity, lookups
 from asknown.plans.documents import load_company_lists
 from asknown.plans.inputs import RawInputs
-from asknown.queries import scratch_store
+from asknown.queries import RUN_DATE, scratch_store
 from asknown.sources.company_lists import company_listings, list_members
 
 
@@ -40,6 +42,13 @@ def asof_cik(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.asof_cik(RawInputs(spark, data_dir)["probes"], identities)
 
 
+def snapshots_dated_map(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Snapshots whose company is the one that held the ticker on the requested day."""
+    inputs = RawInputs(spark, data_dir).without("ticker_map")
+    identities = identity.ticker_identity_history(_listings(spark, data_dir))
+    return inputs.lookup(run_date).with_dated_map(identities).snapshots(inputs["probes"])
+
+
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tickers and companies tied by share classes, renames and reused symbols."""
     return identity.identity_groups(RawInputs(spark, data_dir)["ticker_map"])

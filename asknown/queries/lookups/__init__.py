@@ -111,3 +111,10 @@ def asof_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest share count on file on each requested day."""
     inputs = RawInputs(spark, data_dir)
     return lookups.asof_shares(inputs["probes"], inputs["ticker_map"], inputs.figures)
+
+
+def split_adjusted_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market cap of each request, with the filed share count scaled by the splits since."""
+    inputs = RawInputs(spark, data_dir)
+    tables = inputs.clean_bars, inputs.splits, inputs["ticker_map"], inputs.figures
+    return lookups.split_adjusted_market_cap(inputs["probes"], *tables)

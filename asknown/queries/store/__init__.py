@@ -6,14 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from asknown.operators.facts import DEFAULT_FORMS
 from asknown.operators.filings import distinct_filings
 from asknown.plans import bootstrap
 from asknown.plans.inputs import RawInputs
 from asknown.quality import summary
 from asknown.queries import RUN_DATE, scratch_store
 from asknown.storage.prices import replace_prices
+from asknown.storage.store import Release
 from asknown.storage.tables import CIK_MAP, write_facts, write_membership
-from asknown.storage.views import StoreViews
+from asknown.storage.views import StoreViews, open_lookup
 
 # Many members may share a company, so its facts are counted by day and summed backwards from the
 # day asked about, and each member picks up the running total at its own entry date.
@@ -44,9 +46,7 @@ FROM members LEFT JOIN trading USING (ticker) LEFT JOIN reporting USING (cik, en
 
 def build_store(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build a store from nothing and summarize its four tables as read back."""
-    store = scratch_store(spark)
-    bootstrap.build_store(store, RawInputs(spark, data_dir), run_date)
-    return summary.store_summary(store.open())
+    return summary.store_summary(_built(RawInputs(spark, data_dir), run_date))
 
 
 def store_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -67,3 +67,27 @@ def store_sql(
         write_membership(draft, inputs.timeline)
         draft.replace(CIK_MAP, inputs["ticker_map"])
     return StoreViews(store).sql(ACTIVITY_SINCE_ENTRY, day=day)
+
+
+def stored_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Answer every request from a written store, in which 8-K filings can supply share counts."""
+    inputs = RawInputs(spark, data_dir, forms=(*DEFAULT_FORMS, "8-K"))
+    return open_lookup(_built(inputs, run_date)).snapshots(inputs["probes"])
+
+
+def stored_universe_on_day(
+    spark: SparkSession, data_dir: str, day: date = date(2022, 8, 26), run_date: date = RUN_DATE
+) -> DataFrame:
+    """One day's index members from a written store, in each ``mode``, reading one month of prices."""
+    release = _built(RawInputs(spark, data_dir), run_date)
+    default, strict = (
+        open_lookup(release, mode == "strict").universe(day).selectExpr(f"'{mode}' AS mode", "*")
+        for mode in ("default", "strict")
+    )
+    return default.unionByName(strict)
+
+
+def _built(inputs: RawInputs, run_date: date) -> Release:
+    store = scratch_store(inputs.spark)
+    bootstrap.build_store(store, inputs, run_date)
+    return store.open()

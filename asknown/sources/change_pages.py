@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.text import collapse_spaces
+from asknown.shipping import ship_package
 from asknown.sources.html_grid import GRID_SCHEMA, change_grids
 
 # The output column for a header, by the words that it contains; the first rule that fits wins.
@@ -25,9 +26,10 @@ COLUMN_RULES = {
 def extract_change_tables(documents: DataFrame) -> DataFrame:
     """The rows of each ``changes_page`` document's change table, numbered from 1.
 
-    A page without a body, a change table or a date column gives one ``failed`` row numbered 0,
-    so that it cannot be mistaken for an index that never changed.
+    A page that cannot be parsed, or has no change table with a date column, gives one ``failed``
+    row numbered 0, so that it cannot be mistaken for an index that never changed.
     """
+    ship_package(documents.sparkSession)
     pages = documents.where("kind = 'changes_page'").select("doc_id", "body")
     # Parsing costs far more than a shuffle, and pages often sit in a few large row groups.
     tasks = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)

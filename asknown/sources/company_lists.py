@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A whole number, or a string of digits. Its JSON text tells the two apart from anything else.
-_CIK = r"""try_cast(regexp_replace(
-    regexp_substr(to_json(try_variant_get(member, '$.cik_str')), '^(-?[0-9]+([.]0+)?|"[0-9]+")$'),
-    '"|[.]0+', '') AS bigint)"""
+# A string of digits, or a number of any spelling whose value is whole.
+_CIK = r"""CASE
+    WHEN texts.cik_str RLIKE r'^[0-9]+\z' THEN try_cast(texts.cik_str AS bigint)
+    WHEN numbers.cik_str IS NOT NULL AND exact % 1 = 0 THEN try_cast(exact AS bigint) END"""
 
 
 def list_members(documents: DataFrame) -> DataFrame:
@@ -19,26 +19,24 @@ def list_members(documents: DataFrame) -> DataFrame:
     A member without a usable id has a null ``cik``. A document that is not one complete JSON
     object gives a single row whose ``position`` is null as well.
     """
-    # from_json ignores whatever follows the first value. Inside an array with a known last
-    # element, trailing text is a syntax error or changes the array's length.
-    wrapped = F.expr("concat('[', body, ', null]')")
-    values = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
-    only_object = "if(size(parsed) = 2 AND parsed[1] IS NULL, parsed[0], NULL) AS object"
+    # Members are cut out as JSON text and parsed one by one, so that none can spoil another.
+    # Only variants tell a string from an object that it spells, but they refuse repeated keys.
+    as_variants = F.transform_values(_members("variant"), lambda _, member: F.to_json(member))
     members = (
         documents.where("kind = 'company_map'")
-        .select("doc_id", "fetched_on", values.alias("parsed"))
-        .selectExpr("*", only_object)
-        .selectExpr("* EXCEPT (parsed)", "object IS NULL AS unreadable")
+        .select("doc_id", "fetched_on", F.coalesce(as_variants, _members("string")).alias("object"))
+        .selectExpr("*", "object IS NULL AS unreadable")
         .selectExpr("* EXCEPT (object)", "posexplode_outer(object) AS (position, key, member)")
         .where("unreadable OR position IS NOT NULL")
     )
-    return members.selectExpr(
-        "doc_id",
-        "position",
-        "fetched_on",
-        f"{_CIK} AS cik",
-        "try_variant_get(member, '$.ticker', 'string') AS ticker",
-        "try_variant_get(member, '$.title', 'string') AS title",
+    fields = members.selectExpr(
+        "*",
+        "from_json(member, 'cik_str string, ticker string, title string') AS texts",
+        "from_json(member, 'cik_str double') AS numbers",
+        "try_cast(texts.cik_str AS decimal(38, 18)) AS exact",
+    )
+    return fields.selectExpr(
+        "doc_id", "position", "fetched_on", f"{_CIK} AS cik", "texts.ticker", "texts.title"
     )
 
 
@@ -51,3 +49,14 @@ def rejected_members(members: DataFrame) -> DataFrame:
     """``doc_id``, ``position`` and ``problem`` of whatever ``company_listings`` leaves out."""
     problem = "nvl2(position, 'no usable company id', 'not a JSON object') AS problem"
     return members.where("cik IS NULL").selectExpr("doc_id", "position", problem)
+
+
+def _members(value_type: str) -> Column:
+    """``body`` as a map, or null unless it is exactly one JSON object."""
+    # from_json ignores whatever follows the first value. Inside an array with a known last
+    # element, trailing text is a syntax error or changes the array's length.
+    wrapped = F.expr("concat('[', body, ', null]')")
+    parsed = F.array(F.from_json(wrapped, f"array<map<string, {value_type}>>", _STRICT_JSON))
+    return F.transform(
+        parsed, lambda values: F.when((F.size(values) == 2) & values[1].isNull(), values[0])
+    )[0]

@@ -3,31 +3,28 @@
 Each quarter's folder holds ``sub.txt`` (filings) and ``num.txt`` (numbers). Column order drifts
 between quarters, and Spark's CSV reader binds the columns of several files by position. So the
 files are read as text in one scan, and every line is cut up according to its own file's header.
-Large files are split across tasks like any text file.
+Tasks list the files and fetch their headers, and large files are split across tasks.
 """
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asknown.frames import empty_frame
 from asknown.functions.numbers import parse_decimal, parse_integer
-from asknown.operators.joins import broadcast_if_small
-from asknown.storage.files import Folder, load_paths
-from asknown.storage.scratch import materialize
+from asknown.reporting import report
+from asknown.sources.task_files import TASK_BYTES, list_files, read_later_lines
+from asknown.storage.scratch import spill
 
 log = logging.getLogger(__name__)
 
 # A file may continue in pieces named ``<file>.piece-1`` and so on, each with the header again.
 PIECE_SUFFIX = r"\.piece-[0-9]+$"
 
-_LINES = "piece string, position struct<block: bigint, row: bigint>, line string"
 _WITHOUT_RETURN = "if(endswith(line, chr(13)), left(line, length(line) - 1), line) AS line"
 
 
@@ -64,106 +61,83 @@ NUMBERS = FileKind(
 )
 
 
-class FilingFiles:
-    """The landed files of one kind below ``root``, or those among the relative ``paths``."""
+class LandedFilings:
+    """The files in the folders below ``root``, at any depth, as they were when it was listed."""
+
+    def __init__(self, spark: SparkSession, root: str, task_bytes: int = TASK_BYTES):
+        self._root, self._task_bytes = root, task_bytes
+        with_header = rf"/({SUBMISSIONS.name}|{NUMBERS.name})($|{PIECE_SUFFIX})"
+        files = list_files(spark, root, with_header).where("contains(path, '/')")
+        self._files = spill(
+            without_carriage_returns(files.withColumnRenamed("first_line", "line")).select(
+                "path",
+                "size",
+                "error",
+                split_cells("line").alias("header"),
+                F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
+                F.regexp_replace(F.substring_index("path", "/", -1), PIECE_SUFFIX, "").alias("file"),
+            )
+        )
 
-    def __init__(
-        self, spark: SparkSession, root: str, kind: FileKind, paths: Sequence[str] | None = None
-    ):
-        folder = Folder(spark, root)
-        candidates = folder.walk() if paths is None else paths
-        pieces = [path for path in candidates if _whole_file(path).endswith(f"/{kind.name}")]
-        self.kind = kind
-        self._lines = _read_lines(spark, [folder / piece for piece in pieces])
-        self._headers = materialize(self._find_headers(folder))
+    @property
+    def folders(self) -> DataFrame:
+        """Each ``folder`` that holds files, its last name as ``quarter``, and its ``defect``.
+
+        A folder needs both files with all their columns. One whose name starts with an underscore
+        ``is_hidden``, which by convention means that it is still being written.
+        """
+        defects = []
+        for kind in (NUMBERS, SUBMISSIONS):
+            own = F.col("file") == kind.name
+            problem = F.when(F.bool_or(own), F.max(F.when(own, _problem(kind))))
+            defects.append(F.concat(F.lit(f"{kind.name} "), problem.otherwise("is absent")))
+        judged = self._files.groupBy("folder").agg(F.coalesce(*defects).alias("defect"))
+        return judged.selectExpr(
+            "folder",
+            "substring_index(folder, '/', -1) AS quarter",
+            "startswith(quarter, '_') AS is_hidden",
+            "defect",
+        )
 
-    def missing_columns(self) -> dict[str, list[str]]:
-        """The needed columns that each non-empty file lacks. A file that lacks any has no rows."""
-        missing = F.expr("array_distinct(flatten(collect_set(missing)))")
-        return dict(self._headers.groupBy("path").agg(missing).collect())
+    def unusable_files(self, kind: FileKind) -> DataFrame:
+        """The ``path`` and ``problem`` of each file of this kind that can give no rows."""
+        files = self._files.where(F.col("file") == kind.name)
+        return files.select("path", _problem(kind).alias("problem")).dropna()
 
-    def rows(self) -> DataFrame:
-        """``path`` and the typed columns of every non-empty line after a header.
+    def rows(self, kind: FileKind, folders: DataFrame | None = None) -> DataFrame:
+        """``folder`` and the typed columns of every non-empty line after a header.
 
         Surplus cells are ignored; missing, empty and unparsable cells are null; quote marks are
         plain text.
         """
-        usable = self._headers.where("size(missing) = 0")
-        headers = broadcast_if_small(usable.select("piece", "path", "header", "places"))
-        body = self._lines.where("line != ''").join(headers, "piece").where("line != header")
-        copies = usable.where("copies > 1").selectExpr(
-            "path", "places", "header AS line", "explode(sequence(2, copies))"
-        )
-        shared = ("path", "places", "line")
-        lines = body.select(*shared).unionByName(copies.select(*shared))
+        files = self._files.where((F.col("file") == kind.name) & _problem(kind).isNull())
+        if folders is not None:
+            files = files.join(folders.select("folder"), "folder", "left_semi")
+        places = (F.array_position("header", name).cast("int") - 1 for name in kind.columns)
+        files = files.select("path", "size", "folder", F.array(*places).alias("places"))
+        lines = without_carriage_returns(read_later_lines(files, self._root, self._task_bytes))
         typed = [
             _typed(f"get(cells, places[{number}])", data_type).alias(name)
-            for number, (name, data_type) in enumerate(self.kind.columns.items())
+            for number, (name, data_type) in enumerate(kind.columns.items())
         ]
-        return lines.withColumn("cells", split_cells("line")).select("path", *typed)
-
-    def _find_headers(self, folder: Folder) -> DataFrame:
-        # Text has no line numbers that hold from one scan to the next, so rows() recognises the
-        # header by its text. Later lines with the same text are data, and are counted here.
-        names = list(self.kind.columns)
-        header_like = F.when(F.contains("line", F.lit(names[0])), F.col("line"))
-        first = F.row_number().over(Window.partitionBy("piece").orderBy("position")) == 1
-        headers = (
-            self._lines.groupBy("piece", header_like)
-            .agg(
-                F.min("position").alias("position"),
-                F.min_by("line", "position").alias("header"),
-                F.count("*").alias("copies"),
-            )
-            .withColumns({"is_first": first, "cells": split_cells("header")})
-            .where("is_first")
-        )
-        places = (F.array_position("cells", name).cast("int") - 1 for name in names)
-        return headers.select(
-            "piece",
-            _relative_path(F.col("piece"), folder).alias("path"),
-            "header",
-            "copies",
-            F.array(*places).alias("places"),
-            F.array_except(F.lit(names), "cells").alias("missing"),
-        )
+        filled = lines.where("line != ''").withColumn("cells", split_cells("line"))
+        return filled.select("folder", *typed)
 
+    def tables(self, folders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The submissions and the numbers in some of ``folders``, with their ``quarter``."""
+        quarter = F.substring_index("folder", "/", -1)
+        submissions, numbers = (self.rows(kind, folders) for kind in (SUBMISSIONS, NUMBERS))
+        return submissions.withColumn("quarter", quarter), numbers.withColumn("quarter", quarter)
 
-def scan_files(spark: SparkSession, root: str, kind: FileKind) -> DataFrame:
-    """The rows of all files of one kind below ``root``. Files lacking a column are reported."""
-    files = FilingFiles(spark, root, kind)
-    for path, missing in sorted(files.missing_columns().items()):
-        if missing:
-            log.warning("skipping %s, which lacks %s", path, ", ".join(missing))
-    return files.rows()
-
-
-def read_quarter_folders(
-    spark: SparkSession, root: str, paths: Sequence[str]
-) -> tuple[DataFrame, DataFrame, dict[str, str]]:
-    """The submissions and numbers among these relative paths, and why some folders are left out.
-
-    A folder needs both files with all their columns. Its rows have its path as ``folder`` and its
-    last name as ``quarter``.
-    """
-    present = {_whole_file(path) for path in paths}
-    halves = [FilingFiles(spark, root, kind, paths) for kind in (SUBMISSIONS, NUMBERS)]
-    defects = {}
-    for files in halves:
-        name, missing_columns = files.kind.name, files.missing_columns()
-        for folder in {path.rpartition("/")[0] for path in paths}:
-            path = f"{folder}/{name}"
-            if path not in missing_columns:
-                defects[folder] = f"{name} is {'empty' if path in present else 'absent'}"
-            elif missing_columns[path]:
-                defects[folder] = f"{name} lacks {', '.join(missing_columns[path])}"
-
-    place = "regexp_replace(path, '/[^/]*$', '') AS folder", "split_part(path, '/', -2) AS quarter"
-    sound = ~F.col("folder").isin(list(defects))
-    submissions, numbers = (
-        files.rows().selectExpr("* EXCEPT (path)", *place).where(sound) for files in halves
-    )
-    return submissions, numbers, defects
+
+def scan_files(
+    spark: SparkSession, root: str, kind: FileKind, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """The ``path`` and rows of all files of one kind below ``root``. Unusable ones are reported."""
+    landed = LandedFilings(spark, root, task_bytes)
+    skipped = landed.unusable_files(kind).selectExpr("path", "'which ' || problem")
+    report(log, "file(s) skipped", skipped)
+    return landed.rows(kind).selectExpr(f"folder || '/{kind.name}' AS path", *kind.columns)
 
 
 def split_cells(line: Column | str) -> Column:
@@ -176,26 +150,13 @@ def without_carriage_returns(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("* EXCEPT (line)", _WITHOUT_RETURN)
 
 
-def _whole_file(path: str) -> str:
-    return re.sub(PIECE_SUFFIX, "", path)
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        return empty_frame(spark, _LINES)
-    text = load_paths(spark, spark.read.format("text").option("lineSep", "\n"), paths)
-    return text.selectExpr(
-        "_metadata.file_path AS piece",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-        "value AS line",
-    ).transform(without_carriage_returns)
-
-
-def _relative_path(uri: Column, folder: Folder) -> Column:
-    scheme_and_host = r"^[^:/]+:(//[^/]*)?"
-    depth = re.sub(scheme_and_host, "", folder.path).rstrip("/").count("/")
-    relative = F.regexp_replace(uri, f"{scheme_and_host}(/[^/]*){{{depth}}}/|{PIECE_SUFFIX}", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def _problem(kind: FileKind) -> Column:
+    missing = F.array_except(F.lit(list(kind.columns)), "header")
+    return (
+        F.when(F.isnotnull("error"), F.concat(F.lit("cannot be read: "), "error"))
+        .when(F.col("size") == 0, "is empty")
+        .when(F.size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
+    )
 
 
 def _typed(cell: str, data_type: str) -> Column:

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import sys
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import takewhile, zip_longest
 
 import pandas as pd
-from pyspark import cloudpickle
-
-# This code travels with its tasks, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRID_SCHEMA = "doc_id bigint, names array<string>, rows array<array<string>>"
 
@@ -22,6 +18,9 @@ HEADER_CELLS_SEARCHED = 12
 # The HTML standard's limits on colspan and rowspan.
 _MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
+# A decimal reference far beyond the last code point, which Python refuses to convert.
+_HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?")
+
 
 @dataclass
 class _Cell:
@@ -47,6 +46,10 @@ class _TableReader(HTMLParser):
         self.tables: list[_Table] = []
         self._open: list[_Table] = []
 
+    def parse_marked_section(self, i, report=1):
+        """As in browsers, ``<![`` begins a comment that ends at the next ``>``."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         attributes = {name: value or "" for name, value in attrs}
         if tag == "table":
@@ -102,8 +105,11 @@ def _expand_spans(rows: list[list[_Cell]]) -> list[list[str]]:
 
 def _change_grid(body: str | None) -> tuple[list[str], list[list[str]]]:
     reader = _TableReader()
-    reader.feed(body or "")
-    reader.close()
+    try:
+        reader.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", body or ""))
+        reader.close()
+    except (AssertionError, ValueError):
+        return [], []
     rows = next((table.rows for table in reader.tables if _is_change_table(table)), [])
     grid = _expand_spans(rows)
     height = len(list(takewhile(lambda row: all(cell.is_header for cell in row), rows)))

@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.storage.files import Folder
+from asknown.sources.task_files import TaskFolder
 from asknown.storage.scratch import scratch_folder
 
 LINES_PER_PIECE = 500_000
 
 
-def land_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Write ``(path, line_no, line)`` rows as files in a new scratch folder, which is returned.
+def land_lines(
+    lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE, target: str | None = None
+) -> str:
+    """Write ``(path, line_no, line)`` rows as files in a new folder, which is returned.
 
     A file is written by one task, so a long one continues in pieces that each repeat the header.
     A file without a line 1 gets an empty first line: no other line may pass for its header.
     """
-    spark = lines.sparkSession
+    if stray := lines.where(F.col("path").rlike(r"(^|/)\.{0,2}(/|\z)")).select("path").first():
+        raise ValueError(f"not a plain relative path: {stray.path!r}")
+    target = target or scratch_folder(lines.sparkSession)
+    folder = TaskFolder.at(lines.sparkSession, target)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, of_file in groupby(rows, lambda row: row[0]):
+            with folder.create(name) as stream:
+                stream.writelines(f"{line}\n".encode() for _, line in of_file)
+        return iter(())
+
     numbered = lines.withColumn("piece", F.expr(f"greatest(line_no - 1, 0) DIV {lines_per_piece}"))
-    first_lines = lines.where("line_no = 1").select("path", "line")
     headers = (
         numbered.select("path", "piece")
         .distinct()
-        .join(first_lines, "path", "left")
-        .selectExpr("path", "piece", "bigint(NULL) AS line_no", "nvl(line, '') AS line")
+        .join(lines.where("line_no = 1").select("path", "line"), "path", "left")
+        .withColumn("line_no", F.lit(None))
     )
-
-    scratch = Folder(spark, scratch_folder(spark))
     (
         headers.unionByName(numbered.where("line_no != 1"))
         .repartition("path", "piece")
         .sortWithinPartitions("path", "piece", "line_no")
-        .select("path", "piece", "line")
-        .write.partitionBy("path", "piece")
-        .option("maxRecordsPerFile", 0)
-        .text(scratch / "staged", compression="none", lineSep="\n")
+        .selectExpr("path || if(piece = 0, '', '.piece-' || piece) AS name", "nvl(line, '') line")
+        .mapInArrow(write, "name string")
+        .write.format("noop")
+        .mode("append")
+        .save()
     )
-
-    landed = Folder(spark, scratch / "landed")
-    for staged in list(scratch.walk("staged")):
-        if staged.endswith(".txt"):
-            path, piece = (unquote(part.partition("=")[2]) for part in staged.split("/")[1:3])
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"not a plain relative path: {path!r}")
-            landed.move_in(scratch / staged, path if piece == "0" else f"{path}.piece-{piece}")
-    return landed.path
+    return target

@@ -54,10 +54,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Downloaded files as ``fetched_docs`` rows of one ``kind``, dated by when they were saved."""
+    """Files as ``fetched_docs`` rows of one ``kind``, dated when saved, and with their ``path``."""
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("doc_id"),
         F.lit(kind).alias("kind"),
         exchange_date("_metadata.file_modification_time").alias("fetched_on"),
         F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("path"),
     )

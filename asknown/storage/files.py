@@ -41,17 +41,6 @@ class Folder:
         text = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent()}/")[1:]) if paths else []
 
-    def walk(self, name: str = "") -> Iterator[str]:
-        """Every file below a subfolder, including those that Spark's readers treat as hidden."""
-        if not self.exists(name):
-            return
-        for status in self._fs.listStatus(self._to_path(self / name)):
-            child = f"{name}/{status.getPath().getName()}".lstrip("/")
-            if status.isDirectory():
-                yield from self.walk(child)
-            else:
-                yield child
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self / name))
         try:
@@ -70,16 +59,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self.move_in(self / staged, name)
-
-    def move_in(self, source: str, name: str) -> None:
-        """Move a file of the same file system here. Nothing is ever overwritten."""
-        target = self._to_path(self / name)
-        if self._fs.exists(target):
-            raise FileExistsError(self / name)
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._to_path(source), target):
-            raise OSError(f"could not move {source} to {self / name}")
+        self._rename(staged, name)
 
     def make_temporary(self, label: str) -> str:
         """Create a subfolder with a fresh name that is removed when the application ends."""
@@ -97,6 +77,12 @@ class Folder:
         finally:
             self._fs.delete(self._to_path(path), True)
 
+    def _rename(self, old: str, new: str) -> None:
+        if self.exists(new):
+            raise FileExistsError(self / new)
+        if not self._fs.rename(self._to_path(self / old), self._to_path(self / new)):
+            raise OSError(f"could not move {self / old} to {self / new}")
+
 
 def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     """Load exactly these paths, which are not patterns.

@@ -1,8 +1,13 @@
-"""The stored price table: its schema guard, writers and reader."""
+"""The stored price table: its schema guard, writers and readers.
+
+A split changes ``close_adj`` of a ticker's whole history, which lies in every partition. So the
+files are left alone: the ticker is noted in ``late_splits``, readers work its ``close_adj`` out
+anew, and the next compaction writes the result down.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -10,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.dates import month_label
+from asknown.operators.splits import split_factor, split_logs
 from asknown.storage.store import Draft, Layout, Release
 
 PRICES = "prices"
@@ -26,11 +32,13 @@ PRICE_TYPES = {
     "price_gap_flag": "boolean",
 }
 PARTITIONINGS = ("date", "month")
+LATE_SPLITS = Layout("late_splits", sort_by=("ticker",))
 
 # Stored beside the price columns for the sake of later merges, and hidden from readers.
 DOWNLOAD = "download"
 _DOWNLOAD_TYPE = "struct<fetched_at:timestamp,ts:timestamp,stock_splits:double>"
 _STORED_TYPES = {**PRICE_TYPES, DOWNLOAD: _DOWNLOAD_TYPE}
+_STORED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _STORED_TYPES.items())
 
 
 class PriceSchemaError(ValueError):
@@ -78,17 +86,52 @@ def write_prices(draft: Draft, frame: DataFrame, partition_by: str = "date") ->
 def replace_prices(draft: Draft, frame: DataFrame, partition_by: str = "date") -> None:
     """Validate a frame and make it the whole table."""
     draft.replace(*_storable(frame, partition_by))
+    draft.drop(LATE_SPLITS.name)
+
+
+def note_late_splits(draft: Draft, tickers: DataFrame, splits: DataFrame) -> None:
+    """Have readers adjust these tickers' closes, and those noted earlier, by these splits."""
+    noted = draft.read(LATE_SPLITS.name, or_empty="ticker string").select("ticker")
+    affected = noted.union(tickers.select("ticker")).distinct()
+    draft.replace(LATE_SPLITS, affected.join(split_logs(splits), "ticker", "left"))
 
 
 def read_prices(
     release: Release, start: date | None = None, end: date | None = None, downloads: bool = False
 ) -> DataFrame:
     """The stored prices, or those from ``start`` through ``end``; no rows if there is no table."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _STORED_TYPES.items())
-    rows = release.read_days(PRICES, "date", start, end, or_empty=schema)
+    rows = apply_late_splits(release, release.read_days(PRICES, "date", start, end, _STORED_SCHEMA))
     return rows.select(*(_STORED_TYPES if downloads else PRICE_TYPES))
 
 
+def read_price_periods(release: Release, periods: Collection[str]) -> DataFrame:
+    """The prices and downloads in the partitions that overlap some days or months, given as text."""
+    wanted, months = set(periods), {period[: len("2022-03")] for period in periods}
+    values = (
+        value
+        for value in release.partitions(PRICES)
+        if value in wanted or value in months or value[: len("2022-03")] in wanted
+    )
+    rows = release.read(PRICES, values, _STORED_SCHEMA)
+    return apply_late_splits(release, rows).select(*_STORED_TYPES)
+
+
+def read_prices_by_file(release: Release) -> DataFrame:
+    """The prices and downloads, each with a hash of the name of its ``file``."""
+    rows = release.read(PRICES, or_empty=_STORED_SCHEMA).select(*_STORED_TYPES)
+    return apply_late_splits(release, rows.withColumn("file", F.xxhash64(F.input_file_name())))
+
+
+def apply_late_splits(release: Release, rows: DataFrame) -> DataFrame:
+    """Bring ``close_adj`` of stored rows up to date with the splits noted since they were written."""
+    if not release.has(LATE_SPLITS.name):
+        return rows
+    late = release.read(LATE_SPLITS.name).withColumn("_is_late", F.lit(True))
+    factor = split_factor("date", f"DATE '{date.max}'")
+    adjusted = F.expr(f"if(_is_late, try_divide(close_unadj, {factor}), close_adj)")
+    return rows.join(late, "ticker", "left").withColumn("close_adj", adjusted).select(*rows.columns)
+
+
 def _storable(frame: DataFrame, partition_by: str) -> tuple[Layout, DataFrame]:
     if partition_by not in PARTITIONINGS:
         raise ValueError(f"prices are partitioned by one of {PARTITIONINGS}, not {partition_by!r}")

@@ -27,6 +27,9 @@ from asknown.session import unless_configured
 from asknown.storage.files import Folder, load_paths
 from asknown.storage.scratch import materialize
 
+# A partition column that only says where a row is kept, and is not shown to readers.
+KEY_BUCKET = "key_bucket"
+
 _RELEASES = "_releases"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -132,7 +135,7 @@ class Release:
             if or_empty is None:
                 raise KeyError(f"no table {table!r} in {self.store.root.path}")
             return empty_frame(self.spark, or_empty)
-        return self._scan(table, self.folders(table, partitions)).drop("load")
+        return self._scan(table, self.folders(table, partitions)).drop("load", KEY_BUCKET)
 
     def read_days(
         self,
@@ -177,6 +180,10 @@ class Draft(Release):
         """Make ``rows`` the whole table."""
         self._tables[layout.name] = _table_entry(layout, rows, self._write(layout, rows))
 
+    def drop(self, table: str) -> None:
+        """Leave a table out of this and later releases."""
+        self._tables.pop(table, None)
+
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
         partitions = self._partitions_for(layout, rows)

@@ -15,6 +15,8 @@ FUNDAMENTALS = Layout("fundamentals", "quarter", ("cik", "filed_date", "adsh"))
 MEMBERSHIP = Layout("membership", sort_by=("ticker", "entry_date"))
 CIK_MAP = Layout("cik_map", sort_by=("ticker",))
 SPLITS = Layout("splits", sort_by=("ticker", "date"))
+UNPRICED_MEMBERS = Layout("unpriced_members", sort_by=("ticker",))
+REJECTED_DOWNLOADS = Layout("rejected_downloads")
 
 
 class StoredTables(NamedTuple):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from asknown.operators.snapshots import Lookup
 from asknown.storage.figures import read_figures
+from asknown.storage.month_ends import read_monthly_prices
 from asknown.storage.prices import PRICES, read_prices
 from asknown.storage.store import Release, Store
 from asknown.storage.tables import (
@@ -20,7 +21,8 @@ from asknown.storage.tables import (
 def open_lookup(release: Release, strict: bool = False) -> Lookup:
     """A lookup that keeps answering from this release, whatever is published later."""
     readers = read_prices, read_figures, read_membership, read_cik_map, read_splits
-    return Lookup.of_figures(*(read(release) for read in readers), strict=strict)
+    lookup = Lookup.of_figures(*(read(release) for read in readers), strict=strict)
+    return lookup.by_month(read_monthly_prices(release))
 
 
 class StoreViews:

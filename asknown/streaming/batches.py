@@ -3,12 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from asknown.sources.tables import SCHEMAS
-from asknown.storage.store import Draft, Store
+from asknown.storage.store import KEY_BUCKET, Draft, Layout, Store
+
+# How many buckets a keyed table gets when it is created. It keeps that number afterwards.
+BUCKETS_SETTING = "spark.asknown.keyBuckets"
+DEFAULT_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in buckets by the hash of its ``key``, so that a small batch touches few files."""
+
+    name: str
+    key: str
+
+    @property
+    def _layout(self) -> Layout:
+        return Layout(self.name, KEY_BUCKET, (self.key,))
+
+    def append(self, draft: Draft, rows: DataFrame) -> None:
+        draft.append(self._layout, self._bucketed(draft, rows))
+
+    def merge(self, draft: Draft, rows: DataFrame) -> None:
+        """Replace all stored rows of the keys in ``rows``. A batch job's table is bucketed first."""
+        if draft.has(self.name) and draft.partition_column(self.name) != KEY_BUCKET:
+            draft.replace(self._layout, self._bucketed(draft, draft.read(self.name)))
+        draft.merge(self._layout, self._bucketed(draft, rows), [self.key])
+
+    def read_buckets_of(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with any of ``rows``, which have the same columns."""
+        buckets = self._bucketed(draft, rows).agg(F.collect_set(self._layout.partition_value))
+        return draft.read(self.name, buckets.first()[0], rows.schema)
+
+    def _bucketed(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        wanted = int(draft.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        n_buckets = draft.marks.setdefault(f"buckets:{self.name}", wanted)
+        return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(self.key), F.lit(n_buckets)))
 
 
 def arrivals(

@@ -29,12 +29,12 @@ from asknown.operators.statements import (
 from asknown.storage.scratch import materialize
 from asknown.storage.store import Draft, Layout, Store
 from asknown.storage.tables import append_facts
-from asknown.streaming.batches import publish_batches
+from asknown.streaming.batches import KeyedTable, publish_batches
 
 SEEN_SUBMISSIONS = Layout("seen_submissions", "quarter")
 WAITING_NUMBERS = Layout("waiting_numbers", "quarter")
-RECENT_FIGURES = Layout("recent_figures", sort_by=("cik",))
-COMPANY_STATES = Layout("company_states", sort_by=("cik",))
+RECENT_FIGURES = KeyedTable("recent_figures", "cik")
+COMPANY_STATES = KeyedTable("company_states", "cik")
 
 STATE_COLUMNS = ("cik", *LATEST_FILING, *BALANCE_COLUMNS, *INCOME_COLUMNS, *CASH_FLOW_COLUMNS)
 
@@ -87,14 +87,14 @@ def stream_company_states(
         of_batch = numbers.where(F.col("quarter").isin(_quarters(batch)))
         facts = dated_facts(build_facts(broadcast_if_small(batch), of_batch))
         arrived = materialize(filing_figures(facts))
-        remembered = draft.read(RECENT_FIGURES.name, or_empty=arrived.schema)
+        remembered = RECENT_FIGURES.read_buckets_of(draft, arrived)
         rivals = remembered.join(arrived.select("cik").distinct(), "cik", "left_semi")
         recent = materialize(
             greatest_rows(arrived.unionByName(rivals), ["cik"], FILING_ORDER, RECENT_FILINGS)
         )
-        draft.merge(RECENT_FIGURES, recent, ["cik"])
+        RECENT_FIGURES.merge(draft, recent)
         states = company_history(recent).where("next_filed_date IS NULL")
-        draft.merge(COMPANY_STATES, states.select(*STATE_COLUMNS), ["cik"])
+        COMPANY_STATES.merge(draft, states.select(*STATE_COLUMNS))
 
     return publish_batches(submissions, store, COMPANY_STATES.name, update)
 

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from asknown.operators.bars import distinct_tickers
 from asknown.operators.joins import salted_join
 from asknown.operators.membership import index_events, membership_timeline, normalize_changes
-from asknown.storage.store import Draft, Layout, Store
+from asknown.storage.scratch import materialize
+from asknown.storage.store import Draft, Store
 from asknown.storage.tables import MEMBERSHIP
-from asknown.streaming.batches import publish_batches
+from asknown.streaming.batches import KeyedTable, publish_batches
 
-INDEX_EVENTS = Layout("index_events", sort_by=("ticker", "date"))
+INDEX_EVENTS = KeyedTable("index_events", "ticker")
+TIMELINE = KeyedTable(MEMBERSHIP.name, "ticker")
 
 
 def stream_membership(changes: DataFrame, store: Store) -> DataStreamWriter:
@@ -23,10 +25,11 @@ def stream_membership(changes: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def rebuild(draft: Draft, events: DataFrame) -> None:
-        draft.append(INDEX_EVENTS, events)
-        seen = draft.read(INDEX_EVENTS.name)
+        events = materialize(events)
+        INDEX_EVENTS.append(draft, events)
+        seen = INDEX_EVENTS.read_buckets_of(draft, events)
         affected = salted_join(seen, distinct_tickers(events), ["ticker"], "left_semi")
-        draft.merge(MEMBERSHIP, membership_timeline(affected), ["ticker"])
+        TIMELINE.merge(draft, membership_timeline(affected))
 
     events = index_events(normalize_changes(changes))
     return publish_batches(events, store, MEMBERSHIP.name, rebuild)

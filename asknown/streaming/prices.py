@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from asknown.operators.bars import DOWNLOAD_ORDER, IS_VALID
 from asknown.plans.prices import upsert_prices
 from asknown.sources.market_data import dated_bars
-from asknown.storage.store import Draft, Layout, Store
-from asknown.streaming.batches import publish_batches
+from asknown.storage.store import Draft, Store
+from asknown.streaming.batches import KeyedTable, publish_batches
 
-LATEST_BARS = Layout("latest_bars", sort_by=("ticker",))
+LATEST_BARS = KeyedTable("latest_bars", "ticker")
 
 
 def stream_price_upserts(
@@ -46,8 +46,5 @@ def stream_latest_bars(raw_bars: DataFrame, store: Store) -> DataStreamWriter:
         )
         .select("ticker", "bar.date", "bar.close", "bar.volume", "n_received", "n_rejected")
     )
-
-    def merge(draft: Draft, changed: DataFrame) -> None:
-        draft.merge(LATEST_BARS, changed, ["ticker"])
-
-    return publish_batches(tickers, store, LATEST_BARS.name, merge).outputMode("update")
+    writer = publish_batches(tickers, store, LATEST_BARS.name, LATEST_BARS.merge)
+    return writer.outputMode("update")

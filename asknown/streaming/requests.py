@@ -15,7 +15,7 @@ ANSWERS = Layout("answers")
 def stream_snapshots(requests: DataFrame, lookup: Lookup, output: Store) -> DataStreamWriter:
     """Append the snapshot of each request, exactly once, to the table ``answers`` of ``output``.
 
-    Pass a ``prepared`` lookup, or every batch derives the fundamentals anew.
+    Pass a ``prepared`` lookup: a batch then reads only the prices of the months that it asks about.
     """
 
     def answer(draft: Draft, batch: DataFrame) -> None:

@@ -5,10 +5,12 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from asknown import RawInputs, Store, build_session
 from asknown.frames import constant_frame
-from tests.messy import write_messy_tables
+from tests.examples import cells, raw_rows
+from tests.messy import write_messy_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    """The folder of the sample tables. Tests that need them are skipped if it is not named."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +50,21 @@ def frame(spark):
     return partial(constant_frame, spark)
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """``answer(query, **rows)`` gives the ``cells`` of a query on ``raw_rows``, to nine decimals."""
+
+    def run(query, *columns: str, **rows) -> list:
+        folder = tmp_path_factory.mktemp("tables")
+        for name, own in raw_rows(**rows).items():
+            write_table(folder, name, own)
+        result = query(spark, str(folder))
+        doubles = {name: F.round(name, 9) for name, kind in result.dtypes if kind == "double"}
+        return cells(result.withColumns(doubles).coalesce(1), *columns)
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

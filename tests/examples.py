@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asknown import RawInputs
+from asknown import RawInputs, Store
 from asknown.frames import constant_frame
 from asknown.plans.quarters import quarter_of
 from asknown.sources.tables import SCHEMAS
@@ -32,10 +33,21 @@ def filing(adsh, filed, period, numbers, cik=1, form="10-Q") -> tuple[tuple, lis
     ]
 
 
-def inputs_of(
-    spark: SparkSession, bars=(), splits=(), filings=(), changes=(), companies=()
-) -> RawInputs:
-    """Splits are ``(ticker, day, ratio)``, changes ``(day, added, removed)``."""
+def inputs_of(spark: SparkSession, *rows, **more_rows) -> RawInputs:
+    """Inputs with the ``raw_rows`` of these arguments."""
+    tables = raw_rows(*rows, **more_rows)
+    frames = {name: constant_frame(spark, tables[name], SCHEMAS[name]) for name in SCHEMAS}
+    return RawInputs(spark, None).replacing(**frames)
+
+
+def raw_rows(
+    bars=(), splits=(), filings=(), changes=(), companies=(), probes=(), dates=(), **tables
+) -> dict[str, list[tuple]]:
+    """The rows of every raw table. Any of them can be given in full, by the table's name.
+
+    Splits are ``(ticker, day, ratio)``, changes ``(day, added, removed)``, companies
+    ``(ticker, cik)``, probes ``(ticker, day)``, and ``dates`` are the rebalance dates.
+    """
     rows = {
         "raw_bars": bars,
         "raw_splits": [(ticker, noon(on), ratio) for ticker, on, ratio in splits],
@@ -46,9 +58,15 @@ def inputs_of(
             for seq, (on, added, removed) in enumerate(changes)
         ],
         "ticker_map": [(seq, cik, ticker, None) for seq, (ticker, cik) in enumerate(companies)],
+        "probes": [(number, ticker, day(on)) for number, (ticker, on) in enumerate(probes)],
+        "rebalance_dates": [(day(on),) for on in dates],
     }
-    tables = {name: constant_frame(spark, rows.get(name, ()), SCHEMAS[name]) for name in SCHEMAS}
-    return RawInputs(spark, None).replacing(**tables)
+    return dict.fromkeys(SCHEMAS, []) | rows | tables
+
+
+def files_of(store: Store) -> set[Path]:
+    """Every file of a store on the local disk."""
+    return {path for path in Path(store.root.path.removeprefix("file:")).rglob("*") if path.is_file()}
 
 
 def cells(rows: DataFrame, *columns: str) -> list:

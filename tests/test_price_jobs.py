@@ -3,9 +3,11 @@ from __future__ import annotations
 import pytest
 
 from asknown.plans import prices as jobs
-from asknown.storage.prices import PRICE_TYPES, PRICES, read_prices, replace_prices
+from asknown.plans.deliveries import EmptyDownloadError
+from asknown.storage.prices import LATE_SPLITS, PRICE_TYPES, PRICES, read_prices, replace_prices
+from asknown.storage.store import Release
 from tests.comparison import assert_same_rows
-from tests.examples import bar, cells, day, inputs_of
+from tests.examples import bar, cells, day, files_of, inputs_of
 
 MAY, JULY = day("2023-05-31"), day("2023-07-31")
 HISTORY = [
@@ -57,20 +59,55 @@ def test_back_fills_and_corrections_equal_a_rebuild_and_repeat_without_a_write(s
     assert_same_rows(merged, rebuilt(spark, bars))
     assert cells(merged.where("price_gap_flag"), "date") == ["2023-05-03", "2023-05-04"]
 
-    files = set(priced.root.walk())
+    files = files_of(priced)
     merge(priced, bars)
     merge(priced, [])
-    assert set(priced.root.walk()) == files
+    assert files_of(priced) == files
 
 
-def test_a_split_that_takes_effect_or_is_withdrawn_readjusts_the_history(spark, priced):
+def test_a_split_that_takes_effect_or_is_withdrawn_rewrites_no_prices(spark, priced):
+    before = files_of(priced)
     assert cells(merge(priced, [], JULY), "close_adj") == [5.0, 5.0, 5.0, 7.0]
     without = [("FIR", "2020-01-02", 3.0)]
     assert_same_rows(merge(priced, [], JULY, without), rebuilt(spark, [], JULY, without))
+    assert not any(PRICES in file.parts for file in files_of(priced) - before)
 
 
-def test_a_split_log_that_failed_to_arrive_withdraws_nothing(spark, priced):
-    assert_same_rows(merge(priced, [], JULY, splits=[]), rebuilt(spark, [], JULY))
+def test_compaction_writes_late_splits_into_the_prices(spark, priced):
+    bars = [bar("ASH", "2023-06-15", 5.0, split=2.0)]
+    assert_same_rows(merge(priced, bars, JULY), rebuilt(spark, bars, JULY))
+    assert priced.open().has(LATE_SPLITS.name)
+
+    jobs.compact_prices(priced)
+
+    assert not priced.open().has(LATE_SPLITS.name)
+    assert_same_rows(read_prices(priced.open()), rebuilt(spark, bars, JULY))
+
+
+def test_a_split_log_that_failed_to_arrive_publishes_nothing(priced):
+    with pytest.raises(EmptyDownloadError, match="split log"):
+        merge(priced, [bar("ASH", "2023-05-05", 9.0)], JULY, splits=[])
+    assert priced.open().number == 1
+
+
+def test_an_old_correction_reads_only_its_month_and_its_neighbours(spark, store, monkeypatch):
+    history = [bar("ASH", f"2023-0{month}-{on}", 10.0) for month in range(1, 6) for on in (10, 20)]
+    inputs, read, scan = inputs_of(spark, history, SPLITS), set(), Release._scan
+    with store.update() as draft:
+        jobs.rebuild_prices(draft, inputs.bars, inputs.splits, MAY)
+
+    def recorded(release, table, folders):
+        read.update(folder.rpartition("=")[2] for folder in folders if table == PRICES)
+        return scan(release, table, folders)
+
+    correction = inputs_of(spark, [bar("ASH", "2023-02-20", 30.0, fetched="2024-06-01")])
+    with monkeypatch.context() as patch, store.update() as draft:
+        patch.setattr(Release, "_scan", recorded)
+        jobs.upsert_prices(draft, correction.bars, inputs.splits, MAY)
+
+    assert read == {"2023-02-10", "2023-02-20", "2023-03-10"}
+    flagged = read_prices(store.open()).where("price_gap_flag")
+    assert cells(flagged, "date") == ["2023-02-20", "2023-03-10"]
 
 
 def test_an_empty_store_has_no_tickers_to_update(store, caplog):

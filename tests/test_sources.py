@@ -7,16 +7,21 @@ import random
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from asknown.frames import constant_frame
 from asknown.plans.documents import load_company_lists, load_page_timelines
+from asknown.plans.quarters import load_new_folders
 from asknown.sources.change_pages import extract_change_tables
+from asknown.sources.company_lists import list_members
 from asknown.sources.constituents import listed_members, read_member_lists
 from asknown.sources.filing_files import NUMBERS, scan_files
 from asknown.sources.landing import land_lines
-from asknown.sources.market_data import dated_bars, dated_splits, read_ticker_files
+from asknown.sources.market_data import dated_bars, dated_splits
 from asknown.sources.tables import OPTIONAL_TABLES, SCHEMAS, read_table
+from asknown.sources.ticker_files import TickerFiles
 from tests.comparison import assert_same_rows
 from tests.examples import cells
 
@@ -53,22 +58,69 @@ def test_ticker_files_of_any_time_unit_keep_their_local_day(spark, tmp_path):
     pd.DataFrame(split).to_parquet(tmp_path / "ASH_splits.parquet")
     pd.DataFrame(columns=list(split)).to_parquet(tmp_path / "ELM_splits.parquet")
 
-    tables = read_ticker_files(spark, str(tmp_path))
+    tables = TickerFiles(spark, str(tmp_path)).raw_tables()
 
     assert cells(dated_bars(tables["raw_bars"]), "date", "close") == [("2024-03-11", 2.0)] * 3
     assert cells(dated_splits(tables["raw_splits"])) == [("2024-03-11", 2.0, "ASH")]
     assert tables["raw_dividends"].isEmpty()
 
 
-def test_a_file_split_across_tasks_is_read_by_its_one_header(spark, configure, tmp_path, caplog):
-    configure("spark.sql.files.maxPartitionBytes", 300)
+def test_ticker_files_may_differ_in_type_and_a_damaged_one_spoils_no_other(spark, tmp_path):
+    assert TickerFiles(spark, str(tmp_path / "absent")).rows().collect() == []
+    files = {
+        "_A": (["1970-01-02", "1969-12-31"], "ns", [2**40, None]),
+        "b:[1]": (["1970-01-02", "1500-06-01"], "us", [2**53 + 1, 0]),
+    }
+    for ticker, (days, unit, volumes) in files.items():
+        index = pd.Index(np.array(days, f"datetime64[{unit}]"), name="date")
+        bars = pd.DataFrame({"Volume": volumes, "ticker": ticker}, index)
+        bars.to_parquet(tmp_path / f"{ticker}_ohlcv.parquet")
+    (tmp_path / "CUT_ohlcv.parquet").write_bytes(b"PAR1")
+
+    read = TickerFiles(spark, str(tmp_path))
+
+    assert cells(read.rows(), "ticker", "date", "volume") == [
+        ("_A", "1969-12-31", None),
+        ("_A", "1970-01-02", 2**40),
+        ("b:[1]", "1500-06-01", 0),
+        ("b:[1]", "1970-01-02", 2**53 + 1),
+    ]
+    assert [problem.partition(":")[0] for problem in cells(read.unreadable)] == ["CUT_ohlcv.parquet"]
+
+
+def test_thousands_of_folders_load_with_no_call_for_each(spark, store, monkeypatch):
+    odd = ["a:b[1]", "/".join(["deep" * 10] * 8), "_hidden/é %20"]
+    files = {
+        "sub.txt": ["adsh\tcik\tname\tform\tperiod\tfiled\tprevrpt", "f\t1\tAsh\t10-K"],
+        "num.txt": ["adsh\ttag\tddate\tqtrs\tuom\tvalue", "f\tAssets"],
+    }
+    folders = [f"{name}/2023q1" for name in (*odd, *range(3000))]
+    lines = [
+        (f"{folder}/{name}", *line)
+        for folder in folders
+        for name in files
+        for line in enumerate(files[name], start=1)
+    ]
+    calls, client = [], spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+
+    landed = land_lines(constant_frame(spark, lines, SCHEMAS["filing_lines"]))
+    outcomes = cells(load_new_folders(store, landed), "folder", "status", "n_facts")
+
+    assert outcomes == [(folder, "loaded", 1) for folder in sorted(folders)]
+    assert not any("2999" in command and "/2023q1" in command for command, *_ in calls)
+
+
+@pytest.mark.parametrize("task_bytes", [31, 300])
+def test_a_file_split_across_tasks_is_read_by_its_one_header(spark, tmp_path, caplog, task_bytes):
     header = "value\tuom\tqtrs\tddate\ttag\tadsh"
     lines = [header, *(f'{n}\tUSD\t0\t20230331\t"Assets\ta{n}' for n in range(60)), header]
     for folder, text in [("q1", "\r\n".join(lines)), ("q2", "adsh\ttag\na\tb"), ("q3", "")]:
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "num.txt").write_text(text)
 
-    rows = scan_files(spark, str(tmp_path), NUMBERS)
+    rows = scan_files(spark, str(tmp_path), NUMBERS, task_bytes)
 
     expected = [(None, "adsh", "tag"), *((n, f"a{n}", '"Assets') for n in range(60))]
     assert cells(rows, "value", "adsh", "tag") == expected
@@ -137,6 +189,24 @@ def test_odd_tables_and_pages_without_one(documents):
     ]
 
 
+def test_debris_in_a_page_neither_hides_its_table_nor_affects_other_pages(documents):
+    debris = ["", "<![foo[ x ]]>", "<![ x]>", f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"]
+    bodies = [f"<p>{junk}</p>" + page("<tr><td>day<td>ASH") for junk in debris]
+    rows = extract_change_tables(documents("changes_page", *bodies))
+    found = cells(rows, "doc_id", "failed", "ticker_added")
+    assert found == [*((doc_id, False, "ASH") for doc_id in range(4)), (4, True, None)]
+
+
+def test_company_ids_are_judged_by_value_and_one_odd_member_spoils_no_other(documents):
+    ids = {"5e9": 5 * 10**9, "1.0": 1, "9223372036854775807": 2**63 - 1, '"12"': 12, "-3": -3}
+    ids |= dict.fromkeys(["1.5", "1e30", '"5e9"', '"-3"', '"1\\n"', '"NaN"', "true", "[1]", "null"])
+    members = ", ".join(f'"{n}": {{"cik_str": {spelled}}}' for n, spelled in enumerate(ids))
+    repeated = '"last": {"cik_str": 7, "title": "a", "title": "b"}'
+    found = list_members(documents("company_map", f"{{{members}}}", f"{{{members}, {repeated}}}"))
+    ciks = [cik for *_, cik in cells(found, "doc_id", "position", "cik")]
+    assert ciks == [*ids.values(), *ids.values(), 7]
+
+
 def test_page_timelines_are_separate_reported_and_reused(store, documents, caplog):
     first = page("<tr><td>2023-02-01<td><td>ASH<tr><td>January 2, 2023<td>ash<sup>[1]</sup>")
     second = page("<tr><td>2023-01-09<td>ASH<tr><td>undated<td>ELM")

@@ -6,16 +6,25 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from asknown import Store, build_store, daily_update, downloaded_inputs, open_lookup
+from asknown import (
+    Store,
+    backfill_members,
+    build_from_downloads,
+    build_store,
+    daily_update,
+    downloaded_inputs,
+    open_lookup,
+)
 from asknown.cli import main
 from asknown.operators.facts import FACT_COLUMNS
+from asknown.plans.deliveries import EmptyDownloadError
 from asknown.plans.panel import read_daily_panel, write_daily_panel
 from asknown.plans.quarters import load_new_folders, refresh_quarter
 from asknown.storage.figures import read_figures
 from asknown.storage.scratch import materialize
 from asknown.storage.tables import append_facts, read_facts, read_tables, stored_quarters
 from tests.comparison import assert_same_rows
-from tests.examples import bar, cells, day, filing, inputs_of
+from tests.examples import bar, cells, day, files_of, filing, inputs_of
 
 RUN_DATE = day("2023-10-02")
 ASSETS = {("Assets", 0): 1.0}
@@ -117,7 +126,44 @@ def test_bars_held_up_by_an_outage_are_merged_when_they_land(spark, store):
     assert cells(read_tables(store.open()).prices, "date") == ["2023-09-01", "2023-09-05"]
 
 
-def test_a_refresh_replaces_the_whole_quarter_unless_its_download_is_empty(spark, store, caplog):
+def test_downloads_that_land_late_while_others_keep_arriving_are_not_lost(spark, store):
+    first, punctual, late = (
+        [bar(ticker, on, close, fetched=on) for ticker in tickers]
+        for tickers, on, close in (
+            (["ASH", "ELM"], "2023-09-01", 8.0),
+            (["ASH", "ELM"], "2023-09-11", 8.0),
+            (["ASH"], "2023-09-05", 30.0),
+        )
+    )
+    build_store(store, inputs_of(spark, **WORLD | {"bars": first}), day("2023-09-01"))
+    daily_update(store, inputs_of(spark, **WORLD | {"bars": first + punctual}), day("2023-09-11"))
+    filings = [*WORLD["filings"], filing("f1", "2023-01-20", "2022-12-31", ASSETS)]
+    inputs = inputs_of(spark, **WORLD | {"bars": first + punctual + late, "filings": filings})
+
+    daily_update(store, inputs, day("2023-09-12"))
+
+    stored = read_tables(store.open())
+    assert_same_rows(stored.prices, inputs.prices(day("2023-09-12")).drop("download"))
+    assert cells(stored.fundamentals, "adsh") == ["f1", "f2", "f5", "f8"]
+
+
+def test_a_backfill_loads_new_members_and_tries_those_without_data_again(spark, store):
+    build_store(store, inputs_of(spark, **WORLD | {"bars": WORLD["bars"][1:]}), RUN_DATE)
+
+    outcome = backfill_members(store, inputs_of(spark, **WORLD), RUN_DATE)
+
+    assert cells(outcome, "ticker", "status", "n_bars", "sum_close_adj") == [
+        ("ASH", "backfilled", 1, 4.0),
+        ("ELM", "present", 1, 8.0),
+        ("FIR", "no_data", 0, None),
+    ]
+    assert cells(store.open().read("unpriced_members"), "ticker") == ["FIR"]
+    more = inputs_of(spark, **WORLD | {"bars": [*WORLD["bars"], bar("FIR", "2019-05-02", 1.0)]})
+    again = cells(backfill_members(store, more, RUN_DATE), "ticker", "status", "n_bars")
+    assert again == [("ASH", "present", 1), ("ELM", "present", 1), ("FIR", "backfilled", 1)]
+
+
+def test_a_refresh_replaces_the_whole_quarter_unless_its_download_is_empty(spark, store):
     build_store(store, inputs_of(spark, **WORLD), RUN_DATE, skip_prices=True)
 
     def refresh(*filings):
@@ -125,8 +171,9 @@ def test_a_refresh_replaces_the_whole_quarter_unless_its_download_is_empty(spark
             refresh_quarter(draft, inputs_of(spark, filings=filings).facts, day("2023-09-30"))
         return cells(read_facts(store.open()), "adsh")
 
-    assert refresh() == ["f2", "f5", "f8"]
-    assert "2023q3 has no facts" in caplog.text
+    with pytest.raises(EmptyDownloadError, match="2023q3 has no facts"):
+        refresh()
+    assert cells(read_facts(store.open()), "adsh") == ["f2", "f5", "f8"]
     assert refresh(filing("new", "2023-07-03", "2023-03-31", ASSETS)) == ["f2", "f5", "new"]
 
 
@@ -155,9 +202,9 @@ def test_landed_folders_load_once_and_failed_ones_are_tried_again(store, tmp_pat
         ("b/2023q1", "failed", "num.txt is absent", 0),
         ("c/2023q2", "failed", "num.txt lacks ddate, qtrs, uom, value", 0),
     ]
-    files = set(store.root.walk())
+    files = files_of(store)
     assert [row[1] for row in load()] == ["skipped", "ignored", "failed", "failed"]
-    assert set(store.root.walk()) == files
+    assert files_of(store) == files
 
     land(landed, {"b/2023q1/num.txt": NUM})
     assert load()[2] == ("b/2023q1", "loaded", None, 1)
@@ -195,6 +242,27 @@ def test_from_downloaded_files_to_a_snapshot(spark, store, tmp_path):
         downloaded_inputs(spark, **paths | {"changes_page": paths["company_list"]})
 
 
+def test_a_build_from_downloads_takes_folders_at_any_depth_and_lists_what_it_rejects(
+    spark, store, tmp_path
+):
+    folder = tmp_path / "downloads"
+    inputs_of(spark, **WORLD)["index_changes"].write.parquet(f"{folder}/index_changes.parquet")
+    land(folder, {"filings/delivery00/2023q1/sub.txt": SUB, "company_lists/cut.json": '{"0": {'})
+    with pytest.raises(RuntimeError, match="every quarter folder"):
+        build_from_downloads(store, str(folder), RUN_DATE)
+    for name in ("delivery00/2023q1", "old/delivery01/2023q1", "delivery00/_staging"):
+        land(folder / "filings" / name, {"sub.txt": SUB, "num.txt": NUM})
+    land(folder, {"filings/delivery00/2023q2/sub.txt": SUB, "prices/ASH_ohlcv.parquet": "damaged"})
+
+    build_from_downloads(store, str(folder), RUN_DATE)
+
+    facts = read_facts(store.open(), folders=True)
+    assert cells(facts, "folder") == ["delivery00/2023q1", "old/delivery01/2023q1"]
+    damaged, incomplete, cut = cells(store.open().read("rejected_downloads"))
+    assert damaged.startswith("ASH_ohlcv.parquet: ") and cut.endswith("json: not a JSON object")
+    assert incomplete == "delivery00/2023q2: num.txt is absent"
+
+
 def test_the_panel_is_read_by_date_range(store, messy):
     with store.update() as draft:
         write_daily_panel(draft, messy.strict_lookup())
@@ -211,9 +279,9 @@ def test_the_command_line_builds_updates_and_answers(spark, messy, messy_dir, tm
         main(["summary", store])
 
     main(["build", store, *raw, "--partition-prices-by", "month"])
-    main(["update", store, *raw, "--all-bars"])
+    main(["update", store, *raw])
     main(["universe", store, "2022-12-31", "--strict", "--output", output])
-    main(["sql", store, "SELECT count(*) > 0 AS has_facts FROM fundamentals"])
+    main(["sql", store, "SELECT adsh FROM fundamentals"])
 
     assert_same_rows(spark.read.parquet(output), messy.strict_lookup().universe(day("2022-12-31")))
-    assert "true" in capsys.readouterr().out
+    assert len(capsys.readouterr().out.splitlines()) == 1 + messy.facts.count() > 200

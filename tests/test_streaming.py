@@ -15,7 +15,7 @@ from asknown.operators.statements import company_history
 from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.storage.tables import read_facts, read_membership
 from asknown.streaming import filings, membership, prices, requests
-from asknown.streaming.batches import arrivals, catch_up
+from asknown.streaming.batches import KeyedTable, arrivals, catch_up
 from tests.comparison import assert_same_rows
 from tests.examples import day
 
@@ -103,3 +103,19 @@ def test_snapshot_requests(run, messy, store):
     lookup = messy.lookup(RUN_DATE).prepared()
     release = run(["probes"], lambda probes: requests.stream_snapshots(probes, lookup, store))
     assert_same_rows(release.read("answers"), lookup.snapshots(messy["probes"]))
+
+
+def test_a_batch_of_one_key_leaves_the_other_buckets_untouched(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path / "plain")), KeyedTable("states", "id")
+    with store.update() as draft:
+        table.merge(draft, spark.range(200).selectExpr("id", "'old' AS state"))
+    before = set(store.open().folders(table.name))
+
+    with store.update() as draft:
+        batch = spark.range(1).selectExpr("id", "'new' AS state")
+        assert len(table.read_buckets_of(draft, batch).inputFiles()) == 1
+        table.merge(draft, batch)
+
+    assert len(before) == 16 and len(before - set(store.open().folders(table.name))) == 1
+    expected = spark.range(200).selectExpr("id", "if(id = 0, 'new', 'old') AS state")
+    assert_same_rows(store.open().read(table.name), expected)

@@ -174,7 +174,7 @@ def fold_messages(events: Iterable[Event]) -> Iterator[Message]:
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
-    """A log for a table of finished messages, in which every row, even a repeated one, is a turn."""
+    """A log for a table of finished messages. Every row, even a repeated one, is a turn."""
     return turns.selectExpr("conv_id", "turn", "bigint(NULL) seq", "'start' kind", "role", "text")
 
 

@@ -51,9 +51,8 @@ def sample_excerpts(
     if not counts:
         return rows.drop("draw").limit(0)
 
-    shares = F.create_map(
-        *(F.lit(value) for name, count in counts for value in (name, max_rows / len(counts) / count))
-    )
+    quota = max_rows / len(counts)
+    shares = F.create_map(*(F.lit(part) for name, n in counts for part in (name, quota / n)))
     chosen = rows.where(F.pmod("draw", F.lit(1 << 48)) / (1 << 48) < shares[F.col("label")])
     start = f"int(1 + pmod(xxhash64(draw), greatest(length(text) - {max_chars} + 1, 1)))"
     excerpts = chosen.withColumn("text", F.expr(f"substring(text, {start}, {max_chars})"))

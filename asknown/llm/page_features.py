@@ -48,8 +48,9 @@ def node_features(forest: Forest) -> np.ndarray:
 
     depth = forest.above(np.ones(len(nodes), bool))
     n_children = np.bincount(parents, nodes != parents, len(nodes))
-    shapes = np.stack([parents, forest.marks * 64 + np.minimum(n_children, 63).astype(np.int64)])
-    _, shape, n_alike = np.unique(shapes[0] << 32 | shapes[1], return_inverse=True, return_counts=True)
+    # Siblings are alike if they have the same marks and as many children, as comments do.
+    looks = parents << 32 | forest.marks << 6 | np.minimum(n_children, 63).astype(np.int64)
+    _, look, n_alike = np.unique(looks, return_inverse=True, return_counts=True)
 
     subtree = [
         chars,
@@ -61,7 +62,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.below(forest.has("control")) > 0,
         forest.below(headline) > 0,
         forest.below(is_best_box) > 0,
-        n_alike[shape],
+        n_alike[look],
     ]
     siblings = [
         n_children[parents],
@@ -90,5 +91,5 @@ def node_features(forest: Forest) -> np.ndarray:
         n_asides,
         *(forest.above(forest.has(name)) for name in (*PURPOSES, "hidden")),
     ]
-    around = [column[around] for around in (box, parents[box]) for column in subtree]
+    around = [column[outer] for outer in (box, parents[box]) for column in subtree]
     return np.stack([*subtree, *siblings, *place, *markup, *around], axis=1, dtype=np.float32)

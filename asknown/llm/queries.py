@@ -99,7 +99,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those by pattern."""
+    """Each document's secrets as ``kind:start:end``; those found by pattern are also counted."""
     docs = read_table(spark, data_dir, "documents")
     found = find_secrets(docs, train_secret_model(starter_samples(docs)))
     counts = (

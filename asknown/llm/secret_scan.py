@@ -48,11 +48,11 @@ NAME_WORDS = """
     field file filter find first format frame function get group handler header home http id image
     index info input instance item java json key label last layout length library line list load
     local log main manager map max message method min model module name network new node number
-    object offset option order org output package page parse path player point policy process product
-    property public query queue read record remove request resource response result row run schema
-    search select server service session set share size source src start state status stream string
-    system table target task test text thread time timeout to type update url user utils valid value
-    version view window with worker write xml zone
+    object offset option order org output package page parse path player point policy process
+    product property public query queue read record remove request resource response result row run
+    schema search select server service session set share size source src start state status stream
+    string system table target task test text thread time timeout to type update url user utils
+    valid value version view window with worker write xml zone
 """.split()
 
 
@@ -90,7 +90,9 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel(tuple(map(math.log, ratios)))
 
 
-def starter_samples(docs: DataFrame, n_generated: int = 20_000, sample_rows: int = 500) -> DataFrame:
+def starter_samples(
+    docs: DataFrame, n_generated: int = 20_000, sample_rows: int = 500
+) -> DataFrame:
     """Labelled samples for a corpus that has none of its own.
 
     There are ``n_generated`` digests in the usual encodings of keys, as many names in the usual
@@ -101,8 +103,13 @@ def starter_samples(docs: DataFrame, n_generated: int = 20_000, sample_rows: int
     keys = numbers.selectExpr(
         "id", "sha2(string(id), 256) AS hex", "rtrim('=', base64(unhex(hex))) AS mixed"
     ).selectExpr(
-        """elt(int(id % 6) + 1, hex, mixed, translate(mixed, '+/', '-_'), translate(mixed, '+/', ''),
-            upper(translate(mixed, '+/', '')), lower(translate(mixed, '+/', ''))) AS text""",
+        """elt(int(id % 6) + 1,
+            hex,
+            mixed,
+            translate(mixed, '+/', '-_'),
+            translate(mixed, '+/', ''),
+            upper(translate(mixed, '+/', '')),
+            lower(translate(mixed, '+/', ''))) AS text""",
         "true AS is_random",
     )
     vocabulary = F.split(F.lit(" ".join(NAME_WORDS)), " ")
@@ -168,7 +175,7 @@ def _spans(kind: str, passes: Callable[[Column], Column]) -> Column:
     """
     matches = F.col(kind)
     gaps = F.slice(F.split("text", PATTERNS[kind]), 1, F.size(matches))
-    ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+    advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def span(match: Column, end: Column) -> Column:
         fields = {
@@ -179,7 +186,7 @@ def _spans(kind: str, passes: Callable[[Column], Column]) -> Column:
         }
         return F.when(passes(match), F.struct(*(fields[name].alias(name) for name in fields)))
 
-    located = F.array_compact(F.zip_with(matches, ends, span))
+    located = F.array_compact(F.zip_with(matches, _running_sums(advances), span))
     return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
 

@@ -16,7 +16,7 @@ _STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[..., None]).
 
 
 def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The control and data bytes of unsigned 32-bit values, padded with zeros to a multiple of 4."""
+    """The control and data bytes of unsigned 32-bit values. Zeros fill up the last four."""
     quads = np.zeros((-(-len(values) // 4), 4), "<u4")
     quads.ravel()[: len(values)] = values
     extra_bytes = sum((quads >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))

@@ -40,7 +40,8 @@ def test_backpropagation_gives_the_gradient_of_the_loss(network):
     filled = np.arange(9)[:, None] < [9, 4, 1]
 
     def loss() -> float:
-        return -np.log(exact.window_probabilities(codes, filled)[:, labels, range(3)])[filled].mean()
+        of_labels = exact.window_probabilities(codes, filled)[:, labels, range(3)]
+        return -np.log(of_labels[filled]).mean()
 
     assert_gradients(weights, exact.gradients(codes, filled, labels), loss)
 

@@ -1,4 +1,4 @@
-"""The pages here are made up, and written by hand so that they owe nothing to the training pages."""
+"""The pages here are made up, by hand, so that they owe nothing to the training pages."""
 
 from __future__ import annotations
 
@@ -30,10 +30,12 @@ ARTICLE = " ".join(f"Bridge stays shut {FIRST} Why? {SECOND}".split())
 OPINION = "I have crossed that bridge every day for thirty years and never seen it so bad. " * 5
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/us'>About</a></ul>"
 COMMENT = f"<div><a href='/u/1'>reader</a></div><p>{OPINION}</p>"
+DEBRIS = [*'<>"= x', "<p>", "</p>", "<li>", "<div>", "</div>", "<i class=ad>", "</i>", "<!", "<hr>"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Town Crier</h1><nav>{LINKS}</nav></header><main>
-        <article>{BODY}</article><section id=comments>{f"<article>{COMMENT}</article>" * 9}</section>
+        <article>{BODY}</article>
+        <section id=comments>{f"<article>{COMMENT}</article>" * 9}</section>
         </main><aside><p>{OPINION}</p></aside><footer>All rights reserved.</footer>""",
     "class names": f"""<div id="cookieBar">We use cookies. <button>OK</button></div>
         <div class="site has-sidebar"><div class="top-menu">{LINKS}</div>
@@ -47,7 +49,8 @@ LAYOUTS = {
     "inserts": f"""<nav>{LINKS}</nav><article><h1>Bridge stays shut</h1><p>{FIRST}
         <div class="ad-slot">Buy a boat today</div><p>Why?<aside>Read also: ferries</aside>
         <form><p>Get our letter.</p><input><button>Go</button></form><p hidden>Draft<p>{SECOND}
-        <div class="share"><a href='/s'>Share</a></div><div class=comments>{COMMENT}</div></article>""",
+        <div class="share"><a href='/s'>Share</a></div>
+        <div class=comments>{COMMENT}</div></article>""",
     "nothing else": BODY,
 }
 
@@ -67,15 +70,7 @@ def test_markup_is_removed_and_references_are_decoded():
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [*"<>\"= x", "<p>", "</p>", "<li>", "<div>", "</div>", "<i class=ad>", "</i>", "<!", "<hr>"]
-        ),
-        max_size=14,
-    ).map("".join),
-    st.randoms(),
-)
+@given(st.lists(st.sampled_from(DEBRIS), max_size=14).map("".join), st.randoms())
 def test_the_choice_is_the_best_that_keeps_no_child_of_a_dropped_node(page, rng):
     forest = Forest.parse([page])
     odds = np.array([rng.uniform(-1, 1) for _ in forest.parents])

@@ -38,8 +38,8 @@ def test_odd_rows_and_the_exact_threshold(documents):
     def run(name: str, n_words: int) -> str:
         return " ".join(f"{name}{n}" for n in range(n_words))
 
-    edges = [run("a", 12), run("a", 11), run("b", 11), run("b", 10), "Two words", "two\nWORDS", "two"]
-    texts = dict(enumerate([*edges, *ODD_TEXTS, *ODD_TEXTS]))
+    edges = [run("a", 12), run("a", 11), run("b", 11), run("b", 10)]
+    texts = dict(enumerate([*edges, "Two words", "two\nWORDS", "two", *ODD_TEXTS, *ODD_TEXTS]))
     expected = components(texts, 3, 90)
     assert [row[2] for row in expected[:7]] == [0, 0, 2, 3, 4, 4, 6]
     found = near_duplicates(documents([*texts.items(), (1, texts[1]), (None, texts[0])]), 3, 90)

@@ -75,7 +75,7 @@ def test_a_secret_found_by_a_pattern_is_not_reported_again(documents, model):
     assert find_secrets(documents([]), model).collect() == []
 
 
-def test_the_query_matches_the_patterns_without_python_or_a_shuffle(spark, sample_dir, sample_texts):
+def test_the_query_matches_the_patterns_in_one_native_pass(spark, sample_dir, sample_texts):
     found = queries.secret_spans(spark, sample_dir)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)

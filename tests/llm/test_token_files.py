@@ -40,7 +40,7 @@ def test_any_values_are_decoded_again(values):
     assert varbyte.decode(*varbyte.encode(np.array(values)), len(values)).tolist() == values
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows(spark, documents, configure, tokenizer_dir, tmp_path, name, by_word):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(2**62, "ΟΔΟΣ <|endoftext|>x ́e"), *ODD_ROWS, (3, "a"), (-4, "first")]

@@ -39,7 +39,7 @@ class MonthlyPrices:
         """Compute any prices once, into scratch files of which a filter by month skips most."""
         dated = prices.select("ticker", *BAR_FIELDS, month_label("date").alias("month"))
         copy = spill(dated.hint("rebalance", "month").sortWithinPartitions("month", "ticker"))
-        return cls(spill(month_ends(copy)), lambda months: copy.where(copy.month.isin(list(months))))
+        return cls(spill(month_ends(copy)), lambda months: copy.where(copy.month.isin([*months])))
 
     @property
     def sessions(self) -> DataFrame:

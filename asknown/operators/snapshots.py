@@ -111,7 +111,7 @@ class Lookup:
         return cls(prices, lapses, history, membership, companies, splits, strict)
 
     def by_month(self, monthly: MonthlyPrices) -> Lookup:
-        """A lookup that reads only the month ends and the prices of the months it is asked about."""
+        """A lookup that reads only the month ends and the months that it is asked about."""
         lapses = lookups.lapse_dates(monthly.sessions) if self.strict else None
         return replace(self, monthly=monthly, lapses=lapses, closing_prices=None)
 

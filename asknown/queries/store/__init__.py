@@ -78,7 +78,7 @@ def stored_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def stored_universe_on_day(
     spark: SparkSession, data_dir: str, day: date = date(2022, 8, 26), run_date: date = RUN_DATE
 ) -> DataFrame:
-    """One day's index members from a written store, in each ``mode``, reading one month of prices."""
+    """One day's index members in each ``mode``, from one month of a written store's prices."""
     release = _built(RawInputs(spark, data_dir), run_date)
     default, strict = (
         open_lookup(release, mode == "strict").universe(day).selectExpr(f"'{mode}' AS mode", "*")

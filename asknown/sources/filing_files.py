@@ -75,7 +75,7 @@ class LandedFilings:
                 "error",
                 split_cells("line").alias("header"),
                 F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-                F.regexp_replace(F.substring_index("path", "/", -1), PIECE_SUFFIX, "").alias("file"),
+                F.regexp_replace("path", f"(?s)^.*/|{PIECE_SUFFIX}", "").alias("file"),
             )
         )
 

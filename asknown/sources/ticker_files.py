@@ -74,12 +74,12 @@ class TickerFiles:
         report(log, "price file(s) cannot be read", self.unreadable, logging.ERROR)
 
     def rows(self) -> DataFrame:
-        """``kind``, ``ticker``, ``date`` and the numbers of each row; null if its kind lacks them."""
+        """Each row's ``kind``, ``ticker``, ``date`` and numbers; null if its kind lacks them."""
         date = "date_from_unix_date(int(floor(wall_seconds / 86400))) AS date"
         return self._rows.selectExpr("kind", "ticker", date, *_NUMBERS)
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        """``raw_bars``, ``raw_splits`` and ``raw_dividends``; a bar was fetched when it was saved."""
+        """The three raw tables by name. A bar counts as fetched when its file was saved."""
         ts = f"to_utc_timestamp(timestamp_seconds(wall_seconds), '{EXCHANGE_ZONE}') AS ts"
 
         def table(kind: str, *more: str) -> DataFrame:

@@ -105,7 +105,7 @@ def read_prices(
 
 
 def read_price_periods(release: Release, periods: Collection[str]) -> DataFrame:
-    """The prices and downloads in the partitions that overlap some days or months, given as text."""
+    """The prices and downloads in the partitions that overlap some days or months."""
     wanted, months = set(periods), {period[: len("2022-03")] for period in periods}
     values = (
         value
@@ -123,7 +123,7 @@ def read_prices_by_file(release: Release) -> DataFrame:
 
 
 def apply_late_splits(release: Release, rows: DataFrame) -> DataFrame:
-    """Bring ``close_adj`` of stored rows up to date with the splits noted since they were written."""
+    """Bring ``close_adj`` of stored rows up to date with the splits noted since."""
     if not release.has(LATE_SPLITS.name):
         return rows
     late = release.read(LATE_SPLITS.name).withColumn("_is_late", F.lit(True))

@@ -32,7 +32,7 @@ class KeyedTable:
         draft.append(self._layout, self._bucketed(draft, rows))
 
     def merge(self, draft: Draft, rows: DataFrame) -> None:
-        """Replace all stored rows of the keys in ``rows``. A batch job's table is bucketed first."""
+        """Replace the stored rows of the keys in ``rows``, after bucketing a plain table."""
         if draft.has(self.name) and draft.partition_column(self.name) != KEY_BUCKET:
             draft.replace(self._layout, self._bucketed(draft, draft.read(self.name)))
         draft.merge(self._layout, self._bucketed(draft, rows), [self.key])

@@ -52,7 +52,7 @@ def frame(spark):
 
 @pytest.fixture
 def answer(spark, tmp_path_factory):
-    """``answer(query, **rows)`` gives the ``cells`` of a query on ``raw_rows``, to nine decimals."""
+    """``answer(query, **rows)`` gives the rounded ``cells`` of a query on ``raw_rows``."""
 
     def run(query, *columns: str, **rows) -> list:
         folder = tmp_path_factory.mktemp("tables")

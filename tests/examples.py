@@ -66,7 +66,7 @@ def raw_rows(
 
 def files_of(store: Store) -> set[Path]:
     """Every file of a store on the local disk."""
-    return {path for path in Path(store.root.path.removeprefix("file:")).rglob("*") if path.is_file()}
+    return set(filter(Path.is_file, Path(store.root.path.removeprefix("file:")).rglob("*")))
 
 
 def cells(rows: DataFrame, *columns: str) -> list:

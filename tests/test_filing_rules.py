@@ -42,7 +42,8 @@ def test_an_amendment_replaces_only_what_it_reports_once_it_is_filed(answer):
         filing("blank", "2024-06-30", "2023-12-31", {("Assets", 0): None}),
         filing("later", "2024-07-01", "2023-12-31", {("Liabilities", 0): 9.0}),
     ]
-    found = answer(filings.current_fact_versions, "tag", "adsh", "value", "n_versions", filings=reports)
+    columns = "tag", "adsh", "value", "n_versions"
+    found = answer(filings.current_fact_versions, *columns, filings=reports)
     assert found == [("Assets", "blank", None, 2), ("Liabilities", "first", 2.0, 1)]
 
 
@@ -134,7 +135,7 @@ def test_unmapped_members_are_matched_by_the_words_of_their_names(answer):
     found = answer(
         identity.match_unmapped_members,
         index_changes=[
-            (seq, "2020-01-02", *member, None, None, None) for seq, member in enumerate(members.items())
+            (seq, "2020-01-02", *member, *[None] * 3) for seq, member in enumerate(members.items())
         ],
         filing_subs=[(f"f{cik}", cik, name, *[None] * 5, "2023q1") for cik, name in filers.items()],
         companies=[("OAK", 6)],
@@ -154,7 +155,11 @@ STORED = {
         filing("before", "2023-11-30", "2023-09-30", ASSETS),
         filing("within", "2023-12-29", "2023-09-30", ASSETS | {("Goodwill", 0): 1.0}),
     ],
-    "changes": [("2023-12-01", "ASH", None), ("2023-12-01", "ELM", None), ("2023-12-29", "FIR", "ELM")],
+    "changes": [
+        ("2023-12-01", "ASH", None),
+        ("2023-12-01", "ELM", None),
+        ("2023-12-29", "FIR", "ELM"),
+    ],
     "companies": [("ASH", 1), ("ASH", 2), (None, 3)],
 }
 
@@ -176,9 +181,17 @@ def test_sql_over_the_views_counts_from_entry_through_the_day(answer):
 
 
 HINDSIGHT = {
-    "bars": [bar("ASH", "2022-12-29", 8.0), bar("ELM", "2022-12-30", 5.0), bar("ASH", "2023-02-01", 4.0)],
+    "bars": [
+        bar("ASH", "2022-12-29", 8.0),
+        bar("ELM", "2022-12-30", 5.0),
+        bar("ASH", "2023-02-01", 4.0),
+    ],
     "splits": [("ASH", "2023-02-01", 2.0)],
-    "changes": [("2020-01-02", "ASH", None), ("2020-01-02", "ELM", None), ("2023-03-01", None, "ELM")],
+    "changes": [
+        ("2020-01-02", "ASH", None),
+        ("2020-01-02", "ELM", None),
+        ("2023-03-01", None, "ELM"),
+    ],
     "companies": [("ASH", 1)],
 }
 

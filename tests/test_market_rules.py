@@ -8,8 +8,10 @@ from asknown.operators.splits import restore_as_traded
 from asknown.queries import membership, prices, research
 from tests.examples import bar, cells, day, filing, inputs_of, noon
 
+ASSETS = {("Assets", 0): 1.0}
 
-def series(ticker: str, *closes: float) -> list[tuple]:
+
+def series(ticker: str, *closes: float | None) -> list[tuple]:
     """A bar on each of the first days of March 2023."""
     return [bar(ticker, f"2023-03-{n:02}", close) for n, close in enumerate(closes, start=1)]
 
@@ -20,7 +22,7 @@ def members(*tickers: str) -> list[tuple]:
 
 def test_missed_sessions_are_runs_of_days_on_which_others_traded(answer):
     bars = [bar("ALL", f"2023-03-{n:02}", 1.0) for n in (1, 2, 3, 6, 7, 8, 9, 10)]
-    bars += [bar("ASH", f"2023-03-{n:02}", close) for n, close in ((2, 1.0), (7, 1.0), (8, 0.0), (9, 1.0))]
+    bars += [bar("ASH", f"2023-03-{n:02}", 0.0 if n == 8 else 1.0) for n in (2, 7, 8, 9)]
     assert answer(prices.missing_sessions, bars=bars) == [
         ("ASH", "2023-03-03", "2023-03-06", 2),
         ("ASH", "2023-03-08", "2023-03-08", 1),
@@ -59,13 +61,16 @@ def test_a_gap_is_a_spike_if_the_price_returns_to_within_a_tenth(answer):
 
 
 def test_a_download_is_restored_by_the_splits_that_it_had_seen(spark, frame):
-    downloads = [("2023-03-01", "2023-03-02", 10.0, 400.4), ("2023-03-02", "2023-03-05", 10.0, None)]
     feed = frame(
-        [("ASH", day(on), day(fetched), *[close] * 4, volume) for on, fetched, close, volume in downloads],
+        [
+            ("ASH", day("2023-03-01"), day("2023-03-02"), 10.0, 10.0, 10.0, 10.0, 400.4),
+            ("ASH", day("2023-03-02"), day("2023-03-05"), 10.0, 10.0, 10.0, 10.0, None),
+        ],
         "ticker string, date date, fetched_on date, open double, high double, low double, "
         "close double, volume double",
     )
-    splits = inputs_of(spark, splits=[("ASH", "2023-03-02", 4.0), ("ASH", "2023-03-06", 9.0)]).splits
+    logged = [("ASH", "2023-03-02", 4.0), ("ASH", "2023-03-06", 9.0)]
+    splits = inputs_of(spark, splits=logged).splits
     assert cells(restore_as_traded(feed, splits), "date", "factor", "low", "close", "volume") == [
         ("2023-03-01", 4.0, 40.0, 40.0, 100.0),
         ("2023-03-02", 1.0, 10.0, 10.0, None),
@@ -73,7 +78,11 @@ def test_a_download_is_restored_by_the_splits_that_it_had_seen(spark, frame):
 
 
 LISTED = {
-    "changes": [("2021-01-04", "ASH", "OAK"), ("2021-06-01", "ELM", "ASH"), ("2021-07-01", "FIR", "ELM")],
+    "changes": [
+        ("2021-01-04", "ASH", "OAK"),
+        ("2021-06-01", "ELM", "ASH"),
+        ("2021-07-01", "FIR", "ELM"),
+    ],
     "member_lists": [("2021-01-04", "ASH, elm,OAK"), ("2021-07-01", "ELM,YEW")],
 }
 
@@ -97,10 +106,11 @@ def test_the_lists_and_the_log_are_compared_on_the_days_of_the_lists(answer):
 
 
 def test_coverage_counts_a_bar_as_fresh_for_ten_days(answer):
+    traded = {"ASH": "2023-01-21", "ELM": "2023-01-20", "FIR": "2023-02-28"}
     found = answer(
         membership.universe_coverage,
-        bars=[bar("ASH", "2023-01-21", 1.0), bar("ELM", "2023-01-20", 1.0), bar("FIR", "2023-02-28", 1.0)],
-        filings=[filing("f", "2023-02-01", "2022-12-31", {("Assets", 0): 1.0})],
+        bars=[bar(ticker, on, 1.0) for ticker, on in traded.items()],
+        filings=[filing("f", "2023-02-01", "2022-12-31", ASSETS)],
         changes=[*members("ASH", "ELM", "FIR"), ("2023-02-28", "OAK", "ELM")],
         companies=[("ASH", 1), ("ELM", 2)],
         dates=["2023-01-31", "2023-02-28"],
@@ -112,7 +122,7 @@ def test_splits_and_dividends_in_a_halt_count_at_the_next_bar(answer):
     found = answer(
         research.total_return_series,
         *"date price_growth total_growth total_index".split(),
-        bars=[bar("ASH", f"2023-03-0{n}", close) for n, close in ((1, 100.0), (6, 55.0), (7, 44.0))],
+        bars=series("ASH", 100.0, None, None, None, None, 55.0, 44.0),
         splits=[("ASH", "2023-03-01", 9.0), ("ASH", "2023-03-03", 2.0)],
         raw_dividends=[("ASH", noon(on), 2.5) for on in ("2023-03-02", "2023-03-06", "2023-03-08")],
     )
@@ -139,7 +149,7 @@ def test_an_event_runs_from_a_fresh_bar_before_the_filing_day_to_bars_after_it(a
         *"adsh base_date growth_1 growth_5".split(),
         bars=[*series("ASH", 10.0, 99.0, 11.0, 1.0, 1.0, 1.0, 6.0), bar("ASH", "2023-05-01", 9.0)],
         splits=[("ASH", "2023-03-05", 2.0)],
-        filings=[filing(n, f"2023-03-{on}", "2022-12-31", {("Assets", 0): 1.0}) for n, on in days.items()],
+        filings=[filing(n, f"2023-03-{on}", "2022-12-31", ASSETS) for n, on in days.items()],
         companies=[("ASH", 1)],
     )
     assert found == [("ten days on", "2023-03-07", 1.5, None), ("traded", "2023-03-01", 1.1, 1.2)]
@@ -153,9 +163,12 @@ def index_of(*growths: float) -> dict:
     """
     dates, tickers = ["2022-01-31", "2023-01-31", "2023-06-30"], "ABCDEF"[: len(growths)]
 
-    def figures(n: int) -> dict:
-        tags = ("CommonStockSharesOutstanding", 0), ("StockholdersEquity", 0), ("EarningsPerShareBasic", 4)
-        return dict(zip(tags, (float(n), 10.0, 10 / n)))
+    def facts(n: int) -> dict:
+        return {
+            ("CommonStockSharesOutstanding", 0): float(n),
+            ("StockholdersEquity", 0): 10.0,
+            ("EarningsPerShareBasic", 4): 10 / n,
+        }
 
     return {
         "bars": [
@@ -163,7 +176,7 @@ def index_of(*growths: float) -> dict:
             for ticker, growth in zip(tickers, growths)
             for period, on in enumerate(dates)
         ],
-        "filings": [filing(f"f{n}", "2021-06-01", "2020-12-31", figures(n), n) for n in range(1, 7)],
+        "filings": [filing(f"f{n}", "2021-06-01", "2020-12-31", facts(n), n) for n in range(1, 7)],
         "changes": members(*tickers),
         "companies": [(ticker, n) for n, ticker in enumerate(tickers, start=1)],
         "dates": dates,

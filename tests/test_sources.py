@@ -85,7 +85,8 @@ def test_ticker_files_may_differ_in_type_and_a_damaged_one_spoils_no_other(spark
         ("b:[1]", "1500-06-01", 0),
         ("b:[1]", "1970-01-02", 2**53 + 1),
     ]
-    assert [problem.partition(":")[0] for problem in cells(read.unreadable)] == ["CUT_ohlcv.parquet"]
+    [problem] = cells(read.unreadable)
+    assert problem.startswith("CUT_ohlcv.parquet: ")
 
 
 def test_thousands_of_folders_load_with_no_call_for_each(spark, store, monkeypatch):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import replace
 
@@ -18,9 +19,10 @@ from tests.examples import bar, cells, day, filing, inputs_of
 RUN_DATE, ASKED = day("2022-12-31"), day("2022-08-26")
 SHARES = ("CommonStockSharesOutstanding", 0)
 REPORT = {("Assets", 0): 100.0, ("Revenues", 4): 40.0, SHARES: 10.0}
+NEWS = dict.fromkeys(REPORT, 20.0)
 WORLD = {
     "bars": [
-        *(bar("ASH", f"2022-{month:02}-{on}", float(on)) for month in (1, 7, 8, 11) for on in (25, 29)),
+        *(bar("ASH", f"2022-{n:02}-{on}", float(on)) for n in (1, 7, 8, 11) for on in (25, 29)),
         bar("HALT", "2022-01-25", 3.0),
         bar("HALT", "2022-11-25", 4.0),
     ],
@@ -28,10 +30,7 @@ WORLD = {
     "filings": [
         filing("early", "2022-01-10", "2021-12-31", {SHARES: 5.0}, form="8-K"),
         filing("year", "2022-03-01", "2021-12-31", REPORT, form="10-K"),
-        *(
-            filing(f"news{n}", f"2022-04-0{n}", "2022-03-31", dict.fromkeys(REPORT, 20.0), form="8-K")
-            for n in range(1, 10)
-        ),
+        *(filing(f"news{n}", f"2022-04-1{n}", "2022-03-31", NEWS, form="8-K") for n in range(9)),
     ],
     "changes": [("2020-01-02", ticker, None) for ticker in ("ASH", "HALT", "NOBAR")],
     "companies": [("ASH", 1)],
@@ -51,12 +50,12 @@ def built(spark, tmp_path_factory) -> Store:
 
 @pytest.mark.parametrize("strict", [False, True])
 def test_one_day_reads_one_month_of_prices_and_misses_no_old_bar(spark, built, strict):
-    stored, raw = open_lookup(built.open(), strict), inputs_of(spark, **WORLD).lookup(RUN_DATE, strict)
+    stored = open_lookup(built.open(), strict)
     universe, single = stored.universe(ASKED), stored.snapshot("HALT", ASKED)
 
     assert price_days(universe) == price_days(single) == {"2022-08-25", "2022-08-29"}
     assert not any("/fundamentals/" in file for file in universe.inputFiles())
-    assert_same_rows(universe, raw.universe(ASKED))
+    assert_same_rows(universe, inputs_of(spark, **WORLD).lookup(RUN_DATE, strict).universe(ASKED))
     assert cells(single, "close", "is_delisted") == [(3.0, strict)]
 
 
@@ -79,8 +78,8 @@ def test_a_prepared_lookup_never_returns_to_the_raw_bars(messy):
 
 def test_other_forms_supply_share_counts_and_nothing_else(spark, answer):
     probes = [("ASH", on) for on in ("2022-02-01", "2022-03-01", "2022-04-30")]
-    columns = "as_of_date latest_form total_assets revenue_ttm shares_outstanding market_cap".split()
-    assert answer(store.stored_snapshots, *columns, **WORLD, probes=probes) == [
+    columns = "as_of_date latest_form total_assets revenue_ttm shares_outstanding market_cap"
+    assert answer(store.stored_snapshots, *columns.split(), **WORLD, probes=probes) == [
         ("2022-02-01", None, None, None, None, None),
         ("2022-03-01", "10-K", 100.0, 40.0, 10, 290.0),
         ("2022-04-30", "10-K", 100.0, 40.0, 20, 580.0),
@@ -109,7 +108,7 @@ def test_a_share_count_is_brought_to_the_day_of_the_bar(answer):
         splits=[("ASH", "2022-03-01", 2.0), ("ASH", "2022-04-01", 3.0), ("ASH", "2022-04-02", 7.0)],
         filings=[filing("year", "2022-03-01", "2021-12-31", REPORT)],
         companies=[("ASH", 1)],
-        probes=[("ASH", "2022-02-28"), ("ASH", "2022-03-31"), ("ASH", "2022-04-05"), ("X", "2022-04-05")],
+        probes=[*(("ASH", f"2022-0{month}-28") for month in (2, 3, 4)), ("ELM", "2022-04-28")],
     )
     assert found == [
         (0, None, None, None, None),
@@ -119,17 +118,17 @@ def test_a_share_count_is_brought_to_the_day_of_the_bar(answer):
     ]
 
 
+def company_list(doc_id: int, on: str, ticker: str, cik: int) -> tuple:
+    member = {"cik_str": cik, "ticker": ticker, "title": on}
+    return doc_id, "company_map", day(on), json.dumps({"0": member})
+
+
 LISTS = [
-    (number, "company_map", day(on), f'{{"0": {{"cik_str": {cik}, "ticker": "{ticker}", "title": "{on}"}}}}')
-    for number, (on, ticker, cik) in enumerate(
-        [
-            ("2022-01-01", "ASH", 1),
-            ("2022-02-01", "ASH", 1),
-            ("2022-02-01", "ASH", 9),
-            ("2022-03-01", "ELM", 3),
-            ("2022-04-01", "ASH", 2),
-        ]
-    )
+    company_list(1, "2022-01-01", "ASH", 1),
+    company_list(2, "2022-02-01", "ASH", 1),
+    company_list(3, "2022-02-01", "ASH", 9),
+    company_list(4, "2022-03-01", "ELM", 3),
+    company_list(5, "2022-04-01", "ASH", 2),
 ]
 DAYS = [("ASH", on) for on in ("2021-12-31", "2022-02-28", "2022-03-01", "2022-04-01")]
 
@@ -150,7 +149,10 @@ def test_a_dated_map_gives_the_filings_of_the_holder_of_the_day(answer):
         identity.snapshots_dated_map,
         *"probe_id cik total_assets close".split(),
         bars=[bar("ASH", "2021-12-01", 4.0)],
-        filings=[filing(f"f{n}", "2021-06-01", "2021-03-31", {("Assets", 0): n / 2}, n) for n in (1, 2)],
+        filings=[
+            filing("old holder", "2021-06-01", "2021-03-31", {("Assets", 0): 0.5}, cik=1),
+            filing("new holder", "2021-06-01", "2021-03-31", {("Assets", 0): 1.0}, cik=2),
+        ],
         companies=[("ASH", 1)],
         fetched_docs=LISTS,
         probes=DAYS,

@@ -12,9 +12,9 @@ The bound is applied in two steps, because the whole matrix would be larger than
 2. A document that passes is sent to the group and bounded by the group's whole union. Only then is
    it intersected with the members.
 
-A document that shares none of its front tokens leaves the job before any set is shuffled. A mass of
-near copies is first linked through one central member, and documents already known to be
-connected are never compared, so such a mass costs time in proportion to its size.
+A document with more tokens of its own at the front than it may miss leaves the job before any set
+is shuffled. A mass of near copies is first linked through one central member, and documents known
+to be connected are never compared, so such a mass costs time in proportion to its size.
 
 The order of the tokens and the choice of groups decide only the speed, never the result.
 """
@@ -46,6 +46,10 @@ GROUP_SIZE = 512
 # A document takes one place in a group, or one for every so many of its tokens.
 _TOKENS_PER_PLACE = 1024
 
+# A front is longer than it must be by one token in so many, so that sharing a few by chance is not
+# enough to stay in the job (Wang, Li and Feng, 2012).
+_TOKENS_PER_SPARE = 25
+
 # A token is, from its highest bits down: how often it repeats, how common its words are, its hash.
 _REPEATS_SHIFT, _MAX_REPEATS = 60, 7
 _WORDS_SHIFT, _MAX_WORDS = 53, 127
@@ -163,12 +167,13 @@ class _Join:
     folder: str
 
     def fronts(self, texts: DataFrame) -> DataFrame:
-        """Each set's ``size`` and ``front``: its first tokens, one more than it may miss."""
+        """Each set's ``size`` and ``front``: one token more than it may miss, and the spare ones."""
 
         def cut(batch: pa.RecordBatch) -> Columns:
             tokens, offsets = self.shingler.value.sets(batch["text"])
             sizes = np.diff(offsets)
-            lengths = np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
+            may_miss = sizes * (100 - self.percent) // 100
+            lengths = np.minimum(may_miss + 1 + sizes // _TOKENS_PER_SPARE, sizes)
             fronts = list_array(tokens[ranges(offsets[:-1], lengths)], offsets_of(lengths))
             return batch["doc_id"], sizes, fronts
 
@@ -187,12 +192,24 @@ class _Join:
         return component_roots(self._open_groups(members, sets, visits).union(roots))
 
     def _shared_postings(self, fronts: DataFrame) -> DataFrame:
-        """A row for each front ``token`` that is in several fronts, with its ``place`` there."""
+        """Each ``token`` at whose ``place`` a document may first meet a similar one.
+
+        Similar sets have in common at least one front token more than the smaller has spare ones.
+        Tokens that were never seen to repeat have few holders, so a window can count them. The
+        others may be hot and are aggregated first.
+        """
         postings = fronts.where("doc_id IS NOT NULL").selectExpr(
             "doc_id", "size", "posexplode(front) AS (place, token)"
         )
-        shared = postings.groupBy("token").count().where("count > 1")
-        return self._keep(postings.join(broadcast_if_small(self._keep(shared)), "token"))
+        repeats = F.col("token") >= 1 << _REPEATS_SHIFT
+        rare = postings.where(~repeats).selectExpr("*", "count(*) OVER (PARTITION BY token) count")
+        common = postings.where(repeats)
+        common = skew_join(common, common.groupBy("token").count(), ["token"], "inner")
+        shared = rare.unionByName(common).where("count > 1")
+        tallied = shared.selectExpr("*", "count(*) OVER (PARTITION BY doc_id) AS n_shared")
+        enough = f"n_shared > size * {self.percent} DIV {100 * _TOKENS_PER_SPARE}"
+        early = f"place <= size * {100 - self.percent} DIV 100"
+        return self._keep(tallied.where(f"{enough} AND {early}").drop("n_shared"))
 
     def _form_groups(self, postings: DataFrame) -> DataFrame:
         """Group the documents by their ``key``, the front token that they share most widely."""
@@ -212,9 +229,9 @@ class _Join:
 
     def _central_visits(self, postings: DataFrame, members: DataFrame) -> DataFrame:
         """Send each group the holder of its key that has the fewest rarer tokens of its own."""
-        centres = postings.groupBy(F.col("token").alias("key")).agg(
-            F.expr("min(struct(place, doc_id, size)) AS centre")
-        )
+        keys = broadcast_if_small(members.select("key"))
+        holders = postings.withColumnRenamed("token", "key").join(keys, "key", "left_semi")
+        centres = holders.groupBy("key").agg(F.expr("min(struct(place, doc_id)) AS centre"))
         groups = members.select("key", "group").distinct()
         visits = skew_join(groups, centres, ["key"], "inner")
         return visits.selectExpr("centre.doc_id", "group", "0L AS lot")
@@ -226,10 +243,12 @@ class _Join:
         shorter ``rest`` from there. A pair is found from the side of the lesser class. Meeting
         the other classes first spares the join all pairs of groups within one class.
         """
-        cells = postings.join(classes, "doc_id").selectExpr(
+        cells = postings.join(broadcast_if_small(self._keep(classes)), "doc_id").selectExpr(
             "token", "doc_id", "size", "size - place AS rest", "group AS home", "class AS own"
         )
-        cells = self._keep(cells)
+        is_contested = F.expr("min(own.name) != max(own.name) AS is_contested")
+        contested = cells.groupBy("token").agg(is_contested).where("is_contested").select("token")
+        cells = self._keep(cells.join(broadcast_if_small(self._keep(contested)), "token"))
         matrix = (
             cells.groupBy("token", "own", "home")
             .agg(F.max("rest"), F.min("size"))

@@ -167,7 +167,7 @@ class _Join:
     folder: str
 
     def fronts(self, texts: DataFrame) -> DataFrame:
-        """Each set's ``size`` and ``front``: one token more than it may miss, and the spare ones."""
+        """Each set's ``size`` and ``front``: one token more than it may miss, plus spares."""
 
         def cut(batch: pa.RecordBatch) -> Columns:
             tokens, offsets = self.shingler.value.sets(batch["text"])
@@ -290,12 +290,7 @@ def _log_counts(texts: DataFrame, width: int) -> np.ndarray:
         split = (split_words(batch["text"]) for batch in slices)
         hashed = ((words.hashes, words.windows(width)[1]) for words in split)
         while stretch := list(islice(hashed, _STRETCH_SLICES)):
-            for parts in zip(*stretch):
-                hashes = np.concatenate(parts).view(np.int64)
-                hashes.sort()
-                later = hashes[_LEAST_REPEATS - 1 :]
-                repeated, extra = np.unique(later[later == hashes[: len(later)]], return_counts=True)
-                yield repeated, extra + _LEAST_REPEATS - 1
+            yield from map(_repeated, zip(*stretch))
             stretch.clear()
 
     partial = map_partitions(texts.select("text"), count, "hash long, count long")
@@ -307,6 +302,15 @@ def _log_counts(texts: DataFrame, width: int) -> np.ndarray:
     return table
 
 
+def _repeated(parts: tuple[np.ndarray, ...]) -> Columns:
+    """The hashes that occur often enough to be counted, and their counts."""
+    hashes = np.concatenate(parts).view(np.int64)
+    hashes.sort()
+    later = hashes[_LEAST_REPEATS - 1 :]
+    repeated, further = np.unique(later[later == hashes[: len(later)]], return_counts=True)
+    return repeated, further + _LEAST_REPEATS - 1
+
+
 def _settled_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Give each member a ``class``, within which no comparison can reveal anything more.
 

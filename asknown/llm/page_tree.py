@@ -146,13 +146,14 @@ class _TreeBuilder:
 
     def _add_text(self, text: str) -> None:
         if "&#" in text:
-            text = _LEADING_ZEROS.sub("", _HUGE_REFERENCE.sub("�", text))
+            text = _LEADING_ZEROS.sub("", _HUGE_REFERENCE.sub("\ufffd", text))
         self._run.append(unescape(text))
         if self._in_link:
             self._link_chars += len(self._run[-1].strip())
 
     def _start_tag(self, name: str, attributes: str) -> None:
-        marks = _marks(name, attributes if attributes and _TELLING.search(attributes) else "")
+        telling = attributes if attributes and _TELLING.search(attributes) else ""
+        marks = (_remembered_marks if len(name) + len(telling) < 500 else _marks)(name, telling)
         if name == "a":
             self._in_link = "href" in attributes.lower()
         if name in _BLOCKS:
@@ -209,7 +210,6 @@ class _TreeBuilder:
         self._run, self._link_chars = [], 0
 
 
-@lru_cache(maxsize=4096)
 def _marks(name: str, attributes: str) -> int:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
@@ -225,3 +225,6 @@ def _marks(name: str, attributes: str) -> int:
     if name not in _BLOCKS:
         found.add("inline")
     return sum(MARKS[mark] for mark in found)
+
+
+_remembered_marks = lru_cache(maxsize=4096)(_marks)

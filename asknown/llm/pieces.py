@@ -15,12 +15,14 @@ from asknown.llm.arrays import binary_array, byte_view
 
 ID_TYPE = np.dtype("<u4")
 
+_ENTRY_BYTES = 120
+
 
 class PieceCache:
     """The ids of recently used pieces: those of the current generation and of the one before."""
 
-    def __init__(self, generation_size: int = 350_000):
-        self._generation_size = generation_size
+    def __init__(self, generation_bytes: int = 56 << 20):
+        self._generation_bytes, self._used_bytes = generation_bytes, 0
         self._current: dict[bytes, bytes] = {}
         self._previous: dict[bytes, bytes] = {}
 
@@ -28,18 +30,15 @@ class PieceCache:
         self, pieces: pa.Array, encode_new: Callable[[list[bytes]], Iterable[list[int]]]
     ) -> pa.Array:
         """The packed ids of distinct pieces. Only those not remembered go to ``encode_new``."""
-        if len(self._current) >= self._generation_size:
-            self._previous, self._current = self._current, {}
+        if self._used_bytes >= self._generation_bytes:
+            self._previous, self._current, self._used_bytes = self._current, {}, 0
         current, previous, wanted = self._current, self._previous, pieces.to_pylist()
-        new = []
-        for piece in wanted:
-            if piece in current:
-                continue
-            if (ids := previous.pop(piece, None)) is None:
-                new.append(piece)
-            else:
-                current[piece] = ids
-        current.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in encode_new(new))))
+        missing = [piece for piece in wanted if piece not in current]
+        new = [piece for piece in missing if piece not in previous]
+        previous.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in encode_new(new))))
+        added = list(map(previous.pop, missing))
+        current.update(zip(missing, added))
+        self._used_bytes += sum(map(len, missing + added)) + _ENTRY_BYTES * len(added)
         return pa.array([current[piece] for piece in wanted], pa.large_binary())
 
 

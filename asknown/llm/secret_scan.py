@@ -63,7 +63,7 @@ class SecretModel:
     log_ratios: tuple[float, ...]
 
     def log_ratio(self, text: Column) -> Column:
-        """The sum over the characters of a string."""
+        """The sum over the characters of a string, which must not be empty."""
         # A numpy array becomes a single literal, where a list would be thousands of them.
         table = F.lit(np.round(self.log_ratios, 3))
         return F.aggregate(_steps(text), F.lit(0.0), lambda total, step: total + table[step])
@@ -74,7 +74,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 
     Without samples the chains are equal, and the model finds nothing.
     """
-    steps = samples.dropna(subset=["text", "is_random"]).select(
+    labelled = samples.dropna(subset=["text", "is_random"]).where("text != ''")
+    steps = labelled.select(
         F.col("is_random").cast("boolean"), F.explode(_steps(F.col("text"))).alias("step")
     )
     counts, totals = Counter(), Counter()
@@ -202,8 +203,14 @@ def _running_sums(values: Column) -> Column:
 
 
 def _steps(text: Column) -> Column:
-    """For each character, the number of the step from the state before it to its own."""
-    states = F.transform(F.split(text, ""), lambda character: F.instr(F.lit(ALPHABET), character))
-    before = F.slice(F.array_prepend(states, 0), 1, F.length(text))
-    steps = F.zip_with(before, states, lambda source, target: source * _N_STATES + target)
-    return F.array_compact(steps)
+    """For each byte, the number of the step from the state before it to its own."""
+
+    def steps(padded: Column) -> Column:
+        def state(place: Column) -> Column:
+            return F.instr(F.lit(ALPHABET), F.substring(padded, place, 1).cast("string"))
+
+        places = F.sequence(F.lit(2), F.length(padded))
+        return F.transform(places, lambda place: state(place - 1) * _N_STATES + state(place))
+
+    # Any byte is reached in constant time, unlike a character. The array binds the bytes once.
+    return F.transform(F.array(F.concat(F.lit(" "), text).cast("binary")), steps)[0]

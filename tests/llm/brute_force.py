@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "x",
     "\x00 \x00\x00",
-    "It's  THEY'LL\n\n  É é é ß    \x1c\x85 日本語 🙂🙂 ٣٤ 1234567",
+    "It's  THEY'LL\n\n  É é e\u0301 ß \u00a0\u2003 \x1c\x85 日本語 🙂🙂 ٣٤ 1234567",
     "a" * 70_000,
     "lorem ipsum dolor " * 15_000,
 ]

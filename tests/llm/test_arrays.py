@@ -15,7 +15,7 @@ from tests.llm.brute_force import bag, plain_words_of, words_of
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text(" \n\x0b\x00aB.é9_ ", max_size=30), max_size=6))
+@given(st.lists(st.none() | st.text(" \n\x0b\x00aB.é9_\u00a0", max_size=30), max_size=6))
 def test_words_are_those_of_a_regular_expression(texts):
     sliced = pa.array(["left out", *texts], pa.string())[1:]
     for words, expected in (

@@ -36,7 +36,7 @@ def test_the_perfect_hash_finds_its_keys_and_nothing_else(n_keys):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(max_codepoint=0x52F, codec="utf-8")) | st.text("aab  \n'sl1. 語🙂"))
+@given(st.text(st.characters(max_codepoint=0x52F, codec="utf-8")) | st.text("aab  \n'sl1.\u2028語🙂"))
 def test_any_text_is_encoded_as_by_tiktoken(codec, expected_ids, text):
     ids = codec.encode(pa.array([text]))
     assert ids.to_pylist() == [packed(expected_ids(text))]
@@ -53,7 +53,7 @@ def test_a_whole_token_needs_no_merges_and_ties_go_left():
 
 
 def test_the_cache_forgets_only_what_has_not_been_used_lately():
-    cache, asked = PieceCache(generation_size=2), []
+    cache, asked = PieceCache(generation_bytes=200), []
     for pieces in ("ab", "ac", "ad", "ab"):
         keys = [piece.encode() for piece in pieces]
         ids = cache.encode(pa.array(keys), lambda new: asked.extend(new) or map(list, new))

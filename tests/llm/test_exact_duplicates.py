@@ -33,7 +33,7 @@ def test_colliding_hashes_do_not_join_different_texts():
 
 
 def test_odd_rows(documents):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "a \t\r\n b", " a b", "a b ", "A b", "a b", " "]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "a \t\r\n b", " a b", "a b ", "A b", "a\u00a0b", " "]
     rows = [*enumerate(texts), (3, "x"), (None, "x"), (None, "alone"), (-(2**63), "a  b")]
     assert bag(exact_duplicates(documents(rows))) == bag(brute_force(rows))
     assert exact_duplicates(documents([])).collect() == []

@@ -65,7 +65,7 @@ def test_markup_is_removed_and_references_are_decoded():
         <script>if (a < b) write("</p>No")</SCRIPT><!-- <p>No</p> -->{BODY}
         <p>un<b>broken</b> <i>word</i>,\n\tnew<br>line<p>1 < 2 &amp;lt; &#x1F642;&#00000000065;
         &#{"9" * 5000};</article>"""
-    expected = f"{ARTICLE} unbroken word, new line 1 < 2 &lt; 🙂A �"
+    expected = f"{ARTICLE} unbroken word, new line 1 < 2 &lt; 🙂A \ufffd"
     assert main_texts([page], starter_extractor()) == [expected]
 
 

@@ -8,7 +8,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from asknown.frames import empty_frame
 from asknown.functions.dates import exchange_date, parse_event_date, yyyymmdd_to_date
@@ -33,6 +32,7 @@ from asknown.operators.statements import filing_figures
 from asknown.plans.deliveries import fingerprints
 from asknown.sources.market_data import dated_bars, dated_dividends, dated_splits
 from asknown.sources.tables import SCHEMAS, read_table
+from asknown.storage.scratch import materialize
 
 Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -78,6 +78,12 @@ class RawInputs:
         }
         return self.replacing(**{name: self[name].where(on <= day) for name, on in dates.items()})
 
+    def closing_on(self, calendar: Calendar) -> RawInputs:
+        """The inputs with only the bars that decide these days, found once for several plans."""
+        closing = closing_downloads(self.bars, calendar)
+        raw_bars = closing.selectExpr("* EXCEPT (date)", "double(NULL) AS dividends")
+        return self.replacing(raw_bars=materialize(raw_bars))
+
     @cached_property
     def bars(self) -> DataFrame:
         return dated_bars(self["raw_bars"])

@@ -48,7 +48,8 @@ def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index's price level, rebuilt from the members and market caps of the time."""
     inputs = RawInputs(spark, data_dir)
-    return portfolios.cap_weighted_index(_index(inputs), _returns(inputs), inputs.rebalance_dates)
+    days = inputs.rebalance_dates
+    return portfolios.cap_weighted_index(*_index_and_returns(inputs, days), days)
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,14 @@ def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-period growth of each fifth of the index by price-to-book."""
     inputs = RawInputs(spark, data_dir)
-    return portfolios.value_quintile_returns(_index(inputs), _returns(inputs))
+    return portfolios.value_quintile_returns(*_index_and_returns(inputs, inputs.rebalance_dates))
 
 
 def low_pe_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings and wealth from buying the cheapest members by P/E every January."""
     inputs = RawInputs(spark, data_dir)
     trade_dates = portfolios.january_trade_dates(inputs.rebalance_dates)
-    return portfolios.low_pe_backtest(_index(inputs, trade_dates), _returns(inputs, trade_dates))
+    return portfolios.low_pe_backtest(*_index_and_returns(inputs, trade_dates))
 
 
 def approx_valuation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,11 @@ def _returns(inputs: RawInputs, days: Calendar | None = None) -> DataFrame:
     return returns.forward_returns(closing_downloads(inputs.bars, days), inputs.splits, days)
 
 
+def _index_and_returns(inputs: RawInputs, days: Calendar) -> tuple[DataFrame, DataFrame]:
+    closing = inputs.closing_on(days)
+    return _index(closing, days), _returns(closing, days)
+
+
 def _signals(inputs: RawInputs, days: Calendar | None = None) -> DataFrame:
     days = days or inputs.rebalance_dates
     return returns.trailing_signals(inputs.clean_bars, inputs.splits, days)

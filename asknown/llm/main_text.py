@@ -22,11 +22,11 @@ from asknown.llm.page_layouts import starter_pages
 from asknown.llm.page_tree import Forest
 
 
-def train_extractor(annotated: Sequence[str], n_trees: int = 60, depth: int = 6) -> BoostedTrees:
+def train_extractor(annotated: Sequence[str], n_trees: int = 80, depth: int = 6) -> BoostedTrees:
     """Fit the trees to a sample of pages; a few thousand are plenty.
 
-    In them, ``data-label="main"`` marks the element that holds the article, and
-    ``data-label="boilerplate"`` anything within it that is not part of it.
+    In them, ``data-label="main"`` marks the elements that hold the article, and
+    ``data-label="boilerplate"`` anything within those that is not part of it.
     """
     forest = Forest.parse(annotated or [""])
     is_main = forest.has("main")[forest.nearest(forest.has("main", "boilerplate"))]

@@ -52,6 +52,11 @@ def node_features(forest: Forest) -> np.ndarray:
     looks = parents << 32 | forest.marks << 6 | np.minimum(n_children, 63).astype(np.int64)
     _, look, n_alike = np.unique(looks, return_inverse=True, return_counts=True)
 
+    by_parent = np.argsort(np.where(nodes == parents, -1, parents), kind="stable")
+    previous = np.empty_like(nodes)
+    previous[by_parent] = np.roll(by_parent, 1)
+    follows_advert = forest.has("advert")[previous] & (parents[previous] == parents)
+
     subtree = [
         chars,
         share(chars, n_elements),
@@ -63,6 +68,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.below(headline) > 0,
         forest.below(is_best_box) > 0,
         n_alike[look],
+        follows_advert,
     ]
     siblings = [
         n_children[parents],
@@ -89,6 +95,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.has("inline"),
         forest.has("content")[box],
         n_asides,
+        *(forest.below(forest.has(name))[root] > 0 for name in ("menu", "advert", "footer")),
         *(forest.above(forest.has(name)) for name in (*PURPOSES, "hidden")),
     ]
     around = [column[outer] for outer in (box, parents[box]) for column in subtree]

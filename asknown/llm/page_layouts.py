@@ -7,17 +7,20 @@ away: semantic tags, telling class names, or nothing. The model sees no words, s
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 
 from asknown.llm.page_tree import PURPOSES
 
-_STYLES = ("tags", "tags", "names", "names", "mixed", "mixed", "bare")
+_STYLES = ("tags", "tags", "names", "names", "tags", "names", "bare", "mixed")
 
 # Class names of wrappers, several of which mention something that the wrapper is not.
 _WRAPPERS = "container page row wrapper content has-sidebar with-ads menu-closed".split()
 
+_OTHER_PARAGRAPHS = ["<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</p></section>"]
 
-def starter_pages(count: int = 1200, seed: int = 0) -> list[str]:
+
+def starter_pages(count: int = 2000, seed: int = 0) -> list[str]:
     """``count`` pages, whose articles and inserts are marked by ``data-label``."""
     rng = random.Random(seed)
     return [_Layout(rng).page() for _ in range(count)]
@@ -26,7 +29,7 @@ def starter_pages(count: int = 1200, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, rng: random.Random):
         self._rng, self._style = rng, rng.choice(_STYLES)
-        self._clutter = rng.uniform(0.3, 1.6)
+        self._clutter, self._variety = rng.uniform(0.3, 1.6), rng.choice([0, 0.1, 0.4])
 
     def page(self) -> str:
         top = self._some(
@@ -35,36 +38,60 @@ class _Layout:
         after = self._some(
             (0.3, self.links), (0.2, self.advert), (0.45, self.comments), (0.2, self.form)
         )
-        columns = [self._wrap(self.article() + after), self._some((0.5, self.sidebar))]
-        self._rng.shuffle(columns)
-        if self._style != "tags" and self._chance(0.15):
-            middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
-        else:
-            middle = self._wrap("".join(columns))
         bottom = self._some((0.15, self.advert), (0.9, self.footer), (0.15, self.notice))
-        body = top + middle + bottom
+        if self._style in ("tags", "names") and self._chance(0.06):
+            return top + after + bottom
+        is_table = self._style != "tags" and self._chance(0.15)
+        article, side = self._wrap(self.article() + after), self._some((0.5, self.sidebar))
+        if is_table:
+            article = self._broken_lines("td") if self._chance(0.4) else f"<td>{article}</td>"
+            side = f"<td>{side}</td>"
+        middle = article + side if self._chance(0.5) else side + article
+        if is_table and self._chance(0.5):
+            body = f"<table><tr><td>{top}<tr>{middle}<tr><td>{bottom}</table>"
+        else:
+            middle = f"<table><tr>{middle}</table>" if is_table else self._wrap(middle)
+            body = top + middle + bottom
         body = f"<form>{body}</form>" if self._chance(0.03) else self._wrap(body)
         return f"<html><body>{body}</body></html>"
 
     def article(self) -> str:
-        headline = self._rng.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", ""])
-        headline = headline.format(self._text(1, 14))
-        if self._chance(0.12):
-            headline = self._box("header", headline)
-        if self._style == "bare" and self._chance(0.2):
-            body = "<br><br>".join(self._text(10, 150) for _ in range(self._count(2, 12)))
+        if self._style != "tags" and self._chance(0.06):
+            return self._broken_lines("div")
+        headline, blocks = self._headline(), self._blocks()
+        cut = self._rng.randrange(len(blocks))
+        if self._chance(0.2):
+            box = self._rng.choice(["<div>{}</div>", self._box("content", "{}")])
+            if self._chance(0.5):
+                headline, blocks, cut = "", [headline, *blocks], cut + 1
+            first, second = (box.format("".join(half)) for half in (blocks[:cut], blocks[cut:]))
+            body = first + self._some((0.7, self.advert)) + second
         else:
-            tag = "div" if self._chance(0.1) else "p"
-            longest = self._rng.choice([10, 60, 200, 600] if self._style == "tags" else [90, 300])
-            count = self._count(1 if self._style in ("tags", "names") else 3, 16)
-            body = "".join(
-                f"<{tag}>{self._prose(longest)}</{tag}>{self._insert()}" for _ in range(count)
-            )
-        if self._chance(0.25):
-            body = self._box("content", body)
-        ending = self._some((0.1, self.footer), (0.12, self.comments))
-        purpose = "landmark" if self._style == "tags" or self._chance(0.3) else "content"
-        return self._box(purpose, headline + body + ending, "main")
+            body = self._box("content", "".join(blocks)) if self._chance(0.25) else "".join(blocks)
+        body += self._some((0.15, self.footer), (0.15, self.comments))
+        if self._chance(0.15):
+            return headline + body
+        purpose = "landmark" if self._chance(0.8 if self._style == "tags" else 0.3) else "content"
+        return self._box(purpose, headline + body)
+
+    def _headline(self) -> str:
+        tag = self._rng.choice(["h1"] * 9 + ["h2", "h2", "div", ""])
+        headline = f'<{tag} data-label="main">{self._text(1, 14)}</{tag}>' if tag else ""
+        return self._box("header", headline) if tag == "h1" and self._chance(0.25) else headline
+
+    def _blocks(self) -> list[str]:
+        """The article's paragraphs and what stands between them."""
+        form = self._rng.choice(["<p>{}</p>"] * 8 + _OTHER_PARAGRAPHS)
+        longest = self._rng.choice([10, 60, 90, 200, 300, 600])
+        blocks = []
+        for _ in range(self._count(1, 24)):
+            blocks += [form.format(self._prose(longest)), self._insert()]
+        # Where a block has a label of its own, that one comes later and wins.
+        return [re.sub(r"^<\w+", r'\g<0> data-label="main"', block) for block in blocks if block]
+
+    def _broken_lines(self, tag: str) -> str:
+        lines = "<br><br>".join(self._prose(200) for _ in range(self._count(1, 12)))
+        return f'<{tag} data-label="main">{self._text(4, 14)}<br>{lines}</{tag}>'
 
     def header(self) -> str:
         name = self._link(3) if self._chance(0.6) else self._text(1, 4)
@@ -76,7 +103,14 @@ class _Layout:
         return self._part("menu", self._link_list(2))
 
     def links(self) -> str:
-        return self._part("links", self._title() + self._link_list(10))
+        if self._chance(0.65):
+            return self._part("links", self._title() + self._link_list(10))
+        tag = self._rng.choice(["article", "div"])
+        teasers = (
+            f"<{tag}><h3>{self._link(12)}</h3><p>{self._text(5, 30)}</p></{tag}>"
+            for _ in range(self._count(2, 6))
+        )
+        return self._part("links", self._title() + "".join(teasers))
 
     def sidebar(self) -> str:
         blurb = self._title() + self._paragraphs(3, 80) if self._chance(0.6) else self._link_list(6)
@@ -112,7 +146,7 @@ class _Layout:
 
     def _insert(self) -> str:
         """What may stand between two paragraphs of an article."""
-        if self._chance(0.7):
+        if self._chance(1 - self._variety):
             return ""
         items = [self._text(1, 15) for _ in range(self._count(2, 5))]
         own = [
@@ -145,11 +179,12 @@ class _Layout:
 
     def _box(self, purpose: str, inner: str, label: str = "") -> str:
         tags, clues = (names.split() for names in PURPOSES[purpose])
-        style = self._rng.choice(_STYLES[:5]) if self._style == "mixed" else self._style
+        style = self._rng.choice(_STYLES[:-1]) if self._style == "mixed" else self._style
         if style == "tags" and tags:
             tag, name = self._rng.choice(tags), ""
         else:
-            tag, name = "div", self._rng.choice(clues) if style in ("tags", "names") else ""
+            name = self._rng.choice(clues) if style in ("tags", "names") else ""
+            tag = "p" if name and label and "<" not in inner and self._chance(0.4) else "div"
         return f'<{tag} class="{name}" data-label="{label}">{inner}</{tag}>'
 
     def _wrap(self, inner: str) -> str:

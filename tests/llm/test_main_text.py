@@ -1,4 +1,4 @@
-"""The pages here are made up, by hand, so that they owe nothing to the training pages."""
+"""All pages here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -51,12 +51,18 @@ LAYOUTS = {
         <form><p>Get our letter.</p><input><button>Go</button></form><p hidden>Draft<p>{SECOND}
         <div class="share"><a href='/s'>Share</a></div>
         <div class=comments>{COMMENT}</div></article>""",
+    "two halves": f"""<nav>{LINKS}</nav><div><div><h1>Bridge stays shut</h1><p>{FIRST}</div>
+        <div class=advert>Buy a boat</div><div><p>Why?<p>{SECOND}</div></div>
+        <footer>End</footer>""",
+    "teasers": f"""<div class=story>{BODY}</div><div>
+        {"<article><h3><a href='/t'>Ferry is late</a></h3><p>It is late again.</article>" * 4}
+        </div>""",
     "nothing else": BODY,
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_unseen_layouts(layout):
+def test_the_article_is_found_in_hand_written_layouts(layout):
     assert main_texts([LAYOUTS[layout]], starter_extractor()) == [ARTICLE]
 
 

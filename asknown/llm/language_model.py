@@ -29,6 +29,7 @@ from asknown.llm.words import split_words
 from asknown.storage.scratch import spill
 
 _SHARED_SYMBOLS = 256
+_LONGEST_LISTED_BYTES = 100
 _SLICE_BYTES = 6 << 20
 _WARM_UP_RATES = (0.03, 0.01)
 _CORPUS_RATE = 0.003
@@ -85,8 +86,8 @@ def train_language_model(
     first warmed up on excerpts of ``warm_up_rows`` documents. The weights depend a little on how
     the input is partitioned; the counts do not.
 
-    At most ``listed_words`` counts are broadcast. This changes no result while it is at least
-    ``own_symbols``. Without documents, all tokens are unseen.
+    The counts of at most ``listed_words`` short words are broadcast. That number changes no result
+    while it exceeds ``own_symbols``. Without documents, all tokens are unseen.
     """
     texts = texts_of(docs)
     schema = "word binary, beginning int, count long"
@@ -182,7 +183,8 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
 def _lexicon(counts: DataFrame, shares: np.ndarray, own_symbols: int, listed_words: int) -> Lexicon:
     """``shares`` has the counts plus one of all tokens, added up by beginning."""
     n_ends = counts.where("word = X''").agg(F.sum("count")).first()[0] or 0
-    listed = most_frequent(counts.where("word != X''"), listed_words)
+    short = counts.where(F.length("word").between(1, _LONGEST_LISTED_BYTES))
+    listed = most_frequent(short, listed_words)
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     words = pa.array([b"", *listed["word"].to_pylist()], pa.large_binary())
     frequencies = np.append(n_ends, listed["count"].to_numpy())

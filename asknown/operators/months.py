@@ -27,6 +27,12 @@ def month_ends(prices: DataFrame) -> DataFrame:
     return months.agg(*last, F.expr("bit_or(shiftleft(1, day(date) - 1)) AS days"))
 
 
+def copy_by_month(prices: DataFrame) -> DataFrame:
+    """Compute any prices once, into scratch files of which a filter by ``month`` skips most."""
+    dated = prices.select("ticker", *BAR_FIELDS, month_label("date").alias("month"))
+    return spill(dated.hint("rebalance", "month").sortWithinPartitions("month", "ticker"))
+
+
 @dataclass(frozen=True)
 class MonthlyPrices:
     """The ``month_ends`` of a price table, and a way to ``read`` just some of its months."""
@@ -35,11 +41,9 @@ class MonthlyPrices:
     read: Callable[[Collection[str]], DataFrame]
 
     @classmethod
-    def copy_of(cls, prices: DataFrame) -> MonthlyPrices:
-        """Compute any prices once, into scratch files of which a filter by month skips most."""
-        dated = prices.select("ticker", *BAR_FIELDS, month_label("date").alias("month"))
-        copy = spill(dated.hint("rebalance", "month").sortWithinPartitions("month", "ticker"))
-        return cls(spill(month_ends(copy)), lambda months: copy.where(copy.month.isin([*months])))
+    def of(cls, copy: DataFrame) -> MonthlyPrices:
+        """For the result of ``copy_by_month``."""
+        return cls(month_ends(copy), lambda months: copy.where(copy.month.isin(list(months))))
 
     @property
     def sessions(self) -> DataFrame:

@@ -26,7 +26,7 @@ from asknown.operators.facts import dated_facts
 from asknown.operators.identity import ticker_companies
 from asknown.operators.joins import is_small, salted_join
 from asknown.operators.membership import constituents_on
-from asknown.operators.months import MonthlyPrices
+from asknown.operators.months import MonthlyPrices, copy_by_month
 from asknown.operators.splits import with_split_factors
 from asknown.operators.statements import (
     BALANCE_COLUMNS,
@@ -128,10 +128,13 @@ class Lookup:
 
         Prices that do not come from a store are copied to scratch space, arranged by month.
         """
-        lookup = self.by_month(self.monthly or MonthlyPrices.copy_of(self.prices))
+        if self.monthly is None:
+            copy = copy_by_month(self.prices)
+            return replace(self, prices=copy).by_month(MonthlyPrices.of(copy)).prepared()
         return replace(
-            lookup,
-            lapses=materialize(lookup.lapses) if self.strict else None,
+            self,
+            monthly=replace(self.monthly, ends=materialize(self.monthly.ends)),
+            lapses=materialize(self.lapses) if self.strict else None,
             history=materialize(self.history),
             membership=materialize(self.membership),
             companies=materialize(self.companies),

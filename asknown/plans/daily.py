@@ -92,7 +92,7 @@ def _due_quarters(draft: Draft, inputs: RawInputs, run_date: date) -> list[str]:
     """Those that have been open since the last run, and those with unseen submissions."""
     last_run = date.fromisoformat(draft.marks.get(LAST_RUN, str(run_date)))
     first, current = quarter_of(min(last_run, run_date)), quarter_of(run_date)
-    known = {*inputs.quarters, *stored_quarters(draft)}
+    known = set(inputs.quarters) | (stored_quarters(draft) & {current})
     if current not in known:
         log.warning("there is no download of quarter %s yet", current)
     changed = unseen(draft, LOADED_QUARTERS, inputs.quarter_fingerprints)

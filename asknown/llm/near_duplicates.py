@@ -208,8 +208,8 @@ class _Join:
         shared = rare.unionByName(common).where("count > 1")
         tallied = shared.selectExpr("*", "count(*) OVER (PARTITION BY doc_id) AS n_shared")
         enough = f"n_shared > size * {self.percent} DIV {100 * _TOKENS_PER_SPARE}"
-        early = f"place <= size * {100 - self.percent} DIV 100"
-        return self._keep(tallied.where(f"{enough} AND {early}").drop("n_shared"))
+        in_time = f"place <= size * {100 - self.percent} DIV 100"
+        return self._keep(tallied.where(f"{enough} AND {in_time}").drop("n_shared"))
 
     def _form_groups(self, postings: DataFrame) -> DataFrame:
         """Group the documents by their ``key``, the front token that they share most widely."""
@@ -242,6 +242,9 @@ class _Join:
         Two sets share nothing before their first shared token, so they overlap by at most the
         shorter ``rest`` from there. A pair is found from the side of the lesser class. Meeting
         the other classes first spares the join all pairs of groups within one class.
+
+        The smaller of two similar sets has enough rest to match a set of its own size. Cells that
+        have not, as in pages that are mostly one template, therefore never meet each other.
         """
         cells = postings.join(broadcast_if_small(self._keep(classes)), "doc_id").selectExpr(
             "token", "doc_id", "size", "size - place AS rest", "group AS home", "class AS own"
@@ -254,8 +257,15 @@ class _Join:
             .agg(F.max("rest"), F.min("size"))
             .toDF("token", "class", "group", "most_rest", "least_size")
         )
-        holders = cells.selectExpr("token", "own AS class").distinct()
-        met = cells.join(holders, "token").where("own < class").join(matrix, ["token", "class"])
+        is_early = F.expr(f"rest * {100 + self.percent} >= size * {2 * self.percent}")
+        meets = F.explode(F.array(F.lit(True), ~is_early)).alias("is_early")
+        holders = cells.select("token", F.col("own").alias("class"), meets).distinct()
+        met = (
+            cells.withColumn("is_early", is_early)
+            .join(holders, ["token", "is_early"])
+            .where("own < class")
+            .join(matrix, ["token", "class"])
+        )
         bound = f"least(rest, most_rest) * {100 + self.percent}"
         passed = met.where(f"home != group AND {bound} >= {self.percent} * (size + least_size)")
         visits = self._keep(passed.select("doc_id", "size", "group").distinct())

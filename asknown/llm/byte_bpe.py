@@ -58,7 +58,7 @@ class BytePairCodec:
         positions = self._whole.find(distinct)
         whole = pack_ids(self._whole_ids[positions], np.arange(len(distinct) + 1))
         missed = pa.array(positions < 0)
-        merged = self._cache.encode(distinct.filter(missed), lambda new: map(self._merge, new))
+        merged = self._cache.encode(distinct.filter(missed), self._merge)
         ids = pc.replace_with_mask(whole, missed, merged)
         return join_pieces(ids.take(pieces.indices), np.array(offsets))
 

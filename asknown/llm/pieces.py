@@ -5,41 +5,65 @@ Ids are packed as little-endian unsigned 32-bit integers, so joining pieces is j
 
 from __future__ import annotations
 
-import struct
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from asknown.llm.arrays import binary_array, byte_view
+from asknown.llm.arrays import binary_array, byte_view, hash_rows
 
 ID_TYPE = np.dtype("<u4")
 
-_ENTRY_BYTES = 120
-
 
 class PieceCache:
-    """The ids of recently used pieces: those of the current generation and of the one before."""
-
-    def __init__(self, generation_bytes: int = 56 << 20):
-        self._generation_bytes, self._used_bytes = generation_bytes, 0
-        self._current: dict[bytes, bytes] = {}
-        self._previous: dict[bytes, bytes] = {}
-
-    def encode(
-        self, pieces: pa.Array, encode_new: Callable[[list[bytes]], Iterable[list[int]]]
-    ) -> pa.Array:
-        """The packed ids of distinct pieces. Only those not remembered go to ``encode_new``."""
-        if self._used_bytes >= self._generation_bytes:
-            self._previous, self._current, self._used_bytes = self._current, {}, 0
-        current, previous, wanted = self._current, self._previous, pieces.to_pylist()
-        missing = [piece for piece in wanted if piece not in current]
-        new = [piece for piece in missing if piece not in previous]
-        previous.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in encode_new(new))))
-        added = list(map(previous.pop, missing))
-        current.update(zip(missing, added))
-        self._used_bytes += sum(map(len, missing + added)) + _ENTRY_BYTES * len(added)
-        return pa.array([current[piece] for piece in wanted], pa.large_binary())
+    """The ids of the pieces seen so far, in arrays of fixed size. When full, it starts afresh.
+
+    Pieces and their ids are appended to one buffer. A slot, chosen by a piece's hash, points to the
+    latest piece with that hash, which is compared in full. A pickled cache is an empty one.
+    """
+
+    def __init__(self, max_pieces: int = 1 << 21, max_bytes: int = 64 << 20):
+        self._slots = np.zeros(3 * max_pieces, np.int32)
+        self._data = np.empty(max_bytes, np.uint8)
+        # Row 2n is a piece and row 2n + 1 its ids. Unused slots point to an empty first pair.
+        self._offsets, self._n_rows = np.zeros(2 * max_pieces + 3, np.int64), 2
+
+    def __reduce__(self):
+        return PieceCache, (len(self._slots) // 3, len(self._data))
+
+    def encode(self, pieces: pa.Array, encode_one: Callable[[bytes], Iterable[int]]) -> pa.Array:
+        """The packed ids of distinct pieces. Only those not remembered go to ``encode_one``."""
+        slots = (hash_rows(*byte_view(pieces)) % len(self._slots)).view(np.int64)
+        stored = binary_array(self._data, self._offsets[: self._n_rows + 1])
+        rows = self._slots[slots]
+        is_new = pc.not_equal(stored.take(rows), pieces)
+        new, ids, ends = pieces.filter(is_new), array("I"), [0]
+        for piece in new.to_pylist():
+            ids.extend(encode_one(piece))
+            ends.append(len(ids))
+        new_ids = pack_ids(np.asarray(ids), np.array(ends))
+        result = pc.replace_with_mask(stored.take(rows + 1), is_new, new_ids)
+        self._remember(new, new_ids, slots[np.asarray(is_new)])
+        return result
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        in_pairs = np.arange(2 * len(pieces)).reshape(2, -1).T.ravel()
+        data, offsets = byte_view(pa.concat_arrays([pieces.cast(ids.type), ids]).take(in_pairs))
+
+        def fits() -> bool:
+            has_rows = self._n_rows + len(offsets) <= len(self._offsets)
+            return has_rows and self._offsets[self._n_rows] + len(data) <= len(self._data)
+
+        if not fits():
+            self._slots[:], self._n_rows = 0, 2
+        if fits():
+            row, start = self._n_rows, self._offsets[self._n_rows]
+            self._data[start : start + len(data)] = data
+            self._offsets[row : row + len(offsets)] = start + offsets
+            self._slots[slots] = row + 2 * np.arange(len(pieces))
+            self._n_rows += 2 * len(pieces)
 
 
 def join_pieces(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:

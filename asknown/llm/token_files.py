@@ -4,7 +4,7 @@ Ids are replaced by their rank in frequency over the whole corpus, so that the c
 byte, and stored in the code of ``varbyte``. A folder of token files holds three Parquet tables:
 
 ``ranks``   ``rank`` and ``token_id``
-``blocks``  one uncompressed file per ``shard`` of ids. A row has the ``doc_ids`` and ``lengths`` of
+``blocks``  one file per ``shard`` of ids. A row has the ``doc_ids`` and ``lengths`` of
             some documents, their ``control`` and ``data`` bytes, and the ``offset`` of their first
             token in the shard
 ``shards``  the ``start`` of each shard in the corpus; written last, it marks the folder as complete
@@ -26,17 +26,18 @@ from tokenizers import Tokenizer
 
 from asknown.frames import constant_frame
 from asknown.llm import varbyte
-from asknown.llm.arrays import list_array, offsets_of
+from asknown.llm.arrays import binary_array, byte_view, list_array, offsets_of
 from asknown.llm.batches import Columns, iterate_rows, map_partitions, map_slices
 from asknown.llm.corpus import texts_of
 from asknown.llm.pieces import ID_TYPE, PieceCache, join_pieces, pack_ids, unpack_ids
 from asknown.llm.words import split_words
 from asknown.operators.joins import broadcast_if_small
+from asknown.storage.scratch import work_folder
 
 # Spark reads thousands of rows at a time, so a row must be small. A document is never split.
 BLOCK_TOKENS = 1 << 13
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _RANKS = "rank int, token_id long"
 _SHARDS = "shard int, start long"
 _BLOCK = "offset long, doc_ids array<long>, lengths array<int>, control binary, data binary"
@@ -55,14 +56,14 @@ class DocumentTokenizer:
         self._tokenizer.no_padding()
         self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self._cache = PieceCache() if by_word else None
-        joined, *words = self._encode([b" One two\n\nthree\t", b"One", b"two", b"three"])
+        joined, *words = map(self._encode, [b" One two\n\nthree\t", b"One", b"two", b"three"])
         if by_word and joined != sum(words, []):
             raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
         if self._cache is None:
-            encoded = self._encode(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+            encoded = list(map(self._encode, texts.cast(pa.binary()).fill_null(b"").to_pylist()))
             ids, offsets = np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         else:
             words = split_words(texts, lower=False)
@@ -72,48 +73,35 @@ class DocumentTokenizer:
         ended = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self._end_id)
         return ended, offsets + np.arange(len(offsets))
 
-    def _encode(self, texts: list[bytes]) -> list[list[int]]:
-        encode = self._tokenizer.encode
-        return [encode(text.decode(), add_special_tokens=False).ids for text in texts]
+    def _encode(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
 def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str) -> None:
     """Encode every row's ``text`` into a new ``folder``. Existing token files are never replaced.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all
-    written, in the order of their texts. Equally frequent ids are ranked by id.
+    written, the shorter first. Equally frequent ids are ranked by id.
 
-    The texts are tokenized twice, to count and to write, which is cheaper than storing and
-    shuffling their ids in between.
+    Tokenizing is most of the work, so it is done once. The ids wait in scratch space, in the
+    narrowest type that holds them, until they have been counted.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
+    spark, id_type = docs.sparkSession, np.min_scalar_type(tokenizer.n_ids - 1).newbyteorder("<")
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    def count_ids(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(shared.value.n_ids, np.int64)
-        for batch in slices:
-            counts += np.bincount(shared.value.encode(batch["text"])[0], minlength=len(counts))
-        yield np.flatnonzero(counts), counts[counts > 0]
+    def tokenize(batch: pa.RecordBatch) -> Columns:
+        ids, offsets = shared.value.encode(batch["text"])
+        narrow = ids.astype(id_type).view(np.uint8)
+        return batch["doc_id"], binary_array(narrow, offsets * id_type.itemsize)
 
-    partial = map_partitions(texts.select("text"), count_ids, "id long, count long", _SLICE_BYTES)
-    counts = np.zeros(tokenizer.n_ids, np.int64)
-    seen, sums = partial.groupBy("id").sum("count").toArrow().columns
-    counts[seen.to_numpy()] = sums.to_numpy()
-    by_rank = np.argsort(-counts, kind="stable")
-    _write_small(constant_frame(spark, enumerate(by_rank.tolist()), _RANKS), f"{folder}/ranks")
-    ranks = spark.sparkContext.broadcast(np.argsort(by_rank).astype(ID_TYPE))
-
-    def make_blocks(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        written = 0
-        for batch in slices:
-            ids, offsets = shared.value.encode(batch["text"])
-            yield _blocks(batch["doc_id"], ranks.value.take(ids), offsets, written)
-            written += len(ids)
-
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = map_partitions(ordered, make_blocks, _BLOCK, _SLICE_BYTES)
-    writer = blocks.withColumn("shard", F.spark_partition_id()).write
-    writer.parquet(f"{folder}/blocks", compression="none")
+    with work_folder(spark) as work:
+        encoded = map_slices(texts_of(docs), tokenize, "doc_id long, ids binary", _SLICE_BYTES)
+        encoded.write.parquet(f"{work}/ids", compression="zstd")
+        encoded = spark.read.schema(encoded.schema).parquet(f"{work}/ids")
+        by_rank = np.argsort(-_count_ids(encoded, id_type, tokenizer.n_ids), kind="stable")
+        _write_small(constant_frame(spark, enumerate(by_rank.tolist()), _RANKS), f"{folder}/ranks")
+        blocks = _ordered_blocks(encoded, id_type, np.argsort(by_rank).astype(ID_TYPE))
+        blocks.write.parquet(f"{folder}/blocks", compression="zstd")
 
     n_tokens = F.sum(F.expr("aggregate(lengths, 0L, (total, length) -> total + length)"))
     sizes = dict(sorted(_read_blocks(spark, folder).groupBy("shard").agg(n_tokens).collect()))
@@ -145,6 +133,36 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_slices(needed, decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _count_ids(encoded: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        own = np.zeros(n_ids, np.int64)
+        for batch in slices:
+            own += np.bincount(byte_view(batch["ids"])[0].view(id_type), minlength=n_ids)
+        yield np.flatnonzero(own), own[own > 0]
+
+    partial = map_partitions(encoded.select("ids"), count, "id long, count long")
+    seen, sums = partial.groupBy("id").sum("count").toArrow().columns
+    counts = np.zeros(n_ids, np.int64)
+    counts[seen.to_numpy()] = sums.to_numpy()
+    return counts
+
+
+def _ordered_blocks(encoded: DataFrame, id_type: np.dtype, ranks: np.ndarray) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+
+    def code_shard(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        written = 0
+        for batch in slices:
+            data, offsets = byte_view(batch["ids"])
+            ranked = shared.value.take(data.view(id_type))
+            yield _blocks(batch["doc_id"], ranked, offsets // id_type.itemsize, written)
+            written += len(ranked)
+
+    shards = encoded.repartitionByRange("doc_id")
+    ordered = shards.sortWithinPartitions("doc_id", F.length("ids"), "ids")
+    return map_partitions(ordered, code_shard, _BLOCK).withColumn("shard", F.spark_partition_id())
+
+
 def _blocks(doc_ids: pa.Array, ranks: np.ndarray, offsets: np.ndarray, written: int) -> Columns:
     firsts = np.unique(offsets[:-1] // BLOCK_TOKENS, return_index=True)[1]
     bounds = np.append(firsts, len(doc_ids))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import base64
+import random
 
 import pyarrow as pa
 import pytest
@@ -52,13 +53,14 @@ def test_a_whole_token_needs_no_merges_and_ties_go_left():
             codec.decode(pa.array([packed([unknown])]))
 
 
-def test_the_cache_forgets_only_what_has_not_been_used_lately():
-    cache, asked = PieceCache(generation_bytes=200), []
-    for pieces in ("ab", "ac", "ad", "ab"):
-        keys = [piece.encode() for piece in pieces]
-        ids = cache.encode(pa.array(keys), lambda new: asked.extend(new) or map(list, new))
+@pytest.mark.parametrize("max_pieces, max_bytes", [(1, 1000), (4, 1000), (50, 30), (5000, 1000)])
+def test_a_cache_of_any_size_gives_the_right_ids(max_pieces, max_bytes):
+    rng, cache, asked = random.Random(0), PieceCache(max_pieces, max_bytes), []
+    for _ in range(100):
+        keys = [b"%d" % n for n in rng.sample(range(12), rng.randrange(4))]
+        ids = cache.encode(pa.array(keys, pa.binary()), lambda key: asked.append(key) or list(key))
         assert ids.to_pylist() == [packed(list(key)) for key in keys]
-    assert b"".join(asked) == b"abcdb"
+    assert (len(asked) == 12) == (max_pieces == 5000)
 
 
 def test_odd_rows(documents, codec, expected_ids):

@@ -43,7 +43,7 @@ def test_any_values_are_decoded_again(values):
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows(spark, documents, configure, tokenizer_dir, tmp_path, name, by_word):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(2**62, "ΟΔΟΣ <|endoftext|>x \u0301e"), *ODD_ROWS, (3, "a"), (-4, "first")]
+    rows = [(2**62, "ΟΔΟΣ <|endoftext|>x \u0301e"), *ODD_ROWS, (3, "x y"), (-4, "first")]
     path, folder = tokenizer_file(name, tokenizer_dir), str(tmp_path)
     write_token_files(documents(rows), DocumentTokenizer(path, 70_000, by_word), folder)
 

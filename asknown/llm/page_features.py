@@ -55,7 +55,8 @@ def node_features(forest: Forest) -> np.ndarray:
     by_parent = np.argsort(np.where(nodes == parents, -1, parents), kind="stable")
     previous = np.empty_like(nodes)
     previous[by_parent] = np.roll(by_parent, 1)
-    follows_advert = forest.has("advert")[previous] & (parents[previous] == parents)
+    has_previous = (parents[previous] == parents) & (previous < nodes)
+    follows_advert = has_previous & forest.has("advert")[previous]
 
     subtree = [
         chars,

@@ -175,6 +175,9 @@ class _Layout:
         return self._text(1 if self._chance(0.3) else longest // 10, longest)
 
     def _part(self, purpose: str, inner: str) -> str:
+        """Where the markup says what it is, boilerplate may be far longer than the article."""
+        if self._style in ("tags", "names") and self._chance(0.12):
+            inner = inner.replace("xxx", "xxx" * self._count(5, 60))
         return self._box(purpose, inner, "boilerplate")
 
     def _box(self, purpose: str, inner: str, label: str = "") -> str:

@@ -26,7 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are null, have no letter, or fit none of the languages in ``lang``.
 
     A row's own label is not held against it and may be null. If no row has a label, there is
-    nothing to judge by, and all texts with a letter stay.
+    nothing to go by, and all texts with a letter stay.
     """
     network = train_language_network(docs)
     if not network.languages:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from asknown.operators.splits import restore_as_traded
-from asknown.queries import membership, prices, research
+from asknown.queries import lookups, membership, prices, research
 from tests.examples import bar, cells, day, filing, inputs_of, noon
 
 ASSETS = {("Assets", 0): 1.0}
@@ -87,6 +87,12 @@ LISTED = {
 }
 
 
+def test_a_member_counts_on_its_entry_day_but_not_on_its_exit_day(answer):
+    probes = [("ASH", on) for on in ("2021-01-03", "2021-01-04", "2021-05-31", "2021-06-01")]
+    found = answer(lookups.was_member, **LISTED, probes=[*probes, ("ash", "2021-05-31")])
+    assert found == [(1, "ASH", "2021-01-04"), (2, "ASH", "2021-05-31")]
+
+
 def test_founders_are_those_on_the_first_list_that_the_log_had_not_named(answer):
     assert answer(membership.membership_with_founders, **LISTED) == [
         ("ASH", "2021-01-04", "2021-06-01", False),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ from asknown.shipping import ship_package
 # Working arrays take some tens of times the bytes of the text that they describe.
 SLICE_BYTES = 1 << 20
 
+# Spark's own limit lets a batch of texts take 64 MB, several times over and outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
@@ -42,13 +45,14 @@ def map_partitions(
 
     A slice is never empty, and holds at most ``slice_bytes`` of text besides its last row.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (piece for batch in batches for piece in _slices(batch, slice_bytes))
         for columns in function(slices):
             yield _as_batch(columns, result)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -57,7 +61,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each group, whose size the caller must have bounded, into the columns of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -73,6 +77,13 @@ def iterate_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Limit batches unless the user has. The setting must stay, because plans run later."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:

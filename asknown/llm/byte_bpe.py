@@ -115,7 +115,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False
         return [*columns, shared.value.decode(ids)] if round_trip else columns
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded binary" if round_trip else "")
-    return map_slices(texts_of(docs), encode, schema, 2 << 20)
+    return map_slices(texts_of(docs), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

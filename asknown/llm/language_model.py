@@ -30,7 +30,7 @@ from asknown.storage.scratch import spill
 
 _SHARED_SYMBOLS = 256
 _LONGEST_LISTED_BYTES = 100
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
 _WARM_UP_RATES = (0.03, 0.01)
 _CORPUS_RATE = 0.003
 _EXCERPT_CHARS = 1500

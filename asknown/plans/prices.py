@@ -60,9 +60,10 @@ def upsert_prices(
 ) -> None:
     """Merge new, late and corrected bars, so that the table equals a rebuild from all downloads.
 
-    The cost follows what has changed. Only the partitions of the new bars and of their stored
-    neighbours are read, and only rows that come out different are written, so an ordinary day
-    appends one partition and a repeated merge writes nothing. A split rewrites no prices at all.
+    The cost follows what has changed. New bars are compared with their stored neighbours alone,
+    and only rows that come out different are written, so an ordinary day appends one partition and
+    a repeated merge writes nothing. The months written to are then read once, for their month
+    ends. A split rewrites no prices at all.
 
     ``splits`` is the whole split log. If it is empty though the store has splits, this raises
     ``EmptyDownloadError``.

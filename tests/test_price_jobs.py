@@ -90,7 +90,7 @@ def test_a_split_log_that_failed_to_arrive_publishes_nothing(priced):
     assert priced.open().number == 1
 
 
-def test_an_old_correction_reads_only_its_month_and_its_neighbours(spark, store, monkeypatch):
+def test_an_old_correction_reads_only_the_months_that_it_changes(spark, store, monkeypatch):
     history = [bar("ASH", f"2023-0{month}-{on}", 10.0) for month in range(1, 6) for on in (10, 20)]
     inputs, read, scan = inputs_of(spark, history, SPLITS), set(), Release._scan
     with store.update() as draft:
@@ -105,7 +105,7 @@ def test_an_old_correction_reads_only_its_month_and_its_neighbours(spark, store,
         patch.setattr(Release, "_scan", recorded)
         jobs.upsert_prices(draft, correction.bars, inputs.splits, MAY)
 
-    assert read == {"2023-02-10", "2023-02-20", "2023-03-10"}
+    assert read == {"2023-02-10", "2023-02-20", "2023-03-10", "2023-03-20"}
     flagged = read_prices(store.open()).where("price_gap_flag")
     assert cells(flagged, "date") == ["2023-02-20", "2023-03-10"]
 

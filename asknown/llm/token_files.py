@@ -14,12 +14,14 @@ Spark's writers commit the files, so a lost executor leaves no partial or double
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +40,7 @@ from asknown.storage.scratch import work_folder
 BLOCK_TOKENS = 1 << 13
 
 _SLICE_BYTES = 2 << 20
+_TRIAL_TEXT = " One two,\n\nthree's (4.5%) Évaporé... 67!? internationalization\t"
 _RANKS = "rank int, token_id long"
 _SHARDS = "shard int, start long"
 _BLOCK = "offset long, doc_ids array<long>, lengths array<int>, control binary, data binary"
@@ -46,8 +49,9 @@ _BLOCK = "offset long, doc_ids array<long>, lengths array<int>, control binary,
 class DocumentTokenizer:
     """A tokenizer file of the tokenizers library, and the id that ends each document.
 
-    A tokenizer that drops white space gives a text the ids of its words, one after another. With
-    ``by_word`` each distinct word is therefore encoded only once, which is many times faster.
+    A tokenizer that drops white space and parts words from their punctuation gives a text the ids
+    of those pieces, one after another. With ``by_word`` each distinct piece is therefore encoded
+    only once, which is many times faster. A trial text shows whether the tokenizer is of that kind.
     """
 
     def __init__(self, path: str | Path, end_id: int, by_word: bool = False):
@@ -56,9 +60,10 @@ class DocumentTokenizer:
         self._tokenizer.no_padding()
         self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self._cache = PieceCache() if by_word else None
-        joined, *words = map(self._encode, [b" One two\n\nthree\t", b"One", b"two", b"three"])
-        if by_word and joined != sum(words, []):
-            raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trial = " ".join([_TRIAL_TEXT, *added]).encode()
+        if self.encode(pa.array([trial]))[0][:-1].tolist() != self._encode(trial):
+            raise ValueError("this tokenizer joins words to white space or punctuation")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
@@ -68,11 +73,28 @@ class DocumentTokenizer:
         else:
             words = split_words(texts, lower=False)
             coded = words.strings.dictionary_encode()
-            packed = self._cache.encode(coded.dictionary, self._encode).take(coded.indices)
+            packed = self._encode_words(coded.dictionary).take(coded.indices)
             ids, offsets = unpack_ids(join_pieces(packed, words.offsets))
         ended = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self._end_id)
         return ended, offsets + np.arange(len(offsets))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Punctuation after a plain word is a piece of its own."""
+        data, offsets = byte_view(words)
+        stems = pc.ascii_rtrim(words.cast(pa.large_string()), string.punctuation)
+        stem_ends = offsets[:-1] + pc.binary_length(stems).to_numpy()
+        bounds = np.repeat(offsets, 2)[:-1]
+        bounds[1::2] = np.where(pc.utf8_is_alnum(stems), stem_ends, offsets[1:])
+        pieces = binary_array(data, bounds).dictionary_encode()
+        packed = self._cache.encode(pieces.dictionary, self._encode_piece).take(pieces.indices)
+        return join_pieces(packed, np.arange(0, len(bounds), 2))
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        """A run of a-z needs no normalizing or splitting, which is most of the library's work."""
+        if piece.isalpha() and piece.islower():
+            return [token.id for token in self._tokenizer.model.tokenize(piece.decode())]
+        return self._encode(piece)
+
     def _encode(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +66,14 @@ def test_an_empty_corpus_is_written_once_only(spark, documents, tokenizer_dir, t
         write_token_files(documents([]), tokenizer, str(tmp_path))
 
 
+def test_working_by_word_changes_no_id(tokenizer_dir):
+    rng, path = random.Random(11), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    parts = [*"aJsé7Σ語²”.,'<>=  \n\xa0", *map(chr, (0x301, 0x30C, 0x338)), "the", "<|endoftext|>"]
+    texts = pa.array(["".join(rng.choices(parts, k=12)) for _ in range(5000)])
+    by_word, whole = (DocumentTokenizer(path, 2, mode).encode(texts) for mode in (True, False))
+    assert all(map(np.array_equal, by_word, whole))
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_work_by_word(tokenizer_dir):
     with pytest.raises(ValueError, match="white space"):
         DocumentTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 2, by_word=True)

@@ -84,11 +84,21 @@ class DocumentTokenizer:
         stems = pc.ascii_rtrim(words.cast(pa.large_string()), string.punctuation)
         stem_ends = offsets[:-1] + pc.binary_length(stems).to_numpy()
         bounds = np.repeat(offsets, 2)[:-1]
-        bounds[1::2] = np.where(pc.utf8_is_alnum(stems), stem_ends, offsets[1:])
+        bounds[1::2] = np.where(self._are_plain(stems), stem_ends, offsets[1:])
         pieces = binary_array(data, bounds).dictionary_encode()
         packed = self._cache.encode(pieces.dictionary, self._encode_piece).take(pieces.indices)
         return join_pieces(packed, np.arange(0, len(bounds), 2))
 
+    def _are_plain(self, stems: pa.Array) -> np.ndarray:
+        """Whether each is letters and digits, and ends in one that is parted from punctuation.
+
+        Normalizing turns some letters, such as İ, into a letter and a mark that joins what follows.
+        """
+        endings, stop = pc.utf8_slice_codeunits(stems, -1).dictionary_encode(), self._encode(b".")
+        lasts = endings.dictionary.cast(pa.binary()).to_pylist()
+        is_parted = [self._encode(last + b".") == self._encode(last) + stop for last in lasts]
+        return np.array(is_parted, bool)[endings.indices] & np.asarray(pc.utf8_is_alnum(stems))
+
     def _encode_piece(self, piece: bytes) -> list[int]:
         """A run of a-z needs no normalizing or splitting, which is most of the library's work."""
         if piece.isalpha() and piece.islower():

@@ -74,6 +74,13 @@ def test_working_by_word_changes_no_id(tokenizer_dir):
     assert all(map(np.array_equal, by_word, whole))
 
 
+def test_punctuation_after_any_character_has_the_ids_of_the_library(tokenizer_dir):
+    path, codes = tokenizer_file(WORD_TOKENIZER, tokenizer_dir), range(0x20000)
+    texts = pa.array([f"a{chr(code)}!" for code in codes if not 0xD800 <= code < 0xE000])
+    by_word, whole = (DocumentTokenizer(path, 2, mode).encode(texts) for mode in (True, False))
+    assert all(map(np.array_equal, by_word, whole))
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_work_by_word(tokenizer_dir):
     with pytest.raises(ValueError, match="white space"):
         DocumentTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 2, by_word=True)

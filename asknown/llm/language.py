@@ -3,6 +3,9 @@
 A text is cut into windows, which the network reads forwards and backwards. It gives every byte a
 probability for each language, and the mean over all bytes is the document's. Windows of many texts
 advance together, so the cost per byte does not depend on the length of a text.
+
+A network that knew only its languages would have to put any text into one of them. So it has one
+more label, for foreign scripts, which it learns from random words spliced into its training text.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ _TRAINING_LANES = 128
 _LEARNING_RATE = 0.03
 _DIRECTIONS = {"forward": 1, "backward": -1}
 
+# A script is foreign if its UTF-8 lead byte makes up no more than this share of the training text.
+_STRAY_SHARE = 1e-4
+_SPLICED_LANES = _TRAINING_LANES // 4
+
 # Text in capitals is too rare to be learned on its own, so A-Z are read as a-z.
 _CODES = np.frombuffer(LOWER_CASE, np.uint8)
 
@@ -47,26 +54,31 @@ class LanguageNetwork:
     languages: tuple[str, ...]
     weights: Weights
 
+    @property
+    def labels(self) -> np.ndarray:
+        """The languages, and then ``und`` for foreign scripts."""
+        return np.array([*self.languages, UNDETERMINED], object)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """``[text, language]``: the mean over the text's bytes, or 0 if it has none."""
+        """``[text, label]``: the mean over the text's bytes, or 0 if it has none."""
         data, offsets = byte_view(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), len(self.labels)))
         for rows, filled, by_byte in self._read(data, offsets):
             np.add.at(totals, rows, (by_byte * filled[:, None]).sum(axis=0).T)
         return np.minimum(totals / np.maximum(np.diff(offsets), 1)[:, None], 1)
 
     def byte_labels(self, texts: pa.Array) -> np.ndarray:
-        """The number of the likeliest language at each byte of the joined texts."""
+        """The number of the likeliest label at each byte of the joined texts."""
         blocks = self._read(*byte_view(texts))
         labels = [by_byte.argmax(axis=1).T[filled.T] for _, filled, by_byte in blocks]
         return np.concatenate([np.zeros(0, np.intp), *labels])
 
     def gradients(self, codes: np.ndarray, filled: np.ndarray, labels: np.ndarray) -> Weights:
-        """Of the mean cross-entropy of the filled bytes, each lane having one label."""
+        """Of the mean cross-entropy of the filled bytes, labelled by lane or by byte and lane."""
         tapes = {direction: [] for direction in _DIRECTIONS}
         states = self._states(codes, filled, tapes)
         d_logits = self._classify(states)
-        d_logits[:, labels, np.arange(len(labels))] -= 1
+        d_logits -= labels[..., None, :] == np.arange(len(self.labels))[:, None]
         d_logits *= filled[:, None] / filled.sum()
         gradients = {
             "output": np.tensordot(d_logits, states, ([0, 2], [0, 2])),
@@ -82,7 +94,7 @@ class LanguageNetwork:
         return gradients
 
     def window_probabilities(self, codes: np.ndarray, filled: np.ndarray) -> np.ndarray:
-        """``[byte, language, lane]`` for the windows ``codes[byte, lane]``."""
+        """``[byte, label, lane]`` for the windows ``codes[byte, lane]``."""
         return self._classify(self._states(codes, filled, {}))
 
     def _read(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -131,50 +143,60 @@ def train_language_network(
     languages, first_rows, n_rows = np.unique(names, return_index=True, return_counts=True)
 
     rng = np.random.default_rng(seed)
-    network = LanguageNetwork(tuple(languages), _initial_weights(rng, len(languages), units))
-    if len(languages) < 2:
+    network = LanguageNetwork(tuple(languages), _initial_weights(rng, len(languages) + 1, units))
+    if not network.languages:
         return network
     data, offsets = byte_view(excerpts["text"].combine_chunks())
-    optimizer = Adam(network.weights)
+    foreign, optimizer = _foreign_words(rng, data), Adam(network.weights)
     for step in range(steps):
         labels = rng.integers(len(languages), size=_TRAINING_LANES)
         rows = first_rows[labels] + rng.integers(n_rows[labels])
         # Some windows begin with their text, and some are cut short by its end.
         starts = rng.integers(offsets[rows] - WINDOW_BYTES // 2, offsets[rows + 1])
-        windows = _windows(data, np.maximum(starts, offsets[rows]), offsets[rows + 1])
-        optimizer.step(network.gradients(*windows, labels), _LEARNING_RATE * (1 - step / steps))
+        codes, filled = _windows(data, np.maximum(starts, offsets[rows]), offsets[rows + 1])
+        by_byte = np.where(_splice(rng, codes, foreign), len(languages), labels)
+        gradients = network.gradients(codes, filled, by_byte)
+        optimizer.step(gradients, _LEARNING_RATE * (1 - step / steps))
     return network
 
 
 def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``, per row.
+    """``doc_id``, ``lang_pred``, ``score`` and ``foreign_share`` for every row.
+
+    ``lang_pred`` is the likeliest of the learned languages and ``score`` its probability among
+    them. ``foreign_share`` is how much of the text is in scripts that none of them uses.
 
     Every byte of a text counts. A null text, a text without letters, and any text if the network
-    knows no language, is ``und`` with a score of 0. A tie goes to the language that sorts first.
+    knows no language, is ``und`` with both numbers 0. A tie goes to the language that sorts first.
     Repeated rows and null ids are answered like any others. Nothing is shuffled.
     """
     if not network.languages:
-        return texts_of(docs).selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
+        nothing = (f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "0D AS foreign_share")
+        return texts_of(docs).selectExpr("doc_id", *nothing)
 
     def identify(batch: pa.RecordBatch) -> Columns:
         pooled = network.probabilities(batch["text"])
-        best, score = np.array(network.languages, object)[pooled.argmax(axis=1)], pooled.max(axis=1)
-        return batch["doc_id"], np.where(score > 0, best, UNDETERMINED), score
+        learned, foreign_share = pooled[:, :-1], pooled[:, -1]
+        best = np.where(pooled.any(axis=1), network.labels[learned.argmax(axis=1)], UNDETERMINED)
+        score = learned.max(axis=1) / np.maximum(learned.sum(axis=1), np.finfo(float).tiny)
+        return batch["doc_id"], best, score, foreign_share
 
-    return map_slices(_lettered(docs), identify, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double, foreign_share double"
+    return map_slices(_lettered(docs), identify, schema)
 
 
 def language_spans(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     """``doc_id``, ``lang``, ``start`` and ``end`` of each run of bytes that have the same label.
 
-    The spans tile the UTF-8 bytes of their text. Texts that are ``und`` have none.
+    The spans tile the UTF-8 bytes of their text, and those in a foreign script are ``und``. Texts
+    that are ``und`` to ``identify_languages`` have none.
     """
 
     def spans(batch: pa.RecordBatch) -> Columns:
         labels, (_, offsets) = network.byte_labels(batch["text"]), byte_view(batch["text"])
         cuts = np.union1d(np.flatnonzero(np.diff(labels)) + 1, offsets)
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        names = np.array(network.languages, object)[labels[cuts[:-1]]]
+        names = network.labels[labels[cuts[:-1]]]
         start, end = cuts[:-1] - offsets[rows], cuts[1:] - offsets[rows]
         return batch["doc_id"].take(rows), names, start, end
 
@@ -198,11 +220,35 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return _CODES.take(data.take(places, mode="clip")), places < ends
 
 
-def _initial_weights(rng: np.random.Generator, n_languages: int, units: int) -> Weights:
+def _foreign_words(rng: np.random.Generator, known: np.ndarray) -> np.ndarray:
+    """The bytes of random words in the scripts beyond Latin-1 that the ``known`` bytes hardly use.
+
+    Code points are drawn on a logarithmic scale, because the small alphabets lie at the low end.
+    """
+    is_stray = np.bincount(known, minlength=256) <= _STRAY_SHARE * len(known)
+    words = ["\N{REPLACEMENT CHARACTER}"]
+    for first in rng.permutation(np.geomspace(0x100, 0xD7C0, 4096).astype(int)):
+        word = "".join(map(chr, first + rng.integers(64, size=rng.integers(1, 9))))
+        if word.isalpha() and all(is_stray[letter.encode()[0]] for letter in word):
+            words.append(word)
+    return np.frombuffer(" ".join(words).encode(), np.uint8)
+
+
+def _splice(rng: np.random.Generator, codes: np.ndarray, foreign: np.ndarray) -> np.ndarray:
+    """Overwrite a stretch of some windows with ``foreign`` bytes, and tell which places changed."""
+    places, lanes = np.indices(codes.shape, sparse=True)
+    start, end = np.sort(rng.integers(-WINDOW_BYTES, 2 * WINDOW_BYTES, (2, lanes.size)), axis=0)
+    spliced = (start <= places) & (places < end) & (lanes < _SPLICED_LANES)
+    sources = rng.integers(len(foreign), size=lanes.size) + places
+    codes[spliced] = foreign.take(sources[spliced], mode="wrap")
+    return spliced
+
+
+def _initial_weights(rng: np.random.Generator, n_labels: int, units: int) -> Weights:
     weights = {
         "embedding": random_matrix(rng, 256, units),
-        "output": random_matrix(rng, n_languages, 2 * units),
-        "bias": np.zeros((n_languages, 1), np.float32),
+        "output": random_matrix(rng, n_labels, 2 * units),
+        "bias": np.zeros((n_labels, 1), np.float32),
     }
     for direction in _DIRECTIONS:
         weights[f"{direction}_input"] = random_matrix(rng, 3 * units, units)

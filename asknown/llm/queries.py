@@ -31,7 +31,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A fifth are held out, to measure the accuracy."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     predicted = identify_languages(docs, train_language_network(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

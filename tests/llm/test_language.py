@@ -60,11 +60,31 @@ def test_every_byte_is_labelled(documents, network):
     assert labels[:448].count("up") > 440 and labels[448:].count("down") > 880
 
 
+def test_foreign_scripts_are_told_from_the_learned_languages(documents, network):
+    foreign = ["Сегодня хорошая погода", "今天天气很好", "Ο καιρός είναι καλός", "الطقس جميل اليوم"]
+    quoting = f"{prose('up', 20)} {foreign[0]} {prose('up', 20)}"
+    docs = documents(enumerate([prose("down", 20), quoting, *foreign]))
+    plain, mixed, *others = identify_languages(docs, network).orderBy("doc_id").collect()
+    assert plain.foreign_share < 0.05 < mixed.foreign_share < 0.25 and mixed.lang_pred == "up"
+    assert all(row.foreign_share > 0.8 and row.lang_pred in network.languages for row in others)
+    quotes = language_spans(documents([(1, quoting)]), network).where("lang = 'und'").collect()
+    assert quotes and all(130 < span.start and span.end < 195 for span in quotes)
+
+
+def test_a_script_is_not_foreign_once_a_language_uses_it(cluttered):
+    cyrillic = prose("up", 30).translate(str.maketrans("abcde", "абвгд"))
+    docs = cluttered([(1, prose("up", 30), "latin"), (2, cyrillic, "cyrillic")], LABELLED)
+    found = identify_languages(docs, train_language_network(docs, steps=60))
+    assert bag(found.selectExpr("doc_id", "lang_pred", "foreign_share < 0.1")) == bag(
+        [(1, "latin", True), (2, "cyrillic", True)]
+    )
+
+
 def test_odd_rows(documents, network):
     rows = [*ODD_ROWS, (20, "12 + 3 = 15 🙂"), (21, prose("up", 5).upper())]
     found = identify_languages(documents(rows), network).collect()
     assert network.languages == ("down", "up") and len(found) == len(rows)
-    assert {row.doc_id for row in found if row[1:] == ("und", 0)} == {0, 1, 2, 4, 20}
+    assert {row.doc_id for row in found if row[1:] == ("und", 0, 0)} == {0, 1, 2, 4, 20}
     assert all(0.5 <= row.score <= 1 for row in found if row.lang_pred != "und")
     assert (21, "up") in {row[:2] for row in found}
     assert identify_languages(documents([]), network).collect() == []
@@ -77,7 +97,9 @@ def test_with_no_language_or_only_one(cluttered):
         ([(1, "abc", "up"), (2, "", "up")], [(1, "up", 1), (2, "und", 0)]),
     ):
         docs = cluttered(rows, LABELLED)
-        assert bag(identify_languages(docs, train_language_network(docs))) == bag(expected)
+        found = identify_languages(docs, train_language_network(docs)).collect()
+        assert bag(row[:3] for row in found) == bag(expected)
+        assert all(row.foreign_share < 0.1 for row in found)
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):

@@ -20,19 +20,21 @@ from asknown.storage.scratch import spill
 
 # Well under one half, so that a document evenly split between two known languages stays.
 MIN_LANGUAGE_SCORE = 1 / 3
+MAX_FOREIGN_SHARE = 1 / 2
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages in ``lang``.
 
-    A row's own label is not held against it and may be null. If no row has a label, there is
-    nothing to go by, and all texts with a letter stay.
+    A text fits none if it is mostly in a foreign script, or if no language stands out. A row's own
+    label is not held against it and may be null. If no row has a label, there is nothing to go by,
+    and all texts with a letter stay.
     """
     network = train_language_network(docs)
     if not network.languages:
         return docs.where(has_letter())
-    predicted = identify_languages(docs, network)
-    return without_documents(docs, predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    fits_none = (F.col("score") < MIN_LANGUAGE_SCORE) | (F.col("foreign_share") > MAX_FOREIGN_SHARE)
+    return without_documents(docs, identify_languages(docs, network).where(fits_none))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A pattern cuts the text into pre-tokens, and the distinct ones of a batch go through two tiers. A
 minimal perfect hash finds those that are tokens as they stand. The bytes of the others are linked
 in a list and merged in the order of a heap, which takes ``n log n`` steps however long they are.
+
+What counts as a letter or digit follows the Unicode version of the ``regex`` package. Beside a
+character too new for tiktoken's version, a text may be cut elsewhere; it still decodes exactly.
 """
 
 from __future__ import annotations

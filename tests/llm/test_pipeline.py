@@ -47,6 +47,14 @@ def test_each_stage_drops_its_own_cases_and_changes_no_row(spark, cluttered, fol
     assert corpus_pipeline.encode_documents(spark, docs, folder).count() == len(texts)
 
 
+def test_texts_in_a_foreign_script_go_but_quoting_one_is_allowed(spark, cluttered, folder):
+    foreign = "Сегодня хорошая погода"
+    rows = [(1, STORY, "en"), (2, foreign, None), (3, f"{STORY} {foreign}", None)]
+    docs = cluttered([(*row, None, None) for row in rows], SCHEMAS["documents"])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_without_labels_only_texts_without_letters_go(spark, cluttered, folder):
     docs = cluttered([(1, "a", None, None, 1), (2, "1", None, None, 1)], SCHEMAS["documents"])
     kept = corpus_pipeline.keep_identified_languages(spark, docs, folder)

@@ -32,7 +32,7 @@ def daily_update(store: Store, inputs: RawInputs, run_date: date) -> None:
 
     All three are published in one release, so readers see the old store until the new one is
     complete. No download is too late: the update takes every day whose raw bars, and every quarter
-    whose submissions, differ from those that the store has taken in before.
+    whose submissions or numbers, differ from those that the store has taken in before.
 
     Raises ``EmptyDownloadError``, and publishes nothing, if stored splits or the stored facts of
     a quarter would be replaced by none.
@@ -89,11 +89,11 @@ def _merge_unseen_bars(draft: Draft, inputs: RawInputs, run_date: date) -> None:
 
 
 def _due_quarters(draft: Draft, inputs: RawInputs, run_date: date) -> list[str]:
-    """Those that have been open since the last run, and those with unseen submissions."""
+    """Those that have been open since the last run, and those with unseen rows."""
     last_run = date.fromisoformat(draft.marks.get(LAST_RUN, str(run_date)))
     first, current = quarter_of(min(last_run, run_date)), quarter_of(run_date)
     known = set(inputs.quarters) | (stored_quarters(draft) & {current})
     if current not in known:
         log.warning("there is no download of quarter %s yet", current)
-    changed = unseen(draft, LOADED_QUARTERS, inputs.quarter_fingerprints)
+    changed = unseen(draft, LOADED_QUARTERS, inputs.quarter_fingerprints(inputs.quarters))
     return sorted(quarter for quarter in known if first <= quarter <= current or quarter in changed)

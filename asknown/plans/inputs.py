@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown.frames import empty_frame
 from asknown.functions.dates import exchange_date, parse_event_date, yyyymmdd_to_date
@@ -105,22 +106,30 @@ class RawInputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        tables = self["filing_subs"], self["filing_nums"]
-        return build_facts(*tables, self.forms, self.tags, self._download_key)
+        return build_facts(*self._filing_tables, self.forms, self.tags, self._download_key)
 
-    @property
+    @cached_property
     def quarters(self) -> list[str]:
         """The labels of the quarterly downloads, in order."""
-        return sorted(self.quarter_fingerprints)
+        submissions, _ = self._filing_tables
+        return sorted(submissions.agg(F.collect_set("quarter")).first()[0])
 
-    @cached_property
-    def quarter_fingerprints(self) -> dict[str, str]:
-        return fingerprints(self["filing_subs"], "quarter")
+    def quarter_fingerprints(self, quarters: Collection[str]) -> dict[str, str]:
+        """Of the submissions and the kept numbers of these quarters. No other quarter is read."""
+        submissions, numbers = self._filing_tables
+        kept = filter_tags(numbers, self.tags).select(numbers.columns)
+        rows = submissions.unionByName(kept, allowMissingColumns=True)
+        return fingerprints(rows.where(F.col("quarter").isin(list(quarters))), "quarter")
 
     @cached_property
     def day_fingerprints(self) -> dict[str, str]:
         return fingerprints(self.bars, "date")
 
+    @cached_property
+    def _filing_tables(self) -> tuple[DataFrame, DataFrame]:
+        """Opened once, so that facts and fingerprints come from the same files while more land."""
+        return self["filing_subs"], self["filing_nums"]
+
     @property
     def _download_key(self) -> tuple[str, ...]:
         """Filings that come from landed folders meet only the numbers of their own folder."""

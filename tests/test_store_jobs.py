@@ -147,6 +147,20 @@ def test_downloads_that_land_late_while_others_keep_arriving_are_not_lost(spark,
     assert cells(stored.fundamentals, "adsh") == ["f1", "f2", "f5", "f8"]
 
 
+def test_late_and_corrected_numbers_reopen_just_their_own_quarters(spark, store):
+    build_store(store, inputs_of(spark, **WORLD), RUN_DATE)
+    untouched = store.open().folders("fundamentals", ["2023q3"])
+    completed = filing("f2", "2023-02-01", "2022-12-31", ASSETS | {("Liabilities", 0): 3.0})
+    corrected = filing("f5", "2023-05-01", "2022-12-31", {("Assets", 0): 2.0})
+    filings = [completed, corrected, WORLD["filings"][2]]
+
+    daily_update(store, inputs_of(spark, **WORLD | {"filings": filings}), RUN_DATE)
+
+    facts = cells(read_facts(store.open()), "adsh", "value")
+    assert facts == [("f2", 1.0), ("f2", 3.0), ("f5", 2.0), ("f8", 1.0)]
+    assert store.open().folders("fundamentals", ["2023q3"]) == untouched
+
+
 def test_a_backfill_loads_new_members_and_tries_those_without_data_again(spark, store):
     build_store(store, inputs_of(spark, **WORLD | {"bars": WORLD["bars"][1:]}), RUN_DATE)
 

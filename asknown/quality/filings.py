@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.operators.facts import DEFAULT_TAGS
+from asknown.operators.partitioning import partition_by_key
 from asknown.sources.filing_files import (
     NUMBERS,
     SUBMISSIONS,
@@ -29,8 +30,10 @@ def fact_conflicts(facts: DataFrame) -> DataFrame:
     own = "fact_date = period_date AND nvl(segments, '') = '' AND uom IN ('USD', 'shares')"
     problem = """CASE WHEN n_own = 0 THEN 'no_own_total'
                       WHEN NOT picked_value <=> own_value THEN 'overridden' END AS problem"""
+    checked = facts.where("period_date IS NOT NULL AND qtrs IS NOT NULL")
+    # A figure has few facts, so combining them ahead of the shuffle would sort much to save little.
     return (
-        facts.where("period_date IS NOT NULL AND qtrs IS NOT NULL")
+        partition_by_key(checked, "adsh", "tag", "qtrs")
         .groupBy("adsh", "tag", "qtrs", "cik")
         .agg(
             F.expr("max(struct(fact_date, value)).value AS picked_value"),

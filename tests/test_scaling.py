@@ -9,6 +9,9 @@ import pytest
 
 from asknown import RawInputs
 from asknown.operators import filings, joins, returns, snapshots
+from asknown.operators.partitioning import TASK_BYTES_SETTING
+from asknown.quality.filings import fact_conflicts
+from asknown.storage.files import source_bytes
 from asknown.streaming.batches import arrivals, catch_up
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
@@ -48,6 +51,18 @@ def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+def test_numbers_meet_their_filings_without_being_sorted(inputs):
+    assert "Sort" not in steps_of(inputs.facts)
+
+
+def test_conflicts_are_found_in_tasks_sized_by_the_facts(inputs, configure):
+    configure(TASK_BYTES_SETTING, source_bytes(inputs.facts) // 20)
+    conflicts = fact_conflicts(inputs.facts)
+
+    assert steps_of(conflicts).count("Sort") == 1
+    assert conflicts.rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1024, 110)])
 def test_candidates_hold_every_match_however_full_the_filter_is(spark, words, at_most):
     rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")

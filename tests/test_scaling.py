@@ -63,6 +63,14 @@ def test_conflicts_are_found_in_tasks_sized_by_the_facts(inputs, configure):
     assert conflicts.rdd.getNumPartitions() == 20
 
 
+def test_statements_and_versions_are_found_in_tasks_sized_by_the_facts(inputs, configure):
+    configure(TASK_BYTES_SETTING, source_bytes(inputs.facts) // 20)
+    stated = inputs.per_filing(filings.stated_values)
+
+    assert steps_of(stated).index("Exchange") < steps_of(stated).index("HashAggregate")
+    assert filings.restatement_history(stated, inputs["filing_subs"]).rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1024, 110)])
 def test_candidates_hold_every_match_however_full_the_filter_is(spark, words, at_most):
     rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")

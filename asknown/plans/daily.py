@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.frames import constant_frame
+from asknown.functions.dates import month_label
 from asknown.operators.bars import distinct_tickers
 from asknown.operators.calendar import per_day
 from asknown.operators.joins import broadcast_if_small
 from asknown.plans.bootstrap import note_unpriced_members
-from asknown.plans.deliveries import LAST_RUN, LOADED_QUARTERS, MERGED_DAYS, unseen
+from asknown.plans.deliveries import (
+    LAST_RUN,
+    LOADED_QUARTERS,
+    MERGED_DAYS,
+    take_unseen_months,
+    unseen,
+)
 from asknown.plans.inputs import RawInputs
 from asknown.plans.prices import upsert_prices
 from asknown.plans.quarters import load_quarters, quarter_of
@@ -80,12 +87,14 @@ def backfill_members(store: Store, inputs: RawInputs, run_date: date) -> DataFra
 
 
 def _merge_unseen_bars(draft: Draft, inputs: RawInputs, run_date: date) -> None:
-    days = ((day,) for day in unseen(draft, MERGED_DAYS, inputs.day_fingerprints))
-    dates = constant_frame(inputs.spark, days, "day string").selectExpr("date(day) AS date")
-    bars = inputs.bars.join(per_day(dates), "date", "left_semi")
-    upsert_prices(draft, bars, inputs.splits, run_date)
+    days = unseen(draft, MERGED_DAYS, inputs.day_fingerprints)
+    dates = constant_frame(inputs.spark, zip(days), "day string").selectExpr("date(day) AS date")
+    bars = inputs.bars
     if draft.partitions(PRICES):
+        months = dates.agg(F.collect_set(month_label("date"))).first()[0]
+        bars = take_unseen_months(draft, bars, months)
         draft.marks.setdefault(MERGED_DAYS, {}).update(inputs.day_fingerprints)
+    upsert_prices(draft, bars.join(per_day(dates), "date", "left_semi"), inputs.splits, run_date)
 
 
 def _due_quarters(draft: Draft, inputs: RawInputs, run_date: date) -> list[str]:

@@ -10,8 +10,12 @@ import pytest
 from asknown import RawInputs
 from asknown.operators import filings, joins, returns, snapshots
 from asknown.operators.partitioning import TASK_BYTES_SETTING
+from asknown.plans import daily
+from asknown.plans.bootstrap import build_store
+from asknown.plans.prices import rebuild_prices, upsert_prices
 from asknown.quality.filings import fact_conflicts
 from asknown.storage.files import source_bytes
+from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.streaming.batches import arrivals, catch_up
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
@@ -98,6 +102,21 @@ def test_a_lookup_sorts_only_month_ends_and_the_bars_that_answer(spark, calls, s
     assert carried[0][2].rows.count() == 6
 
 
+def test_an_update_leaves_out_the_unchanged_tickers_of_a_corrected_day(spark, store, calls):
+    tickers = ("ASH", "ELM", "OAK")
+    bars = [bar(ticker, "2023-05-02", 10.0) for ticker in tickers]
+    changes = [("2020-01-02", ticker, None) for ticker in tickers]
+    build_store(store, inputs_of(spark, bars, changes=changes), RUN_DATE, skip_filings=True)
+    bars.append(bar("ELM", "2023-05-02", 11.0, fetched="2024-06-01"))
+    merges = calls(daily, "upsert_prices")
+
+    daily.daily_update(store, inputs_of(spark, bars, changes=changes), RUN_DATE)
+
+    assert cells(merges[0][1], "ticker") == ["ELM", "ELM"]
+    stored = cells(read_prices(store.open()), "ticker", "close_unadj")
+    assert stored == [("ASH", 10.0), ("ELM", 11.0), ("OAK", 10.0)]
+
+
 @pytest.fixture
 def half_filed(spark, tmp_path):
     """The numbers of two filings, of which only ``first`` has arrived."""

@@ -9,6 +9,7 @@ import pytest
 
 from asknown import RawInputs
 from asknown.operators import filings, joins, returns, snapshots
+from asknown.operators.bars import clean_bars
 from asknown.operators.partitioning import TASK_BYTES_SETTING
 from asknown.plans import daily
 from asknown.plans.bootstrap import build_store
@@ -16,6 +17,7 @@ from asknown.plans.prices import rebuild_prices, upsert_prices
 from asknown.quality.filings import fact_conflicts
 from asknown.storage.files import source_bytes
 from asknown.storage.prices import PRICE_TYPES, read_prices
+from asknown.storage.store import Draft, Layout
 from asknown.streaming.batches import arrivals, catch_up
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
@@ -55,6 +57,15 @@ def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+def test_a_ticker_too_large_for_a_task_is_reduced_by_day_first(inputs, configure):
+    bars = inputs.bars.selectExpr("*", "explode(sequence(1, 50)) AS copy").drop("copy")
+    expected = clean_bars(inputs.bars)
+    configure(TASK_BYTES_SETTING, source_bytes(bars) // 20)
+
+    assert steps_of(clean_bars(bars)).count("Exchange") == 2
+    assert_same_rows(clean_bars(bars), expected)
+
+
 def test_numbers_meet_their_filings_without_being_sorted(inputs):
     assert "Sort" not in steps_of(inputs.facts)
 
@@ -117,6 +128,19 @@ def test_an_update_leaves_out_the_unchanged_tickers_of_a_corrected_day(spark, st
     assert stored == [("ASH", 10.0), ("ELM", 11.0), ("OAK", 10.0)]
 
 
+def test_a_large_batch_searches_the_store_only_for_the_bars_that_it_replaces(spark, store, calls):
+    old = [bar("ASH", f"2023-05-{on}", 10.0) for on in (10, 12, 14)]
+    new = [bar("ASH", "2023-05-11", 10.0), bar("ASH", "2023-05-13", 30.0)]
+    merges = calls(Draft, "merge")
+    for batch in (inputs_of(spark, old), inputs_of(spark, new)):
+        with store.update() as draft:
+            upsert_prices(draft, batch.bars, batch.splits, RUN_DATE, True, "month")
+
+    assert [cells(replacing, "date") for *_, replacing in merges] == [[], ["2023-05-14"]]
+    rebuilt = inputs_of(spark, old + new).prices(RUN_DATE).select(*PRICE_TYPES)
+    assert_same_rows(read_prices(store.open()), rebuilt)
+
+
 @pytest.fixture
 def half_filed(spark, tmp_path):
     """The numbers of two filings, of which only ``first`` has arrived."""

@@ -15,6 +15,7 @@ from asknown.plans import daily
 from asknown.plans.bootstrap import build_store
 from asknown.plans.prices import rebuild_prices, upsert_prices
 from asknown.quality.filings import fact_conflicts
+from asknown.storage import store as storage
 from asknown.storage.files import source_bytes
 from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.storage.store import Draft, Layout
@@ -141,6 +142,21 @@ def test_a_large_batch_searches_the_store_only_for_the_bars_that_it_replaces(spa
     assert_same_rows(read_prices(store.open()), rebuilt)
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_merge_copies_many_kept_rows_unshuffled(spark, store, calls, monkeypatch, partition_by):
+    monkeypatch.setattr(storage, "MAX_REARRANGED_ROWS", 10)
+    layout = Layout("numbers", partition_by, ("key",))
+    rows = spark.range(100).selectExpr("nullif(id, 0) AS key", "id AS value", "id % 2 AS part")
+    newer = rows.where("value < 2").selectExpr("key", "-1L AS value", "part")
+    writes = calls(Draft, "_write")
+    with store.update() as draft:
+        draft.replace(layout, rows)
+        draft.merge(layout, newer, ["key"])
+
+    assert_same_rows(writes[-1][2], newer)
+    assert_same_rows(store.open().read(layout.name), rows.where("value >= 2").union(newer))
+
+
 @pytest.fixture
 def half_filed(spark, tmp_path):
     """The numbers of two filings, of which only ``first`` has arrived."""

@@ -58,6 +58,11 @@ def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+def test_bars_are_cleaned_in_one_shuffle_with_no_sort_before_it(inputs):
+    steps = steps_of(clean_bars(inputs.bars))
+    assert [step for step in steps if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]
+
+
 def test_a_ticker_too_large_for_a_task_is_reduced_by_day_first(inputs, configure):
     bars = inputs.bars.selectExpr("*", "explode(sequence(1, 50)) AS copy").drop("copy")
     expected = clean_bars(inputs.bars)
@@ -157,6 +162,13 @@ def test_a_merge_copies_many_kept_rows_unshuffled(spark, store, calls, monkeypat
     assert_same_rows(store.open().read(layout.name), rows.where("value >= 2").union(newer))
 
 
+def test_prices_are_compressed_like_the_other_tables(spark, store):
+    own = inputs_of(spark, [bar("ASH", "2023-05-02", 10.0)])
+    with store.update() as draft:
+        rebuild_prices(draft, own.bars, own.splits, RUN_DATE)
+    assert [file.split(".")[-2] for file in read_prices(store.open()).inputFiles()] == ["zstd"]
+
+
 @pytest.fixture
 def half_filed(spark, tmp_path):
     """The numbers of two filings, of which only ``first`` has arrived."""

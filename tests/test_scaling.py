@@ -162,6 +162,17 @@ def test_a_merge_copies_many_kept_rows_unshuffled(spark, store, calls, monkeypat
     assert_same_rows(store.open().read(layout.name), rows.where("value >= 2").union(newer))
 
 
+def test_a_repeated_batch_reads_nothing_back_from_the_folders_it_replaces(spark, store, calls):
+    layout, writes = Layout("numbers", "part"), calls(Draft, "_write")
+    rows = spark.range(20).selectExpr("id AS key", "id % 2 AS part")
+    for batch in ("key < 10", "key >= 10", "key < 10"):
+        with store.update() as draft:
+            draft.merge(layout, rows.where(batch), ["key"])
+
+    assert writes[-1][2].inputFiles() == []
+    assert_same_rows(store.open().read(layout.name), rows)
+
+
 def test_prices_are_compressed_like_the_other_tables(spark, store):
     own = inputs_of(spark, [bar("ASH", "2023-05-02", 10.0)])
     with store.update() as draft:

@@ -16,7 +16,7 @@ from asknown.operators.facts import (
     dated_facts,
 )
 from asknown.operators.filings import FILING_ORDER, RECENT_FILINGS
-from asknown.operators.joins import broadcast_if_small, skew_join
+from asknown.operators.joins import candidates, skew_join
 from asknown.operators.ordered import greatest_rows
 from asknown.operators.statements import (
     BALANCE_COLUMNS,
@@ -85,7 +85,7 @@ def stream_company_states(
     def update(draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch)
         of_batch = numbers.where(F.col("quarter").isin(_quarters(batch)))
-        facts = dated_facts(build_facts(broadcast_if_small(batch), of_batch))
+        facts = dated_facts(build_facts(batch, candidates(of_batch, batch, DOWNLOAD_KEY)))
         arrived = materialize(filing_figures(facts))
         remembered = RECENT_FIGURES.read_buckets_of(draft, arrived)
         rivals = remembered.join(arrived.select("cik").distinct(), "cik", "left_semi")

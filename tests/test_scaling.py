@@ -19,6 +19,7 @@ from asknown.storage import store as storage
 from asknown.storage.files import source_bytes
 from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.storage.store import Draft, Layout
+from asknown.streaming import filings as streams
 from asknown.streaming.batches import arrivals, catch_up
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
@@ -188,3 +189,12 @@ def half_filed(spark, tmp_path):
     own = inputs_of(spark, filings=both)
     own["filing_subs"].where("adsh = 'first'").write.parquet(str(tmp_path / "submissions"))
     return arrivals(spark, str(tmp_path / "submissions"), "filing_subs"), own["filing_nums"]
+
+
+def test_company_states_join_only_the_numbers_of_the_batch(half_filed, store, calls):
+    joined = calls(streams, "build_facts")
+
+    catch_up(streams.stream_company_states(*half_filed, store))
+
+    assert cells(joined[0][1], "adsh") == ["first"]
+    assert cells(store.open().read(streams.COMPANY_STATES.name), "total_assets") == [5.0]

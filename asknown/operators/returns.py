@@ -16,6 +16,7 @@ from asknown.operators.bars import BY_TICKER, STALE_AFTER_DAYS
 from asknown.operators.calendar import Calendar
 from asknown.operators.identity import ticker_companies
 from asknown.operators.joins import skew_join
+from asknown.operators.partitioning import partition_by_key
 from asknown.operators.splits import split_days, with_split_factors
 
 SHORT_WINDOW_DAYS = 91
@@ -41,9 +42,8 @@ def daily_growth(
     # An action sorts before its day's bar, and so has the same previous bar as the next bar has.
     before = f"OVER ({BY_TICKER}, close ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     steps = (
-        rows.selectExpr(
-            "*", f"count(close) {before} AS step", f"last(close, true) {before} AS previous"
-        )
+        partition_by_key(rows, "ticker")
+        .selectExpr("*", f"count(close) {before} step", f"last(close, true) {before} previous")
         .groupBy("ticker", "step")
         .agg(
             *(F.expr(f"max({name}) AS {name}") for name in ("date", "close", "volume", "previous")),

@@ -73,6 +73,18 @@ def test_a_ticker_too_large_for_a_task_is_reduced_by_day_first(inputs, configure
     assert_same_rows(clean_bars(bars), expected)
 
 
+@pytest.mark.parametrize("tasks", [20, 40])
+def test_growth_is_worked_out_in_more_tasks_as_the_bars_grow(inputs, configure, tasks):
+    tables = inputs.clean_bars, inputs.splits, inputs.dividends
+    expected = returns.total_return_series(*tables)
+    configure(TASK_BYTES_SETTING, sum(map(source_bytes, tables)) // tasks)
+
+    series = returns.total_return_series(*tables)
+
+    assert series.rdd.getNumPartitions() == tasks
+    assert_same_rows(series, expected)
+
+
 def test_numbers_meet_their_filings_without_being_sorted(inputs):
     assert "Sort" not in steps_of(inputs.facts)
 

@@ -85,6 +85,12 @@ def test_growth_is_worked_out_in_more_tasks_as_the_bars_grow(inputs, configure,
     assert_same_rows(series, expected)
 
 
+def test_signals_are_worked_out_in_tasks_sized_by_the_bars(inputs, configure):
+    tables, days = (inputs.clean_bars, inputs.splits), inputs.rebalance_dates
+    configure(TASK_BYTES_SETTING, sum(map(source_bytes, tables)) // 20)
+    assert returns.trailing_signals(*tables, days).rdd.getNumPartitions() == 20
+
+
 def test_numbers_meet_their_filings_without_being_sorted(inputs):
     assert "Sort" not in steps_of(inputs.facts)
 

@@ -66,9 +66,14 @@ def stream_filing_facts(
         seen = draft.read(SEEN_SUBMISSIONS.name, quarters)
         arrived = batch.where("number IS NOT NULL").select("number.*")
         unstored = draft.read(WAITING_NUMBERS.name, quarters, arrived.schema).unionByName(arrived)
-        append_facts(draft, build_facts(seen, unstored, forms, tags))
-        waiting = skew_join(unstored, seen, DOWNLOAD_KEY, "left_anti").select(*arrived.columns)
-        draft.replace_partitions(WAITING_NUMBERS, waiting, quarters)
+        ready = candidates(unstored, seen, DOWNLOAD_KEY)
+        append_facts(draft, build_facts(seen, ready, forms, tags))
+        # The missing filings are found by their keys alone, so a number takes part in one join.
+        mentioned = unstored.select(*DOWNLOAD_KEY).distinct()
+        missing = materialize(mentioned.join(seen, list(DOWNLOAD_KEY), "left_anti"))
+        early = candidates(unstored, missing, DOWNLOAD_KEY)
+        waiting = skew_join(early, seen.hint("shuffle_hash"), DOWNLOAD_KEY, "left_anti")
+        draft.replace_partitions(WAITING_NUMBERS, waiting.select(*arrived.columns), quarters)
 
     return publish_batches(halves, store, "filing_facts", match)
 

@@ -19,6 +19,7 @@ from asknown.storage import store as storage
 from asknown.storage.files import source_bytes
 from asknown.storage.prices import PRICE_TYPES, read_prices
 from asknown.storage.store import Draft, Layout
+from asknown.storage.tables import read_facts
 from asknown.streaming import filings as streams
 from asknown.streaming.batches import arrivals, catch_up
 from tests.comparison import assert_same_rows
@@ -216,3 +217,14 @@ def test_company_states_join_only_the_numbers_of_the_batch(half_filed, store, ca
 
     assert cells(joined[0][1], "adsh") == ["first"]
     assert cells(store.open().read(streams.COMPANY_STATES.name), "total_assets") == [5.0]
+
+
+def test_waiting_numbers_stay_out_of_the_join(spark, half_filed, store, calls, tmp_path):
+    (submissions, numbers), folder = half_filed, str(tmp_path / "numbers")
+    numbers.write.parquet(folder)
+    arriving, joined = arrivals(spark, folder, "filing_nums"), calls(streams, "build_facts")
+
+    catch_up(streams.stream_filing_facts(submissions, arriving, store))
+
+    assert cells(joined[0][1], "adsh") == cells(read_facts(store.open()), "adsh") == ["first"]
+    assert cells(store.open().read(streams.WAITING_NUMBERS.name), "adsh") == ["second"]

@@ -33,7 +33,7 @@ def write_daily_panel(draft: Draft, lookup: Lookup) -> None:
     """Store the snapshots of every index member on every day on which any ticker traded."""
     if not lookup.strict:
         raise ValueError("a backtest panel must come from a strict lookup")
-    panel = lookup.universe(Calendar.of(lookup.prices, "date")).select(*PANEL_COLUMNS)
+    panel = lookup.universe(Calendar.of(lookup.lapses, "session")).select(*PANEL_COLUMNS)
     draft.replace(PANEL, panel.withColumn("month", month_label("as_of_date")))
 
 

@@ -228,3 +228,9 @@ def test_waiting_numbers_stay_out_of_the_join(spark, half_filed, store, calls, t
 
     assert cells(joined[0][1], "adsh") == cells(read_facts(store.open()), "adsh") == ["first"]
     assert cells(store.open().read(streams.WAITING_NUMBERS.name), "adsh") == ["second"]
+
+
+def test_the_market_days_are_found_without_shuffling_the_bars(inputs):
+    lookup = inputs.strict_lookup()
+    assert "hashpartitioning" not in plan_of(lookup.lapses)
+    assert cells(lookup.lapses, "session") == cells(lookup.prices.select("date").distinct())

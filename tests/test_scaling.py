@@ -6,6 +6,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from asknown import RawInputs
 from asknown.operators import filings, joins, returns, snapshots
@@ -15,6 +16,10 @@ from asknown.plans import daily
 from asknown.plans.bootstrap import build_store
 from asknown.plans.prices import rebuild_prices, upsert_prices
 from asknown.quality.filings import fact_conflicts
+from asknown.quality.summary import store_summary
+from asknown.queries import research
+from asknown.research import models
+from asknown.storage import month_ends
 from asknown.storage import store as storage
 from asknown.storage.files import source_bytes
 from asknown.storage.prices import PRICE_TYPES, read_prices
@@ -234,3 +239,32 @@ def test_the_market_days_are_found_without_shuffling_the_bars(inputs):
     lookup = inputs.strict_lookup()
     assert "hashpartitioning" not in plan_of(lookup.lapses)
     assert cells(lookup.lapses, "session") == cells(lookup.prices.select("date").distinct())
+
+
+@pytest.fixture
+def two_months(spark) -> RawInputs:
+    days = [f"2023-0{month}-1{on}" for month in (5, 6) for on in range(6)]
+    bars = [bar(ticker, on, 10.0) for ticker in ("ASH", "ELM") for on in days]
+    changes = [("2020-01-02", "ASH", None)]
+    return inputs_of(spark, bars, [("ASH", "2024-06-03", 2.0)], changes=changes)
+
+
+def test_month_ends_are_found_by_tasks_that_read_one_month(two_months, store, calls, configure):
+    configure(TASK_BYTES_SETTING, 1000)
+    reduced = calls(month_ends, "month_ends")
+    with store.update() as draft:
+        rebuild_prices(draft, two_months.bars, two_months.splits, RUN_DATE)
+
+    tasks = reduced[0][0].select(F.month("date").alias("month"), F.spark_partition_id())
+    assert cells(tasks.distinct(), "month") == [5, 5, 6, 6]
+    assert_same_rows(reduced[0][0], read_prices(store.open()))
+
+
+def test_a_late_split_does_not_make_readers_shuffle_the_prices(two_months, store):
+    with store.update() as draft:
+        rebuild_prices(draft, two_months.bars, two_months.splits, day("2024-01-31"))
+        upsert_prices(draft, two_months.bars.limit(0), two_months.splits, RUN_DATE)
+
+    prices = read_prices(store.open())
+    assert "Exchange" not in steps_of(prices)
+    assert set(cells(prices, "ticker", "close_adj")) == {("ASH", 5.0), ("ELM", 10.0)}

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from asknown import RawInputs
-from asknown.operators import filings, joins, returns, snapshots
-from asknown.operators.bars import clean_bars
+from asknown.operators import filings, joins, months, returns, snapshots
+from asknown.operators.bars import clean_bars, closing_downloads
 from asknown.operators.partitioning import TASK_BYTES_SETTING
 from asknown.plans import daily
 from asknown.plans.bootstrap import build_store
@@ -268,3 +268,14 @@ def test_a_late_split_does_not_make_readers_shuffle_the_prices(two_months, store
     prices = read_prices(store.open())
     assert "Exchange" not in steps_of(prices)
     assert set(cells(prices, "ticker", "close_adj")) == {("ASH", 5.0), ("ELM", 10.0)}
+
+
+def test_closing_bars_of_large_files_are_thinned_out_before_they_are_sorted(inputs, configure):
+    expected = closing_downloads(inputs.bars, inputs.rebalance_dates)
+    configure(TASK_BYTES_SETTING, source_bytes(inputs.bars) // 20)
+
+    closing = closing_downloads(inputs.bars, inputs.rebalance_dates)
+
+    steps = steps_of(closing)
+    assert steps[: steps.index("Sort")].count("Scan") == 2
+    assert_same_rows(closing, expected)

@@ -31,27 +31,24 @@ def daily_growth(
     Splits and dividends dated after that bar and up to this one count, so those that fall in a
     halt are not lost. Dividends are per share after those splits.
     """
-    rows = bars.selectExpr("ticker", "date", "close", "volume", "0D AS dividend", "1D AS ratio")
-    actions = [split_days(splits).selectExpr("ticker", "date", "split_ratio AS ratio")]
+    rows = bars.selectExpr("ticker", "date", "close", "volume", "0D AS dividend")
     if dividends is not None:
-        paid = F.expr("sum(dividend_amount) AS dividend")
-        actions.append(dividends.groupBy("ticker", "date").agg(paid))
-    for action in actions:
-        rows = rows.unionByName(action, allowMissingColumns=True)
-
-    # An action sorts before its day's bar, and so has the same previous bar as the next bar has.
-    before = f"OVER ({BY_TICKER}, close ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    steps = (
-        partition_by_key(rows, "ticker")
-        .selectExpr("*", f"count(close) {before} step", f"last(close, true) {before} previous")
-        .groupBy("ticker", "step")
-        .agg(
+        paid = dividends.groupBy("ticker", "date").agg(F.expr("sum(dividend_amount) AS dividend"))
+        rows = rows.unionByName(paid, allowMissingColumns=True)
+
+    # A dividend sorts before its day's bar, and so has the same previous bar as the next bar has.
+    order = BY_TICKER if dividends is None else f"{BY_TICKER}, close"
+    before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = partition_by_key(rows, "ticker", joined=[splits]).selectExpr(
+        "*", f"max(nvl2(close, date, NULL)) {before} since", f"last(close, true) {before} previous"
+    )
+    if dividends is not None:
+        steps = steps.groupBy("ticker", "since").agg(
             *(F.expr(f"max({name}) AS {name}") for name in ("date", "close", "volume", "previous")),
             F.expr("sum(dividend) AS dividend"),
-            F.product("ratio").alias("ratio"),
         )
-    )
-    return steps.where("close IS NOT NULL").selectExpr(
+    traded = steps.where("close IS NOT NULL")
+    return with_split_factors(traded, splits, ratio=("since", "date")).selectExpr(
         "ticker",
         "date",
         "close",

@@ -279,3 +279,16 @@ def test_closing_bars_of_large_files_are_thinned_out_before_they_are_sorted(inpu
     steps = steps_of(closing)
     assert steps[: steps.index("Sort")].count("Scan") == 2
     assert_same_rows(closing, expected)
+
+
+def test_price_growth_needs_no_second_shuffle_and_no_table_of_all_bars(two_months):
+    bars = two_months.clean_bars
+    splits = two_months.splits.withColumn("date", F.lit(day("2023-05-20")))
+
+    growth = returns.daily_growth(bars, splits)
+
+    steps = plan_of(growth).split("\n\n")
+    with_bars = [step.split()[1] for step in steps if step.startswith("(") and "volume" in step]
+    assert with_bars.count("Exchange") == 1 and "HashAggregate" not in with_bars
+    moved = cells(growth.where("price_growth != 1"), "ticker", "date", "price_growth")
+    assert moved == [("ASH", "2023-06-10", 2.0)]

@@ -61,6 +61,20 @@ def calls(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list:
+    """Receives each frame that is written from now on."""
+    frames, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recorded(rows):
+        frames.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recorded))
+    return frames
+
+
 def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
@@ -292,3 +306,28 @@ def test_price_growth_needs_no_second_shuffle_and_no_table_of_all_bars(two_month
     assert with_bars.count("Exchange") == 1 and "HashAggregate" not in with_bars
     moved = cells(growth.where("price_growth != 1"), "ticker", "date", "price_growth")
     assert moved == [("ASH", "2023-06-10", 2.0)]
+
+
+def test_facts_are_stored_by_the_tasks_that_join_them(inputs, store, written):
+    build_store(store, inputs, RUN_DATE, skip_prices=True)
+
+    assert steps_of(written[0]).count("Exchange") == 2
+    stored = read_facts(store.open())
+    assert_same_rows(stored, inputs.facts.select(stored.columns))
+
+
+@pytest.mark.parametrize("key", ["id DIV 4", "least(id, 300)"])
+def test_a_clustered_join_splits_large_parts_and_copes_with_a_hot_key(spark, monkeypatch, key):
+    monkeypatch.setattr(joins, "CLUSTER_ROWS", 100)
+    part = "CASE WHEN id < 40 THEN 'small' WHEN id >= 48 THEN 'large' END AS part"
+    rows, keys = spark.range(600).selectExpr(f"{key} AS key", part, "id"), ["key", "part"]
+    lookup = rows.where("id % 8 < 2").withColumnRenamed("id", "other")
+
+    joined = joins.clustered_join(rows, lookup, keys, "part")
+
+    assert_same_rows(joined, rows.join(lookup, keys))
+    if key.startswith("least"):
+        assert "REBALANCE" in plan_of(joined)
+    else:
+        tasks = joined.select("part", F.spark_partition_id().alias("task")).distinct()
+        assert cells(tasks, "task", "part") == [*((n, "large") for n in range(7)), (7, "small")]

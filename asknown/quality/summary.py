@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.dates import month_label
+from asknown.functions.dates import month_label, month_start
 from asknown.operators.filings import distinct_filings
+from asknown.operators.months import TRADED_DAYS
+from asknown.storage.prices import read_whole_months
 from asknown.storage.store import Release
 from asknown.storage.tables import read_tables
 
 
 def store_summary(release: Release) -> DataFrame:
     """``summarize_tables`` for the four tables of a store."""
-    prices, facts, membership, cik_map = read_tables(release)
+    _, facts, membership, cik_map = read_tables(release)
     filings = distinct_filings(facts, by=["quarter", "adsh", "filed_date"])
-    return summarize_tables(prices, filings, membership, cik_map)
+    return summarize_tables(read_whole_months(release), filings, membership, cik_map)
 
 
 def summarize_tables(
@@ -29,9 +31,6 @@ def summarize_tables(
     tickers otherwise. Dates are those of the bars, the filing days and the entry days.
     """
     tables = {
-        "prices": prices.withColumn("slice", month_label("date")).selectExpr(
-            "slice", "ticker key", "date", "price_gap_flag", "close_adj"
-        ),
         "fundamentals": filings.selectExpr(
             "quarter slice", "adsh key", "filed_date date", "n_facts"
         ),
@@ -40,12 +39,33 @@ def summarize_tables(
     }
     named = (table.withColumn("stored_table", F.lit(name)) for name, table in tables.items())
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return rows.groupBy("stored_table", "slice").agg(
+    others = rows.groupBy("stored_table", "slice").agg(
         F.expr("sum(nvl(n_facts, 1)) AS n_rows"),
         F.expr("count(DISTINCT key) AS n_keys"),
         F.expr("count(DISTINCT date) AS n_dates"),
         F.expr("min(date) AS first_date"),
         F.expr("max(date) AS last_date"),
+    )
+    return _summarize_prices(prices).unionByName(others, allowMissingColumns=True)
+
+
+def _summarize_prices(prices: DataFrame) -> DataFrame:
+    """A month's days fit in the bits of one number, so one row per ticker gives both counts."""
+    tickers = prices.groupBy(month_start("date").alias("month"), "ticker").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(TRADED_DAYS),
+        F.expr("min(date) AS first_date"),
+        F.expr("max(date) AS last_date"),
         F.expr("sum(int(price_gap_flag)) AS n_gap_flags"),
         F.expr("sum(close_adj) AS sum_close_adj"),
     )
+    months = tickers.groupBy(month_label("month").alias("slice")).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("count(ticker) AS n_keys"),
+        F.expr("bigint(nvl(bit_count(bit_or(days)), 0)) AS n_dates"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("sum(n_gap_flags) AS n_gap_flags"),
+        F.expr("sum(sum_close_adj) AS sum_close_adj"),
+    )
+    return months.selectExpr("'prices' AS stored_table", "*")

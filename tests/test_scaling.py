@@ -331,3 +331,14 @@ def test_a_clustered_join_splits_large_parts_and_copes_with_a_hot_key(spark, mon
     else:
         tasks = joined.select("part", F.spark_partition_id().alias("task")).distinct()
         assert cells(tasks, "task", "part") == [*((n, "large") for n in range(7)), (7, "small")]
+
+
+def test_prices_are_summarized_without_a_copy_for_each_distinct_count(two_months, store):
+    with store.update() as draft:
+        rebuild_prices(draft, two_months.bars, two_months.splits, RUN_DATE)
+
+    summary = store_summary(store.open())
+
+    assert "Expand" not in steps_of(summary)
+    counts = cells(summary, "slice", "n_rows", "n_keys", "n_dates", "sum_close_adj")
+    assert counts == [("2023-05", 12, 2, 6, 90.0), ("2023-06", 12, 2, 6, 90.0)]

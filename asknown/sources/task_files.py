@@ -110,11 +110,16 @@ def list_files(spark: SparkSession, root: str, first_lines_of: str | None = None
     return entries.mapInArrow(walk, from_arrow_schema(_LISTING))
 
 
-def spread_files(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """Deal rows that stand for ``size`` bytes of a file out to as many tasks as they need."""
-    work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    at_least = min(files.sparkSession.sparkContext.defaultParallelism, work // _OPENING_BYTES)
-    return files.repartition(max(work // (task_bytes + _OPENING_BYTES), at_least, 1))
+def spread_files(
+    files: DataFrame, task_bytes: int = TASK_BYTES, opening_bytes: int = _OPENING_BYTES
+) -> DataFrame:
+    """Deal rows that stand for ``size`` bytes of a file out to as many tasks as they need.
+
+    To open a file is taken to cost as much as to read ``opening_bytes``.
+    """
+    work = files.agg(F.sum(F.col("size") + opening_bytes)).first()[0] or 0
+    at_least = min(files.sparkSession.sparkContext.defaultParallelism, work // opening_bytes)
+    return files.repartition(max(work // (task_bytes + opening_bytes), at_least, 1))
 
 
 def read_later_lines(files: DataFrame, root: str, task_bytes: int = TASK_BYTES) -> DataFrame:

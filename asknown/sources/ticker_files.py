@@ -2,13 +2,15 @@
 
 They are named ``<ticker>_ohlcv.parquet``, ``_splits`` and ``_divs``. Their types differ from file
 to file: dates come in any time unit, one missing volume makes all of them doubles, and a file
-without rows has no types at all. So each file is converted on its own, inside a task.
+without rows has no types at all. So tasks open the files one by one, and convert those of the same
+types together.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,11 @@ FILE_COLUMNS = {
 }
 
 _TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
+_UNREADABLE = (OSError, KeyError, pa.ArrowException)
+
+# Most of these files are tiny, and a task should get enough of them to be worth starting.
+_OPENING_BYTES = 64 << 10
+_ROWS_CONVERTED_AT_ONCE = 50_000
 
 
 def plain_name(column: str) -> str:
@@ -63,12 +70,14 @@ class TickerFiles:
         folder = TaskFolder.at(spark, root)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file in (file for batch in batches for file in batch.to_pylist()):
-                yield from _read_file(folder, file).to_batches()
+            listed = (file for batch in batches for file in batch.to_pylist())
+            for table in _read_files(folder, listed):
+                yield from table.to_batches()
 
         kind = F.regexp_extract("path", rf"_({'|'.join(FILE_COLUMNS)})\.parquet\z", 1)
         files = spill(list_files(spark, root).withColumn("kind", kind).where("kind != ''"))
-        content = spill(spread_files(files).mapInArrow(read, from_arrow_schema(_ROWS)))
+        dealt = spread_files(files, opening_bytes=_OPENING_BYTES)
+        content = spill(dealt.mapInArrow(read, from_arrow_schema(_ROWS)))
         self._rows = content.where("error IS NULL")
         self.unreadable = content.where("error IS NOT NULL").select("error")
         report(log, "price file(s) cannot be read", self.unreadable, logging.ERROR)
@@ -93,23 +102,48 @@ class TickerFiles:
         }
 
 
-def _read_file(folder: TaskFolder, file: dict) -> pa.Table:
+def _read_files(folder: TaskFolder, files: Iterable[dict]) -> Iterator[pa.Table]:
+    alike, n_rows = defaultdict(list), 0
+    for file in files:
+        try:
+            with folder.system.open_input_file(folder / file["path"]) as stream:
+                table = pq.ParquetFile(stream).read(use_threads=False)
+        except _UNREADABLE as error:
+            yield _failure(file, error)
+            continue
+        if table.num_rows:
+            alike[file["kind"], *table.schema.names, *table.schema.types].append((file, table))
+            n_rows += table.num_rows
+        if n_rows >= _ROWS_CONVERTED_AT_ONCE:
+            yield from map(_converted, alike.values())
+            alike, n_rows = defaultdict(list), 0
+    yield from map(_converted, alike.values())
+
+
+def _converted(alike: Sequence[tuple[dict, pa.Table]]) -> pa.Table:
+    """The rows of files of one kind and schema. If that fails, each is converted on its own."""
+    files, tables = zip(*alike)
+    kind = files[0]["kind"]
     try:
-        with folder.open(file["path"]) as stream:
-            table = pq.ParquetFile(stream).read(use_threads=False)
-        if not table.num_rows:
-            return _ROWS.empty_table()
+        table = pa.concat_tables(tables).combine_chunks()
+        origins = np.repeat(np.arange(len(files)), [own.num_rows for own in tables])
         columns = {field.name: pa.nulls(table.num_rows, field.type) for field in _ROWS} | {
-            "kind": pa.repeat(file["kind"], table.num_rows),
+            "kind": pa.repeat(kind, table.num_rows),
             "ticker": table["ticker"].cast(pa.string()),
             "wall_seconds": _wall_seconds(table["date"]),
-            "fetched_at": pa.repeat(file["modified"], table.num_rows),
+            "fetched_at": pa.array([file["modified"] for file in files]).take(origins),
         }
-        for name in set(FILE_COLUMNS[file["kind"]]) & set(table.column_names):
+        for name in set(FILE_COLUMNS[kind]) & set(table.column_names):
             columns[plain_name(name)] = _whole(table[name]) if name == "Volume" else table[name]
         return pa.table(columns).cast(_ROWS)
-    except (OSError, KeyError, pa.ArrowException) as error:
-        return pa.Table.from_pylist([{"error": f"{file['path']}: {error}"}], _ROWS)
+    except _UNREADABLE as error:
+        if len(alike) == 1:
+            return _failure(files[0], error)
+        return pa.concat_tables(_converted([one]) for one in alike)
+
+
+def _failure(file: dict, error: Exception) -> pa.Table:
+    return pa.Table.from_pylist([{"error": f"{file['path']}: {error}"}], _ROWS)
 
 
 def _wall_seconds(dates: pa.ChunkedArray) -> pa.Array:

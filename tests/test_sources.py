@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -89,6 +90,27 @@ def test_ticker_files_may_differ_in_type_and_a_damaged_one_spoils_no_other(spark
     assert problem.startswith("CUT_ohlcv.parquet: ")
 
 
+def test_small_ticker_files_share_tasks_and_keep_their_own_times_and_errors(spark, tmp_path):
+    def save(number: int, close: str) -> None:
+        path = tmp_path / f"{number}_ohlcv.parquet"
+        bars = {"date": [date(2024, 3, 11)], "Close": [close], "ticker": [f"T{number}"]}
+        pd.DataFrame(bars).to_parquet(path)
+        os.utime(path, (number, number))
+
+    n_tasks = spark.sparkContext.defaultParallelism
+    numbers = range(1, 130 * (n_tasks + 1))
+    for number in numbers:
+        save(number, str(number))
+    save(0, "n/a")
+
+    read = TickerFiles(spark, str(tmp_path))
+
+    bars = read.raw_tables()["raw_bars"].selectExpr("close", "ticker", "unix_seconds(fetched_at) t")
+    assert len(bars.inputFiles()) <= n_tasks
+    assert cells(bars) == [(number, f"T{number}", number) for number in numbers]
+    assert [problem.split(":")[0] for problem in cells(read.unreadable)] == ["0_ohlcv.parquet"]
+
+
 def test_thousands_of_folders_load_with_no_call_for_each(spark, store, monkeypatch):
     odd = ["a:b[1]", "/".join(["deep" * 10] * 8), "_hidden/é %20"]
     files = {

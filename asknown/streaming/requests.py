@@ -9,7 +9,8 @@ from asknown.operators.snapshots import Lookup
 from asknown.storage.store import Draft, Layout, Store
 from asknown.streaming.batches import publish_batches
 
-ANSWERS = Layout("answers")
+# Answers are wide, and come straight from the join with their requests.
+ANSWERS = Layout("answers", rebalance=False)
 
 
 def stream_snapshots(requests: DataFrame, lookup: Lookup, output: Store) -> DataStreamWriter:

@@ -27,6 +27,7 @@ from asknown.storage.store import Draft, Layout
 from asknown.storage.tables import read_facts
 from asknown.streaming import filings as streams
 from asknown.streaming.batches import arrivals, catch_up
+from asknown.streaming.requests import ANSWERS, stream_snapshots
 from tests.comparison import assert_same_rows
 from tests.examples import bar, cells, day, filing, inputs_of
 from tests.test_plans import plan_of
@@ -342,3 +343,22 @@ def test_prices_are_summarized_without_a_copy_for_each_distinct_count(two_months
     assert "Expand" not in steps_of(summary)
     counts = cells(summary, "slice", "n_rows", "n_keys", "n_dates", "sum_close_adj")
     assert counts == [("2023-05", 12, 2, 6, 90.0), ("2023-06", 12, 2, 6, 90.0)]
+
+
+def test_prices_are_copied_by_month_without_a_shuffle(two_months, written):
+    prices = two_months.prices(RUN_DATE)
+    copy = months.copy_by_month(prices).drop("month")
+
+    assert steps_of(written[0]).count("Exchange") == steps_of(prices).count("Exchange")
+    assert_same_rows(copy, prices.select(copy.columns))
+
+
+def test_streamed_answers_are_not_shuffled_again(spark, store, written, tmp_path):
+    own = inputs_of(spark, [bar("ASH", "2023-05-02", 10.0)], probes=[("ASH", "2023-05-03")])
+    own["probes"].write.parquet(str(tmp_path / "probes"))
+    requests = arrivals(spark, str(tmp_path / "probes"), "probes")
+
+    catch_up(stream_snapshots(requests, own.lookup(RUN_DATE), store))
+
+    assert "REBALANCE" not in plan_of(written[-1])
+    assert cells(store.open().read(ANSWERS.name), "close") == [10.0]

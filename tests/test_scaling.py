@@ -13,6 +13,7 @@ from asknown.operators import filings, joins, months, returns, snapshots
 from asknown.operators.bars import clean_bars, closing_downloads
 from asknown.operators.partitioning import TASK_BYTES_SETTING
 from asknown.plans import daily
+from asknown.plans import prices as price_jobs
 from asknown.plans.bootstrap import build_store
 from asknown.plans.prices import rebuild_prices, upsert_prices
 from asknown.quality.filings import fact_conflicts
@@ -362,3 +363,11 @@ def test_streamed_answers_are_not_shuffled_again(spark, store, written, tmp_path
 
     assert "REBALANCE" not in plan_of(written[-1])
     assert cells(store.open().read(ANSWERS.name), "close") == [10.0]
+
+
+def test_a_build_does_not_clean_the_bars_of_outsiders(two_months, store, calls):
+    cleaned = calls(price_jobs, "process_prices")
+    build_store(store, two_months, RUN_DATE, skip_filings=True)
+
+    assert cells(cleaned[0][0], "ticker") == ["ASH"] * 12
+    assert cells(read_prices(store.open()), "ticker") == ["ASH"] * 12

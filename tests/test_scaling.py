@@ -371,3 +371,11 @@ def test_a_build_does_not_clean_the_bars_of_outsiders(two_months, store, calls):
 
     assert cells(cleaned[0][0], "ticker") == ["ASH"] * 12
     assert cells(read_prices(store.open()), "ticker") == ["ASH"] * 12
+
+
+def test_exit_risk_features_take_one_shuffle_of_all_bars(spark, messy_dir, monkeypatch):
+    def signals_alone(members, universe, signals, *dates):
+        return models.Forecast(signals, None)
+
+    monkeypatch.setattr(models, "forecast_exits", signals_alone)
+    assert plan_of(research.index_exit_risk(spark, str(messy_dir))).count("REPARTITION_BY") == 1

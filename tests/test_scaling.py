@@ -379,3 +379,14 @@ def test_exit_risk_features_take_one_shuffle_of_all_bars(spark, messy_dir, monke
 
     monkeypatch.setattr(models, "forecast_exits", signals_alone)
     assert plan_of(research.index_exit_risk(spark, str(messy_dir))).count("REPARTITION_BY") == 1
+
+
+def test_a_merge_shuffles_nothing_but_the_keys_to_find_clashes(spark, store, calls):
+    layout, counted = Layout("numbers", "part"), calls(Draft, "_count_by_folder")
+    rows = spark.range(20).selectExpr("nullif(id, 0) AS key", "id % 2 AS part")
+    with store.update() as draft:
+        draft.replace(layout, rows)
+        draft.merge(layout, rows, ["key"], replacing=rows)
+
+    assert not re.search(r"_route|struct\(", plan_of(counted[0][2]))
+    assert_same_rows(store.open().read(layout.name), rows)

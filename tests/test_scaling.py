@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from asknown import RawInputs
-from asknown.operators import filings, joins, months, returns, snapshots
+from asknown.operators import filings, joins, months, returns, snapshots, statements
 from asknown.operators.bars import clean_bars, closing_downloads
 from asknown.operators.partitioning import TASK_BYTES_SETTING
 from asknown.plans import daily
@@ -133,6 +133,28 @@ def test_statements_and_versions_are_found_in_tasks_sized_by_the_facts(inputs, c
     assert filings.restatement_history(stated, inputs["filing_subs"]).rdd.getNumPartitions() == 20
 
 
+@pytest.mark.parametrize("tasks", [20, 40])
+def test_figures_are_picked_and_joined_in_tasks_sized_by_the_numbers(inputs, configure, tasks):
+    as_text = F.to_json(F.struct("*")).alias("row")
+    expected = inputs.per_filing(statements.filing_figures).select(as_text)
+    configure(TASK_BYTES_SETTING, source_bytes(inputs["filing_nums"]) // tasks)
+
+    assert steps_of(inputs.figures).count("Exchange") == 3
+    assert inputs.figures.rdd.getNumPartitions() == tasks
+    assert_same_rows(inputs.figures.select(as_text), expected)
+
+
+@pytest.mark.parametrize("tasks", [20, 40])
+def test_company_histories_are_sorted_in_more_tasks_as_the_filings_grow(inputs, configure, tasks):
+    expected = statements.company_history(inputs.figures, strict=True)
+    configure(TASK_BYTES_SETTING, source_bytes(inputs.figures) // tasks)
+
+    history = statements.company_history(inputs.figures, strict=True)
+
+    assert history.rdd.getNumPartitions() == tasks
+    assert_same_rows(history, expected)
+
+
 @pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1024, 110)])
 def test_candidates_hold_every_match_however_full_the_filter_is(spark, words, at_most):
     rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
